@@ -1,0 +1,97 @@
+"""Shortest paths and connected components over links between nearby stations.
+
+Passing labels one hop per Spark job would take as many jobs as the longest path has hops. Here
+the links are range-partitioned by place into blocks of bounded size. Every pass settles all paths
+inside each block, and only what improves at a border calls for another. The loop runs until
+nothing does, so paths of any length are exact.
+"""
+
+import heapq
+import math
+from collections import defaultdict
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dockledger.operators.joins import join_back
+from dockledger.session import materialize
+
+LINKS_PER_BLOCK = 100_000
+
+
+def _settle_blocks(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The best label that each node can get from within each of its blocks."""
+
+    def dijkstra(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        around = defaultdict(list)
+        for node, neighbour, metres in zip(block.node, block.neighbour, block.metres.tolist()):
+            around[node].append((neighbour, metres))
+            around[neighbour].append((node, metres))
+        queue = sorted(zip(known.metres.tolist(), known.source, known.node))
+        settled = {}
+        while queue:
+            so_far, source, node = heapq.heappop(queue)
+            if node not in settled:
+                settled[node] = (node, so_far, source)
+                for neighbour, metres in around[node]:
+                    if neighbour not in settled:
+                        heapq.heappush(queue, (so_far + metres, source, neighbour))
+        return pd.DataFrame(settled.values(), columns=["node", "metres", "source"])
+
+    blocks = links.groupBy("block").cogroup(labels.groupBy("in_block"))
+    return blocks.applyInPandas(dijkstra, "node string, metres bigint, source string")
+
+
+def nearest_sources(
+    links: DataFrame, sources: DataFrame, links_per_block: int = LINKS_PER_BLOCK
+) -> DataFrame:
+    """For each ``node`` that can reach a source: the least ``metres``, and the least such ``source``.
+
+    ``links`` go both ways and have ``node``, ``neighbour``, ``metres`` and a ``locality`` to sort
+    by. ``sources`` has a ``node`` and the name, ``source``, of what lies there.
+    """
+    links = materialize(links.select("node", "neighbour", "metres", "locality"))
+    block_count = max(math.ceil(links.count() / links_per_block), 1)
+    links = materialize(
+        links.repartitionByRange(block_count, "locality", "node", "neighbour")
+        .withColumn("block", F.spark_partition_id())
+        .drop("locality")
+    )
+    members = links.select(
+        F.col("block").alias("in_block"), F.explode(F.array("node", "neighbour")).alias("node")
+    ).distinct()
+    borders = members.groupBy("node").count().where(F.col("count") > 1).select("node")
+
+    best = sources.select("node", F.lit(0).cast("bigint").alias("metres"), "source")
+    unsettled = links
+    while True:
+        offers = _settle_blocks(unsettled, members.join(best, "node"))
+        # An offer that only equals the known label sorts after it, and so is no improvement.
+        labels = materialize(
+            best.withColumn("improved", F.lit(False))
+            .unionByName(offers.withColumn("improved", F.lit(True)))
+            .groupBy("node")
+            .agg(F.min(F.struct("metres", "source", "improved")).alias("best"))
+            .select("node", "best.*")
+        )
+        best = labels.drop("improved")
+        if block_count == 1:
+            return best
+        news = labels.where("improved").join(borders, "node").join(members, "node")
+        affected = materialize(news.select(F.col("in_block").alias("block")).distinct())
+        if affected.isEmpty():
+            return best
+        unsettled = links.join(affected, "block", "left_semi")
+
+
+def with_components(
+    stations: DataFrame, links: DataFrame, links_per_block: int = LINKS_PER_BLOCK
+) -> DataFrame:
+    """Add each station's ``component``: the least station id that a chain of links leads to."""
+    everyone = stations.select(F.col("station_id").alias("node"), F.col("station_id").alias("source"))
+    reached = nearest_sources(links.withColumn("metres", F.lit(0)), everyone, links_per_block)
+    return stations.join(
+        reached.select(F.col("node").alias("station_id"), F.col("source").alias("component")),
+        "station_id",
+    )

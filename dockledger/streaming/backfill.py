@@ -1,0 +1,75 @@
+"""Running stored history through a streaming job, as if it were arriving.
+
+The rows are split into deliveries and moved into an inbox one delivery at a time. The job stops
+after each and resumes from its saved progress, as it does under a scheduler.
+"""
+
+import uuid
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dockledger.sources.data_folder import DataFolder
+from dockledger.sources.files import Folder
+from dockledger.sources.tables import Table
+from dockledger.streaming.base import StreamingJob
+
+DELIVERIES = 3
+
+
+def _delivery(rows: DataFrame, time: str | None, deliveries: int) -> Column:
+    """Each row's delivery: about equal spans of rows by ``time``, or else scattered by hash."""
+    if time is None:
+        return F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    seconds = F.unix_seconds(time)
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.agg(F.approx_percentile(seconds, shares, accuracy=100)).first()[0] or []
+    return sum(((seconds > cut).cast("int") for cut in cuts), F.lit(0))
+
+
+class Inbox:
+    """A folder in which Parquet files of one table arrive."""
+
+    def __init__(self, job: StreamingJob, table: Table) -> None:
+        self.spark = job.store.spark
+        self.table = table
+        self.folder = Folder(self.spark, f"{job.store.folder.path}/inbox/{job.name}/{table.name}")
+        self.folder.make_folder("arrived")
+
+    def stream(self) -> DataFrame:
+        """The arriving rows, with the table's declared schema."""
+        reader = self.spark.readStream.schema(self.table.schema)
+        return reader.option("recursiveFileLookup", "true").parquet(f"{self.folder.path}/arrived")
+
+    def hold(self, rows: DataFrame, time: str | None, deliveries: int) -> None:
+        """Write all deliveries in one pass, out of the stream's sight, unless that is done."""
+        if not self.folder.exists("held"):
+            attempt = f"holding-{uuid.uuid4().hex}"
+            numbered = rows.withColumn("delivery", _delivery(rows, time, deliveries))
+            numbered.write.partitionBy("delivery").parquet(f"{self.folder.path}/{attempt}")
+            self.folder.rename(attempt, "held")
+
+    def release(self, number: int) -> None:
+        """Let a held delivery arrive, unless it is empty or has arrived."""
+        if self.folder.exists(f"held/delivery={number}"):
+            self.folder.rename(f"held/delivery={number}", f"arrived/delivery-{number}")
+
+
+def backfill(
+    job: StreamingJob,
+    history: DataFolder,
+    *tables: Table,
+    in_order_of: str | None = None,
+    deliveries: int = DELIVERIES,
+) -> None:
+    """Feed whole tables to a job, one stream each. If this stops, calling it again goes on.
+
+    Rows arrive in the order of the time column ``in_order_of``, or else in no order at all.
+    """
+    inboxes = [Inbox(job, table) for table in tables]
+    for inbox in inboxes:
+        inbox.hold(history.read(inbox.table), in_order_of, deliveries)
+    for number in range(deliveries):
+        for inbox in inboxes:
+            inbox.release(number)
+        job.start(*(inbox.stream() for inbox in inboxes)).awaitTermination()
