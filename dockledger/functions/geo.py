@@ -54,10 +54,10 @@ def grid_cell(side_m: float, longitude_degree_m: float) -> dict[str, Column]:
     }
 
 
-def distance_m(here: Column, there: Column) -> Column:
-    """Haversine distance in whole metres between structs with a latitude and a longitude."""
-    half_north = F.sin(F.radians(there.latitude - here.latitude) / 2)
-    half_east = F.sin(F.radians(there.longitude - here.longitude) / 2)
-    shrink = F.cos(F.radians(here.latitude)) * F.cos(F.radians(there.latitude))
-    haversine = F.least(F.pow(half_north, 2) + shrink * F.pow(half_east, 2), F.lit(1.0))
-    return F.floor(2 * EARTH_RADIUS_M * F.asin(F.sqrt(haversine)) + 0.5).cast("int")
+def distance_m(here: str, there: str) -> Column:
+    """Haversine distance in whole metres between two struct columns with coordinates."""
+    haversine = f"""
+        pow(sin(radians({there}.latitude - {here}.latitude) / 2), 2)
+        + cos(radians({here}.latitude)) * cos(radians({there}.latitude))
+          * pow(sin(radians({there}.longitude - {here}.longitude) / 2), 2)"""
+    return F.expr(f"int(floor({2 * EARTH_RADIUS_M} * asin(sqrt({haversine})) + 0.5))")

@@ -2,68 +2,61 @@
 
 Feeds quote numbers, send ids as numbers, and write flags as 0/1 or booleans. A value is first
 split into its text and its type by ``scalar``; the conversions take that pair and give null for
-whatever is absent, null, empty or unconvertible.
+whatever is absent, null, empty or unconvertible. Like ``text_values``, they work on SQL text.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from dockledger.functions import text_values
 
-# A variant keeps an integer too long for 64 bits as a decimal of 19 to 38 digits.
-_LONG_INTEGER_TYPES = [f"DECIMAL({digits},0)" for digits in range(19, 39)]
+# A variant keeps an integer that is too long for 64 bits as a decimal of 19 to 38 digits.
+_LONG_INTEGER_TYPE = r"\ADECIMAL\((19|[23][0-9]),0\)"
 
 
-def scalar(value: Column) -> Column:
+def scalar(value: str) -> str:
     """A variant as a struct of its ``text`` and its Spark ``type`` name."""
-    return F.struct(
-        value.try_cast("string").alias("text"), F.schema_of_variant(value).alias("type")
-    )
+    return f"struct(try_cast({value} AS string) AS text, schema_of_variant({value}) AS type)"
 
 
-def _whole(value: Column) -> Column:
+def _is_whole(value: str) -> str:
     """Strings and integers. The type tells 1 from 1.0, which have the same text."""
-    return value.type.isin("STRING", "BIGINT")
+    return f"{value}.type IN ('STRING', 'BIGINT')"
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: str) -> str:
     """A string unchanged, or an integer's exact digits."""
-    convertible = _whole(value) | value.type.isin(_LONG_INTEGER_TYPES)
-    return F.when(convertible, text_values.non_empty(value.text))
+    convertible = f"{_is_whole(value)} OR {value}.type RLIKE r'{_LONG_INTEGER_TYPE}'"
+    return f"CASE WHEN {convertible} THEN {text_values.non_empty(f'{value}.text')} END"
 
 
-def as_count(value: Column) -> Column:
+def as_count(value: str) -> str:
     """A 32-bit integer, quoted or not, written without fraction or exponent."""
-    return F.when(_whole(value), text_values.to_count(value.text))
+    return f"CASE WHEN {_is_whole(value)} THEN {text_values.to_count(f'{value}.text')} END"
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: str) -> str:
     """A finite number, quoted or not."""
-    return text_values.to_number(value.text)
+    return text_values.to_number(f"{value}.text")
 
 
-def as_flag(value: Column) -> Column:
+def as_flag(value: str) -> str:
     """true, false, 1 or 0, quoted or not."""
-    return F.when(_whole(value) | (value.type == "BOOLEAN"), text_values.to_flag(value.text))
+    convertible = f"{_is_whole(value)} OR {value}.type = 'BOOLEAN'"
+    return f"CASE WHEN {convertible} THEN {text_values.to_flag(f'{value}.text')} END"
 
 
-def as_instant(value: Column) -> Column:
+def as_instant(value: str) -> str:
     """Epoch seconds, quoted or not."""
-    return text_values.epoch_to_instant(value.text)
+    return text_values.epoch_to_instant(f"{value}.text")
 
 
-def as_wall_clock(value: Column) -> Column:
+def as_wall_clock(value: str) -> str:
     """A zoneless ISO 8601 time."""
-    return text_values.to_wall_clock(value.text)
+    return text_values.to_wall_clock(f"{value}.text")
 
 
-def json_type(spark_type: Column) -> Column:
+def json_type(spark_type: str) -> str:
     """JSON's own name for a type that ``schema_of_variant`` reports."""
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    return f"""
+        CASE substring_index({spark_type}, '<', 1)
+            WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number'
+        END"""

@@ -2,13 +2,12 @@
 
 Spark's casts alone are too forgiving for a feed: they take ``yes`` for a flag, a bare year for
 a time, and a time without an offset in whatever zone the session has.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions turn an SQL expression into another. They are applied to dozens of columns at once,
+and as text such a projection is built far faster than as a tree of ``Column`` objects.
+"""
 
 from dockledger.functions.clock import MICROS_PER_SECOND
-from dockledger.functions.numbers import is_finite
 
 _INTEGER = r"-?[0-9]+"
 _NUMBER = _INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
@@ -21,51 +20,54 @@ _FIRST_EPOCH_SECOND = -62_135_596_800
 _END_EPOCH_SECOND = 253_402_300_800
 
 
-def _cast_if_shaped(text: Column, shape: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(data_type))
+def _cast_if_shaped(text: str, shape: str, data_type: str, provided: str = "true") -> str:
+    is_shaped = rf"{text} RLIKE r'\A{shape}\z'"
+    return f"CASE WHEN {is_shaped} AND {provided} THEN try_cast({text} AS {data_type}) END"
 
 
-def non_empty(text: Column) -> Column:
+def non_empty(text: str) -> str:
     """The text, or null if it is empty."""
-    return F.when(text != "", text)
+    return f"CASE WHEN {text} != '' THEN {text} END"
 
 
-def to_count(text: Column) -> Column:
+def to_count(text: str) -> str:
     """A 32-bit integer written without fraction or exponent."""
     return _cast_if_shaped(text, _INTEGER, "int")
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> str:
     """A finite double."""
-    return F.when(is_finite(text.try_cast("double")), _cast_if_shaped(text, _NUMBER, "double"))
+    is_finite = f"abs(try_cast({text} AS double)) < double('inf')"
+    return _cast_if_shaped(text, _NUMBER, "double", is_finite)
 
 
-def to_flag(text: Column) -> Column:
+def to_flag(text: str) -> str:
     """A boolean written 1, 0, true or false, in any case."""
-    return F.when(text.rlike(r"\A(?i:1|0|true|false)\z"), text.try_cast("boolean"))
+    return _cast_if_shaped(text, "(?i:1|0|true|false)", "boolean")
 
 
-def to_instant(text: Column) -> Column:
+def to_instant(text: str) -> str:
     """An ISO 8601 date and time with seconds and either ``Z`` or an offset."""
-    return _cast_if_shaped(text, _INSTANT, "timestamp")
+    return _cast_if_shaped(text, _INSTANT, "timestamp_ltz")
 
 
-def to_wall_clock(text: Column) -> Column:
+def to_wall_clock(text: str) -> str:
     """An ISO 8601 date and time without a zone, seconds optional. It is never shifted."""
     return _cast_if_shaped(text, _WALL_CLOCK, "timestamp_ntz")
 
 
-def epoch_to_instant(text: Column) -> Column:
+def epoch_to_instant(text: str) -> str:
     """Epoch seconds within the years 1 to 9999, to the nearest microsecond.
 
     The digits go through a decimal, because a double cannot hold every microsecond that far out.
     """
-    near_range = F.abs(text.try_cast("double")) <= _END_EPOCH_SECOND
-    seconds = F.when(near_range, _cast_if_shaped(text, _NUMBER, "decimal(18,6)"))
-    in_range = (seconds >= _FIRST_EPOCH_SECOND) & (seconds < _END_EPOCH_SECOND)
-    return F.when(in_range, F.timestamp_micros((seconds * MICROS_PER_SECOND).cast("bigint")))
+    fits = f"abs(try_cast({text} AS double)) <= {_END_EPOCH_SECOND}"
+    seconds = _cast_if_shaped(text, _NUMBER, "decimal(18, 6)", fits)
+    return f"""
+        CASE WHEN {seconds} >= {_FIRST_EPOCH_SECOND} AND {seconds} < {_END_EPOCH_SECOND}
+             THEN timestamp_micros(bigint({seconds} * {MICROS_PER_SECOND})) END"""
 
 
-def is_unreadable(text: Column, converted: Column) -> Column:
+def is_unreadable(text: str, converted: str) -> str:
     """Whether there was something to read, yet the conversion gave null."""
-    return non_empty(text).isNotNull() & converted.isNull()
+    return f"(({text} != '') IS TRUE AND ({converted}) IS NULL)"

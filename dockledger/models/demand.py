@@ -7,12 +7,12 @@ from dockledger.functions.clock import hour_of_day, is_weekend
 from dockledger.functions.health import in_service
 from dockledger.functions.numbers import is_finite, sum_if
 from dockledger.operators.hourly import hourly_readings, reading_pairs
-from dockledger.operators.joins import of_known_stations
+from dockledger.operators.joins import fits_broadcast, of_known_stations
 from dockledger.operators.mart import with_stations, with_weather
-from dockledger.operators.ordered import OrderedGroups, position
+from dockledger.operators.ordered import with_rank
 from dockledger.operators.timelines import TRUCK_MOVE_BIKES
 from dockledger.operators.weather import rain_band, temperature_band
-from dockledger.session import materialize
+from dockledger.session import checkpoint, materialize
 
 MIN_EXAMPLES = 24
 MAX_SQUARED_CORRELATION = 0.99
@@ -36,7 +36,8 @@ def _steps_with_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
     steps = reading_pairs(readings).withColumns(
         {"run_id": F.col("later.run_id"), "change": F.col("later.bikes") - F.col("now.bikes")}
     )
-    return with_weather(steps, weather)
+    # Joining a large weather table takes a pass over the steps to find hot runs.
+    return with_weather(steps if fits_broadcast(weather) else checkpoint(steps), weather)
 
 
 def weather_sensitivity(facts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -65,14 +66,18 @@ def weather_sensitivity(facts: DataFrame, weather: DataFrame) -> DataFrame:
         )
         .where(F.col("examples") >= MIN_EXAMPLES)
     )
-    m = moments
-    spread, overlap = m.heat_heat * m.rain_rain, m.heat_rain * m.heat_rain
-    is_defined = m.both_vary & (overlap <= MAX_SQUARED_CORRELATION * spread)
-    determinant = F.when(is_defined, spread - overlap)
-    per_degree = F.try_divide(m.heat_turnover * m.rain_rain - m.rain_turnover * m.heat_rain, determinant)
-    per_mm = F.try_divide(m.rain_turnover * m.heat_heat - m.heat_turnover * m.heat_rain, determinant)
+    spread, overlap = F.expr("heat_heat * rain_rain"), F.pow("heat_rain", 2)
+    is_defined = F.col("both_vary") & (overlap <= MAX_SQUARED_CORRELATION * spread)
+    per_degree, per_mm = (
+        F.try_divide(F.expr(numerator), F.when(is_defined, spread - overlap))
+        for numerator in (
+            "heat_turnover * rain_rain - rain_turnover * heat_rain",
+            "rain_turnover * heat_heat - heat_turnover * heat_rain",
+        )
+    )
+    explained = per_degree * F.col("mean_heat") + per_mm * F.col("mean_rain")
     fit = {
-        "intercept": m.mean_turnover - per_degree * m.mean_heat - per_mm * m.mean_rain,
+        "intercept": F.col("mean_turnover") - explained,
         "per_degree": per_degree,
         "per_mm": per_mm,
     }
@@ -124,7 +129,8 @@ def _with_expected_trips(hours: DataFrame) -> DataFrame:
     for trips in _TRIPS:
         seen, count = F.coalesce(F.sum(trips), F.lit(0)), F.count(trips)
         broader = F.sum(seen).over(same_time) / F.greatest(F.sum(count).over(same_time), F.lit(1))
-        rates.append(((seen + _PRIOR_WEIGHT * broader) / (count + _PRIOR_WEIGHT)).alias(f"{trips}_rate"))
+        rate = (seen + _PRIOR_WEIGHT * broader) / (count + _PRIOR_WEIGHT)
+        rates.append(rate.alias(f"{trips}_rate"))
     # One row per combination of conditions: at most 24 x 2 x 4 x 4.
     network = F.broadcast(hours.groupBy(*_CONDITIONS).agg(*rates))
 
@@ -132,10 +138,10 @@ def _with_expected_trips(hours: DataFrame) -> DataFrame:
     for trips in _TRIPS:
         was_seen, rate = F.col(trips).isNotNull(), F.col(f"{trips}_rate")
         factor = F.lit(1.0)
-        for peers in (Window.partitionBy("station_id"), Window.partitionBy("station_id", "hour_of_day")):
-            factor = (sum_if(was_seen, F.col(trips)).over(peers) + _PRIOR_WEIGHT * factor) / (
-                sum_if(was_seen, rate).over(peers) + _PRIOR_WEIGHT
-            )
+        for keys in (["station_id"], ["station_id", "hour_of_day"]):
+            seen = sum_if(was_seen, F.col(trips)).over(Window.partitionBy(*keys))
+            usual = sum_if(was_seen, rate).over(Window.partitionBy(*keys))
+            factor = (seen + _PRIOR_WEIGHT * factor) / (usual + _PRIOR_WEIGHT)
         expected[f"expected_{trips}"] = rate * factor
     return hours.join(network, list(_CONDITIONS)).withColumns(expected)
 
@@ -147,7 +153,7 @@ def unmet_demand(facts: DataFrame, stations: DataFrame, weather: DataFrame) -> D
     which it could not. A ride and a return within one hour cancel out of the stock, so these are
     net trips and a lower bound of all that were lost.
     """
-    hours = _with_expected_trips(materialize(_demand_hours(facts, stations, weather)))
+    hours = _with_expected_trips(checkpoint(_demand_hours(facts, stations, weather)))
     losses = hours.groupBy("station_id").agg(
         F.count("*").alias("observed_hours"),
         *(F.sum(state).alias(f"{state}_hours") for state in ("empty", "full", "offline")),
@@ -156,12 +162,12 @@ def unmet_demand(facts: DataFrame, stations: DataFrame, weather: DataFrame) -> D
     )
     lost_trips = F.col("lost_rides") + F.col("lost_returns")
     named = with_stations(losses, stations).select(
-        "station_id", "station_name", "region_id", *losses.columns[1:], lost_trips.alias("lost_trips")
-    )
-    ranking = named.withColumns({"network": F.lit(0), "costliest_first": -lost_trips})
-    return (
-        OrderedGroups.of(materialize(ranking), ["network"], ["costliest_first", "station_id"])
-        .annotate(cost_rank=position())
-        .rows()
-        .select("cost_rank", *named.columns)
+        "station_id",
+        "station_name",
+        "region_id",
+        *losses.columns[1:],
+        lost_trips.alias("lost_trips"),
     )
+    ranking = materialize(named.withColumn("costliest_first", -lost_trips))
+    ranked = with_rank(ranking, ["costliest_first", "station_id"], "cost_rank")
+    return ranked.select("cost_rank", *named.columns)

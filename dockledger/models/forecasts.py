@@ -5,6 +5,8 @@ learnt from training examples only, each leaving itself out, so a forecast depen
 after its own hour and the fit is not flattered by its own labels.
 """
 
+from collections.abc import Iterable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +20,7 @@ from dockledger.functions.numbers import sum_if
 from dockledger.operators.hourly import hourly_readings, reading_pairs
 from dockledger.operators.joins import of_known_stations
 from dockledger.operators.mart import classify
-from dockledger.session import materialize
+from dockledger.session import checkpoint, materialize
 
 FORECAST_HOURS = 3
 TRAINING_PERCENT = 80
@@ -27,6 +29,9 @@ TRAINING_PERCENT = 80
 _PENALTY = 1e-4
 # The numbers of bikes over which a margin to the thresholds turns from doubtful to safe.
 _MARGIN_SCALES = (3, 9)
+# The classifier's features lie between -1 and 1 and are graded in steps of one over this. Equal
+# examples are then counted, and the many passes of its fit do not grow with history.
+_GRADES = 20
 
 
 def split_examples(readings: DataFrame, hours: int) -> DataFrame:
@@ -35,7 +40,7 @@ def split_examples(readings: DataFrame, hours: int) -> DataFrame:
     The last fifth of the example hours is held out. Examples that begin before the cutoff but
     end after it are in neither part, since their label would leak into training.
     """
-    examples = materialize(reading_pairs(readings, hours))
+    examples = checkpoint(reading_pairs(readings, hours))
     example_hours = F.sort_array(F.collect_set("hour"))
     first_held_out = (F.array_size(example_hours) * TRAINING_PERCENT / 100).cast("int")
     cutoff = F.lit(examples.agg(F.get(example_hours, first_held_out)).first()[0])
@@ -67,12 +72,13 @@ def _expected_changes() -> dict[str, Column]:
     return _usual("change", later - now, F.lit(0.0)) | _usual("level", later, now)
 
 
-def _training_and_held_out(
-    examples: DataFrame, features: dict[str, Column]
-) -> tuple[DataFrame, DataFrame]:
-    featured = materialize(examples.withColumns(features))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(featured)
-    return vectors.where("is_training"), vectors.where(~F.col("is_training"))
+def _training_and_held_out(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    examples = checkpoint(examples)
+    return examples.where("is_training"), examples.where("NOT is_training")
+
+
+def _with_vector(examples: DataFrame, features: Iterable[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
 
 
 def forecast_bikes(facts: DataFrame, stations: DataFrame, hours: int = FORECAST_HOURS) -> DataFrame:
@@ -80,13 +86,14 @@ def forecast_bikes(facts: DataFrame, stations: DataFrame, hours: int = FORECAST_
     readings = hourly_readings(facts, F.col("bikes_available").alias("bikes"))
     examples = split_examples(of_known_stations(readings, stations), hours)
     change = F.col("later.bikes").cast("double") - F.col("now.bikes")
-    training, held_out = _training_and_held_out(
-        examples.withColumn("label", change), _expected_changes()
-    )
+    features = _expected_changes()
+    training, held_out = _training_and_held_out(examples.withColumns({"label": change, **features}))
     if training.isEmpty():
         scored = held_out.withColumn("prediction", F.lit(0.0))
     else:
-        scored = LinearRegression(regParam=_PENALTY, solver="normal").fit(training).transform(held_out)
+        regression = LinearRegression(regParam=_PENALTY, solver="normal")
+        model = regression.fit(_with_vector(training, features))
+        scored = model.transform(_with_vector(held_out, features))
     return scored.select(
         "station_id",
         hour_start(F.col("hour")).alias("hour_start"),
@@ -121,22 +128,23 @@ def predict_constraint(
         squashed = F.tanh((F.least(bikes, docks) - 0.5) / scale)
         return F.when(F.col("now.in_service"), squashed).otherwise(0.0)
 
-    training, held_out = _training_and_held_out(
-        examples,
-        {
-            "is_constrained": constrained,
-            "is_in_service": F.col("now.in_service").cast("double"),
-            "margin_now": margin(F.lit(0.0), _MARGIN_SCALES[0]),
-            **{f"margin_{s}": margin(F.col("expected_change"), s) for s in _MARGIN_SCALES},
-            **{name: F.col(name) for name in risks},
-        },
-    )
-    if training.isEmpty():
+    features = {
+        "is_constrained": constrained,
+        "is_in_service": F.col("now.in_service").cast("double"),
+        "margin_now": margin(F.lit(0.0), _MARGIN_SCALES[0]),
+        **{f"margin_{s}": margin(F.col("expected_change"), s) for s in _MARGIN_SCALES},
+        **{name: F.col(name) for name in risks},
+    }
+    graded = {name: F.rint(value * _GRADES) / _GRADES for name, value in features.items()}
+    training, held_out = _training_and_held_out(examples.withColumns(graded))
+    kinds = materialize(training.groupBy("label", *features).count())
+    if kinds.isEmpty():
         scored = held_out.withColumn("probability", constrained)
     else:
-        model = LogisticRegression(regParam=_PENALTY, tol=1e-4, probabilityCol="by_class")
-        scored = model.fit(training).transform(held_out)
-        scored = scored.withColumn("probability", vector_to_array("by_class")[1])
+        regression = LogisticRegression(regParam=_PENALTY, tol=1e-4, weightCol="count")
+        model = regression.fit(_with_vector(kinds, features))
+        scored = model.transform(_with_vector(held_out, features))
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
     return scored.select(
         "station_id",
         hour_start(F.col("hour")).alias("hour_start"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockledger.functions.clock import hour_number, hour_of_day
 from dockledger.functions.health import fill_ratio
 from dockledger.operators.joins import join_back
-from dockledger.operators.mart import with_stations
+from dockledger.operators.mart import locate
 from dockledger.session import materialize
 
 CLUSTERS = 4
@@ -19,14 +19,11 @@ _SEED = 7
 
 def fill_profiles(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """The ``profile`` of 24 mean fills, from 0 to 1, of each station seen at every hour of day."""
-    histogram = facts.groupBy(
-        "station_id", hour_of_day(hour_number("snapshot_at")).alias("hour"), "bikes_available"
-    ).count()
     fill = F.greatest(F.least(fill_ratio(), F.lit(1.0)), F.lit(0.0))
     return (
-        with_stations(histogram, stations.where(F.col("capacity") > 0))
-        .groupBy("station_id", "hour")
-        .agg((F.sum(fill * F.col("count")) / F.sum("count")).alias("fill"))
+        locate(facts, stations.where(F.col("capacity") > 0))
+        .groupBy("station_id", hour_of_day(hour_number("snapshot_at")).alias("hour"))
+        .agg(F.avg(fill).alias("fill"))
         .groupBy("station_id")
         .agg(F.sort_array(F.collect_list(F.struct("hour", "fill")))["fill"].alias("profile"))
         .where(F.array_size("profile") == len(_HOURS))
@@ -35,13 +32,13 @@ def fill_profiles(facts: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _with_centre_distance(patterns: DataFrame) -> DataFrame:
     """Add each pattern's distance to the mean profile of its cluster's stations."""
-    profile, weight = F.col("profile"), F.col("stations")
-    centres = patterns.groupBy("cluster_id").agg(
-        F.array(*(F.sum(profile[h] * weight) / F.sum(weight) for h in _HOURS)).alias("centre"),
-        F.count("*").alias("cluster_patterns"),
+    means = ", ".join(f"sum(profile[{hour}] * stations) / sum(stations)" for hour in _HOURS)
+    squares = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in _HOURS)
+    one_per_cluster = patterns.groupBy("cluster_id").agg(
+        F.expr(f"array({means})").alias("centre"), F.count("*").alias("cluster_patterns")
     )
-    distance = F.sqrt(sum(F.pow(profile[h] - F.col("centre")[h], 2) for h in _HOURS))
-    return patterns.join(F.broadcast(centres), "cluster_id").withColumn("centre_distance", distance)
+    centred = patterns.join(F.broadcast(one_per_cluster), "cluster_id")
+    return centred.withColumn("centre_distance", F.expr(f"sqrt({squares})"))
 
 
 def _fill_empty_clusters(patterns: DataFrame, clusters: int) -> DataFrame:
@@ -64,14 +61,14 @@ def usage_clusters(facts: DataFrame, stations: DataFrame, clusters: int = CLUSTE
         patterns = patterns.withColumn("cluster_id", F.lit(0))
     else:
         vectors = patterns.withColumn("features", array_to_vector("profile"))
-        model = KMeans(
-            k=clusters, seed=_SEED, maxIter=100, weightCol="stations", predictionCol="cluster_id"
-        )
-        patterns = model.fit(vectors).transform(vectors).drop("features")
+        k_means = KMeans(k=clusters, seed=_SEED, maxIter=100, tol=1e-3, weightCol="stations")
+        assigned = k_means.fit(vectors).setPredictionCol("cluster_id").transform(vectors)
+        patterns = materialize(assigned.drop("features"))
         patterns = _fill_empty_clusters(patterns, clusters)
-    return join_back(profiles, _with_centre_distance(patterns), ["profile"]).select(
+    placed = _with_centre_distance(patterns)
+    return join_back(profiles, placed, ["profile"], spread_by="station_id").select(
         "station_id",
-        (sum(F.col("profile")[hour] for hour in _HOURS) / len(_HOURS)).alias("mean_fill"),
+        (F.aggregate("profile", F.lit(0.0), lambda a, b: a + b) / len(_HOURS)).alias("mean_fill"),
         "cluster_id",
         "centre_distance",
     )

@@ -82,7 +82,7 @@ def repeated_snapshots(facts: DataFrame) -> DataFrame:
         .agg(F.min("run_id").alias("canonical_run_id"), F.count("*").alias("run_count"))
         .where(F.col("run_count") > 1)
     )
-    return join_back(runs, repeats, fingerprint).select(
+    return join_back(runs, repeats, fingerprint, spread_by="run_id").select(
         "run_id", "canonical_run_id", "run_count", "facts", "snapshot_at"
     )
 

@@ -1,6 +1,6 @@
 """Reading landed files as JSON documents, and watching what shape they have."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.clock import utc_date
@@ -21,62 +21,50 @@ def parse_document(rows: DataFrame, body: str = "body", parsed: str = "parsed")
     the first value and ignores what trails it. So the body is parsed as the first element of an
     array that ends with the body's own hash: only a single, whole value leaves that in place.
     """
-    text = F.col(body)
-    end_mark = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
-    is_valid = F.try_variant_get("wrapped", "$[1]", "string") == end_mark
-    kind = (
-        F.when(is_valid & text.rlike(_BLANK + r"\{"), OBJECT)
-        .when(is_valid, "not_object")
-        .when(text.rlike(_BLANK + r"\z"), "empty")
-        .otherwise("malformed")
-    )
-    document = F.when(F.col("kind") == OBJECT, F.try_variant_get("wrapped", "$[0]", "variant"))
+    end_mark = f"string(xxhash64({body}))"
+    wrapped = f"try_parse_json(concat('[', {body}, ',', {end_mark}, ']'))"
+    kind = rf"""
+        CASE WHEN try_variant_get(wrapped, '$[1]', 'string') = {end_mark}
+             THEN if({body} RLIKE r'{_BLANK}[{{]', '{OBJECT}', 'not_object')
+             ELSE if({body} RLIKE r'{_BLANK}\z', 'empty', 'malformed') END"""
+    document = f"if(kind = '{OBJECT}', try_variant_get(wrapped, '$[0]'), NULL)"
     # A generator keeps the optimizer from copying the parse into every later filter.
     return (
-        rows.withColumn("wrapped", F.explode(F.array(wrapped)))
-        .withColumn("kind", kind)
-        .withColumn(parsed, F.struct("kind", document.alias("document")))
-        .drop("wrapped", "kind")
+        rows.selectExpr("*", f"explode(array({wrapped})) AS wrapped")
+        .selectExpr("*", f"{kind} AS kind")
+        .selectExpr(*rows.columns, f"struct(kind, {document} AS document) AS {parsed}")
     )
 
 
-def station_records(document: Column, record_type: str = "variant") -> Column:
-    """A document's ``data.stations``: null unless an array, and null for elements of other type."""
-    return F.try_variant_get(document, "$.data.stations", f"array<{record_type}>")
+def station_records(document: str, record_type: str = "variant") -> str:
+    """SQL for ``data.stations``: null unless an array, with null for elements of another type."""
+    return f"try_variant_get({document}, '$.data.stations', 'array<{record_type}>')"
 
 
 def classify_documents(files: DataFrame) -> DataFrame:
     """What kind of document each file holds, and how many station records."""
-    return parse_document(files).select(
+    return parse_document(files).selectExpr(
         "run_id",
         "source_name",
-        F.col("parsed.kind").alias("document_kind"),
-        F.array_size(station_records(F.col("parsed.document")))
-        .cast("bigint")
-        .alias("station_records"),
-        F.when(F.col("parsed.kind") != OBJECT, F.col("body")).alias("unusable_body"),
+        "parsed.kind AS document_kind",
+        f"bigint(array_size({station_records('parsed.document')})) AS station_records",
+        f"if(parsed.kind = '{OBJECT}', NULL, body) AS unusable_body",
     )
 
 
 def schema_drift(files: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Per day and station feed, each field name and JSON type with the share of records having it."""
+    """Per day and station feed, the share of records that have each field with each JSON type."""
+    as_maps = station_records("parsed.document", "map<string, variant>")
     records = (
         parse_document(files.where(F.col("source_name").isin(INFORMATION_FEED, STATUS_FEED)))
-        .select(
-            "run_id",
-            "source_name",
-            F.explode(station_records(F.col("parsed.document"), "map<string, variant>")).alias(
-                "record"
-            ),
-        )
-        .where(F.col("record").isNotNull())
+        .selectExpr("run_id", "source_name", f"explode({as_maps}) AS record")
+        .where("record IS NOT NULL")
     )
     # A record is counted at its first field; one without fields gets a row with no field name.
     per_run = (
         records.select("*", F.posexplode_outer("record").alias("index", "field_name", "value"))
         .withColumn("spark_type", F.schema_of_variant("value"))
-        .withColumn("json_type", json_type(F.col("spark_type")))
+        .withColumn("json_type", F.expr(json_type("spark_type")))
         .groupBy("run_id", "source_name", "field_name", "json_type")
         .agg(
             F.count("*").alias("records"),
@@ -96,7 +84,8 @@ def schema_drift(files: DataFrame, manifests: DataFrame) -> DataFrame:
         )
     )
     totals = per_day.groupBy(*feed_day).agg(F.sum("records_begun").alias("all_records"))
-    return join_back(per_day.where(F.col("field_name").isNotNull()), totals, feed_day).select(
+    fields = per_day.where("field_name IS NOT NULL")
+    return join_back(fields, totals, feed_day, spread_by="field_name").select(
         *feed_day,
         "field_name",
         "json_type",

@@ -8,7 +8,7 @@ from dockledger.functions.health import in_service, is_constrained
 from dockledger.operators.diagnostics import report_lag
 from dockledger.operators.history import WEEK_DAYS
 from dockledger.operators.joins import of_known_stations
-from dockledger.operators.mart import with_stations
+from dockledger.operators.mart import locate, with_stations
 
 LAG_PERCENTILES = (50, 90, 99)
 FILL_PERCENTILES = (10, 50, 90)
@@ -25,7 +25,7 @@ def _percentiles(value: str, percents: tuple[int, ...]) -> Column:
 def report_lag_quantiles(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """Per day and region, percentiles of how old the stations' own reports are."""
     return (
-        with_stations(facts.where(F.col("last_reported_at").isNotNull()), stations)
+        locate(facts.where(F.col("last_reported_at").isNotNull()), stations)
         .withColumn("lag", report_lag())
         .groupBy(utc_date("snapshot_at").alias("snapshot_date"), "region_id")
         .agg(F.count("*").alias("lag_count"), _percentiles("lag", LAG_PERCENTILES).alias("lags"))

@@ -6,7 +6,6 @@ that is absent, null, empty or unconvertible gives null without costing the row.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from dockledger.functions import json_values
 from dockledger.functions.clock import instant_text, wall_clock_text
 from dockledger.functions.text_values import is_unreadable
 from dockledger.operators.documents import OBJECT, parse_document, station_records
-from dockledger.operators.joins import of_runs
+from dockledger.operators.joins import of_runs, stacked
 from dockledger.session import materialize
 from dockledger.sources import tables
 from dockledger.sources.tables import INFORMATION_FEED, STATUS_FEED, WEATHER_FEED, StagedRuns
@@ -29,7 +28,7 @@ class Field:
 
     column: str
     path: str
-    convert: Callable[[Column], Column]
+    convert: Callable[[str], str]
 
 
 @dataclass(frozen=True)
@@ -81,41 +80,39 @@ WEATHER = Feed(
 )
 
 
-def _converted(rows: DataFrame, values: dict[Field, Column]) -> DataFrame:
+def _converted(rows: DataFrame, values: dict[Field, str]) -> DataFrame:
     """Add a typed column per field, and note in ``has_bad_value`` if one was unconvertible."""
-    if not values:
-        return rows
-    scalars = {f"{field.column}_json": json_values.scalar(value) for field, value in values.items()}
-    typed = {field.column: field.convert(F.col(f"{field.column}_json")) for field in values}
-    bad = F.col("has_bad_value")
-    for column in typed:
-        bad |= is_unreadable(F.col(f"{column}_json.text"), F.col(column))
+    scalars = {field: f"{field.column}_json" for field in values}
+    split = [f"{json_values.scalar(values[field])} AS {name}" for field, name in scalars.items()]
+    typed = [f"{field.convert(name)} AS {field.column}" for field, name in scalars.items()]
+    bad = [is_unreadable(f"{name}.text", field.column) for field, name in scalars.items()]
     return (
-        rows.withColumns(scalars).withColumns(typed).withColumn("has_bad_value", bad).drop(*scalars)
+        rows.selectExpr("*", *split)
+        .selectExpr("*", *typed)
+        .withColumn("has_bad_value", F.expr(" OR ".join(["has_bad_value", *bad])))
+        .drop(*scalars.values())
     )
 
 
 def _read_feed(files: DataFrame, feed: Feed) -> DataFrame:
     """Typed rows of one feed. A document that yields none leaves a row with ``is_row`` false."""
-    document = F.col("parsed.document")
+    documents = parse_document(files.where(F.col("source_name") == feed.source_name)).selectExpr(
+        "run_id",
+        "source_name",
+        "parsed.document",
+        f"parsed.kind = '{OBJECT}' AS is_object",
+        "false AS has_bad_value",
+    )
     rows = _converted(
-        parse_document(files.where(F.col("source_name") == feed.source_name)).select(
-            "run_id",
-            "source_name",
-            "parsed",
-            (F.col("parsed.kind") == OBJECT).alias("is_object"),
-            F.lit(False).alias("has_bad_value"),
-        ),
-        {f: F.try_variant_get(document, f"$.{f.path}", "variant") for f in feed.document_fields},
+        documents, {f: f"try_variant_get(document, '$.{f.path}')" for f in feed.document_fields}
     )
     if not feed.record_fields:
-        return rows.withColumn("is_row", F.col("is_object")).drop("parsed")
-    records = F.posexplode_outer(station_records(document, feed.record_schema))
-    rows = rows.select("*", records.alias("index", "record")).withColumns(
-        {"feed_position": F.col("index") + 1, "is_row": F.col("index").isNotNull()}
+        return rows.selectExpr("* EXCEPT (document)", "is_object AS is_row")
+    records = station_records("document", feed.record_schema)
+    rows = rows.selectExpr("* EXCEPT (document)", f"posexplode_outer({records}) AS (index, record)")
+    return _converted(rows, {f: f"record.{f.path}" for f in feed.record_fields}).selectExpr(
+        "* EXCEPT (index, record)", "index + 1 AS feed_position", "index IS NOT NULL AS is_row"
     )
-    rows = _converted(rows, {f: F.col("record")[f.path] for f in feed.record_fields})
-    return rows.drop("parsed", "index", "record")
 
 
 def flatten_stations(files: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -147,30 +144,22 @@ def stage_runs(files: DataFrame, manifests: DataFrame) -> tuple[DataFrame, Stage
     one is not a JSON object, and a ``bad_value`` if a value in its rows cannot be converted. Each
     document is parsed once, for both the verdict and the rows.
     """
-    rows = materialize(
-        reduce(
-            lambda left, right: left.unionByName(right, allowMissingColumns=True),
-            (_read_feed(files, feed) for feed in (INFORMATION, STATUS, WEATHER)),
-        )
-    )
-    findings = rows.groupBy("run_id").agg(
-        F.count_if(F.coalesce("feed_position", F.lit(1)) == 1).alias("documents"),
-        F.bool_and("is_object").alias("all_objects"),
-        F.bool_or(F.col("is_row") & F.col("has_bad_value")).alias("has_bad_value"),
-    )
-    is_complete = F.col("captured_at").isNotNull() & F.col("documents").eqNullSafe(len(tables.FEEDS))
-    outcome = (
-        F.when(~is_complete, "incomplete")
-        .when(~F.col("all_objects"), "bad_document")
-        .when(F.col("has_bad_value"), "bad_value")
-        .otherwise(STAGED)
-    )
+    rows = materialize(stacked(*(_read_feed(files, f) for f in (INFORMATION, STATUS, WEATHER))))
+    other_files = files.where(~F.col("source_name").isin(*tables.FEEDS)).select("run_id")
+    documents = "count_if(source_name IS NOT NULL AND coalesce(feed_position, 1) = 1)"
+    outcome = f"""
+        CASE WHEN count(captured_at) = 0 OR {documents} < {len(tables.FEEDS)} THEN 'incomplete'
+             WHEN NOT bool_and(is_object) THEN 'bad_document'
+             WHEN bool_or(is_row AND has_bad_value) THEN 'bad_value'
+             ELSE '{STAGED}' END"""
     outcomes = materialize(
-        files.select("run_id")
-        .distinct()
-        .join(findings, "run_id", "left")
-        .join(manifests.select(*tables.STAGED_RUNS.columns), "run_id", "full")
-        .select(*tables.STAGED_RUNS.columns, outcome.alias("outcome"))
+        stacked(rows, other_files, manifests)
+        .groupBy("run_id")
+        .agg(
+            F.max("captured_at").alias("captured_at"),
+            F.max("source_mode").alias("source_mode"),
+            F.expr(outcome).alias("outcome"),
+        )
     )
     runs = outcomes.where(F.col("outcome") == STAGED).drop("outcome")
 

@@ -1,9 +1,11 @@
 """Shortest paths and connected components over links between nearby stations.
 
 Passing labels one hop per Spark job would take as many jobs as the longest path has hops. Here
-the links are range-partitioned by place into blocks of bounded size. Every pass settles all paths
-inside each block, and only what improves at a border calls for another. The loop runs until
-nothing does, so paths of any length are exact.
+the links are range-partitioned by place into blocks of bounded size, and a task settles all paths
+inside its block at once. Only what crosses a border between blocks calls for another pass. Passes
+go on until nothing does, so chains of any length are exact.
+
+Links go both ways. They have a ``node``, a ``neighbour`` and a ``locality`` to sort by.
 """
 
 import heapq
@@ -20,78 +22,119 @@ from dockledger.session import materialize
 LINKS_PER_BLOCK = 100_000
 
 
-def _settle_blocks(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """The best label that each node can get from within each of its blocks."""
+def _in_blocks(links: DataFrame, links_per_block: int) -> tuple[DataFrame, int]:
+    """The links with the number of their ``block``, and how many blocks there are."""
+    links = materialize(links)
+    blocks = math.ceil(links.count() / links_per_block)
+    if blocks <= 1:
+        return links.withColumn("block", F.lit(0)), blocks
+    ranged = links.repartitionByRange(blocks, "locality", "node", "neighbour")
+    return materialize(ranged.withColumn("block", F.spark_partition_id())), blocks
+
+
+def _improve_in_blocks(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels that nodes can get from within a block, where these beat their known ones."""
 
-    def dijkstra(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    def dijkstra(block: pd.DataFrame, labelled: pd.DataFrame) -> pd.DataFrame:
         around = defaultdict(list)
-        for node, neighbour, metres in zip(block.node, block.neighbour, block.metres.tolist()):
+        for node, neighbour, metres in zip(block.node, block.neighbour, block.metres):
             around[node].append((neighbour, metres))
             around[neighbour].append((node, metres))
-        queue = sorted(zip(known.metres.tolist(), known.source, known.node))
-        settled = {}
+        known = dict(zip(labelled.node, zip(labelled.metres, labelled.source)))
+        best, queue = dict(known), sorted((label, node) for node, label in known.items())
         while queue:
-            so_far, source, node = heapq.heappop(queue)
-            if node not in settled:
-                settled[node] = (node, so_far, source)
-                for neighbour, metres in around[node]:
-                    if neighbour not in settled:
-                        heapq.heappush(queue, (so_far + metres, source, neighbour))
-        return pd.DataFrame(settled.values(), columns=["node", "metres", "source"])
+            label, node = heapq.heappop(queue)
+            for neighbour, metres in around.pop(node, ()):
+                offer = (label[0] + metres, label[1])
+                if neighbour not in best or offer < best[neighbour]:
+                    best[neighbour] = offer
+                    heapq.heappush(queue, (offer, neighbour))
+        improved = [(node, *label) for node, label in best.items() if label != known.get(node)]
+        return pd.DataFrame(improved, columns=["node", "metres", "source"])
 
     blocks = links.groupBy("block").cogroup(labels.groupBy("in_block"))
     return blocks.applyInPandas(dijkstra, "node string, metres bigint, source string")
 
 
+def _least_labels(labels: DataFrame) -> DataFrame:
+    least = labels.groupBy("node").agg(F.min(F.struct("metres", "source")).alias("label"))
+    return least.select("node", "label.*")
+
+
 def nearest_sources(
     links: DataFrame, sources: DataFrame, links_per_block: int = LINKS_PER_BLOCK
 ) -> DataFrame:
-    """For each ``node`` that can reach a source: the least ``metres``, and the least such ``source``.
+    """For each ``node`` with a path to a source: the least ``metres``, then the least ``source``.
+
+    The links have ``metres``. ``sources`` has a ``node`` and the name of the ``source`` there.
+    """
+    links, blocks = _in_blocks(links, links_per_block)
+    members = links.selectExpr("block AS in_block", "explode(array(node, neighbour)) AS node")
+    members = members.distinct()
+    best = sources.selectExpr("node", "bigint(0) AS metres", "source")
+    if blocks <= 1:
+        improved = _improve_in_blocks(links, members.join(best, "node"))
+        return materialize(_least_labels(best.union(improved)))
+
+    members = materialize(members)
+    borders = materialize(
+        members.join(members.groupBy("node").count().where("count > 1"), "node", "left_semi")
+    )
+    unsettled = list(range(blocks))
+    while unsettled:
+        labels = members.where(F.col("in_block").isin(unsettled)).join(best, "node")
+        improved = materialize(_improve_in_blocks(links.where(links.block.isin(unsettled)), labels))
+        best = materialize(_least_labels(best.union(improved)))
+        unsettled = borders.join(improved, "node").agg(F.collect_set("in_block")).first()[0]
+    return best
 
-    ``links`` go both ways and have ``node``, ``neighbour``, ``metres`` and a ``locality`` to sort
-    by. ``sources`` has a ``node`` and the name, ``source``, of what lies there.
+
+def _components(links: DataFrame, links_per_block: int) -> DataFrame:
+    """The ``component`` of each linked ``node``.
+
+    Every block shrinks each of its own components to the least node, its root. A node that lies
+    in several blocks ties their roots together, and that far smaller graph is solved in turn.
     """
-    links = materialize(links.select("node", "neighbour", "metres", "locality"))
-    block_count = max(math.ceil(links.count() / links_per_block), 1)
-    links = materialize(
-        links.repartitionByRange(block_count, "locality", "node", "neighbour")
-        .withColumn("block", F.spark_partition_id())
-        .drop("locality")
+
+    def union_find(block: pd.DataFrame) -> pd.DataFrame:
+        parent = {node: node for node in (*block.node, *block.neighbour)}
+
+        def root(node: str) -> str:
+            while parent[node] != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for ends in zip(block.node, block.neighbour):
+            least, other = sorted(map(root, ends))
+            parent[other] = least
+        roots = {"node": list(parent), "root": [root(node) for node in parent]}
+        return pd.DataFrame(roots | {"locality": block.locality.min()})
+
+    links, blocks = _in_blocks(links, links_per_block)
+    schema = "node string, root string, locality double"
+    roots = links.groupBy("block").applyInPandas(union_find, schema)
+    if blocks <= 1:
+        return roots.select("node", F.col("root").alias("component"))
+
+    roots = materialize(roots)
+    least_roots = roots.groupBy("node").agg(F.min("root").alias("least_root"))
+    ties = (
+        roots.join(least_roots, "node")
+        .where("root != least_root")
+        .groupBy(F.col("root").alias("node"), F.col("least_root").alias("neighbour"))
+        .agg(F.min("locality").alias("locality"))
+    )
+    merged = _components(ties, links_per_block).withColumnRenamed("node", "least_root")
+    return join_back(least_roots, merged, ["least_root"], "left", spread_by="node").select(
+        "node", F.coalesce("component", "least_root").alias("component")
     )
-    members = links.select(
-        F.col("block").alias("in_block"), F.explode(F.array("node", "neighbour")).alias("node")
-    ).distinct()
-    borders = members.groupBy("node").count().where(F.col("count") > 1).select("node")
-
-    best = sources.select("node", F.lit(0).cast("bigint").alias("metres"), "source")
-    unsettled = links
-    while True:
-        offers = _settle_blocks(unsettled, members.join(best, "node"))
-        # An offer that only equals the known label sorts after it, and so is no improvement.
-        labels = materialize(
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers.withColumn("improved", F.lit(True)))
-            .groupBy("node")
-            .agg(F.min(F.struct("metres", "source", "improved")).alias("best"))
-            .select("node", "best.*")
-        )
-        best = labels.drop("improved")
-        if block_count == 1:
-            return best
-        news = labels.where("improved").join(borders, "node").join(members, "node")
-        affected = materialize(news.select(F.col("in_block").alias("block")).distinct())
-        if affected.isEmpty():
-            return best
-        unsettled = links.join(affected, "block", "left_semi")
 
 
 def with_components(
     stations: DataFrame, links: DataFrame, links_per_block: int = LINKS_PER_BLOCK
 ) -> DataFrame:
     """Add each station's ``component``: the least station id that a chain of links leads to."""
-    everyone = stations.select(F.col("station_id").alias("node"), F.col("station_id").alias("source"))
-    reached = nearest_sources(links.withColumn("metres", F.lit(0)), everyone, links_per_block)
-    return stations.join(
-        reached.select(F.col("node").alias("station_id"), F.col("source").alias("component")),
-        "station_id",
-    )
+    linked = _components(links, links_per_block).withColumnRenamed("node", "station_id")
+    members = stations.join(linked, "station_id", "left")
+    return materialize(members.withColumn("component", F.coalesce("component", "station_id")))

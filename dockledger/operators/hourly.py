@@ -1,7 +1,7 @@
 """Stations on an hourly clock, so that those polled more often weigh no more than the rest.
 
-Facts are first reduced to one per station and hour, by an aggregate that combines before the
-shuffle. A window over a station then holds at most one row for each hour of the calendar.
+Facts are first reduced to one per station and hour, those of a busy station before they are
+shuffled. A window over a station then holds at most one row for each hour of the calendar.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from dockledger.functions.health import (
     disabled_assets,
     in_service,
 )
-from dockledger.functions.numbers import nearest_rank
+from dockledger.operators.hot_keys import condense_by
 from dockledger.operators.joins import of_known_stations
 from dockledger.operators.mart import with_stations
 from dockledger.sources.tables import FACT_ORDER
@@ -22,12 +22,16 @@ from dockledger.sources.tables import FACT_ORDER
 STATE_HOURS = 3
 DAY_PART_HOURS = 6
 MIN_STEPS = 10
-DROP_PERCENTILE = 90
+DROPS_COVERED = 0.9
 
 
 def _last_per_hour(facts: DataFrame, hour: Column, values: tuple[Column | str, ...]) -> DataFrame:
-    last = F.max_by(F.struct(*values), F.struct(*FACT_ORDER))
-    return facts.groupBy("station_id", hour.alias("hour")).agg(last.alias("now"))
+    def keep_last(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("station_id", "hour").agg(F.max("fact").alias("fact"))
+
+    fact = F.struct(*FACT_ORDER, F.struct(*values).alias("now"))
+    rows = facts.select("station_id", hour.alias("hour"), fact.alias("fact"))
+    return condense_by(rows, "station_id", keep_last).select("station_id", "hour", "fact.now")
 
 
 def hourly_readings(facts: DataFrame, *values: Column | str) -> DataFrame:
@@ -35,24 +39,17 @@ def hourly_readings(facts: DataFrame, *values: Column | str) -> DataFrame:
     return _last_per_hour(facts, hour_number("snapshot_at"), values)
 
 
-def reading_after(hours: int) -> Column:
-    """The same station's reading exactly so many hours later, or earlier if negative, or null."""
-    by_hour = Window.partitionBy("station_id").orderBy("hour")
-    shift = F.lead if hours > 0 else F.lag
-    return F.coalesce(
-        *(
-            F.when(
-                shift("hour", rows).over(by_hour) == F.col("hour") + hours,
-                shift("now", rows).over(by_hour),
-            )
-            for rows in range(1, abs(hours) + 1)
-        )
-    )
-
-
 def reading_pairs(readings: DataFrame, hours: int = 1) -> DataFrame:
     """The readings that have another one, ``later``, exactly so many hours on."""
-    return readings.withColumn("later", reading_after(hours)).where(F.col("later").isNotNull())
+    by_hour = Window.partitionBy("station_id").orderBy("hour")
+    candidates = [
+        F.when(
+            F.lead("hour", rows).over(by_hour) == F.col("hour") + hours,
+            F.lead("now", rows).over(by_hour),
+        )
+        for rows in range(1, hours + 1)
+    ]
+    return readings.withColumn("later", F.coalesce(*candidates)).where("later IS NOT NULL")
 
 
 def health_transitions(classified: DataFrame, stations: DataFrame) -> DataFrame:
@@ -73,7 +70,7 @@ def health_transitions(classified: DataFrame, stations: DataFrame) -> DataFrame:
 def fleet_inventory(
     facts: DataFrame, stations: DataFrame, state_hours: int = STATE_HOURS
 ) -> DataFrame:
-    """Each region's totals on every full hour, from its stations' last facts while they are fresh."""
+    """Each region's totals on every full hour, from its stations' last facts while still fresh."""
     next_full_hour = hour_number(F.timestamp_micros(F.unix_micros("snapshot_at") - 1)) + 1
     counts = {
         "bikes": F.col("bikes_available"),
@@ -115,19 +112,24 @@ def demand_thresholds(
         .withColumn("day_part", (hour_of_day(F.col("hour")) / DAY_PART_HOURS).cast("int"))
     )
     group = Window.partitionBy("station_id", "day_part")
-    steps = steps.withColumn("step_count", F.count("*").over(group))
-    wanted_rank = F.when(
-        F.col("step_count") >= MIN_STEPS, nearest_rank(F.col("step_count"), DROP_PERCENTILE)
-    )
-    was_fine, is_low = F.lit(True), F.lit(False)
+    step_count = F.count("*").over(group)
+    thresholds, was_fine, is_low = {}, F.lit(True), F.lit(False)
     for asset, least in (("bike", floor.low_bikes), ("dock", floor.low_docks)):
         stock = F.col("now")[asset]
         drop = stock - F.col("later")[asset]
-        steps = steps.withColumn("rank", F.row_number().over(group.orderBy(drop)))
-        usual_drop = F.max(F.when(F.col("rank") == wanted_rank, drop)).over(group)
-        steps = steps.withColumn(f"low_{asset}_threshold", F.greatest(usual_drop, F.lit(least)))
+        steps = steps.withColumn(f"{asset}_covered", F.cume_dist().over(group.orderBy(drop)))
+        covering = F.min(F.when(F.col(f"{asset}_covered") >= DROPS_COVERED, drop)).over(group)
+        thresholds[f"low_{asset}_threshold"] = F.greatest(
+            F.when(step_count >= MIN_STEPS, covering), F.lit(least)
+        )
         was_fine &= stock > least
         is_low |= stock <= F.col(f"low_{asset}_threshold")
-    return steps.groupBy(
-        "station_id", "day_part", "step_count", "low_bike_threshold", "low_dock_threshold"
-    ).agg(F.count_if(was_fine & is_low).alias("newly_constrained"))
+    return (
+        steps.withColumns(thresholds)
+        .groupBy("station_id", "day_part")
+        .agg(
+            F.count("*").alias("step_count"),
+            *(F.max(name).alias(name) for name in thresholds),
+            F.count_if(was_fine & is_low).alias("newly_constrained"),
+        )
+    )

@@ -1,33 +1,101 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data.
+
+A table is broadcast only if Spark's estimate of its size is within the session's limit for that.
+Beyond it, hot keys are found by counting and then salted. Spark's own splitting of skewed joins
+remains as a second line: it goes by bytes, and a hot key's rows compress too well to stand out.
+"""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from dockledger.functions.clock import instant_text
+from dockledger.operators.hot_keys import hot_groups
+
+Spread = Column | str | None
+
+_SALT = "salt"
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _balanced(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Spread
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys of a join in which no task gets all rows of a hot key."""
+    if fits_broadcast(table):
+        return rows, F.broadcast(table), list(keys)
+    hot = hot_groups(rows, keys) if spread_by else None
+    if hot is None:
+        return rows, table, list(keys)
+    salts = F.when(hot.holds, hot.pieces).otherwise(1).cast("bigint")
+    return (
+        rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts)),
+        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+        [*keys, _SALT],
+    )
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: Spread = None
+) -> DataFrame:
+    """Join rows to a table with one row per key.
+
+    ``spread_by`` names a column that varies among the rows of a key. It can be left out where no
+    key has many rows, as after an aggregation, which saves counting them.
+    """
+    rows, table, keys = _balanced(rows, table, [key], spread_by)
+    return rows.join(table, keys, how).drop(_SALT)
 
 
 def join_back(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Spread = None,
 ) -> DataFrame:
-    """Attach a per-key aggregate to rows. Null is a key like any other, as it is in a grouping.
+    """Like ``look_up``, for a per-key aggregate. Null is a key too, as it is in a grouping.
 
-    This stands in for a window over the key, which would put a hot key into one task. Spark
-    broadcasts the summary if it measures small. Otherwise it splits the hot key's partition,
-    but only when both sides come straight from a shuffle, and an aggregate that is already
-    partitioned by the key would not. Null-safe equality hashes differently from the grouping,
-    which gives the summary the shuffle that it needs.
+    This stands in for a window over the key, which would put a hot key into one task. Null-safe
+    equality also hashes differently from the grouping, so the summary gets a shuffle of its own,
+    without which Spark could not split a skewed partition.
     """
+    rows, summary, keys = _balanced(rows, summary, keys, spread_by)
     renamed = {key: f"summary_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    joined = rows.join(summary.withColumnsRenamed(renamed), same_key, how)
+    return joined.drop(_SALT, *renamed.values())
 
 
-def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def stacked(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, with null in the columns that a part lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def side_by_side(key: str, *parts: DataFrame) -> DataFrame:
+    """A full join, in one shuffle, of parts that have one row per key and share no other column."""
+    rows = stacked(*parts)
+    others = (F.expr(f"first({column}, true) AS {column}") for column in rows.drop(key).columns)
+    return rows.groupBy(key).agg(*others)
+
+
+def of_runs(rows: DataFrame, runs: DataFrame, spread_by: Spread = None) -> DataFrame:
     """The rows that belong to one of the runs."""
-    return rows.join(runs.select("run_id"), "run_id", "left_semi")
+    return look_up(rows, runs.select("run_id"), "run_id", "left_semi", spread_by)
+
+
+def of_known_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Those of a few rows per station whose station is in the dimension, with columns in order."""
+    known = look_up(rows, stations.select("station_id"), "station_id", "left_semi")
+    return known.select(*rows.columns)
 
 
 def within_range_of(history: DataFrame, recent: DataFrame, column: str) -> DataFrame:
@@ -41,12 +109,6 @@ def within_range_of(history: DataFrame, recent: DataFrame, column: str) -> DataF
     return history.where(F.col(column).between(*recent.agg(*bounds).first()))
 
 
-def look_up_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
+def look_up_runs(history: DataFrame, runs: DataFrame, spread_by: Spread = None) -> DataFrame:
     """Like ``of_runs``, for a few runs in a long history. Run ids mostly sort by time."""
-    return of_runs(within_range_of(history, runs, "run_id"), runs)
-
-
-def of_known_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """The rows whose station is in the dimension, with their columns in the same order."""
-    known = rows.join(stations.select("station_id"), "station_id", "left_semi")
-    return known.select(*rows.columns)
+    return of_runs(within_range_of(history, runs, "run_id"), runs, spread_by)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.clock import instant_text
 from dockledger.functions.text_values import non_empty
-from dockledger.operators.joins import join_back
+from dockledger.operators.joins import look_up, stacked
+from dockledger.session import materialize
 from dockledger.sources.tables import FEEDS, URL_COLUMNS
 
 NEW = "new"
@@ -17,19 +18,18 @@ CONFLICT = "conflict"
 MISSING = "missing"
 SKIPPED = "skipped"
 INVALID_RUN_ID = "invalid_run_id"
-ACCEPTED_OUTCOMES = (NEW, IDENTICAL)
 REFUSED_OUTCOMES = (CONFLICT, MISSING, INVALID_RUN_ID)
 VERIFIED = "ok"
 
 # Run ids may end up in paths, so they hold nothing that a file system would interpret.
-_VALID_RUN_ID = r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z"
+_HAS_VALID_ID = r"(run_id RLIKE r'\A[A-Za-z0-9][A-Za-z0-9._-]*\z')"
 
 
 def with_run_ids(captures: DataFrame) -> DataFrame:
     """Name captures that came without a run id after their time, like ``20260131T235959Z``."""
     to_the_second = F.substring(instant_text("captured_at"), 1, len("2026-01-31T23:59:59"))
     default = F.concat(F.translate(to_the_second, "-:", ""), F.lit("Z"))
-    return captures.withColumn("run_id", F.coalesce(non_empty(F.col("run_id")), default))
+    return captures.withColumn("run_id", F.coalesce(F.expr(non_empty("run_id")), default))
 
 
 def digest(body: Column | str) -> Column:
@@ -50,22 +50,38 @@ def describe_captures(captures: DataFrame) -> DataFrame:
     return with_run_ids(captures).withColumns(described).drop(*URL_COLUMNS.values()).distinct()
 
 
-def _settle_feed(captures: DataFrame, runs: DataFrame, feed: str) -> DataFrame:
-    """Give runs that lack this feed's file the document of the first capture to get that far."""
-    got_that_far = F.col("run_id").rlike(_VALID_RUN_ID) & F.col(feed).sha256.isNotNull()
-    for earlier in FEEDS[: FEEDS.index(feed)]:
-        got_that_far &= F.col(earlier).sha256 == F.col(f"{earlier}_file").sha256
-    first_offer = F.min_by(
-        F.struct(F.col(feed).sha256.alias("sha256"), F.col("capture_id").alias("landed_by")),
-        F.when(got_that_far, F.struct("captured_at", "capture_id")),
-    )
-    files = {name: F.first(f"{name}_file") for name in FEEDS}
-    files[feed] = F.coalesce(files[feed], first_offer)
-    return (
-        join_back(captures, runs, ["run_id"], "left")
+def _final_files(captures: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per run, a ``<feed>_file`` for each feed: its digest, and the capture that lands it if new.
+
+    A capture gets to a feed only if its earlier documents equal the run's files. So the first
+    offer is found for every combination of earlier documents, and the run's own are looked up.
+    """
+    stored = [
+        f"max(struct(sha256, bigint(NULL) AS landed_by)) FILTER (WHERE source_name = '{feed}')"
+        for feed in FEEDS
+    ]
+    runs = (
+        stacked(captures.select("run_id"), landed.withColumn("sha256", digest("body")))
         .groupBy("run_id")
-        .agg(*(file.alias(f"{name}_file") for name, file in files.items()))
+        .agg(*(F.expr(file).alias(f"{feed}_file") for feed, file in zip(FEEDS, stored)))
     )
+    valid = captures.where(_HAS_VALID_ID)
+    for step, feed in enumerate(FEEDS):
+        way = {f"{earlier}_sha256": earlier for earlier in FEEDS[:step]}
+        offer = f"struct({feed}.sha256, capture_id AS landed_by)"
+        first_offers = (
+            valid.where(f"{feed}.sha256 IS NOT NULL")
+            .withColumns({key: F.col(f"{earlier}.sha256") for key, earlier in way.items()})
+            .groupBy("run_id", *way)
+            .agg(F.expr(f"min_by({offer}, (captured_at, capture_id)) AS offer"))
+        )
+        runs = (
+            runs.withColumns({key: F.col(f"{earlier}_file.sha256") for key, earlier in way.items()})
+            .join(first_offers, ["run_id", *way], "left")
+            .withColumn(f"{feed}_file", F.coalesce(f"{feed}_file", "offer"))
+            .drop("offer", *way)
+        )
+    return runs
 
 
 def landing_outcomes(captures: DataFrame, landed: DataFrame) -> DataFrame:
@@ -73,53 +89,29 @@ def landing_outcomes(captures: DataFrame, landed: DataFrame) -> DataFrame:
 
     The result is that of taking a run's captures one by one, oldest first: a document lands if
     its place is free, is accepted if it equals the landed one, and otherwise stops the capture.
-    As a file never changes, it is enough to find each run's final files, feed by feed, and to
-    compare every capture with them. That takes aggregates only, however often an id is reused.
+    As a file never changes, it is enough to find each run's final files and to compare every
+    capture with them. That takes no pass in order, however often an id is reused.
     """
-    stored = F.struct(digest("body").alias("sha256"), F.lit(None).cast("bigint").alias("landed_by"))
-    runs = (
-        landed.select("run_id", "source_name", stored.alias("file"))
-        .groupBy("run_id")
-        .agg(
-            *(
-                F.max(F.when(F.col("source_name") == feed, F.col("file"))).alias(f"{feed}_file")
-                for feed in FEEDS
-            )
-        )
-    )
-    for feed in FEEDS:
-        runs = _settle_feed(captures, runs, feed)
-
-    sources = []
-    stopped = F.lit(False)
+    sources, accepted_so_far = [], _HAS_VALID_ID
     for order, feed in enumerate(FEEDS, start=1):
-        offered, file = F.col(feed), F.col(f"{feed}_file")
-        outcome = (
-            F.when(~F.col("run_id").rlike(_VALID_RUN_ID), INVALID_RUN_ID)
-            .when(stopped, SKIPPED)
-            .when(offered.sha256.isNull(), MISSING)
-            .when(file.landed_by == F.col("capture_id"), NEW)
-            .when(file.sha256 == offered.sha256, IDENTICAL)
-            .otherwise(CONFLICT)
-        )
-        stopped = ~outcome.isin(*ACCEPTED_OUTCOMES)
-        sources.append(
-            F.struct(
-                F.lit(order).alias("source_order"),
-                F.lit(feed).alias("source_name"),
-                offered.url.alias("url"),
-                offered.size_bytes.alias("size_bytes"),
-                outcome.alias("outcome"),
-                file.sha256.alias("landed_sha256"),
-            )
-        )
-    return join_back(captures, runs, ["run_id"]).select(
+        sources.append(f"""
+            struct({order} AS source_order, '{feed}' AS source_name, {feed}.url, {feed}.size_bytes,
+                CASE WHEN NOT {_HAS_VALID_ID} THEN '{INVALID_RUN_ID}'
+                     WHEN NOT {accepted_so_far} THEN '{SKIPPED}'
+                     WHEN {feed}.sha256 IS NULL THEN '{MISSING}'
+                     WHEN {feed}_file.landed_by = capture_id THEN '{NEW}'
+                     WHEN {feed}_file.sha256 = {feed}.sha256 THEN '{IDENTICAL}'
+                     ELSE '{CONFLICT}' END AS outcome,
+                {feed}_file.sha256 AS landed_sha256)""")
+        accepted_so_far = f"({accepted_so_far} AND ({feed}_file.sha256 = {feed}.sha256) IS TRUE)"
+    files = materialize(_final_files(captures, landed))
+    return look_up(captures, files, "run_id", spread_by="capture_id").selectExpr(
         "capture_id",
         "run_id",
         "captured_at",
         "source_mode",
-        (~stopped).alias("is_complete"),
-        F.inline(F.array(*sources)),
+        f"{accepted_so_far} AS is_complete",
+        f"inline(array({', '.join(sources)}))",
     )
 
 
@@ -143,7 +135,7 @@ def refusals(outcomes: DataFrame) -> DataFrame:
 
 
 def file_inventory(files: DataFrame, refused: DataFrame) -> DataFrame:
-    """Each landed file with its size, its digest, and the number of captures that contradicted it."""
+    """Each landed file with its size, its digest, and how many captures contradicted it."""
     key = ["run_id", "source_name"]
     conflicts = refused.where(F.col("reason") == CONFLICT).groupBy(*key).count()
     measured = files.select(

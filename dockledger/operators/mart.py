@@ -14,6 +14,7 @@ from dockledger.functions.health import (
     health_rule,
     health_status,
 )
+from dockledger.operators.joins import look_up
 from dockledger.sources.tables import HEALTH_CONFIG, MEASURES, STATION_ATTRIBUTES
 
 THRESHOLD_COLUMNS = ("low_bike_threshold", "low_dock_threshold")
@@ -52,23 +53,30 @@ def with_thresholds(facts: DataFrame, config: DataFrame) -> DataFrame:
     return facts.withColumns({name: config.select(name).scalar() for name in THRESHOLD_COLUMNS})
 
 
-def with_stations(rows: DataFrame, stations: DataFrame, keep_orphans: bool = False) -> DataFrame:
-    """Add each station's current attributes, and ``is_known``, which is false for orphans."""
-    attributes = stations.select("station_id", *STATION_ATTRIBUTES, F.lit(True).alias("is_known"))
-    joined = rows.join(attributes, "station_id", "left" if keep_orphans else "inner")
-    return joined.withColumn("is_known", F.col("is_known").isNotNull())
+def with_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add current attributes to rows of which a station has few. Orphans are dropped."""
+    return look_up(rows, stations.select("station_id", *STATION_ATTRIBUTES), "station_id")
+
+
+def locate(facts: DataFrame, stations: DataFrame, keep_orphans: bool = False) -> DataFrame:
+    """Add to each fact its station's current attributes, and ``is_known``, false for orphans."""
+    attributes = stations.selectExpr("station_id", *STATION_ATTRIBUTES, "true AS is_known")
+    how = "left" if keep_orphans else "inner"
+    located = look_up(facts, attributes, "station_id", how, spread_by="run_id")
+    return located.withColumn("is_known", F.isnotnull("is_known"))
 
 
 def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the measures of the same run, or nulls. Weather is never matched by time."""
-    return rows.join(weather.select("run_id", *MEASURES), "run_id", "left")
+    spread_by = "station_id" if "station_id" in rows.columns else None
+    return look_up(rows, weather.select("run_id", *MEASURES), "run_id", "left", spread_by)
 
 
 def station_health(
     facts: DataFrame, stations: DataFrame, weather: DataFrame, config: DataFrame
 ) -> DataFrame:
     """Every fact of a known station, with its attributes, weather, health and fill ratio."""
-    joined = with_thresholds(with_weather(with_stations(facts, stations), weather), config)
+    joined = with_thresholds(with_weather(locate(facts, stations), weather), config)
     return joined.select(
         *STORED_COLUMNS,
         F.expr(health_rule(*THRESHOLD_COLUMNS)).alias("health_status"),

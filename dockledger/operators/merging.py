@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.operators.joins import of_runs
+from dockledger.operators.joins import of_runs, stacked
 from dockledger.operators.ordered import OrderedGroups, latest
 from dockledger.operators.stretches import stretches
-from dockledger.session import materialize
+from dockledger.session import checkpoint, materialize
 from dockledger.sources.tables import DIM_STATION, FACT_STATUS, STATION_ATTRIBUTES
 
 # What the stored dimension keeps beside a station's own columns: the load that inserted the
@@ -95,7 +95,7 @@ def load_report(
 
 
 def attribute_history(listings: DataFrame) -> DataFrame:
-    """A version per stretch of capture times during which a station's attributes stayed the same."""
+    """A version per stretch of capture times in which a station's attributes stayed the same."""
     sightings = listings.groupBy("station_id", "captured_at").agg(
         F.max_by(F.struct(*STATION_ATTRIBUTES), "run_id").alias("state")
     )
@@ -109,8 +109,8 @@ def attribute_history(listings: DataFrame) -> DataFrame:
     )
 
 
-def with_stations_as_loaded(facts: DataFrame, listings: DataFrame, before: DataFrame) -> DataFrame:
-    """Like ``mart.with_stations``, but as the dimension stood right after each fact's own run.
+def locate_as_loaded(facts: DataFrame, listings: DataFrame, before: DataFrame) -> DataFrame:
+    """Like ``mart.locate``, but as the dimension stood right after each fact's own run.
 
     Runs count as loaded one by one in the order of ``captured_at`` and ``run_id``, which both
     inputs have, on top of the dimension ``before``. A later run thus neither cures an orphan nor
@@ -123,31 +123,29 @@ def with_stations_as_loaded(facts: DataFrame, listings: DataFrame, before: DataF
         F.lit(False).alias("is_fact"),
         F.struct(*STATION_ATTRIBUTES).alias("listed"),
     )
-    events = facts.withColumn("is_fact", F.lit(True)).unionByName(listed, allowMissingColumns=True)
-    stored = before.select("station_id", F.struct(*STATION_ATTRIBUTES).alias("stored"))
+    # The stored row of a station has no capture time, and so comes before all of its listings.
+    stored = before.select("station_id", F.struct(*STATION_ATTRIBUTES).alias("listed"))
+    events = stacked(facts.withColumn("is_fact", F.lit(True)), listed, stored)
     return (
-        OrderedGroups.of(events, ["station_id"], ["captured_at", "run_id", "is_fact"])
-        .annotate(last_listed=latest(F.col("listed")))
+        OrderedGroups.of(checkpoint(events), ["station_id"], ["captured_at", "run_id", "is_fact"])
+        .annotate(station=latest(F.col("listed")))
         .rows()
         .where("is_fact")
-        .join(stored, "station_id", "left")
-        .withColumn("station", F.coalesce("last_listed", "stored"))
-        .select(*facts.columns, "station.*", F.col("station").isNotNull().alias("is_known"))
+        .select(*facts.columns, "station.*", F.isnotnull("station").alias("is_known"))
     )
 
 
 def replay_differences(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per station of each run on both sides, whether loading would add, remove or change its fact."""
+    """In the runs that both sides have, which facts a load would add, remove or change."""
     key = ["run_id", "station_id"]
     compared = [column for column in FACT_STATUS.columns if column not in key]
-    old = materialize(
-        of_runs(stored, incoming.select("run_id").distinct()).select(
-            *key, F.struct(*compared).alias("old")
-        )
-    )
-    new = of_runs(incoming, old.select("run_id").distinct()).select(
-        *key, F.struct(*compared).alias("new")
-    )
+
+    def in_runs_of(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+        shared = of_runs(rows, others.select("run_id").distinct(), spread_by="station_id")
+        return shared.select(*key, F.struct(*compared).alias(name))
+
+    old = materialize(in_runs_of(stored, incoming, "old"))
+    new = in_runs_of(incoming, old, "new")
     is_changed = F.col("old") != F.col("new")
     differing = [F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), c) for c in compared]
     return old.join(new, key, "full").select(

@@ -1,98 +1,28 @@
-"""Questions about a station's surroundings: alternatives, problem areas, relays and shared sites.
+"""Chains of neighbouring stations: problem areas, relays, and ids that share a site.
 
 Stations outside the service area have implausible coordinates and are near nothing.
 """
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
-from dockledger.functions.health import (
-    DEFAULT_THRESHOLDS,
-    LOW_BIKES,
-    LOW_DOCKS,
-    Thresholds,
-    has_status,
-    in_service,
-)
+from dockledger.functions.health import LOW_DOCKS, has_status
 from dockledger.operators.graph import nearest_sources, with_components
 from dockledger.operators.history import MIN_FACTS
-from dockledger.operators.joins import join_back
-from dockledger.operators.mart import classify, with_stations
+from dockledger.operators.joins import join_back, look_up
+from dockledger.operators.mart import with_stations
 from dockledger.operators.proximity import connecting_links, locality, pairs_within, spots
 from dockledger.session import materialize
 from dockledger.sources.tables import COORDINATES
 
-WALK_M = 300
 NEIGHBOUR_M = 200
 SAME_NAME_M = 50
 SAME_SPOT_M = 5
 PERSISTENT_SHARE = 0.25
 
-_FIRST_SPOTS_TRIED = 5
-
-
-def nearest_alternatives(
-    facts: DataFrame,
-    stations: DataFrame,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    area: ServiceArea = DEFAULT_AREA,
-    radius_m: int = WALK_M,
-) -> DataFrame:
-    """For each fact short of bikes or docks, the nearest station of its run that has them.
-
-    Stations do not move between runs, so distances are measured once, between spots. A shortage
-    first looks up its few nearest spots, and only if they all fail, the rest within the radius.
-    """
-    placed = stations.where(area.contains())
-    places = materialize(spots(placed).withColumn("spot", F.monotonically_increasing_id()))
-    by_distance = Window.partitionBy("spot").orderBy("distance_m")
-    links = materialize(
-        pairs_within(places, places, radius_m, area)
-        .select("here.spot", F.col("there.spot").alias("other_spot"), "distance_m")
-        .withColumn("is_tried_first", F.rank().over(by_distance) <= _FIRST_SPOTS_TRIED)
-    )
-    station_spots = join_back(placed, places, COORDINATES).select("station_id", "spot")
-    serving = classify(facts.where(in_service()), thresholds).join(station_spots, "station_id")
-
-    def first_with(count: str, threshold: int) -> Column:
-        offer = F.struct(F.col("station_id").alias("id"), F.col(count).alias("available"))
-        return F.min(F.when(F.col(count) > threshold, offer))
-
-    offers = serving.groupBy("run_id", F.col("spot").alias("other_spot")).agg(
-        first_with("bikes_available", thresholds.low_bikes).alias("bikes"),
-        first_with("docks_available", thresholds.low_docks).alias("docks"),
-    )
-    shortage = ["run_id", "station_id", "health_status", "spot"]
-    offer = F.when(has_status(LOW_BIKES), F.col("bikes")).otherwise(F.col("docks"))
-
-    def search(shortages: DataFrame, among: DataFrame) -> DataFrame:
-        probes = shortages.select(*shortage).join(among, "spot", "left")
-        found = F.when(offer.isNotNull(), F.struct("distance_m", offer.alias("offer")))
-        return (
-            join_back(probes, offers, ["run_id", "other_spot"], "left")
-            .groupBy(*shortage)
-            .agg(F.min(found).alias("best"))
-        )
-
-    short = serving.where(F.col("health_status").isin(LOW_BIKES, LOW_DOCKS))
-    near = materialize(search(short, links.where("is_tried_first")))
-    far = search(near.where(F.col("best").isNull()), links.where(~F.col("is_tried_first")))
-    return (
-        near.where(F.col("best").isNotNull())
-        .unionByName(far)
-        .select(
-            "run_id",
-            "station_id",
-            "health_status",
-            F.col("best.offer.id").alias("alternative_station_id"),
-            "best.distance_m",
-            F.col("best.offer.available").alias("alternative_available"),
-        )
-    )
-
 
 def shortage_clusters(
     totals: DataFrame,
@@ -110,7 +40,7 @@ def shortage_clusters(
     )
     members = with_components(persistent, connecting_links(persistent, radius_m, area))
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
-    return join_back(members, sizes, ["component"]).select(
+    return join_back(members, sizes, ["component"], spread_by="station_id").select(
         "station_id", "constrained_share", F.col("component").alias("cluster_id"), "cluster_size"
     )
 
@@ -134,11 +64,12 @@ def relay_distances(
         F.col("distance_m").alias("metres"),
         locality(F.col("here")).alias("locality"),
     )
-    placed = join_back(kept, places, COORDINATES).withColumnRenamed("spot", "node")
+    placed = join_back(kept, places, COORDINATES, spread_by="station_id")
+    placed = placed.withColumnRenamed("spot", "node")
     sources = placed.where("is_full").groupBy("node").agg(F.min("station_id").alias("source"))
     reached = nearest_sources(links.where(F.col("node") < F.col("neighbour")), sources)
     source = F.when(F.col("is_full"), F.col("station_id")).otherwise(F.col("source"))
-    return join_back(placed, reached, ["node"], "left").select(
+    return look_up(placed, reached, "node", "left", spread_by="station_id").select(
         "station_id", F.col("metres").alias("relay_m"), source.alias("full_station_id")
     )
 
@@ -163,7 +94,7 @@ def station_sites(stations: DataFrame, area: ServiceArea = DEFAULT_AREA) -> Data
         F.min(F.struct("first_seen_at", "station_id", "station_name")).alias("eldest"),
         F.count("*").alias("site_stations"),
     )
-    return join_back(members, sites, ["component"]).select(
+    return join_back(members, sites, ["component"], spread_by="station_id").select(
         "station_id",
         F.col("eldest.station_id").alias("site_id"),
         F.col("eldest.station_name").alias("site_name"),

@@ -8,7 +8,6 @@ the edges of a slice comes from a table of one summary row per slice. Results ar
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -16,16 +15,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dockledger.operators.hot_keys import hot_groups
 from dockledger.operators.joins import join_back
-from dockledger.session import materialize
-
-# Groups up to this many rows are never sliced, however small the rest of the input is.
-SMALL_GROUP_SETTING = "spark.dockledger.smallGroupRows"
-DEFAULT_SMALL_GROUP_ROWS = 20_000
+from dockledger.session import checkpoint
 
 _SLICE = "slice_number"
-# Slices are hashed to tasks, so they are cut smaller than a task's share to even out.
-_SLICES_PER_SHARE = 4
 
 
 @dataclass(frozen=True)
@@ -107,26 +101,13 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Count the groups now, and slice those larger than one shuffle partition's share."""
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        small_group = int(settings.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
-
-        # Fewer groups than partitions can exceed a share, so this many rows hold all of them
-        # and the grand total. Two keys with the same hash would merely be sliced together.
-        group = F.xxhash64(*keys)
-        sizes = rows.select(group.alias("group")).rollup("group").count()
-        largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
-        share = max(largest.pop(None, 0) / partitions, small_group)
-        hot = {key: size for key, size in largest.items() if size > share}
-        if not hot:
+        hot = hot_groups(rows, keys)
+        if hot is None:
             return cls(keys, order, rows)
-
-        is_hot = group.isin(list(hot))
-        slices = math.ceil(_SLICES_PER_SHARE * sum(hot.values()) / share)
-        sliced = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
+        sliced = rows.where(hot.holds).repartitionByRange(hot.pieces, *keys, *order)
         # Range bounds are sampled, so they are fixed before rows and summaries both use them.
-        sliced = materialize(sliced.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~is_hot), sliced)
+        sliced = checkpoint(sliced.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(keys, order, rows.where(~hot.holds), sliced)
 
     def annotate(self, **values: WindowValue) -> OrderedGroups:
         """Add one column per named window value."""
@@ -142,8 +123,8 @@ class OrderedGroups:
             *(value.summary(order).alias(name) for name, value in values.items())
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = F.struct(*(v.carry(F.col(name), slices).alias(name) for name, v in values.items()))
-        carries = summaries.select(*slice_keys, carried.alias("carried"))
+        carried = [value.carry(F.col(name), slices).alias(name) for name, value in values.items()]
+        carries = summaries.select(*slice_keys, F.struct(*carried).alias("carried"))
 
         one_slice = Window.partitionBy(*slice_keys).orderBy(*self.order)
         columns = {
@@ -171,3 +152,9 @@ class OrderedGroups:
         if self.sliced is None:
             return self.whole
         return self.whole.unionByName(self.sliced.drop(_SLICE))
+
+
+def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1, in an order without ties, as one group that is sliced if large."""
+    everything = OrderedGroups.of(rows.withColumn("all_rows", F.lit(0)), ["all_rows"], order)
+    return everything.annotate(**{name: position()}).rows().drop("all_rows")

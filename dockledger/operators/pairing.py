@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds, in_service
 from dockledger.operators.joins import join_back, of_runs
-from dockledger.operators.mart import with_stations
+from dockledger.operators.mart import locate
 from dockledger.operators.ordered import OrderedGroups, position
 from dockledger.operators.proximity import pairs_within
 from dockledger.session import materialize
@@ -33,7 +33,7 @@ def _parties(facts: DataFrame, stations: DataFrame, thresholds: Thresholds) -> D
     spare_docks = F.col("docks_available").cast("bigint") - (thresholds.low_docks + 1)
     is_donor = (spare_docks < 0) & (spare_bikes > 0)
     is_receiver = (spare_bikes < 0) & (spare_docks > 0)
-    return with_stations(facts.where(in_service() & (is_donor | is_receiver)), stations).select(
+    return locate(facts.where(in_service() & (is_donor | is_receiver)), stations).select(
         "run_id",
         "station_id",
         *COORDINATES,
@@ -82,7 +82,9 @@ def _walk(moves: DataFrame) -> DataFrame:
 
 def _queues(parties: DataFrame) -> DataFrame:
     """A run's donors, or receivers, at one point. They are paired in the order of their ids."""
-    return parties.groupBy(*_QUEUE).agg(F.min("station_id").alias("head"), F.count("*").alias("size"))
+    return parties.groupBy(*_QUEUE).agg(
+        F.min("station_id").alias("head"), F.count("*").alias("size")
+    )
 
 
 def _certain_moves(parties: DataFrame, queue_links: DataFrame) -> DataFrame:
@@ -109,20 +111,19 @@ def _certain_moves(parties: DataFrame, queue_links: DataFrame) -> DataFrame:
             .drop("choice")
         )
     mutual = materialize(mutual)
-    members = OrderedGroups.of(parties, _QUEUE, ["station_id"]).annotate(turn=position()).rows()
+    queues = OrderedGroups.of(parties, _QUEUE, ["station_id"]).annotate(turn=position())
+    members = materialize(queues.rows())
+    same_turn = ["run_id", "here_head", "distance_m", "turn"]
 
     def lined_up(side: str) -> DataFrame:
         queue = [F.col(side)[key].alias(key) for key in _QUEUE[1:]]
         links = mutual.select("run_id", *queue, "here_head", "distance_m", "is_sole")
         return (
-            join_back(members, links, _QUEUE)
+            join_back(members, links, _QUEUE, spread_by="station_id")
             .where(F.col("is_sole") | (F.col("turn") == 1))
-            .select(
-                "run_id", "here_head", "distance_m", "turn", F.struct("station_id", "spare").alias(side)
-            )
+            .select(*same_turn, F.struct("station_id", "spare").alias(side))
         )
 
-    same_turn = ["run_id", "here_head", "distance_m", "turn"]
     return _as_moves(lined_up("here").join(lined_up("there"), same_turn))
 
 

@@ -6,18 +6,30 @@ station has distinct counts, however many facts it has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.clock import hour_number, hour_of_day, is_weekend
-from dockledger.functions.health import CONSTRAINTS, in_service, status_counts
+from dockledger.functions.health import CONSTRAINTS, has_status, in_service
+from dockledger.operators.hot_keys import condense_by
 from dockledger.operators.joins import join_back, of_known_stations
+from dockledger.session import materialize
 
 MIN_FACTS = 8
 MIN_DEVIATION = 2.0
 MAX_SCORE = 4.0
 
 
+def _histogram(facts: DataFrame, keys: Sequence[str], **amounts: Column) -> DataFrame:
+    """Per key and ``bikes_available``: the number of ``facts``, and the sum of each amount."""
+    bins, amounts = [*keys, "bikes_available"], {"facts": F.lit(1), **amounts}
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*bins).agg(*(F.sum(name).alias(name) for name in amounts))
+
+    return condense_by(facts.withColumns(amounts).select(*bins, *amounts), "station_id", add_up)
+
+
 def with_median(histogram: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the median of ``value`` per key to a histogram whose rows stand for ``facts`` each."""
     group = Window.partitionBy(*keys)
@@ -34,15 +46,15 @@ def hour_profile(classified: DataFrame, stations: DataFrame) -> DataFrame:
     """Inventory and shortages per station and hour of day, on weekdays and on weekends."""
     keys = ["station_id", "day_type", "hour_of_day"]
     hour = hour_number("snapshot_at")
-    histogram = (
-        classified.withColumns(
-            {
-                "day_type": F.when(is_weekend(hour), "weekend").otherwise("weekday"),
-                "hour_of_day": hour_of_day(hour),
-            }
-        )
-        .groupBy(*keys, "bikes_available")
-        .agg(F.count("*").alias("facts"), F.sum("docks_available").alias("docks"), *status_counts())
+    slots = {
+        "day_type": F.when(is_weekend(hour), "weekend").otherwise("weekday"),
+        "hour_of_day": hour_of_day(hour),
+    }
+    histogram = _histogram(
+        classified.withColumns(slots),
+        keys,
+        docks=F.col("docks_available"),
+        **{status: has_status(status).cast("int") for status in CONSTRAINTS},
     )
     facts = F.sum("facts")
     profile = (
@@ -70,7 +82,7 @@ def inventory_anomalies(
     serving = facts.where(in_service()).withColumn(
         "hour_of_day", hour_of_day(hour_number("snapshot_at"))
     )
-    histogram = serving.groupBy(*keys, "bikes_available").agg(F.count("*").alias("facts"))
+    histogram = _histogram(serving, keys)
     offset = F.col("bikes_available") - F.col("median_bikes")
     centred = (
         with_median(histogram, keys, "bikes_available", "median_bikes")
@@ -83,7 +95,8 @@ def inventory_anomalies(
         .withColumn("score", offset / F.greatest("median_deviation", F.lit(MIN_DEVIATION)))
         .where(F.abs("score") > max_score)
     )
-    return join_back(serving, unusual, [*keys, "bikes_available"]).select(
+    same_count = [*keys, "bikes_available"]
+    return join_back(serving, materialize(unusual), same_count, spread_by="run_id").select(
         "run_id",
         "station_id",
         "snapshot_at",

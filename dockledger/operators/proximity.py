@@ -5,7 +5,8 @@ and rounded to whole metres before they are compared with a radius.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,44 +26,67 @@ def spots(stations: DataFrame) -> DataFrame:
     return stations.groupBy(*COORDINATES).agg(F.min("station_id").alias("spot"))
 
 
-def _shifted(rows: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
+def _shifted(rows: DataFrame, steps: Iterable[tuple[int, int]]) -> DataFrame:
     """Each row once per step, moved that many cells north and east."""
-    north, east = (F.lit(list(axis)) for axis in zip(*steps))
-    step = F.col("step")
-    return (
-        rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(len(steps) - 1))))
-        .withColumns(
-            {"cell_row": F.col("cell_row") + north[step], "cell_col": F.col("cell_col") + east[step]}
-        )
-        .drop("step")
-    )
+    moved = ", ".join(f"(cell_row + {north}, cell_col + {east})" for north, east in steps)
+    others = [column for column in rows.columns if column not in _CELL]
+    return rows.selectExpr(*others, f"inline(array({moved})) AS (cell_row, cell_col)")
+
+
+def _steps_within(reach: int) -> Iterable[tuple[int, int]]:
+    return product(range(-reach, reach + 1), repeat=2)
 
 
-def _steps_within(reach: int) -> list[tuple[int, int]]:
-    span = range(-reach, reach + 1)
-    return [(north, east) for north in span for east in span]
+def _cell_as_wide_as(radius_m: int, area: ServiceArea) -> dict[str, Column]:
+    return grid_cell(radius_m + 1, area.shortest_degree_m)
 
 
 def pairs_within(
-    left: DataFrame, right: DataFrame, radius_m: int, area: ServiceArea, same: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    radius_m: int,
+    area: ServiceArea,
+    same: Sequence[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
     """Structs ``here`` and ``there`` of the rows within the radius that agree in ``same``.
 
-    Cells are as wide as the radius, so a row meets only those in its own and the adjacent cells.
+    The join is on blocks of two by two cells, each cell as wide as the radius. Four blocks cover
+    a row's own cell and the adjacent ones, and only rows in those cells have their distance
+    measured. A ``left`` join also gives a row without ``there`` for each block with no match.
     """
-    cell = grid_cell(radius_m + 1, area.shortest_degree_m)
 
     def located(rows: DataFrame, name: str) -> DataFrame:
-        own = F.struct(*(column for column in rows.columns if column not in same))
-        return rows.withColumns(cell).select(*same, *_CELL, own.alias(name))
-
-    return (
-        _shifted(located(left, "here"), _steps_within(1))
-        .join(located(right, "there"), [*same, *_CELL])
-        .withColumn("distance_m", distance_m(F.col("here"), F.col("there")))
-        .where(F.col("distance_m") <= radius_m)
-        .drop(*_CELL)
-    )
+        own = F.struct(*(column for column in rows.columns if column not in same)).alias(name)
+        return rows.withColumns(_cell_as_wide_as(radius_m, area)).select(*same, *_CELL, own)
+
+    corners = product((-1, 1), repeat=2)
+    probes = _shifted(located(left, "here").withColumn("own", F.struct(*_CELL)), corners)
+    targets = located(right, "there").withColumnsRenamed({k: f"there_{k}" for k in (*same, *_CELL)})
+    matches = [
+        *(f"{key} = there_{key}" for key in same),
+        *(f"shiftright({axis}, 1) = shiftright(there_{axis}, 1)" for axis in _CELL),
+        *(f"abs(own.{axis} - there_{axis}) <= 1" for axis in _CELL),
+    ]
+    apart = distance_m("here", "there")
+    pairs = probes.join(targets, F.expr(" AND ".join(matches)) & (apart <= radius_m), how)
+    return pairs.select(*same, "here", "there", apart.alias("distance_m"))
+
+
+def crowded_cells(stations: DataFrame, radius_m: int, area: ServiceArea, most: int) -> DataFrame:
+    """The cells, as wide as the radius, that hold more than so many stations."""
+    counts = stations.withColumns(_cell_as_wide_as(radius_m, area)).groupBy(*_CELL).count()
+    return counts.where(F.col("count") > most).select(*_CELL)
+
+
+def near_cells(
+    rows: DataFrame, cells: DataFrame, radius_m: int, area: ServiceArea, reach: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that lie at most ``reach`` cells from one of ``crowded_cells``, and the others."""
+    located = rows.withColumns(_cell_as_wide_as(radius_m, area))
+    around = _shifted(cells, _steps_within(reach))
+    near, far = (located.join(around, list(_CELL), how) for how in ("left_semi", "left_anti"))
+    return near.select(*rows.columns), far.select(*rows.columns)
 
 
 def locality(place: Column) -> Column:
@@ -83,7 +107,8 @@ def connecting_links(
     """
     side_m = (radius_m + 0.25) / math.sqrt(2)
     narrowest_m = side_m * area.shortest_degree_m / area.longest_degree_m
-    onward = [step for step in _steps_within(math.ceil((radius_m + 1) / narrowest_m)) if step > (0, 0)]
+    reach = math.ceil((radius_m + 1) / narrowest_m)
+    onward = [step for step in _steps_within(reach) if step > (0, 0)]
     keys = [*same, *_CELL]
 
     members = stations.withColumns(grid_cell(side_m, area.longest_degree_m)).select(
@@ -98,13 +123,15 @@ def connecting_links(
     nearest_in_box = F.struct(
         *(F.greatest(f"least_{a}", F.least(here[a], f"most_{a}")).alias(a) for a in COORDINATES)
     )
-    probes = join_back(_shifted(members, [(0, 0), *onward]), cells, keys).where(
-        (F.col("node") != F.col("neighbour")) & (distance_m(here, nearest_in_box) <= radius_m + 1)
+    probes = (
+        join_back(_shifted(members, [(0, 0), *onward]), cells, keys, spread_by="node")
+        .withColumn("box", nearest_in_box)
+        .where((F.col("node") != F.col("neighbour")) & (distance_m("here", "box") <= radius_m + 1))
     )
     targets = members.select(*(F.col(k).alias(f"target_{k}") for k in keys), here.alias("there"))
     in_reach = [
         *(F.col(key) == F.col(f"target_{key}") for key in keys),
-        distance_m(here, F.col("there")) <= radius_m,
+        distance_m("here", "there") <= radius_m,
     ]
     return probes.join(targets.distinct(), in_reach, "left_semi").select(
         "node", "neighbour", locality(here).alias("locality")

@@ -1,9 +1,9 @@
 """The six data contracts that a run must meet before its reports are published.
 
-All six come from one aggregation over all runs, and none stops at the failure of another.
+All six come from a few counts, taken for all runs at once. None stops at the failure of another.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from dockledger.functions.clock import utc_date
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import STATUSES, has_status
-from dockledger.operators.joins import join_back, of_runs
+from dockledger.operators.joins import join_back, look_up, of_runs, side_by_side
 from dockledger.operators.validation import STATION_RULES, STATUS_RULES
 from dockledger.sources.tables import COORDINATES, StagedRuns
 
 # E-bikes are already counted among the bikes.
 CHECKED_COUNTS = ("bikes_available", "bikes_disabled", "docks_available", "docks_disabled")
-MIN_COVERAGE = 0.95
 
 
 class QualityError(RuntimeError):
@@ -27,27 +26,35 @@ class QualityError(RuntimeError):
 
 @dataclass(frozen=True)
 class Check:
-    """A number observed over a run's inspected facts, as SQL, and what it is expected to be."""
+    """A number observed in a run's counts, as SQL, and the comparison that it must satisfy."""
 
     name: str
     observed: str
     expectation: str
-    passes: Callable[[Column], Column] = lambda observed: observed == 0
-    more_is_better: bool = False
+    comparison: str = "= 0"
+
+    @property
+    def passes(self) -> str:
+        """Whether a measured run passes, as SQL."""
+        return f"{self.name} {self.comparison}"
+
+    @property
+    def more_is_better(self) -> bool:
+        """Whether the check sets a minimum rather than counting faults."""
+        return self.comparison.startswith(">")
 
 
 CHECKS = (
-    Check("status_rows_present", "count(*)", "> 0", lambda rows: rows > 0, more_is_better=True),
-    Check("no_duplicate_station_status", "count(*) - count(DISTINCT station_id)", "= 0 duplicates"),
-    Check("no_orphan_station_status", "count_if(NOT is_known)", "= 0 orphans"),
-    Check("nonnegative_inventory", "count_if(is_negative)", "= 0 invalid rows"),
-    Check("valid_station_coordinates", "count_if(is_misplaced)", "= 0 outside bounds"),
+    Check("status_rows_present", "facts", "> 0", comparison="> 0"),
+    Check("no_duplicate_station_status", "facts - distinct_stations", "= 0 duplicates"),
+    Check("no_orphan_station_status", "facts - station_count", "= 0 orphans"),
+    Check("nonnegative_inventory", "negative", "= 0 invalid rows"),
+    Check("valid_station_coordinates", "misplaced", "= 0 outside bounds"),
     Check(
         "station_metadata_coverage",
-        "count_if(is_known) / count(*)",
-        f">= {MIN_COVERAGE:.0%}",
-        lambda share: share >= MIN_COVERAGE,
-        more_is_better=True,
+        "station_count / greatest(facts, 1)",
+        ">= 95%",
+        comparison=">= 0.95",
     ),
 )
 
@@ -69,54 +76,56 @@ def inspect_staged(
     """Flag staged status rows likewise. The run's own station rows override the dimension."""
     is_outside = ~F.coalesce(area.contains(), F.lit(False))
     listed = (
-        STATION_RULES.blank_to_null(staged.stations)
+        STATION_RULES.typed(staged.stations)
         .where(F.col("station_id").isNotNull())
         .groupBy("run_id", "station_id")
         .agg(F.bool_or(is_outside).alias("listed_outside"))
     )
     stored = stations.select("station_id", is_outside.alias("stored_outside"))
-    status = STATUS_RULES.blank_to_null(of_runs(staged.status, staged.runs))
+    status = STATUS_RULES.typed(of_runs(staged.status, staged.runs, spread_by="station_id"))
+    status = look_up(status, stored, "station_id", "left", spread_by="run_id")
     return (
         join_back(status, listed, ["run_id", "station_id"], "left")
-        .join(stored, "station_id", "left")
         .withColumn("is_misplaced", F.coalesce("listed_outside", "stored_outside"))
         .withColumns({"is_known": F.col("is_misplaced").isNotNull(), "is_negative": _is_negative()})
     )
 
 
-def _per_run(inspected: DataFrame, runs: DataFrame | None, *also: Column) -> DataFrame:
-    observed = [F.expr(check.observed).cast("double").alias(check.name) for check in CHECKS]
-    measured = inspected.groupBy("run_id").agg(*observed, *also)
-    if runs is None:
-        return measured
-    return measured.join(runs.select("run_id"), "run_id", "full").fillna(0)
-
+def measure_runs(inspected: DataFrame, *runs: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+    """One row per run with a column per check. Listed ``runs`` without facts observe 0.
 
-def measure_runs(inspected: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """One row per run with a column per check. Listed ``runs`` without facts observe 0."""
-    return _per_run(inspected, runs)
+    Only the count of distinct stations needs a shuffle of every fact, and then only of its key.
+    """
+    counts = inspected.groupBy("run_id").agg(
+        F.count("*").alias("facts"),
+        F.count_if("is_known").alias("station_count"),
+        F.count_if("is_negative").alias("negative"),
+        F.count_if("is_misplaced").alias("misplaced"),
+        *also,
+    )
+    keys = inspected.select("run_id", "station_id").distinct()
+    stations = keys.groupBy("run_id").agg(F.count("station_id").alias("distinct_stations"))
+    return (
+        side_by_side("run_id", counts, stations, *(listed.select("run_id") for listed in runs))
+        .fillna(0)
+        .selectExpr("*", *(f"double({check.observed}) AS {check.name}" for check in CHECKS))
+    )
 
 
-def measure_and_summarise_runs(inspected: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+def measure_and_summarise_runs(inspected: DataFrame, *runs: DataFrame) -> DataFrame:
     """``measure_runs`` for classified facts, counting known stations by health in the same pass."""
-    known = F.col("is_known")
-    by_health = [F.count_if(known & has_status(status)).alias(status) for status in STATUSES]
-    return _per_run(inspected, runs, F.count_if(known).alias("station_count"), *by_health)
+    by_health = [F.count_if(F.col("is_known") & has_status(s)).alias(s) for s in STATUSES]
+    return measure_runs(inspected, *runs, also=by_health)
 
 
 def check_results(measured: DataFrame, *keep: str) -> DataFrame:
     """Six rows per measured run, in check order, with any further columns to ``keep``."""
-    results = [
-        F.struct(
-            F.lit(order).alias("check_order"),
-            F.lit(check.name).alias("check_name"),
-            check.passes(F.col(check.name)).alias("passed"),
-            F.col(check.name).alias("observed"),
-            F.lit(check.expectation).alias("expectation"),
-        )
+    results = ", ".join(
+        f"""struct({order} AS check_order, '{check.name}' AS check_name, {check.passes} AS passed,
+                   {check.name} AS observed, '{check.expectation}' AS expectation)"""
         for order, check in enumerate(CHECKS, start=1)
-    ]
-    return measured.select("run_id", *keep, F.inline(F.array(*results)))
+    )
+    return measured.selectExpr("run_id", *keep, f"inline(array({results}))")
 
 
 def audited_results(inspected: DataFrame, audit: DataFrame) -> DataFrame:
@@ -125,29 +134,21 @@ def audited_results(inspected: DataFrame, audit: DataFrame) -> DataFrame:
     return check_results(measured, "loaded_at", "source_mode")
 
 
-def _for_failed_checks(describe: Callable[[Check], Column]) -> list[Column]:
-    return [F.when(~check.passes(F.col(check.name)), describe(check)) for check in CHECKS]
-
-
 def gate(measured: DataFrame) -> DataFrame:
     """Add whether each measured run ``passed`` and, if not, which checks failed and by how much."""
-    names = _for_failed_checks(lambda check: F.lit(check.name))
-    details = _for_failed_checks(
-        lambda check: F.concat(
-            F.lit(f"{check.name} observed "),
-            F.col(check.name).cast("string"),
-            F.lit(f" (expected {check.expectation})"),
-        )
+    names = ", ".join(f"if({c.passes}, NULL, '{c.name}')" for c in CHECKS)
+    details = ", ".join(
+        f"if({c.passes}, NULL, '{c.name} observed ' || {c.name} || ' (expected {c.expectation})')"
+        for c in CHECKS
     )
-    failed_count = sum(name.isNotNull().cast("int") for name in names)
-    message = F.concat(F.lit("run "), "run_id", F.lit(" is blocked: "), F.concat_ws("; ", *details))
-    blocked = F.col("failed_count") > 0
-    return measured.withColumn("failed_count", failed_count).withColumns(
-        {
-            "passed": ~blocked,
-            "failed_checks": F.when(blocked, F.concat_ws(",", *names)),
-            "message": F.when(blocked, message),
-        }
+    message = f"'run ' || run_id || ' is blocked: ' || concat_ws('; ', {details})"
+    return measured.selectExpr(
+        "*", " + ".join(f"int(NOT {check.passes})" for check in CHECKS) + " AS failed_count"
+    ).selectExpr(
+        "*",
+        "failed_count = 0 AS passed",
+        f"if(failed_count = 0, NULL, concat_ws(',', {names})) AS failed_checks",
+        f"if(failed_count = 0, NULL, {message}) AS message",
     )
 
 

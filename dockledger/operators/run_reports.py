@@ -14,7 +14,6 @@ from dockledger.functions.health import (
     severity,
 )
 from dockledger.functions.numbers import rounded
-from dockledger.operators.joins import join_back
 from dockledger.operators.ordered import OrderedGroups, position
 
 ATTENTION_LIMIT = 25
@@ -29,14 +28,15 @@ def largest_run(audit: DataFrame) -> str | None:
 
 
 def run_slice(rows: DataFrame, run_id: str | None) -> DataFrame:
-    """The rows of one run. The id is bound as a value, so any text is safe, and reaches the scan."""
+    """The rows of one run. The id is bound as a value, so any text is safe and reaches the scan."""
     return rows.where(F.col("run_id") == F.lit(run_id))
 
 
 def run_health(health: DataFrame, run_id: str | None) -> DataFrame:
     """One run's stations, each with the number of stations that share its health."""
     run = run_slice(health, run_id)
-    return join_back(run, health_counts(run), ["run_id", "health_status"]).select(
+    at_most_four_rows = F.broadcast(health_counts(run))
+    return run.join(at_most_four_rows, ["run_id", "health_status"]).select(
         "run_id",
         "station_id",
         "station_name",
@@ -103,7 +103,7 @@ def _as_queue(ranked: DataFrame) -> DataFrame:
 
 
 def attention_queue(health: DataFrame) -> DataFrame:
-    """Every constrained station of every run: most severe first, then most disabled, then by name."""
+    """Every run's constrained stations: most severe first, then most disabled, then by name."""
     runs = OrderedGroups.of(attention_candidates(health), ["run_id"], _QUEUE_ORDER)
     return _as_queue(runs.annotate(queue_position=position()).rows())
 

@@ -17,23 +17,17 @@ DEFAULT_STATION_LIMIT = 200
 STATION_FEEDS = (INFORMATION_FEED, STATUS_FEED)
 
 
-def _station_id(record: Column) -> Column:
-    return as_text(scalar(F.try_variant_get(record, "$.station_id", "variant")))
+def _station_id(record: str) -> str:
+    return as_text(scalar(f"try_variant_get({record}, '$.station_id')"))
 
 
-def _records(document: Column) -> Column:
-    return F.coalesce(station_records(document), F.array().cast("array<variant>"))
+def _records(document: str) -> str:
+    return f"coalesce({station_records(document)}, array())"
 
 
-def _identified(records: Column) -> Column:
-    return F.transform(
-        records,
-        lambda record, index: F.struct(
-            (index + 1).alias("feed_position"),
-            _station_id(record).alias("station_id"),
-            record.alias("record"),
-        ),
-    )
+def _identified(records: str) -> str:
+    described = f"index + 1 AS feed_position, {_station_id('record')} AS station_id, record"
+    return f"transform({records}, (record, index) -> struct({described}))"
 
 
 def sample_runs(
@@ -55,15 +49,14 @@ def sample_runs(
         runs = parse_document(runs, feed, f"{feed}_parsed")
         runs = runs.where(F.col(f"{feed}_parsed.kind") == OBJECT)
 
-    stations, statuses = (_records(F.col(f"{feed}_parsed.document")) for feed in STATION_FEEDS)
-    matching = F.filter(
-        _identified(statuses), lambda status: F.array_contains("kept_ids", status.station_id)
-    )
+    stations, statuses = (_records(f"{feed}_parsed.document") for feed in STATION_FEEDS)
+    first = _identified(f"slice({stations}, 1, {station_limit:d})")
+    matching = f"filter({_identified(statuses)}, it -> array_contains(kept_ids, it.station_id))"
     return (
-        runs.withColumn(f"{INFORMATION_FEED}_kept", _identified(F.slice(stations, 1, station_limit)))
+        runs.selectExpr("*", f"{first} AS {INFORMATION_FEED}_kept")
         # A generator, so that the ids are listed once per run and not once per status record.
-        .withColumn("kept_ids", F.explode(F.array(F.col(f"{INFORMATION_FEED}_kept.station_id"))))
-        .withColumn(f"{STATUS_FEED}_kept", matching)
+        .selectExpr("*", f"explode(array({INFORMATION_FEED}_kept.station_id)) AS kept_ids")
+        .selectExpr("*", f"{matching} AS {STATUS_FEED}_kept")
     )
 
 
@@ -115,14 +108,11 @@ def sample_files(documents: DataFrame) -> DataFrame:
 
 def describe_sample(files: DataFrame) -> DataFrame:
     """Per run, how many records its two station documents hold, and the last station's id."""
-    documents = parse_document(files.where(F.col("source_name").isin(*STATION_FEEDS))).select(
-        "run_id", "source_name", _records(F.col("parsed.document")).alias("records")
-    )
-    documents = documents.select(
-        "run_id",
-        "source_name",
-        F.array_size("records").cast("bigint").alias("count"),
-        _station_id(F.try_element_at("records", F.lit(-1))).alias("last_id"),
+    documents = (
+        parse_document(files.where(F.col("source_name").isin(*STATION_FEEDS)))
+        .selectExpr("run_id", "source_name", f"{_records('parsed.document')} AS records")
+        .withColumn("count", F.array_size("records").cast("bigint"))
+        .withColumn("last_id", F.expr(_station_id("try_element_at(records, -1)")))
     )
 
     def of_feed(feed: str, column: str) -> Column:

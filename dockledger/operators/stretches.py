@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.clock import seconds_between
-from dockledger.operators.joins import join_back
+from dockledger.operators.joins import look_up
 from dockledger.operators.ordered import OrderedGroups, following, position, previous, running_count
+from dockledger.session import materialize
 from dockledger.sources.tables import FACT_ORDER
 
 
@@ -37,13 +38,15 @@ def stretches(
     closing = (time, "position", "after")
     return (
         OrderedGroups.of(rows.select("station_id", *order, "state"), ["station_id"], order)
-        .annotate(before=previous(time, "state"), after=following(time, "state"), position=position())
+        .annotate(
+            before=previous(time, "state"), after=following(time, "state"), position=position()
+        )
         .with_columns(opens=breaks_with(F.col("before")), closes=breaks_with(F.col("after")))
         .where(is_edge if wanted is None else is_edge & wanted)
         .annotate(next_edge=following(*closing), number=running_count(F.col("opens")))
         .rows()
         .where("opens")
-        .withColumn("last", F.when(F.col("closes"), F.struct(*closing)).otherwise(F.col("next_edge")))
+        .withColumn("last", F.coalesce(F.when(F.col("closes"), F.struct(*closing)), "next_edge"))
         .select(
             "station_id",
             "number",
@@ -71,7 +74,7 @@ def final_stretch(facts: DataFrame) -> DataFrame:
         .agg(F.get(F.sort_array(F.collect_list("last"), asc=False), 1).alias("last_break"))
     )
     return (
-        join_back(facts, breaks, ["station_id"])
+        look_up(facts, materialize(breaks), "station_id", spread_by="run_id")
         .where(F.col("last_break").isNull() | (fact_order > F.col("last_break")))
         .drop("last_break")
     )

@@ -43,8 +43,9 @@ def newest_snapshot(facts: DataFrame) -> DataFrame:
 def fresh_facts(facts: DataFrame, max_age_seconds: int = DAY_SECONDS) -> DataFrame:
     """Each station's last fact, unless it trails the newest snapshot by more than the given age."""
     others = [column for column in facts.columns if column != "station_id"]
+    age = seconds_between("snapshot_at", newest_snapshot(facts).scalar())
     return (
-        facts.where(seconds_between("snapshot_at", newest_snapshot(facts).scalar()) <= max_age_seconds)
+        facts.where(age <= max_age_seconds)
         .groupBy("station_id")
         .agg(F.max_by(F.struct(*others), F.struct(*FACT_ORDER)).alias("last"))
         .select("station_id", "last.*")
@@ -126,7 +127,7 @@ def constraint_episodes(
 
 
 def outage_recovery(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per region, how often stations went offline, and exact percentiles of how long they stayed."""
+    """Per region, how often stations went offline, and exact percentiles of for how long."""
     offline = stretches(facts.withColumn("state", ~in_service()), wanted=F.col("state"))
     outages = materialize(
         with_stations(offline, stations).select(
@@ -147,7 +148,7 @@ def outage_recovery(facts: DataFrame, stations: DataFrame) -> DataFrame:
     )
     rank = F.col("position") - F.col("open")
     return (
-        join_back(ranked, sizes, ["region_id"])
+        join_back(ranked, sizes, ["region_id"], spread_by="position")
         .groupBy("region_id")
         .agg(
             F.count("*").alias("outages"),

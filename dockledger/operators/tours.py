@@ -1,15 +1,16 @@
 """Truck tours that collect bikes from full stations and deliver them to empty ones.
 
 Spark works out what each station needs and splits the stops into districts of bounded size. Each
-district is routed in a task, nearest feasible stop first, and then shortened by 2-opt. Stops that
-their own district cannot serve get another chance in a wider one.
+district is routed in a task, nearest feasible stop first, and shortened by local search. Stops
+that their own district cannot serve get another chance in a wider one, and in the end at least
+what relief is left.
 """
 
 import math
 import sys
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea, distance_m, grid_cell
 from dockledger.functions.health import (
     DEFAULT_THRESHOLDS,
+    HEALTHY,
     LOW_BIKES,
     LOW_DOCKS,
     Thresholds,
@@ -33,10 +35,15 @@ from dockledger.sources.tables import COORDINATES
 # The routing helpers travel with their tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DISTRICT_SIDES_M = (2000, 8000)
+DISTRICT_M = 2000
+WIDE_DISTRICT_M = 8000
 STOPS_PER_DISTRICT = 200
 
+# Each pass takes the stops still waiting: the side of its districts, and whether a stop must cure.
+_PASSES = ((DISTRICT_M, True), (WIDE_DISTRICT_M, True), (WIDE_DISTRICT_M, False))
+
 Range = tuple[int, int]
+Tour = list[int]
 
 
 @dataclass(frozen=True)
@@ -50,73 +57,98 @@ class Truck:
 DEFAULT_TRUCK = Truck()
 
 
-def _load_after(load: Range, change: Range, capacity: int) -> Range | None:
-    """The loads that are possible after a stop, or None if it cannot be served."""
-    least, most = max(load[0] + change[0], 0), min(load[1] + change[1], capacity)
-    return (least, most) if least <= most else None
-
-
-def _loads(changes: list[Range], capacity: int) -> list[int] | None:
-    """The load after each stop, moving as many bikes as may be; None if it cannot end empty."""
-    possible = [(0, 0)]
-    for change in changes:
-        possible.append(_load_after(possible[-1], change, capacity))
-        if possible[-1] is None:
-            return None
-    if possible.pop()[0] > 0:
-        return None
-    loads = [0]
-    for (least, most), (low, high) in zip(reversed(changes), reversed(possible)):
-        loads.append(max(low, loads[-1] - most) if most > 0 else min(high, loads[-1] - least))
-    return loads[-2::-1]
-
-
-def _nearest_first(
-    start: int, waiting: set[int], apart: np.ndarray, changes: list[Range], truck: Truck
-) -> list[int]:
-    """A tour from a full station, cut back to the last stop at which the truck can be empty."""
-    tour, load, complete = [], (0, 0), 0
-    while len(tour) < truck.max_stops:
-        choices = sorted(waiting.difference(tour)) if tour else [start]
-        feasible = [stop for stop in choices if _load_after(load, changes[stop], truck.capacity)]
-        if not feasible:
-            break
-        tour.append(feasible[apart[tour[-1] if tour else start, feasible].argmin()])
-        load = _load_after(load, changes[tour[-1]], truck.capacity)
-        complete = len(tour) if load[0] == 0 else complete
-    return tour[:complete]
-
-
-def _shortened(tour: list[int], apart: np.ndarray, changes: list[Range], capacity: int) -> list[int]:
-    """Reverse parts of the tour for as long as that saves distance and keeps it feasible."""
-    length = apart[tour[:-1], tour[1:]].sum()
-    for first, last in combinations(range(len(tour) + 1), 2):
-        other = tour[:first] + tour[first:last][::-1] + tour[last:]
-        is_shorter = apart[other[:-1], other[1:]].sum() < length * (1 - 1e-9)
-        if is_shorter and _loads([changes[stop] for stop in other], capacity):
-            return _shortened(other, apart, changes, capacity)
-    return tour
+class _District:
+    """The stops of one district by number: how far apart they are, and what each may load."""
+
+    def __init__(self, stops: pd.DataFrame, truck: Truck) -> None:
+        north = stops.latitude.to_numpy()
+        east = stops.longitude.to_numpy() * math.cos(math.radians(north[0]))
+        self.apart = np.hypot(north[:, None] - north, east[:, None] - east).tolist()
+        self.changes = list(zip(stops.least_change.tolist(), stops.most_change.tolist()))
+        self.truck = truck
+
+    def length(self, tour: Tour) -> float:
+        return round(sum(self.apart[here][there] for here, there in pairwise(tour)), 9)
+
+    def load_ranges(self, tour: Tour, load: Range = (0, 0)) -> list[Range] | None:
+        """The least and the most that can be aboard after each stop; None if one is not served."""
+        ranges = []
+        for least, most in (self.changes[stop] for stop in tour):
+            load = max(load[0] + least, 0), min(load[1] + most, self.truck.capacity)
+            if load[0] > load[1]:
+                return None
+            ranges.append(load)
+        return ranges
+
+    def can_drive(self, tour: Tour) -> bool:
+        ranges = self.load_ranges(tour)
+        return bool(ranges) and ranges[-1][0] == 0 and len(tour) <= self.truck.max_stops
+
+    def loads(self, tour: Tour) -> list[int]:
+        """The load after each stop, worked back from the empty truck, moving all that may be."""
+        loads = [0]
+        for stop, (low, high) in zip(tour[::-1], self.load_ranges(tour)[-2::-1]):
+            least, most = self.changes[stop]
+            loads.append(max(low, loads[-1] - most) if most > 0 else min(high, loads[-1] - least))
+        return loads[::-1]
+
+    def nearest_first(self, start: int, waiting: set[int]) -> Tour:
+        """Drive on to the nearest stop that can be served; then cut back to where it can end."""
+        tour = [start]
+        while len(tour) < self.truck.max_stops and (ranges := self.load_ranges(tour)):
+            by_distance = sorted(waiting - set(tour), key=self.apart[tour[-1]].__getitem__)
+            servable = (stop for stop in by_distance if self.load_ranges([stop], ranges[-1]))
+            if (nearest := next(servable, None)) is None:
+                break
+            tour.append(nearest)
+        while tour and not self.can_drive(tour):
+            tour.pop()
+        return tour
+
+    def shortened(self, tour: Tour) -> Tour:
+        """Reverse or rotate a part of the tour, for as long as that saves distance."""
+        length, before = self.length(tour), math.inf
+        while length < before:
+            before = length
+            for first, end in combinations(range(len(tour) + 1), 2):
+                for changed in _reorderings(tour[first:end]):
+                    other = tour[:first] + changed + tour[end:]
+                    if self.length(other) < length and self.can_drive(other):
+                        tour, length = other, self.length(other)
+        return tour
+
+    def tours(self) -> list[Tour]:
+        """Tours begun from the rim inwards, with leftover stops put where they add the least."""
+        waiting, tours = set(range(len(self.changes))), []
+        for start in sorted(waiting, key=lambda stop: -sum(self.apart[stop])):
+            if start in waiting and (tour := self.nearest_first(start, waiting)):
+                tours.append(tour)
+                waiting -= set(tour)
+        for stop in sorted(waiting):
+            detours = [
+                (self.length(longer) - self.length(tour), number, longer)
+                for number, tour in enumerate(tours)
+                for place in range(len(tour) + 1)
+                if self.can_drive(longer := [*tour[:place], stop, *tour[place:]])
+            ]
+            if detours:
+                _, number, longer = min(detours)
+                tours[number] = longer
+        return [self.shortened(tour) for tour in tours]
+
+
+def _reorderings(part: Tour) -> list[Tour]:
+    return [part[::-1], *(part[shift:] + part[:shift] for shift in (1, 2, -2, -1)[: len(part) - 1])]
 
 
 def _route_district(stops: pd.DataFrame, truck: Truck) -> pd.DataFrame:
-    """Tours for one district, begun at the full stations nearest an empty one."""
-    stops = stops.sort_values("station_id", ignore_index=True)
-    north = stops.latitude.to_numpy()
-    east = stops.longitude.to_numpy() * math.cos(math.radians(north[0]))
-    apart = np.hypot(north[:, None] - north, east[:, None] - east)
-    changes = list(zip(stops.least_change.tolist(), stops.most_change.tolist()))
-    is_full = stops.most_change.to_numpy() > 0
-    to_empty = apart[:, ~is_full].min(axis=1, initial=math.inf)
-
-    waiting, rows = set(stops.index), []
-    for start in to_empty.argsort(kind="stable").tolist():
-        if is_full[start] and start in waiting:
-            tour = _nearest_first(start, waiting, apart, changes, truck)
-            tour = _shortened(tour, apart, changes, truck.capacity)
-            waiting.difference_update(tour)
-            loads = _loads([changes[stop] for stop in tour], truck.capacity)
-            ids = stops.station_id[tour].tolist()
-            rows += [(ids[n], ids[0], n + 1, load) for n, load in enumerate(loads)]
+    stops = stops.sort_values("station_id")
+    district, ids = _District(stops, truck), stops.station_id.tolist()
+    rows = [
+        (ids[stop], ids[tour[0]], number, load)
+        for tour in district.tours()
+        for number, (stop, load) in enumerate(zip(tour, district.loads(tour)), start=1)
+    ]
     return pd.DataFrame(rows, columns=["station_id", "tour_id", "stop_number", "load_after"])
 
 
@@ -147,18 +179,31 @@ def _stops(current: DataFrame, thresholds: Thresholds) -> DataFrame:
     )
 
 
+def _settling_for_less(stops: DataFrame) -> DataFrame:
+    """The same stops, for which a single bike in the right direction will now do."""
+    return stops.withColumns(
+        {
+            "least_change": F.least("least_change", F.lit(1)),
+            "most_change": F.greatest("most_change", F.lit(-1)),
+        }
+    )
+
+
 def _route(stops: DataFrame, side_m: int, area: ServiceArea, truck: Truck) -> DataFrame:
     """Route every district. One with too many stops is dealt out among several crews."""
 
     def route(district: pd.DataFrame) -> pd.DataFrame:
         return _route_district(district, truck)
 
+    partitions = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell = grid_cell(side_m, area.longest_degree_m)
-    stops = stops.select("station_id", *COORDINATES, "least_change", "most_change").withColumns(cell)
+    stops = stops.withColumns(cell)
     crews = stops.groupBy(*cell).agg(F.ceil(F.count("*") / STOPS_PER_DISTRICT).alias("crews"))
     return (
-        join_back(stops, crews, list(cell))
+        join_back(stops, crews, list(cell), spread_by="station_id")
         .withColumn("crew", F.pmod(F.xxhash64("station_id"), "crews"))
+        # Routing costs far more than the few bytes suggest, so the partitions are not merged.
+        .repartition(partitions, *cell, "crew")
         .groupBy(*cell, "crew")
         .applyInPandas(route, "station_id string, tour_id string, stop_number int, load_after int")
     )
@@ -173,31 +218,35 @@ def plan_tours(
     """One row per full or empty station: its stop on a tour, or the action ``unserved``.
 
     ``current`` has one fact per station, with its attributes. A tour is named after its first
-    station, and every stop leaves its station healthy.
+    station. A stop leaves its station healthy, except where the bikes or docks to spare do not
+    suffice for that; ``health_after`` tells.
     """
     stops = materialize(_stops(current.where(area.contains()), thresholds))
     waiting, planned = stops.where("is_curable"), []
-    for side_m in DISTRICT_SIDES_M:
-        planned.append(materialize(_route(waiting, side_m, area, truck)))
+    for side_m, must_cure in _PASSES:
+        offered = waiting if must_cure else _settling_for_less(waiting)
+        planned.append(materialize(_route(offered, side_m, area, truck)))
         waiting = waiting.join(planned[-1], "station_id", "left_anti")
 
     tour = Window.partitionBy("tour_id").orderBy("stop_number")
-    place = F.struct(*COORDINATES)
     change = F.col("load_after") - F.lag("load_after", default=0).over(tour)
     served = (
         stops.join(reduce(DataFrame.unionByName, planned), "station_id")
-        .withColumn("came_from", F.coalesce(F.lag(place).over(tour), place))
+        .withColumn("place", F.struct(*COORDINATES))
+        .withColumn("came_from", F.coalesce(F.lag("place").over(tour), "place"))
         .withColumns(
             {
                 "action": F.when(change > 0, "collect").otherwise("deliver"),
                 "bikes_moved": F.abs(change),
-                "leg_m": distance_m(F.col("came_from"), place),
+                "leg_m": distance_m("came_from", "place"),
             }
         )
     )
     unserved = waiting.unionByName(stops.where(~F.col("is_curable"))).withColumns(
         {"action": F.lit("unserved"), "bikes_moved": F.lit(0)}
     )
+    is_cured = F.col("bikes_moved") >= F.least(F.abs("least_change"), F.abs("most_change"))
+    health_after = F.when(F.col("is_curable") & is_cured, HEALTHY).otherwise(F.col("health_status"))
     return served.unionByName(unserved, allowMissingColumns=True).select(
         "tour_id",
         "stop_number",
@@ -211,4 +260,5 @@ def plan_tours(
         "bikes_moved",
         "load_after",
         "leg_m",
+        health_after.alias("health_after"),
     )

@@ -7,7 +7,7 @@ They are about form only: negative counts and unknown stations are left to the q
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.text_values import (
@@ -17,7 +17,7 @@ from dockledger.functions.text_values import (
     to_instant,
     to_wall_clock,
 )
-from dockledger.operators.joins import of_runs
+from dockledger.operators.joins import of_runs, side_by_side
 from dockledger.session import materialize
 from dockledger.sources import tables
 from dockledger.sources.tables import StagedRuns, Table
@@ -32,47 +32,39 @@ class Rules:
     table: Table
     count_column: str
     required: Sequence[str]
-    conversions: dict[str, Callable[[Column], Column]]
+    conversions: dict[str, Callable[[str], str]]
     key_in_run: str = "station_id"
 
-    def blank_to_null(self, rows: DataFrame) -> DataFrame:
-        """Read empty text as null, in every column but the run id."""
-        text = [name for name, kind in self.table.types.items() if kind == "string"]
-        return rows.withColumns({name: non_empty(F.col(name)) for name in text if name != "run_id"})
+    def given(self, column: str) -> str:
+        """A column as SQL, with empty text read as null everywhere but in the run id."""
+        is_text = self.table.types[column] == "string" and column != "run_id"
+        return non_empty(column) if is_text else column
 
-    def converted(self) -> dict[str, Column]:
-        """Each text column that has a warehouse type, as that type."""
-        return {name: convert(F.col(name)) for name, convert in self.conversions.items()}
+    def unreadable(self) -> dict[str, str]:
+        """For each converted column, as SQL, whether it holds text that cannot be read."""
+        return {name: is_unreadable(name, read(name)) for name, read in self.conversions.items()}
 
-    def unreadable(self) -> dict[str, Column]:
-        """For each converted column, whether it holds text that cannot be read."""
-        return {name: is_unreadable(F.col(name), typed) for name, typed in self.converted().items()}
-
-    def typed(self, rows: DataFrame) -> DataFrame:
+    def typed(self, rows: DataFrame, *also: str) -> DataFrame:
         """The rows in warehouse types, with null for what cannot be read."""
-        return self.blank_to_null(rows).withColumns(self.converted())
-
-    def violation(self, rule: str, column: str, count: Column) -> Column:
-        """One entry in a run's list of violations."""
-        return F.struct(
-            F.lit(self.table.name).alias("table_name"),
-            F.lit(rule).alias("rule_name"),
-            F.lit(column).alias("column_name"),
-            count.cast("bigint").alias("violations"),
-        )
+        columns = [f"{self.conversions.get(c, self.given)(c)} AS {c}" for c in self.table.columns]
+        return rows.selectExpr(*columns, *also)
+
+    def violation(self, rule: str, column: str, count: str) -> str:
+        """One entry in a run's list of violations, as SQL."""
+        return f"""struct('{self.table.name}' AS table_name, '{rule}' AS rule_name,
+                          '{column}' AS column_name, bigint({count}) AS violations)"""
 
     def count_per_run(self, rows: DataFrame) -> DataFrame:
-        """Per run, its row count and a list, named after the table, with a count for every rule."""
-        surplus = F.count(self.key_in_run) - F.count_distinct(self.key_in_run)
-        counts = [self.violation("duplicate_key", WHOLE_ROW, surplus)]
-        for name in self.required:
-            counts.append(self.violation("required_null", name, F.count_if(F.isnull(name))))
-        for name, unreadable in self.unreadable().items():
-            counts.append(self.violation("unreadable", name, F.count_if(unreadable)))
-        return (
-            self.blank_to_null(rows)
-            .groupBy("run_id")
-            .agg(F.count("*").alias(self.count_column), F.array(*counts).alias(self.table.name))
+        """Per run, its row count and a list, named after the table, of each rule's violations."""
+        key = self.given(self.key_in_run)
+        counts = {
+            ("duplicate_key", WHOLE_ROW): f"count({key}) - count(DISTINCT {key})",
+            **{("required_null", c): f"count_if({self.given(c)} IS NULL)" for c in self.required},
+            **{("unreadable", c): f"count_if({test})" for c, test in self.unreadable().items()},
+        }
+        entries = ", ".join(self.violation(*rule, count) for rule, count in counts.items())
+        return rows.groupBy("run_id").agg(
+            F.count("*").alias(self.count_column), F.expr(f"array({entries}) AS {self.table.name}")
         )
 
 
@@ -103,29 +95,31 @@ WEATHER_RULES = Rules(
 
 def conform_status(status: DataFrame) -> DataFrame:
     """Staged status rows in warehouse types, each with its number of ``unreadable_values``."""
-    unreadable = sum(flag.cast("int") for flag in STATUS_RULES.unreadable().values())
-    return STATUS_RULES.typed(status.withColumn("unreadable_values", unreadable))
+    unreadable = " + ".join(f"int({test})" for test in STATUS_RULES.unreadable().values())
+    return STATUS_RULES.typed(status, f"{unreadable} AS unreadable_values")
 
 
 def validate(staged: StagedRuns) -> DataFrame:
     """The run headers with their three row counts, their ``broken_rules`` and ``is_accepted``."""
-    verdicts = staged.runs
-    lists = []
-    for rules, rows in (
+    checked = (
         (STATION_RULES, staged.stations),
         (STATUS_RULES, staged.status),
         (WEATHER_RULES, staged.weather),
-    ):
-        verdicts = verdicts.join(rules.count_per_run(rows), "run_id", "left")
-        no_rows = F.array(rules.violation("no_rows", WHOLE_ROW, F.lit(1)))
-        lists.append(F.coalesce(rules.table.name, no_rows))
-    return verdicts.select(
-        *tables.STAGED_RUNS.columns,
-        "station_rows",
-        "status_rows",
-        "weather_rows",
-        F.filter(F.concat(*lists), lambda rule: rule.violations > 0).alias("broken_rules"),
-    ).withColumn("is_accepted", F.array_size("broken_rules") == 0)
+    )
+    lists = ", ".join(
+        f"coalesce({rules.table.name}, array({rules.violation('no_rows', WHOLE_ROW, '1')}))"
+        for rules, _ in checked
+    )
+    return (
+        side_by_side("run_id", staged.runs, *(rules.count_per_run(rows) for rules, rows in checked))
+        .where("captured_at IS NOT NULL")
+        .selectExpr(
+            *tables.STAGED_RUNS.columns,
+            *(rules.count_column for rules, _ in checked),
+            f"filter(concat({lists}), rule -> rule.violations > 0) AS broken_rules",
+        )
+        .selectExpr("*", "array_size(broken_rules) = 0 AS is_accepted")
+    )
 
 
 def violations(verdicts: DataFrame) -> DataFrame:
@@ -139,7 +133,7 @@ def accept(staged: StagedRuns) -> tuple[DataFrame, StagedRuns]:
     runs = verdicts.where("is_accepted")
     return verdicts, StagedRuns(
         runs=runs,
-        stations=STATION_RULES.typed(of_runs(staged.stations, runs)),
-        status=STATUS_RULES.typed(of_runs(staged.status, runs)),
+        stations=STATION_RULES.typed(of_runs(staged.stations, runs, spread_by="station_id")),
+        status=STATUS_RULES.typed(of_runs(staged.status, runs, spread_by="station_id")),
         weather=WEATHER_RULES.typed(of_runs(staged.weather, runs)),
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.health import CONSTRAINTS, status_counts
 from dockledger.functions.numbers import without_nan
-from dockledger.operators.joins import join_back, of_known_stations
-from dockledger.operators.mart import with_weather
+from dockledger.operators.joins import join_back
+from dockledger.operators.mart import locate, with_weather
 from dockledger.operators.ordered import OrderedGroups, latest
 from dockledger.session import materialize
 from dockledger.sources.tables import COORDINATES, MEASURES
@@ -49,7 +49,7 @@ def fill_gaps(weather: DataFrame, donor_hours: int = DONOR_HOURS) -> DataFrame:
         )
         for m in MEASURES
     }
-    return join_back(given, donors, observation).select(
+    return join_back(given, donors, observation, spread_by="run_id").select(
         "run_id",
         "observed_at",
         *COORDINATES,
@@ -89,7 +89,7 @@ def wind_band() -> Column:
 def health_impact(classified: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """The share of facts with each constraint, per combination of rain, temperature and wind."""
     runs = (
-        of_known_stations(classified, stations)
+        locate(classified, stations)
         .groupBy("run_id")
         .agg(F.count("*").alias("facts"), *status_counts(), F.sum("bikes_available").alias("bikes"))
     )

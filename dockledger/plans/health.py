@@ -12,7 +12,7 @@ MART_VIEW = "station_health"
 
 
 def _health(data: DataFolder, thresholds: Thresholds) -> DataFrame:
-    return mart.with_stations(classify(data.facts, thresholds), data.stations)
+    return mart.locate(classify(data.facts, thresholds), data.stations)
 
 
 def _chosen_run(data: DataFolder, run_id: str | None) -> str | None:
@@ -50,7 +50,7 @@ def attention_top(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     limit: int = run_reports.ATTENTION_LIMIT,
 ) -> DataFrame:
-    """List the stations that most need attention in each run, whether or not it passed its checks."""
+    """List the stations that most need attention in each run, even one that failed its checks."""
     return run_reports.attention_top(_health(DataFolder(spark, data_dir), thresholds), limit)
 
 

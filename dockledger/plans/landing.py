@@ -34,7 +34,7 @@ def landing_conflicts(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def checksum_manifest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Land the captures, and write each newly completed run's manifest of URLs, sizes and digests."""
+    """Land the captures, and write a manifest of URLs, sizes and digests for each completed run."""
     data = DataFolder(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
     zone.write_manifests(zone.land(data.captures))

@@ -90,8 +90,9 @@ def stream_hourly_health(
     """Maintain hourly health counts per region, correcting old hours when late runs come in."""
     data = DataFolder(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.HourlyHealth.name)
-    backfill(health.HourlyHealth(store, data.stations, thresholds), data, tables.FACT_STATUS)
-    return store.read(health.HOURLY_HEALTH)
+    job = health.HourlyHealth(store, data.stations, thresholds)
+    backfill(job, data, tables.FACT_STATUS)
+    return job.read()
 
 
 def stream_distinct_reports(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
 from dockledger.operators import diagnostics, estimates, quality, weather
-from dockledger.operators.mart import classify, with_stations
+from dockledger.operators.mart import classify, locate
 from dockledger.operators.run_reports import run_slice
 from dockledger.session import materialize
 from dockledger.sources.data_folder import DataFolder
@@ -15,7 +15,7 @@ from dockledger.zones.workspace import Workspace
 
 
 def _inspected(data: DataFolder, area: ServiceArea) -> DataFrame:
-    return quality.inspect_facts(with_stations(data.facts, data.stations, keep_orphans=True), area)
+    return quality.inspect_facts(locate(data.facts, data.stations, keep_orphans=True), area)
 
 
 def quality_report(
@@ -83,7 +83,8 @@ def staged_quality_report(
     """Run the six data contracts on staged rows, where duplicates can still be seen."""
     data = DataFolder(spark, data_dir)
     staged = data.staged
-    measured = quality.measure_runs(quality.inspect_staged(staged, data.stations, area), staged.runs)
+    inspected = quality.inspect_staged(staged, data.stations, area)
+    measured = quality.measure_runs(inspected, staged.runs)
     return quality.check_results(measured).select("run_id", "check_name", "passed", "observed")
 
 

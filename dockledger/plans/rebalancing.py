@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
-from dockledger.operators import history, neighbourhoods, pairing, timelines, tours
+from dockledger.operators import alternatives, history, neighbourhoods, pairing, timelines, tours
 from dockledger.operators.mart import classify, with_stations
 from dockledger.sources.data_folder import DataFolder
 
@@ -21,7 +21,7 @@ def nearest_alternative_station(
 ) -> DataFrame:
     """For each station short of bikes or docks in a run, name the nearest one that has them."""
     data = DataFolder(spark, data_dir)
-    return neighbourhoods.nearest_alternatives(data.facts, data.stations, thresholds, area)
+    return alternatives.nearest_alternatives(data.facts, data.stations, thresholds, area)
 
 
 def shortage_clusters(

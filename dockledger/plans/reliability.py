@@ -19,7 +19,7 @@ def station_daily_reliability(
 def constraint_episodes(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Turn snapshots into episodes in which a station stayed offline, or short of bikes or docks."""
+    """Turn snapshots into episodes in which a station stayed offline or short of bikes or docks."""
     data = DataFolder(spark, data_dir)
     return timelines.constraint_episodes(classify(data.facts, thresholds), data.stations)
 

@@ -46,7 +46,7 @@ def staging_csv_round_trip(
 
 
 def conform_staged_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert staged times and flags to warehouse types, counting the values that are unreadable."""
+    """Convert staged times and flags to warehouse types, and count the unreadable values."""
     return validation.conform_status(DataFolder(spark, data_dir).staged.status)
 
 

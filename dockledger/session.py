@@ -62,6 +62,16 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
+    """Compute rows once into a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a table has a known size, so later joins can tell if it may be broadcast.
+    """
+    folder = work_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but cheaper to write: for bulky rows that are only read back whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

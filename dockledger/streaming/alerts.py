@@ -8,7 +8,7 @@ from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import HEALTHY, is_constrained
 from dockledger.operators import quality
 from dockledger.operators.joins import look_up_runs, of_known_stations
-from dockledger.operators.mart import classify, with_stations
+from dockledger.operators.mart import classify, locate
 from dockledger.operators.ordered import OrderedGroups, following, latest, previous
 from dockledger.session import materialize
 from dockledger.sources.store import Draft, Store
@@ -19,9 +19,9 @@ from dockledger.streaming.health import StationStream
 ALERT_AFTER_SECONDS = 7200
 
 _SPELL = {"station_id": "string", "constrained_since": "timestamp"}
-_SPELL_AND_FACT = _SPELL | {"snapshot_at": "timestamp", "run_id": "string", "health_status": "string"}
-OPEN_SPELLS = Table("open_spells", _SPELL_AND_FACT)
-RAISED = Table("raised_alerts", _SPELL_AND_FACT)
+_FACT = {"snapshot_at": "timestamp", "run_id": "string", "health_status": "string"}
+OPEN_SPELLS = Table("open_spells", _SPELL | _FACT)
+RAISED = Table("raised_alerts", _SPELL | _FACT)
 CLEARED = Table("cleared_alerts", _SPELL | {"snapshot_at": "timestamp"})
 
 QUALITY_ALERTS = Table(
@@ -65,11 +65,12 @@ class ConstraintAlerts(StationStream):
         stays_open = is_constrained() & F.col("after").isNull()
         spells = (
             OrderedGroups.of(facts, ["station_id"], FACT_ORDER)
-            .annotate(before=previous("snapshot_at", "health_status"), after=following("snapshot_at"))
+            .annotate(before=previous("snapshot_at", "health_status"), after=following("run_id"))
             .annotate(constrained_since=latest(began))
             .rows()
+            .where(raises | clears | stays_open)
         )
-        events = materialize(of_known_stations(spells.where(raises | clears | stays_open), self.stations))
+        events = materialize(of_known_stations(spells, self.stations))
         draft.append(RAISED, events.where(raises))
         draft.append(CLEARED, events.where(clears))
         draft.overwrite(OPEN_SPELLS, events.where(stays_open))
@@ -106,6 +107,7 @@ class QualityAlerts(StreamingJob):
         self.area = area
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        facts = with_stations(look_up_runs(self.facts, batch), self.stations, keep_orphans=True)
+        arrived = look_up_runs(self.facts, batch, spread_by="station_id")
+        facts = locate(arrived, self.stations, keep_orphans=True)
         results = quality.audited_results(quality.inspect_facts(facts, self.area), batch)
         draft.append(QUALITY_ALERTS, results.where(~F.col("passed")))

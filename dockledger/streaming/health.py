@@ -1,8 +1,8 @@
 """Live tables over arriving facts, which give the same result in whatever order facts come.
 
-No fact is too late to count, so there is no watermark. Tables with a row per station, or per
-region and hour, aggregate in Spark's state store. Those with about as many rows as history has
-keep no such state: a batch is merged with the stored rows of its own keys.
+No fact is too late to count, so there is no watermark. The table with a row per station is an
+aggregation in Spark's state store. The others grow with history, and state without a watermark
+would never shrink; there, a batch is merged with the stored rows of its own keys instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +14,11 @@ from dockledger.functions.health import (
     STATUSES,
     Thresholds,
     disabled_assets,
+    has_status,
     is_constrained,
-    status_counts,
 )
-from dockledger.operators.joins import within_range_of
-from dockledger.operators.mart import classify, with_stations
+from dockledger.operators.joins import join_back, within_range_of
+from dockledger.operators.mart import classify, locate, with_stations
 from dockledger.session import materialize
 from dockledger.sources.store import Draft, Store
 from dockledger.sources.tables import FACT_ORDER, MEASURES, Table
@@ -46,7 +46,7 @@ CURRENT_HEALTH = Table(
 HOURLY_HEALTH = _keyed_table(
     "hourly_health",
     {"window_start": "timestamp", "region_id": "string"},
-    {**dict.fromkeys(("facts", *STATUSES), "bigint"), "avg_bikes": "double"},
+    dict.fromkeys(("facts", *STATUSES, "bikes"), "bigint"),
 )
 STATION_REPORTS = _keyed_table(
     "station_reports",
@@ -73,16 +73,26 @@ RUN_CONDITIONS = _keyed_table(
 )
 
 
-def _merge(draft: Draft, table: Table, rows: DataFrame, merged: dict[str, Column]) -> None:
-    """Aggregate rows shaped like the table with the stored rows of their keys, and replace those."""
+def _merge(
+    draft: Draft, table: Table, rows: DataFrame, merged: dict[str, Column], follows_time: str
+) -> None:
+    """Aggregate rows shaped like the table with the stored rows of their keys, and replace those.
+
+    The key column that ``follows_time`` narrows the search for stored rows to recent files.
+    """
     key = table.retired.columns
-    rows = table.conform(rows)
+
+    def combined(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*key).agg(*(value.alias(name) for name, value in merged.items()))
+
+    rows = combined(table.conform(rows))
     if draft.base.has(table):
-        nearby = within_range_of(draft.base.read(table), rows, key[-1])
-        stored = materialize(nearby.join(rows.select(*key).distinct(), key, "left_semi"))
+        rows = materialize(rows)
+        nearby = within_range_of(draft.base.read(table), rows, follows_time)
+        stored = materialize(join_back(nearby, rows.select(*key), key, "left_semi"))
         draft.append(table.retired, stored)
-        rows = rows.unionByName(stored)
-    draft.append(table, rows.groupBy(*key).agg(*(v.alias(name) for name, v in merged.items())))
+        rows = combined(rows.unionByName(stored))
+    draft.append(table, rows)
 
 
 class StationStream(StreamingJob):
@@ -95,19 +105,15 @@ class StationStream(StreamingJob):
         self.stations = stations
         self.thresholds = thresholds
 
-    def health(self, facts: DataFrame) -> DataFrame:
-        """Facts with their health and their station's attributes. Orphans are dropped."""
-        return with_stations(classify(facts, self.thresholds), self.stations)
-
 
 class CurrentHealth(StationStream):
     """Each station's latest health. A late or replayed snapshot cannot set it back.
 
-    Nearly every batch brings every station, so the table is published whole.
+    Nearly every batch brings every station, so the upsert writes the whole table anew.
     """
 
     name = "current_health"
-    output_mode = "complete"
+    output_mode = "update"
 
     def transform(self, facts: DataFrame) -> DataFrame:
         fact = F.struct(
@@ -125,28 +131,31 @@ class CurrentHealth(StationStream):
         )
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        draft.overwrite(CURRENT_HEALTH, with_stations(batch, self.stations))
+        updated = CURRENT_HEALTH.conform(with_stations(materialize(batch), self.stations))
+        unchanged = draft.base.read(CURRENT_HEALTH).join(updated, "station_id", "left_anti")
+        draft.overwrite(CURRENT_HEALTH, updated.unionByName(unchanged))
 
 
 class HourlyHealth(StationStream):
     """Health counts per hour and region. A late fact corrects its hour, however old."""
 
     name = "hourly_health"
-    output_mode = "update"
 
-    def transform(self, facts: DataFrame) -> DataFrame:
-        return (
-            self.health(facts)
-            .groupBy(hour_start(hour_number("snapshot_at")).alias("window_start"), "region_id")
-            .agg(
-                F.count("*").alias("facts"),
-                *status_counts(),
-                F.avg("bikes_available").alias("avg_bikes"),
-            )
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        amounts = {
+            "facts": F.lit(1),
+            **{status: has_status(status).cast("int") for status in STATUSES},
+            "bikes": F.col("bikes_available"),
+        }
+        rows = locate(classify(batch, self.thresholds), self.stations).withColumns(
+            {"window_start": hour_start(hour_number("snapshot_at")), **amounts}
         )
+        _merge(draft, HOURLY_HEALTH, rows, {name: F.sum(name) for name in amounts}, "window_start")
 
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
-        draft.upsert(HOURLY_HEALTH, materialize(batch))
+    def read(self) -> DataFrame:
+        """The counts so far, with the mean bikes of each hour and region."""
+        hours = self.store.read(HOURLY_HEALTH)
+        return hours.withColumn("avg_bikes", F.col("bikes") / F.col("facts")).drop("bikes")
 
 
 class DistinctReports(StreamingJob):
@@ -173,7 +182,7 @@ class DistinctReports(StreamingJob):
             "last_snapshot_at": F.max("last_snapshot_at"),
             "sightings": F.sum("sightings"),
         }
-        _merge(draft, STATION_REPORTS, batch, merged)
+        _merge(draft, STATION_REPORTS, batch, merged, "last_reported_at")
 
 
 class RunConditions(StationStream):
@@ -194,7 +203,7 @@ class RunConditions(StationStream):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         is_weather = F.col("station_id").isNull()
         rows = (
-            with_stations(batch, self.stations, keep_orphans=True)
+            locate(batch, self.stations, keep_orphans=True)
             .where(is_weather | F.col("is_known"))
             .withColumns({"stations": (~is_weather).cast("int"), "has_weather": is_weather})
         )
@@ -202,7 +211,7 @@ class RunConditions(StationStream):
             **{name: F.sum(name) for name in ("stations", "constrained")},
             **{name: F.max(name) for name in ("snapshot_at", "has_weather", *MEASURES)},
         }
-        _merge(draft, RUN_CONDITIONS, rows, merged)
+        _merge(draft, RUN_CONDITIONS, rows, merged, "run_id")
 
     def read(self) -> DataFrame:
         """The summaries of the runs of which a fact has arrived."""

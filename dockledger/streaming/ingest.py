@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.operators import quality
-from dockledger.operators.joins import look_up_runs
+from dockledger.operators.joins import look_up, look_up_runs, within_range_of
 from dockledger.operators.mart import classify
-from dockledger.operators.merging import with_stations_as_loaded
+from dockledger.operators.merging import locate_as_loaded
 from dockledger.session import materialize
 from dockledger.sources.store import Draft
 from dockledger.sources.tables import StagedRuns
@@ -47,7 +47,7 @@ class IncrementalLoads(StreamingJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         flat = (self.staged.stations, self.staged.status, self.staged.weather)
-        arrived = StagedRuns(batch, *(look_up_runs(rows, batch) for rows in flat))
+        arrived = StagedRuns(batch, *(within_range_of(rows, batch, "run_id") for rows in flat))
         Load(draft, arrived, load_name=self.name).add_all()
 
 
@@ -80,8 +80,9 @@ class LandedRuns(StreamingJob):
         before = warehouse.store.snapshot(loaded.marks[self._LOADED_ONTO]).read(STATIONS)
 
         accepted = load.accepted
-        facts = accepted.status.join(accepted.runs.select("run_id", "captured_at"), "run_id")
-        located = with_stations_as_loaded(facts, accepted.stations, before)
+        times = accepted.runs.select("run_id", "captured_at")
+        facts = look_up(accepted.status, times, "run_id", spread_by="station_id")
+        located = locate_as_loaded(facts, accepted.stations, before)
         inspected = quality.inspect_facts(classify(located, warehouse.thresholds()), self.area)
         progress = progress_of(not_staged=batch, rejected=load.verdicts)
         reports.report_runs(draft, progress, materialize(inspected))

@@ -82,7 +82,7 @@ class RawZone:
         """``land``, for a caller that publishes the draft itself."""
         described = materialize(landing.describe_captures(captures))
         landed = look_up_runs(draft.base.read(FILES), described.select("run_id").distinct())
-        outcomes = materialize(landing.landing_outcomes(described, landed))
+        outcomes = landing.landing_outcomes(described, landed)
         refused = landing.refusals(outcomes).join(
             draft.base.read(REFUSALS), ["capture_id", "source_name"], "left_anti"
         )

@@ -1,12 +1,12 @@
 """The staging area: each run's three flat tables as CSV, readable with any tool."""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.operators import feeds
+from dockledger.operators.joins import stacked
 from dockledger.sources import tables
 from dockledger.sources.formats import CSV
 from dockledger.sources.store import Snapshot, Store
@@ -67,12 +67,14 @@ class StagingArea:
             "status_rows": staged.status,
             "weather_rows": staged.weather,
         }
-        report = self.outcomes.select("run_id", "outcome")
-        for name, rows in counted.items():
-            count = F.when(F.col("outcome") == feeds.STAGED, F.coalesce("count", F.lit(0)))
-            counts = rows.groupBy("run_id").count()
-            report = report.join(counts, "run_id", "left").withColumn(name, count).drop("count")
-        return report
+        ones = [rows.select("run_id", F.lit(1).alias(name)) for name, rows in counted.items()]
+        counts = stacked(*ones).groupBy("run_id").agg(*(F.count(n).alias(n) for n in counted))
+        is_staged = F.col("outcome") == feeds.STAGED
+        return self.outcomes.join(counts, "run_id", "left").select(
+            "run_id",
+            "outcome",
+            *(F.when(is_staged, F.coalesce(name, F.lit(0))).alias(name) for name in counted),
+        )
 
 
 def hand_over(staged: StagedRuns, root: str) -> Snapshot:
@@ -88,7 +90,7 @@ def hand_over(staged: StagedRuns, root: str) -> Snapshot:
         for table, rows in flat.items()
         for side, sign in ((rows, -1), (written.read(table), 1))
     ]
-    surplus = reduce(DataFrame.union, tallies).groupBy("table").agg(F.sum("rows").alias("rows"))
+    surplus = stacked(*tallies).groupBy("table").agg(F.sum("rows").alias("rows"))
     if changed := dict(surplus.where(F.col("rows") != 0).collect()):
         raise HandoverError(f"row counts changed in {root}: {changed}")
     return written

@@ -14,7 +14,7 @@ from dockledger.sources.store import Draft, Store
 from dockledger.sources.tables import Table
 from dockledger.zones.warehouse import FACTS, Warehouse
 
-STATION_TOTALS = Table("station_totals", {"station_id": "string", **dict.fromkeys(TOTALS, "bigint")})
+STATION_TOTALS = Table("station_totals", {"station_id": "string"} | dict.fromkeys(TOTALS, "bigint"))
 
 _FOLLOWED = "warehouse version"
 
@@ -34,7 +34,8 @@ class RunningTotals:
 
         All facts are counted only the first time, and after a change of thresholds.
         """
-        own, loaded, thresholds = self.store.snapshot(), warehouse.snapshot(), warehouse.thresholds()
+        own, loaded = self.store.snapshot(), warehouse.snapshot()
+        thresholds = warehouse.thresholds()
         same_rule = vars(thresholds).items() <= own.marks.items()
         if same_rule and own.marks[_FOLLOWED] == loaded.version:
             return
@@ -42,9 +43,11 @@ class RunningTotals:
             followed = warehouse.store.snapshot(own.marks[_FOLLOWED])
             added = loaded.read(FACTS, after=followed.version)
             runs = materialize(added.select("run_id").distinct())
-            replaced = look_up_runs(followed.read(FACTS), runs)
+            replaced = look_up_runs(followed.read(FACTS), runs, spread_by="station_id")
             totals = adjust_totals(
-                own.read(STATION_TOTALS), classify(added, thresholds), classify(replaced, thresholds)
+                own.read(STATION_TOTALS),
+                added=classify(added, thresholds),
+                removed=classify(replaced, thresholds),
             )
         else:
             totals = station_totals(classify(loaded.read(FACTS), thresholds))

@@ -137,7 +137,7 @@ class Load:
         self.verdicts, self.accepted = validation.accept(staged)
 
     def add_stations_and_status(self) -> Load:
-        """Upsert the dimension, hide the earlier rows of replayed runs, and add the status facts."""
+        """Upsert the dimension, hide the earlier rows of replayed runs, and add the facts."""
         stored = self.before.read(STATIONS)
         merged = merging.upsert_stations(stored, self.accepted.stations, self.name)
         self.draft.overwrite(STATIONS, merged)

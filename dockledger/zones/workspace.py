@@ -24,7 +24,7 @@ SKIPPED_RUNS = Table("skipped_runs", {"run_id": "string", "reason": "string"})
 def progress_of(**reached: DataFrame) -> DataFrame:
     """Per run, the name of the last of these sets of runs that has it, as ``stopped_at``."""
     names = list(reached)
-    steps = [runs.select("run_id", F.lit(n).alias("step")) for n, runs in enumerate(reached.values())]
+    steps = [reached[name].select("run_id", F.lit(n).alias("step")) for n, name in enumerate(names)]
     return (
         reduce(DataFrame.union, steps)
         .groupBy("run_id")
@@ -77,7 +77,7 @@ class Workspace:
         facts = mart.classify(
             loaded.read(FACTS, after=load.before.version), self.warehouse.thresholds()
         )
-        located = mart.with_stations(facts, loaded.read(STATIONS), keep_orphans=True)
+        located = mart.locate(facts, loaded.read(STATIONS), keep_orphans=True)
 
         progress = progress_of(not_landed=outcomes, not_staged=manifests, rejected=load.verdicts)
         draft = self.reports.draft()
@@ -90,23 +90,21 @@ class Workspace:
         Runs that fail their checksums, cannot be staged or are rejected are left out and listed in
         its ``SKIPPED_RUNS``. An earlier rebuild stays readable until this one replaces it whole.
         """
-        verified = materialize(
+        damaged = materialize(
             landing.verify_checksums(files, manifests)
+            .where(F.col("verdict") != landing.VERIFIED)
             .groupBy("run_id")
-            .agg(F.min(F.nullif("verdict", F.lit(landing.VERIFIED))).alias("reason"))
+            .agg(F.min("verdict").alias("reason"))
         )
-        intact = verified.where(F.col("reason").isNull())
+        files, intact = (rows.join(damaged, "run_id", "left_anti") for rows in (files, manifests))
         staging = StagingArea(self.spark, self.path("rebuilt_staging"))
-        staged = staging.stage(of_runs(files, intact), of_runs(manifests, intact))
+        staged = staging.stage(files, intact)
 
         warehouse = Warehouse(self.spark, self.path("rebuilt"))
         draft = warehouse.store.blank_draft()
         load = Load(draft, staged).add_all()
         unstaged = of_runs(staging.outcomes, intact).where(F.col("outcome") != STAGED)
-        skipped = (
-            verified.where(F.col("reason").isNotNull())
-            .union(unstaged.select("run_id", "outcome"))
-            .union(load.verdicts.where(~F.col("is_accepted")).select("run_id", F.lit("rejected")))
-        )
+        rejected = load.verdicts.where("NOT is_accepted").selectExpr("run_id", "'rejected'")
+        skipped = damaged.union(unstaged.select("run_id", "outcome")).union(rejected)
         draft.append(SKIPPED_RUNS, skipped).publish()
         return warehouse.create()

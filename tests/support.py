@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,7 +19,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            scan = f"read_parquet('{path}', can_have_nan = true)"
+            connection.execute(f"CREATE TABLE {path.stem} AS FROM {scan}")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -44,10 +47,10 @@ def values(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(v is not None, v) for v in row if not isinstance(v, float)]
-    return [(known, type(v).__name__, v) for known, v in exact], [
-        f"{v + 0.0:.6e}" for v in row if isinstance(v, float)
-    ]
+    """Order by exact values first, so that rounding noise in a double cannot reorder rows."""
+    exact = [repr(v) if isinstance(v, dict) else v for v in row if not isinstance(v, float)]
+    inexact = [f"{v + 0.0:.6e}" for v in row if isinstance(v, float)]
+    return [(v is not None, type(v).__name__, v) for v in exact], inexact
 
 
 def _same(left: object, right: object) -> bool:
@@ -79,3 +82,10 @@ def assert_same(actual, wanted) -> None:
     """Fail unless two results hold the same rows."""
     found = differences(actual, wanted)
     assert not found, found
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as ``explain`` prints it. After ``collect`` that is the plan which ran."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
