@@ -32,7 +32,7 @@ def _balanced(
     """Both sides and the keys of a join in which no task gets all rows of a hot key."""
     if fits_broadcast(table):
         return rows, F.broadcast(table), list(keys)
-    hot = hot_groups(rows, keys) if spread_by else None
+    hot = None if spread_by is None else hot_groups(rows, keys)
     if hot is None:
         return rows, table, list(keys)
     salts = F.when(hot.holds, hot.pieces).otherwise(1).cast("bigint")
@@ -48,7 +48,7 @@ def look_up(
 ) -> DataFrame:
     """Join rows to a table with one row per key.
 
-    ``spread_by`` names a column that varies among the rows of a key. It can be left out where no
+    ``spread_by`` is a column that varies among the rows of a key. It can be left out where no
     key has many rows, as after an aggregation, which saves counting them.
     """
     rows, table, keys = _balanced(rows, table, [key], spread_by)

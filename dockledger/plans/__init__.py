@@ -1,8 +1,9 @@
 """The jobs: each reads its tables from a data folder and returns its result as a DataFrame.
 
-A job is called as ``job(spark, data_dir)`` and never changes that folder. Jobs that store
+A job is called as ``job(spark, data_dir)`` and only reads that folder. Jobs that store
 something also take a ``work_dir``. Given the same one again, they go on from what is there;
-without one, they work in a new folder under ``spark.checkpoint.dir``.
+without one, they work in a new folder under ``spark.checkpoint.dir``. A ``work_dir`` can in turn
+be the ``data_dir`` of any report.
 
 ``sql/`` holds plain SQL statements of what most jobs return, against which they are tested.
 """

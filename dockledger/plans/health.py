@@ -7,6 +7,7 @@ from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
 from dockledger.operators import estimates, history, mart, run_reports, timelines, weather
 from dockledger.operators.mart import classify
 from dockledger.sources.data_folder import DataFolder
+from dockledger.zones.reading import open_data
 
 MART_VIEW = "station_health"
 
@@ -26,7 +27,7 @@ def station_health(
 
     SQL in the same session can query it as the view ``station_health``.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     config = mart.config_row(spark, thresholds)
     health = mart.station_health(data.facts, data.stations, data.weather, config)
     health.createOrReplaceTempView(MART_VIEW)
@@ -40,7 +41,7 @@ def single_run_health(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Look up the health of one run's stations; by default of the largest audited run."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return run_reports.run_health(_health(data, thresholds), _chosen_run(data, run_id))
 
 
@@ -51,28 +52,28 @@ def attention_top(
     limit: int = run_reports.ATTENTION_LIMIT,
 ) -> DataFrame:
     """List the stations that most need attention in each run, even one that failed its checks."""
-    return run_reports.attention_top(_health(DataFolder(spark, data_dir), thresholds), limit)
+    return run_reports.attention_top(_health(open_data(spark, data_dir), thresholds), limit)
 
 
 def attention_queue(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Rank every station that needs rebalancing or maintenance in each run, most severe first."""
-    return run_reports.attention_queue(_health(DataFolder(spark, data_dir), thresholds))
+    return run_reports.attention_queue(_health(open_data(spark, data_dir), thresholds))
 
 
 def health_share(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Count each run's stations by health, with each status's percentage and rank."""
-    return run_reports.health_share(_health(DataFolder(spark, data_dir), thresholds))
+    return run_reports.health_share(_health(open_data(spark, data_dir), thresholds))
 
 
 def constraint_history(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Measure over all runs how often each station name is constrained."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     totals = history.station_totals(classify(data.facts, thresholds))
     return history.constraint_history(totals, data.stations)
 
@@ -91,7 +92,7 @@ def current_station_health(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Show each station's latest health, since when it has held, and how old the reading is."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return timelines.current_health(classify(data.facts, thresholds), data.stations)
 
 
@@ -99,7 +100,7 @@ def region_health_rollup(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Give daily health totals for the network, each region, and each station type in a region."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     days = history.station_days(classify(data.facts, thresholds))
     return history.region_rollup(days, data.stations)
 
@@ -111,7 +112,7 @@ def health_map_grid(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Feed a map with daily constraint levels per grid cell, and each cell's worst station."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     days = history.station_days(classify(data.facts, thresholds))
     return history.map_grid(days, data.stations, area)
 
@@ -120,7 +121,7 @@ def rolling_constraint_share(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Track each station's constrained share over the trailing week against the week before."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     days = history.station_days(classify(data.facts, thresholds))
     return history.weekly_trend(days, data.stations)
 
@@ -129,13 +130,13 @@ def weather_health_impact(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Compare station health across rain, temperature and wind conditions."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return weather.health_impact(classify(data.facts, thresholds), data.stations, data.weather)
 
 
 def approx_fill_ratio_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each station's usual range of fill ratios, to find those too small or too large."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return estimates.fill_ratio_bands(data.facts, data.stations)
 
 
@@ -143,5 +144,5 @@ def approx_constrained_station_counts(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Estimate how many stations each constraint hit per day and over the trailing week."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return estimates.constrained_station_counts(classify(data.facts, thresholds), data.stations)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from dockledger.operators import documents, landing, sampling
 from dockledger.operators.sampling import DEFAULT_STATION_LIMIT
 from dockledger.session import materialize
-from dockledger.sources.data_folder import DataFolder
 from dockledger.sources.document_folder import read_document_folder
 from dockledger.sources.store import Snapshot
 from dockledger.zones import raw, samples
+from dockledger.zones.reading import open_data
 from dockledger.zones.workspace import Workspace
 
 
@@ -19,7 +19,7 @@ def land_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = No
     Identical retries are accepted. A missing or conflicting source stops its capture, and a
     later retry can complete the run.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
     outcomes = zone.land(data.captures)
     return outcomes.select("capture_id", "source_name", "run_id", "outcome", "landed_sha256")
@@ -27,7 +27,7 @@ def land_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def landing_conflicts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the captures, and list those that were refused with the source and the reason."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
     zone.land(data.captures)
     return zone.refusals
@@ -35,7 +35,7 @@ def landing_conflicts(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def checksum_manifest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the captures, and write a manifest of URLs, sizes and digests for each completed run."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
     zone.write_manifests(zone.land(data.captures))
     return landing.manifest_entries(zone.written_manifests)
@@ -43,7 +43,7 @@ def checksum_manifest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def verify_raw_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the raw zone against its manifests for lost, altered, cut and half-landed files."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return landing.verify_checksums(data.raw_files, data.manifests)
 
 
@@ -57,7 +57,7 @@ def scan_raw_documents(
 
     With ``documents_dir``, the files are read from ``<run id>/<source name>.json`` under it.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     files = read_document_folder(spark, documents_dir) if documents_dir else data.raw_files
     scanned = materialize(documents.classify_documents(files))
     unusable = scanned.where(F.col("document_kind") != documents.OBJECT).withColumnsRenamed(
@@ -70,7 +70,7 @@ def scan_raw_documents(
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the fields and JSON types of the station feeds by day, to spot upstream changes."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return documents.schema_drift(data.raw_files, data.manifests)
 
 
@@ -78,7 +78,7 @@ def sample_station_records(
     spark: SparkSession, data_dir: str, station_limit: int = DEFAULT_STATION_LIMIT
 ) -> DataFrame:
     """List the first stations of each run's feed and the status records that belong to them."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     runs = sampling.sample_runs(data.raw_files, data.manifests, station_limit)
     return sampling.sample_records(runs)
 
@@ -86,7 +86,7 @@ def sample_station_records(
 def _refreshed_sample(
     spark: SparkSession, data_dir: str, work_dir: str | None, station_limit: int
 ) -> Snapshot:
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store("sample")
     return samples.refresh(store, data.raw_files, data.manifests, station_limit)
 

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
 from dockledger.models import demand, forecasts, usage
-from dockledger.sources.data_folder import DataFolder
+from dockledger.zones.reading import open_data
 
 
 def predict_next_constraint(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Learn the probability that a station is constrained next hour, and score the latest hours."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return forecasts.predict_constraint(data.facts, data.stations, thresholds)
 
 
 def forecast_bikes_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to forecast each station's bikes three hours ahead, and score the latest hours."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return forecasts.forecast_bikes(data.facts, data.stations)
 
 
@@ -25,17 +25,17 @@ def station_usage_clusters(
     spark: SparkSession, data_dir: str, clusters: int = usage.CLUSTERS
 ) -> DataFrame:
     """Group stations by their daily filling pattern, such as emptying or filling by day."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return usage.usage_clusters(data.facts, data.stations, clusters)
 
 
 def station_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit for every station how its hourly turnover of bikes depends on temperature and rain."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return demand.weather_sensitivity(data.facts, data.weather)
 
 
 def unmet_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank stations by the rides and returns that they lose while empty, full or offline."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return demand.unmet_demand(data.facts, data.stations, data.weather)

@@ -11,9 +11,9 @@ from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
 from dockledger.operators import landing
 from dockledger.sources import tables
-from dockledger.sources.data_folder import DataFolder
 from dockledger.streaming import alerts, health, ingest
 from dockledger.streaming.backfill import backfill
+from dockledger.zones.reading import open_data
 from dockledger.zones.reports import RUN_OUTCOMES
 from dockledger.zones.warehouse import FACTS, STATIONS
 from dockledger.zones.workspace import Workspace
@@ -23,7 +23,7 @@ def stream_land_captures(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Land captures as they arrive, and list the raw zone's files with the conflicts over each."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
     backfill(ingest.CaptureLanding(zone), data, tables.FEED_CAPTURES, in_order_of="captured_at")
     return landing.file_inventory(zone.files, zone.refusals)
@@ -36,7 +36,7 @@ def stream_landed_runs(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Stage, load, check and export each run as its manifest appears, and list the outcomes."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     workspace = Workspace(spark, work_dir)
     workspace.raw.begin_with(data)
     workspace.warehouse.create(data)
@@ -49,7 +49,7 @@ def stream_incremental_loads(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load staged runs as they arrive, and list the stations with the facts that they then have."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     warehouse = Workspace(spark, work_dir).warehouse.create(data)
     job = ingest.IncrementalLoads(warehouse, data.staged)
     backfill(job, data, tables.STAGED_RUNS, in_order_of="captured_at")
@@ -75,7 +75,7 @@ def stream_current_health(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Maintain each station's latest health, which late or replayed snapshots cannot set back."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.CurrentHealth.name)
     backfill(health.CurrentHealth(store, data.stations, thresholds), data, tables.FACT_STATUS)
     return store.read(health.CURRENT_HEALTH)
@@ -88,7 +88,7 @@ def stream_hourly_health(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Maintain hourly health counts per region, correcting old hours when late runs come in."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.HourlyHealth.name)
     job = health.HourlyHealth(store, data.stations, thresholds)
     backfill(job, data, tables.FACT_STATUS)
@@ -100,7 +100,7 @@ def stream_distinct_reports(
 ) -> DataFrame:
     """Reduce the stream of snapshots to the distinct reports that stations sent."""
     store = Workspace(spark, work_dir).store(health.DistinctReports.name)
-    backfill(health.DistinctReports(store), DataFolder(spark, data_dir), tables.FACT_STATUS)
+    backfill(health.DistinctReports(store), open_data(spark, data_dir), tables.FACT_STATUS)
     return store.read(health.STATION_REPORTS)
 
 
@@ -111,7 +111,7 @@ def stream_status_with_weather(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Combine status and weather that arrive separately into one live summary per run."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.RunConditions.name)
     job = health.RunConditions(store, data.stations, thresholds)
     backfill(job, data, tables.FACT_STATUS, tables.FACT_WEATHER)
@@ -125,7 +125,7 @@ def stream_constraint_alerts(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Raise one alert when a station has stayed constrained for two hours; clear it on recovery."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(alerts.ConstraintAlerts.name)
     job = alerts.ConstraintAlerts(store, data.stations, thresholds)
     backfill(job, data, tables.FACT_STATUS, in_order_of="snapshot_at")
@@ -139,7 +139,7 @@ def stream_quality_alerts(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Check each run as its audit row appears, and store exactly one alert per failed check."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(alerts.QualityAlerts.name)
     backfill(alerts.QualityAlerts(store, data.facts, data.stations, area), data, tables.LOADED_RUNS)
     return store.read(alerts.QUALITY_ALERTS)

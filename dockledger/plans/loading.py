@@ -16,6 +16,7 @@ from dockledger.sources.data_folder import DataFolder
 from dockledger.sources.store import Snapshot
 from dockledger.sources.tables import Table
 from dockledger.zones.catalog import Catalog
+from dockledger.zones.reading import open_data
 from dockledger.zones.totals import RunningTotals
 from dockledger.zones.warehouse import (
     AUDIT,
@@ -48,7 +49,7 @@ def snapshot_run_end_to_end(
 
     Each run is landed, staged, loaded, checked and exported; its outcome says how far it came.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     workspace = Workspace(spark, work_dir)
     workspace.raw.begin_with(data)
     workspace.warehouse.create(data).set_thresholds(thresholds)
@@ -65,7 +66,7 @@ def initialize_warehouse(
     """
     warehouse = Workspace(spark, work_dir).warehouse
     prefix = namespace_prefix or ("" if work_dir else f"trial_{uuid.uuid4().hex[:12]}_")
-    for existing in (None, DataFolder(spark, data_dir)):
+    for existing in (None, open_data(spark, data_dir)):
         warehouse.create(existing).copy_in_history()
         Catalog(warehouse, prefix).publish()
     return Catalog(warehouse, prefix).describe()
@@ -73,7 +74,7 @@ def initialize_warehouse(
 
 def load_staged_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the staged runs all or nothing, and report each run's audit row and facts afterwards."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir)
     load = warehouse.load(data.staged)
     after = warehouse.snapshot()
@@ -84,7 +85,7 @@ def load_staged_runs(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def upsert_stations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the staged runs, and return the station dimension with what changed for each station."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir, [STATIONS])
     load = warehouse.load(data.staged)
     return merging.station_changes(
@@ -96,7 +97,7 @@ def replace_run_status(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load the staged runs, and return the status facts, in which each replay replaced its run."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir, [FACTS])
     warehouse.load(data.staged)
     return warehouse.store.read(FACTS)
@@ -106,7 +107,7 @@ def replace_run_weather(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load the staged runs, and return the weather, in which each replay replaced its run's row."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir, [WEATHER])
     warehouse.load(data.staged)
     return warehouse.store.read(WEATHER)
@@ -137,7 +138,7 @@ def resume_interrupted_load(
 
     Every attempt and every reading opens the warehouse anew, from its folder alone.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     root = _warehouse(data, work_dir).store.folder.path
 
     abandoned = Warehouse(spark, root).store.draft()
@@ -158,7 +159,7 @@ def rebuild_warehouse_from_raw(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Build a warehouse from the verified landed files alone, and return its health mart."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     warehouse = Workspace(spark, work_dir).rebuild(data.raw_files, data.manifests)
     warehouse.set_thresholds(thresholds)
     return warehouse.station_health()
@@ -171,7 +172,7 @@ def restate_thresholds(
     thresholds: Thresholds = Thresholds(low_bikes=5, low_docks=2),
 ) -> DataFrame:
     """Store new thresholds, and count by day how that moves all history between health statuses."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir, [STATIONS, FACTS])
     old = warehouse.thresholds()
     warehouse.set_thresholds(thresholds)
@@ -185,7 +186,7 @@ def station_attribute_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store the versions of each station's name, place and capacity that the staged runs show."""
-    _, accepted = validation.accept(DataFolder(spark, data_dir).staged)
+    _, accepted = validation.accept(open_data(spark, data_dir).staged)
     draft = Workspace(spark, work_dir).store("station_versions").draft()
     draft.overwrite(STATION_VERSIONS, merging.attribute_history(accepted.stations))
     return draft.publish().read(STATION_VERSIONS)
@@ -195,7 +196,7 @@ def incremental_constraint_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load the staged runs, and bring the constraint history up to date from those runs only."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir, [STATIONS, FACTS])
     totals = RunningTotals(spark, Workspace(spark, work_dir).path("totals"))
     totals.refresh(warehouse)

@@ -11,6 +11,7 @@ from dockledger.operators.run_reports import run_slice
 from dockledger.session import materialize
 from dockledger.sources.data_folder import DataFolder
 from dockledger.zones import reports
+from dockledger.zones.reading import open_data
 from dockledger.zones.workspace import Workspace
 
 
@@ -25,7 +26,7 @@ def quality_report(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Evaluate the six data contracts for every loaded run, and store the results as a table."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     results = quality.check_results(quality.measure_runs(_inspected(data, area), data.audit))
     draft = Workspace(spark, work_dir).exports.draft().overwrite(reports.CHECK_RESULTS, results)
     return draft.publish().read(reports.CHECK_RESULTS)
@@ -38,7 +39,7 @@ def quality_gate(
 
     Given a ``run_id``, only that run is checked, and a ``QualityError`` is raised if it fails.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     inspected, runs = _inspected(data, area), data.audit
     if run_id is not None:
         quality.assert_run_passes(inspected, run_id)
@@ -55,7 +56,7 @@ def export_run_summaries(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Count each run's stations by health, and publish the counts of passing runs as JSON."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     health = classify(_inspected(data, area), thresholds)
     gated = materialize(quality.gate(quality.measure_and_summarise_runs(health, data.audit)))
     exports = Workspace(spark, work_dir).exports
@@ -71,7 +72,7 @@ def export_attention_top(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Publish as CSV the 25 stations that most need attention in each passing run; read it back."""
-    health = classify(_inspected(DataFolder(spark, data_dir), area), thresholds)
+    health = classify(_inspected(open_data(spark, data_dir), area), thresholds)
     top = reports.attention(health, quality.gate(quality.measure_runs(health)))
     draft = Workspace(spark, work_dir).exports.draft().overwrite(reports.ATTENTION, top)
     return draft.publish().read(reports.ATTENTION).fillna("", ["run_id", "station_name"])
@@ -81,7 +82,7 @@ def staged_quality_report(
     spark: SparkSession, data_dir: str, area: ServiceArea = DEFAULT_AREA
 ) -> DataFrame:
     """Run the six data contracts on staged rows, where duplicates can still be seen."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     staged = data.staged
     inspected = quality.inspect_staged(staged, data.stations, area)
     measured = quality.measure_runs(inspected, staged.runs)
@@ -92,7 +93,7 @@ def quality_offending_rows(
     spark: SparkSession, data_dir: str, area: ServiceArea = DEFAULT_AREA
 ) -> DataFrame:
     """List the facts behind failed checks, so that their runs can be repaired and replayed."""
-    return quality.offending_rows(_inspected(DataFolder(spark, data_dir), area))
+    return quality.offending_rows(_inspected(open_data(spark, data_dir), area))
 
 
 def quality_metrics_daily(
@@ -102,7 +103,7 @@ def quality_metrics_daily(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Publish each check's daily pass rate and worst value. A day published again is replaced."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     metrics = materialize(quality.daily_metrics(_inspected(data, area), data.audit))
     draft = Workspace(spark, work_dir).exports.draft().upsert(reports.DAILY_METRICS, metrics)
     return draft.publish().read(reports.DAILY_METRICS)
@@ -110,39 +111,39 @@ def quality_metrics_daily(
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the load audit with the facts, to find incomplete, unaudited and late runs."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return diagnostics.reconcile_audit(data.audit, data.facts, data.weather)
 
 
 def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs that loaded the same snapshot under different ids, which inflates history."""
-    return diagnostics.repeated_snapshots(DataFolder(spark, data_dir).facts)
+    return diagnostics.repeated_snapshots(open_data(spark, data_dir).facts)
 
 
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holes of more than 90 minutes in each station's history."""
-    return diagnostics.capture_gaps(DataFolder(spark, data_dir).facts)
+    return diagnostics.capture_gaps(open_data(spark, data_dir).facts)
 
 
 def stale_station_reports(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Measure how often each station's own report is old, missing or ahead of the feed."""
-    return diagnostics.stale_reports(classify(DataFolder(spark, data_dir).facts, thresholds))
+    return diagnostics.stale_reports(classify(open_data(spark, data_dir).facts, thresholds))
 
 
 def approx_report_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily percentiles of the age of station reports per region."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return estimates.report_lag_quantiles(data.facts, data.stations)
 
 
 def capacity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each station's declared capacity with the docks that its reports add up to."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return diagnostics.capacity_mismatches(data.facts, data.stations)
 
 
 def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing weather measures from a reading at the same point up to three hours before."""
-    return weather.fill_gaps(DataFolder(spark, data_dir).weather)
+    return weather.fill_gaps(open_data(spark, data_dir).weather)

@@ -7,6 +7,7 @@ from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
 from dockledger.operators import alternatives, history, neighbourhoods, pairing, timelines, tours
 from dockledger.operators.mart import classify, with_stations
 from dockledger.sources.data_folder import DataFolder
+from dockledger.zones.reading import open_data
 
 
 def _network_now(data: DataFolder) -> DataFrame:
@@ -20,7 +21,7 @@ def nearest_alternative_station(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """For each station short of bikes or docks in a run, name the nearest one that has them."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return alternatives.nearest_alternatives(data.facts, data.stations, thresholds, area)
 
 
@@ -31,7 +32,7 @@ def shortage_clusters(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Group neighbouring stations that are persistently constrained into problem areas."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     totals = history.station_totals(classify(data.facts, thresholds))
     return neighbourhoods.shortage_clusters(totals, data.stations, area)
 
@@ -43,7 +44,7 @@ def relay_distance_to_surplus(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Find how far bikes must be relayed, in short hops, from a full station to every other."""
-    current = classify(_network_now(DataFolder(spark, data_dir)), thresholds)
+    current = classify(_network_now(open_data(spark, data_dir)), thresholds)
     return neighbourhoods.relay_distances(current, area)
 
 
@@ -51,7 +52,7 @@ def station_identity_groups(
     spark: SparkSession, data_dir: str, area: ServiceArea = DEFAULT_AREA
 ) -> DataFrame:
     """Tell station ids that are one physical site from those that merely share a name."""
-    return neighbourhoods.station_sites(DataFolder(spark, data_dir).stations, area)
+    return neighbourhoods.station_sites(open_data(spark, data_dir).stations, area)
 
 
 def rebalancing_pairs(
@@ -61,7 +62,7 @@ def rebalancing_pairs(
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Pair full stations with nearby empty ones in each run, and say how many bikes to move."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return pairing.rebalancing_pairs(data.facts, data.stations, thresholds, area)
 
 
@@ -77,4 +78,4 @@ def rebalancing_truck_routes(
     Each such station is one row: a numbered stop with the bikes to collect or deliver, the load
     afterwards and the metres driven to it, or ``unserved`` if no tour can cure it.
     """
-    return tours.plan_tours(_network_now(DataFolder(spark, data_dir)), thresholds, area, truck)
+    return tours.plan_tours(_network_now(open_data(spark, data_dir)), thresholds, area, truck)

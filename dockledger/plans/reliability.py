@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
 from dockledger.operators import hourly, profiles, timelines
 from dockledger.operators.mart import classify
-from dockledger.sources.data_folder import DataFolder
+from dockledger.zones.reading import open_data
 
 
 def station_daily_reliability(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Measure the time each station spends in each health per day, however often it is polled."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return timelines.daily_reliability(classify(data.facts, thresholds), data.stations)
 
 
@@ -20,24 +20,24 @@ def constraint_episodes(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Turn snapshots into episodes in which a station stayed offline or short of bikes or docks."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return timelines.constraint_episodes(classify(data.facts, thresholds), data.stations)
 
 
 def outage_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per region how often stations go offline and how long they take to return."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return timelines.outage_recovery(data.facts, data.stations)
 
 
 def inferred_station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each station's daily departures, arrivals and truck moves from its inventory."""
-    return timelines.inferred_flows(DataFolder(spark, data_dir).facts)
+    return timelines.inferred_flows(open_data(spark, data_dir).facts)
 
 
 def maintenance_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank in each region the stations whose disabled bikes or docks have waited longest."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return timelines.maintenance_backlog(data.facts, data.stations)
 
 
@@ -45,13 +45,13 @@ def health_transitions(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Count how stations move between health statuses from one clock hour to the next."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return hourly.health_transitions(classify(data.facts, thresholds), data.stations)
 
 
 def hourly_fleet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each region's bikes, e-bikes and free docks on every full hour."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return hourly.fleet_inventory(data.facts, data.stations)
 
 
@@ -59,7 +59,7 @@ def demand_based_thresholds(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Derive thresholds per station and time of day from how fast its inventory falls."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return hourly.demand_thresholds(data.facts, data.stations, thresholds)
 
 
@@ -67,10 +67,10 @@ def station_hour_profile(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Profile each station's inventory and shortages by hour of day, on weekdays and weekends."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return profiles.hour_profile(classify(data.facts, thresholds), data.stations)
 
 
 def inventory_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag snapshots whose bike count is far from the usual for that station and hour of day."""
-    return profiles.inventory_anomalies(DataFolder(spark, data_dir).facts)
+    return profiles.inventory_anomalies(open_data(spark, data_dir).facts)

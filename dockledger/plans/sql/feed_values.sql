@@ -15,7 +15,8 @@ WITH objects AS (
 )
 SELECT *, kind IN ('VARCHAR', 'BIGINT', 'UBIGINT') AS whole,
        if(whole, spelt, NULL) AS as_text,
-       try_cast(if(whole AND regexp_full_match(spelt, '-?\d+'), spelt, NULL) AS INTEGER) AS as_count,
+       try_cast(if(whole AND regexp_full_match(spelt, '-?\d+'), spelt, NULL) AS INTEGER)
+           AS as_count,
        if(regexp_full_match(spelt, '-?\d+(\.\d+)?([eE][+-]?\d+)?'), spelt, NULL) AS numeral,
        try_cast(numeral AS DOUBLE) AS as_number,
        make_timestamptz((if(as_number >= -62135596800 AND as_number < 253402300800, numeral, NULL)

@@ -6,7 +6,8 @@ WITH given AS (
     SELECT latitude, longitude, measure, observed_at, arg_max(reading, run_id) AS offered
     FROM given WHERE reading IS NOT NULL GROUP BY ALL
 ), filled AS (
-    SELECT g.*, coalesce(reading, if(d.observed_at >= g.observed_at - INTERVAL 3 HOUR, offered, NULL))
+    SELECT g.*,
+           coalesce(reading, if(d.observed_at >= g.observed_at - INTERVAL 3 HOUR, offered, NULL))
                AS best
     FROM given AS g ASOF LEFT JOIN donors AS d USING (latitude, longitude, measure, observed_at)
 )

@@ -1,8 +1,8 @@
 -- Each capture's three sources, with their outcome and the file that the run ends up with.
 WITH captures AS (
     SELECT DISTINCT * REPLACE (
-        coalesce(nullif(run_id, ''), strftime(make_timestamp(epoch_us(captured_at)), '%Y%m%dT%H%M%SZ'))
-            AS run_id)
+        coalesce(nullif(run_id, ''),
+                 strftime(make_timestamp(epoch_us(captured_at)), '%Y%m%dT%H%M%SZ')) AS run_id)
     FROM feed_captures
 ), files AS (
     SELECT run_id, map(list(source_name), list(body)) AS given FROM raw_files GROUP BY ALL

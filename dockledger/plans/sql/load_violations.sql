@@ -33,7 +33,8 @@ WITH cells(run_id, table_name, column_name, given, readable) AS (
     WHERE given != '' AND column_name = 'station_id' GROUP BY ALL
     UNION ALL
     SELECT run_id, table_name, 'no_rows', '*', 1
-    FROM (SELECT run_id, unnest(['staged_stations', 'staged_status', 'staged_weather']) AS table_name
+    FROM (SELECT run_id,
+                 unnest(['staged_stations', 'staged_status', 'staged_weather']) AS table_name
           FROM staged_runs)
     ANTI JOIN cells USING (run_id, table_name)
 )

@@ -13,7 +13,8 @@ WITH compared AS (
                if(o.is_renting != n.is_renting, 'is_renting', NULL),
                if(o.is_returning != n.is_returning, 'is_returning', NULL)) AS differing
     FROM fact_station_status AS o FULL JOIN conform_staged_status AS n USING (run_id, station_id)
-    WHERE run_id IN (SELECT run_id FROM accepted_runs INTERSECT SELECT run_id FROM fact_station_status)
+    WHERE run_id IN (SELECT run_id FROM accepted_runs
+                     INTERSECT SELECT run_id FROM fact_station_status)
 )
 SELECT run_id, station_id,
        CASE WHEN old_bikes IS NULL THEN 'added' WHEN new_bikes IS NULL THEN 'removed'

@@ -5,7 +5,8 @@ WITH spans AS (
     FROM known_facts
 ), pieces AS (
     SELECT station_id, health_status, service_date,
-           least(until, epoch_us(service_date + 1)) - greatest(micros, epoch_us(service_date)) AS held
+           least(until, epoch_us(service_date + 1)) - greatest(micros, epoch_us(service_date))
+               AS held
     FROM spans, unnest([snapshot_date, snapshot_date + 1]) AS days(service_date)
 )
 SELECT station_id, service_date,

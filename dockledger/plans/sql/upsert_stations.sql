@@ -4,7 +4,8 @@ WITH incoming AS (
            min(captured_at) AS earliest, max(captured_at) AS latest
     FROM accepted_listings AS l GROUP BY ALL
 ), merged AS (
-    SELECT *, struct_pack(station_name, latitude, longitude, capacity, region_id, station_type) AS kept
+    SELECT *,
+           struct_pack(station_name, latitude, longitude, capacity, region_id, station_type) AS kept
     FROM dim_station FULL JOIN incoming USING (station_id)
 )
 SELECT station_id, unnest(coalesce(listed, kept)),

@@ -3,32 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators import feeds, merging, validation
-from dockledger.sources.data_folder import DataFolder
 from dockledger.zones import staging
+from dockledger.zones.reading import open_data
 from dockledger.zones.workspace import Workspace
 
 
 def flatten_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten landed station information into typed rows with their run and capture time."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return feeds.flatten_stations(data.raw_files, data.manifests)
 
 
 def flatten_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten landed station status into typed inventory rows with feed and report times."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return feeds.flatten_status(data.raw_files, data.manifests)
 
 
 def flatten_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each landed weather document into one typed observation."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     return feeds.flatten_weather(data.raw_files, data.manifests)
 
 
 def stage_raw_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage every readable landed run as three CSV tables, and say why the others were refused."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     area = Workspace(spark, work_dir).staging
     area.stage(data.raw_files, data.manifests)
     return area.report()
@@ -42,21 +42,21 @@ def staging_csv_round_trip(
     Empty text comes back as null, and every other value unchanged.
     """
     folder = Workspace(spark, work_dir).path("handover")
-    return staging.hand_over(DataFolder(spark, data_dir).staged, folder).read(staging.STATIONS)
+    return staging.hand_over(open_data(spark, data_dir).staged, folder).read(staging.STATIONS)
 
 
 def conform_staged_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert staged times and flags to warehouse types, and count the unreadable values."""
-    return validation.conform_status(DataFolder(spark, data_dir).staged.status)
+    return validation.conform_status(open_data(spark, data_dir).staged.status)
 
 
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every broken key, required column and type rule for which a staged run is rejected."""
-    return validation.violations(validation.validate(DataFolder(spark, data_dir).staged))
+    return validation.violations(validation.validate(open_data(spark, data_dir).staged))
 
 
 def replay_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stored facts the staged replays would add, remove or change. Loads nothing."""
-    data = DataFolder(spark, data_dir)
+    data = open_data(spark, data_dir)
     _, accepted = validation.accept(data.staged)
     return merging.replay_differences(accepted.status, data.facts)

@@ -27,6 +27,10 @@ def build_session(
         SparkSession.builder.appName("dockledger")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Noting the Python call site of every expression slows building a plan several times over.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A load, or one batch of a stream, generates more classes than the default cache holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=settings or {})
     )
     return configure((builder.master(master) if master else builder).getOrCreate())

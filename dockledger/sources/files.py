@@ -19,11 +19,18 @@ class Folder:
         """Whether there is such a file or folder."""
         return self._file_system.exists(self._child(name))
 
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus(self._child(pattern)) or []
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among those matching a glob pattern, if any does."""
-        matches = self._file_system.globStatus(self._child(pattern))
+        matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def paths(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern, in order."""
+        return [match.getPath().toString() for match in self._matches(pattern)]
+
     def make_folder(self, name: str) -> None:
         """Create a folder and its parents, if they are absent."""
         self._file_system.mkdirs(self._child(name))

@@ -84,6 +84,20 @@ class Store:
             draft.overwrite(table, draft.base.read(table))
         draft.publish()
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions that the newest does not need, for a retention job to clear.
+
+        They must stay for as long as anything still reads or follows an earlier version.
+        """
+        current = self.snapshot()
+        unused = []
+        for path in self.folder.paths(f"*/{VERSION}=*"):
+            table, part = path.split("/")[-2:]
+            version = int(part.partition("=")[2])
+            if version < current.version and version not in current.parts.get(table, []):
+                unused.append(path)
+        return unused
+
 
 @dataclass(frozen=True)
 class Snapshot:

@@ -20,8 +20,6 @@ def spark() -> SparkSession:
         {
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dockledger.operators.joins import join_back, look_up_runs
+from dockledger.operators.joins import join_back, look_up, look_up_runs
 from dockledger.operators.ordered import (
     OrderedGroups,
     following,
@@ -57,7 +57,26 @@ def test_even_or_empty_input_is_not_sliced(spark):
         assert OrderedGroups.of(rows, ["key"], ["id"]).sliced is None
 
 
-def test_joining_back_splits_a_hot_key_when_nothing_can_be_broadcast(spark, settings):
+def test_table_too_large_to_broadcast_is_joined_with_a_salt(spark, settings):
+    rows = spark.range(120_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
+    table = spark.range(900).selectExpr("id AS key", "-id AS value")
+    assert "BroadcastHashJoin" in physical_plan(look_up(rows, table, "key", spread_by="id"))
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "1k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+    joined = look_up(rows, table, "key", "left", spread_by="id")
+
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value")).collect()
+    assert max(size for _, size, _ in tasks) < 30_000
+    plain = rows.join(table, "key", "left").agg(F.count("*"), F.sum("value")).first()
+    assert tuple(map(sum, zip(*tasks)))[1:] == tuple(plain)
+
+
+def test_spark_can_split_a_skewed_join_to_an_aggregate(spark, settings):
     settings(SPLIT_TINY_JOINS)
     rows = spark.range(30_000, numPartitions=8).select(
         F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), F.rand(1).alias("x")

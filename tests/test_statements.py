@@ -19,3 +19,22 @@ def test_job_matches_its_statement(spark, awkward_dir, name):
     assert_same(result.drop("message"), wanted)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert slow_step not in physical_plan(result)
+
+
+@pytest.mark.usefixtures("slice_small_groups")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "land_snapshots",
+        "replay_differences",
+        "station_health",
+        "quality_report",
+        "repeated_snapshots",
+        "outage_recovery_times",
+        "nearest_alternative_station",
+        "station_weather_sensitivity",
+    ],
+)
+def test_job_matches_its_statement_when_joins_are_salted(spark, awkward_dir, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same(jobs()[name](spark, awkward_dir), expected(awkward_dir, name))

@@ -59,6 +59,8 @@ def test_overwrite_hides_earlier_files_without_deleting_them(store, rows, work_d
 
     assert store.read(RIGHT).isEmpty()
     assert before <= set(Path(work_dir).rglob("*"))
+    store.draft().append(RIGHT, rows(("under way", 1))).write()
+    assert store.unused_folders() == [store.part_path(RIGHT, 1)]
 
 
 def test_second_writer_is_turned_away(store, rows):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dockledger import Thresholds
-from dockledger.plans import live, loading
+from dockledger.plans import health, landing, live, loading, staging
 from dockledger.sources.store import Draft, Store
 from dockledger.zones import reports
 from dockledger.zones.warehouse import AUDIT, FACTS
@@ -86,6 +86,13 @@ def test_one_run_survives_a_stop_at_every_stage(spark, tables, work_dir, monkeyp
     assert workspace.warehouse.store.read(AUDIT).count() == 1
     assert workspace.reports.read(reports.SUMMARIES).count() == 1
 
+    assert values(health.attention_queue(spark, work_dir), "station_id") == [("b",)]
+    assert set(values(landing.verify_raw_checksums(spark, work_dir), "verdict")) == {("ok",)}
+    replayed = staging.replay_differences(spark, work_dir)
+    assert values(replayed, "change_kind") == [("unchanged",)] * 3
+    with pytest.raises(ValueError, match="work_dir"):
+        loading.load_staged_runs(spark, work_dir)
+
     newest = f"version={workspace.reports.last_version()}"
     (summary,) = Path(work_dir).glob(f"reports/run_summaries/{newest}/*.json")
     breakdown = {"healthy": 1, "low_bikes": 1, "offline": 1}
