@@ -1,6 +1,6 @@
 """Deciding what lands in the write-once raw zone, and auditing what has landed.
 
-Documents are compared by their SHA-256, so only the few that land are ever shuffled.
+All decisions are made on SHA-256 digests. The documents themselves are moved once, to be stored.
 """
 
 from pyspark.sql import Column, DataFrame

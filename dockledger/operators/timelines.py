@@ -3,7 +3,7 @@
 Facts are ordered by ``snapshot_at`` and then ``run_id``, whenever they were loaded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.clock import (
@@ -35,17 +35,17 @@ MAX_GAP_SECONDS = 7200
 TRUCK_MOVE_BIKES = 10
 
 
-def newest_snapshot(facts: DataFrame) -> DataFrame:
-    """One row with the greatest ``snapshot_at``: the present, as far as the facts know."""
-    return facts.agg(F.max("snapshot_at"))
+def newest_snapshot(facts: DataFrame, less_seconds: int = 0) -> Column:
+    """The greatest ``snapshot_at``, which is the present as far as the facts know, or earlier."""
+    micros = F.unix_micros(F.max("snapshot_at")) - less_seconds * MICROS_PER_SECOND
+    return facts.agg(F.timestamp_micros(micros)).scalar()
 
 
 def fresh_facts(facts: DataFrame, max_age_seconds: int = DAY_SECONDS) -> DataFrame:
     """Each station's last fact, unless it trails the newest snapshot by more than the given age."""
     others = [column for column in facts.columns if column != "station_id"]
-    age = seconds_between("snapshot_at", newest_snapshot(facts).scalar())
     return (
-        facts.where(age <= max_age_seconds)
+        facts.where(F.col("snapshot_at") >= newest_snapshot(facts, max_age_seconds))
         .groupBy("station_id")
         .agg(F.max_by(F.struct(*others), F.struct(*FACT_ORDER)).alias("last"))
         .select("station_id", "last.*")
@@ -61,7 +61,7 @@ def current_health(classified: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("station_id")
         .agg(last_fact.alias("last"), F.min("snapshot_at").alias("status_since"))
     )
-    age = seconds_between("last.snapshot_at", newest_snapshot(classified).scalar())
+    age = seconds_between("last.snapshot_at", newest_snapshot(classified))
     return stations.join(latest, "station_id", "left").select(
         "station_id", "station_name", "last.*", "status_since", age.alias("age_seconds")
     )

@@ -195,15 +195,15 @@ def _route(stops: DataFrame, side_m: int, area: ServiceArea, truck: Truck) -> Da
     def route(district: pd.DataFrame) -> pd.DataFrame:
         return _route_district(district, truck)
 
-    partitions = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = stops.sparkSession.sparkContext.defaultParallelism
     cell = grid_cell(side_m, area.longest_degree_m)
     stops = stops.withColumns(cell)
     crews = stops.groupBy(*cell).agg(F.ceil(F.count("*") / STOPS_PER_DISTRICT).alias("crews"))
     return (
         join_back(stops, crews, list(cell), spread_by="station_id")
         .withColumn("crew", F.pmod(F.xxhash64("station_id"), "crews"))
-        # Routing costs far more than the few bytes suggest, so the partitions are not merged.
-        .repartition(partitions, *cell, "crew")
+        # Routing costs far more than the few bytes suggest, so it is spread over all cores.
+        .repartition(cores, *cell, "crew")
         .groupBy(*cell, "crew")
         .applyInPandas(route, "station_id string, tour_id string, stop_number int, load_after int")
     )

@@ -47,22 +47,22 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+    """This application's own folder under ``spark.checkpoint.dir``, which all executors reach.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave that unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
+        named = spark.conf.get(CHECKPOINT_SETTING, None)
         if not named and not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="dockledger-"))
-    return named or context.getCheckpointDir()
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """Where a job keeps its tables: the caller's folder, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark).rstrip('/')}/dockledger-{uuid.uuid4().hex}"
+    return chosen or f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

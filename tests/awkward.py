@@ -187,6 +187,7 @@ def odd_documents() -> list[dict[str, str | None]]:
             documents(*one, weather=text)
             for text in (None, " {} ", '{"current": []}', '{"current": {"time": "noon"}}')
         ),
+        documents(*one, weather='{"current": {"time": "2026-05-04T25:00"}}'),
         documents([None, 5, "a", [], {}, listing("a")], [reading(""), [], reading("a")]),
         documents([listing(7), listing(7)], [reading("7"), reading("007"), reading(7)]),
         documents(many, [reading(str(n), bikes=n % 9) for n in reversed(range(203))]),

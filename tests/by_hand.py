@@ -68,7 +68,10 @@ def _flag(value):
 
 def _wall_clock(value):
     shaped = re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?", str(value))
-    return datetime.fromisoformat(value) if shaped else None
+    try:
+        return datetime.fromisoformat(value) if shaped else None
+    except ValueError:
+        return None
 
 
 @dataclass
