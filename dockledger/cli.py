@@ -1,10 +1,11 @@
 """Run one job over a folder of tables, and show or store its result."""
 
 import argparse
-import dataclasses
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import is_dataclass, replace
+from typing import get_args, get_type_hints
 
 from dockledger.operators.quality import QualityError
 from dockledger.plans.catalogue import jobs
@@ -14,9 +15,11 @@ from dockledger.sources.formats import CSV, JSON_LINES, PARQUET
 _FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON_LINES)}
 
 
-def _options(job: Callable) -> dict[str, object]:
-    """A job's parameters beyond the session and the data folder, with their defaults."""
-    return {p.name: p.default for p in list(inspect.signature(job).parameters.values())[2:]}
+def _options(job: Callable) -> Iterator[tuple[str, type, object]]:
+    """The name, type and default of a job's parameters beyond the session and the data folder."""
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        yield parameter.name, kind, parameter.default
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,28 +31,23 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--output", help="new folder for the result; without it, show a part")
         command.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
-        for option, default in _options(job).items():
-            flags = vars(default) if dataclasses.is_dataclass(default) else {option: default}
-            for flag, value in flags.items():
-                command.add_argument(
-                    "--" + flag.replace("_", "-"),
-                    type=str if value is None else type(value),
-                    default=value,
-                    help=f"default: {value}" if value else None,
-                )
+        for option, kind, _ in _options(job):
+            flags = get_type_hints(kind) if is_dataclass(kind) else {option: kind}
+            for flag, flag_type in flags.items():
+                spelling = "--" + flag.replace("_", "-")
+                command.add_argument(spelling, type=flag_type, default=argparse.SUPPRESS)
     return parser
 
 
 def _chosen(job: Callable, given: dict[str, object]) -> dict[str, object]:
     """A job's arguments from the flags. Settings such as thresholds validate themselves here."""
-    return {
-        option: (
-            type(default)(**{flag: given[flag] for flag in vars(default)})
-            if dataclasses.is_dataclass(default)
-            else given[option]
-        )
-        for option, default in _options(job).items()
-    }
+    chosen = {}
+    for option, kind, default in _options(job):
+        if option in given:
+            chosen[option] = given[option]
+        elif is_dataclass(kind) and (flags := given.keys() & get_type_hints(kind)):
+            chosen[option] = replace(default or kind(), **{flag: given[flag] for flag in flags})
+    return chosen
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

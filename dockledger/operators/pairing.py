@@ -5,8 +5,8 @@ candidates and each task streams through its runs. A run with too many candidate
 first thinned by distributed passes, which take the pairs that the walk is certain to take.
 """
 
+import math
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds, in_service
-from dockledger.operators.joins import join_back, of_runs
+from dockledger.operators.joins import join_back, of_runs, stacked
 from dockledger.operators.mart import locate
 from dockledger.operators.ordered import OrderedGroups, position
 from dockledger.operators.proximity import pairs_within
@@ -24,6 +24,8 @@ from dockledger.sources.tables import COORDINATES
 PAIR_RADIUS_M = 500
 CANDIDATES_PER_WALK = 250_000
 
+# A pass that leaves more than this share of the candidates is not worth another.
+_STALLED = 0.99
 _QUEUE = ("run_id", "is_donor", *COORDINATES)
 
 
@@ -127,6 +129,33 @@ def _certain_moves(parties: DataFrame, queue_links: DataFrame) -> DataFrame:
     return _as_moves(lined_up("here").join(lined_up("there"), same_turn))
 
 
+def _thin(
+    parties: DataFrame, radius_m: int, area: ServiceArea, candidates_per_walk: int
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Take certain pairs until every run is short enough; give those moves and the parties left.
+
+    Where ties make each pair wait for the one before, passes remove next to nothing. What is left
+    then goes to the walk as it is, which takes longer but streams and is just as exact.
+    """
+    moves, left, before = [], [], math.inf
+    while True:
+        parties = materialize(parties)
+        queue_links = materialize(_candidates(_queues(parties), radius_m, area))
+        candidates = F.expr("sum(here.size * there.size)")
+        sizes = queue_links.groupBy("run_id").agg(candidates.alias("candidates"))
+        crowded = materialize(sizes.where(F.col("candidates") > candidates_per_walk))
+        (remaining,) = crowded.agg(F.sum("candidates")).first()
+        if remaining is None or remaining > before * _STALLED:
+            return moves, [*left, parties]
+
+        left.append(parties.join(crowded, "run_id", "left_anti"))
+        parties, before = of_runs(parties, crowded), remaining
+        moves.append(materialize(_certain_moves(parties, of_runs(queue_links, crowded))))
+        paired = F.explode(F.array("donor_station_id", "receiver_station_id"))
+        taken = moves[-1].select("run_id", paired.alias("station_id"))
+        parties = parties.join(taken, ["run_id", "station_id"], "left_anti")
+
+
 def rebalancing_pairs(
     facts: DataFrame,
     stations: DataFrame,
@@ -137,26 +166,14 @@ def rebalancing_pairs(
 ) -> DataFrame:
     """One move per pair of a donor and a receiver. No station is in two pairs of a run."""
     parties = materialize(_parties(facts, stations.where(area.contains()), thresholds))
-    most_candidates = F.count_if("is_donor") * F.count_if(~F.col("is_donor"))
-    sizes = parties.groupBy("run_id").agg(most_candidates.alias("candidates"))
-    queue_links = None
-    walkable, moves = [], []
-    while True:
-        crowded = materialize(sizes.where(F.col("candidates") > candidates_per_walk))
-        if crowded.isEmpty():
-            walkable.append(parties)
-            break
-        walkable.append(parties.join(crowded, "run_id", "left_anti"))
-        parties = of_runs(parties, crowded)
-        if queue_links is not None:
-            moves.append(materialize(_certain_moves(parties, of_runs(queue_links, crowded))))
-            paired = F.explode(F.array("donor_station_id", "receiver_station_id"))
-            taken = moves[-1].select("run_id", paired.alias("station_id"))
-            parties = parties.join(taken, ["run_id", "station_id"], "left_anti")
-        parties = materialize(parties)
-        queue_links = materialize(_candidates(_queues(parties), radius_m, area))
-        candidates = F.sum(F.col("here.size") * F.col("there.size"))
-        sizes = queue_links.groupBy("run_id").agg(candidates.alias("candidates"))
-
-    rest = _candidates(reduce(DataFrame.unionByName, walkable), radius_m, area)
-    return reduce(DataFrame.unionByName, moves, _walk(_as_moves(rest)))
+    large_runs = (
+        parties.groupBy("run_id")
+        .agg(F.expr("count_if(is_donor) * count_if(NOT is_donor) AS most_candidates"))
+        .where(F.col("most_candidates") > candidates_per_walk)
+    )
+    moves = []
+    if not large_runs.isEmpty():
+        large = of_runs(parties, large_runs, spread_by="station_id")
+        moves, left = _thin(large, radius_m, area, candidates_per_walk)
+        parties = stacked(parties.join(large_runs, "run_id", "left_anti"), *left)
+    return stacked(_walk(_as_moves(_candidates(parties, radius_m, area))), *moves)

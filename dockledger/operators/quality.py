@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dockledger.functions.clock import utc_date
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import STATUSES, has_status
-from dockledger.operators.joins import join_back, look_up, of_runs, side_by_side
+from dockledger.operators.joins import join_back, look_up, of_runs, stacked
 from dockledger.operators.validation import STATION_RULES, STATUS_RULES
 from dockledger.sources.tables import COORDINATES, StagedRuns
 
@@ -104,10 +104,11 @@ def measure_runs(inspected: DataFrame, *runs: DataFrame, also: Sequence[Column]
         *also,
     )
     keys = inspected.select("run_id", "station_id").distinct()
-    stations = keys.groupBy("run_id").agg(F.count("station_id").alias("distinct_stations"))
+    stations = keys.selectExpr("run_id", "int(station_id IS NOT NULL) AS distinct_stations")
+    parts = stacked(counts, stations, *(listed.select("run_id") for listed in runs))
     return (
-        side_by_side("run_id", counts, stations, *(listed.select("run_id") for listed in runs))
-        .fillna(0)
+        parts.groupBy("run_id")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]))
         .selectExpr("*", *(f"double({check.observed}) AS {check.name}" for check in CHECKS))
     )
 

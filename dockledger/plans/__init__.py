@@ -5,5 +5,7 @@ something also take a ``work_dir``. Given the same one again, they go on from wh
 without one, they work in a new folder under ``spark.checkpoint.dir``. A ``work_dir`` can in turn
 be the ``data_dir`` of any report.
 
+Jobs that are given no ``thresholds`` use those stored in the data folder, or else 3 and 3.
+
 ``sql/`` holds plain SQL statements of what most jobs return, against which they are tested.
 """

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
-from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
+from dockledger.functions.health import Thresholds
 from dockledger.operators import estimates, history, mart, run_reports, timelines, weather
-from dockledger.operators.mart import classify
 from dockledger.sources.data_folder import DataFolder
 from dockledger.zones.reading import open_data
 
 MART_VIEW = "station_health"
 
 
-def _health(data: DataFolder, thresholds: Thresholds) -> DataFrame:
-    return mart.locate(classify(data.facts, thresholds), data.stations)
+def _health(data: DataFolder, thresholds: Thresholds | None) -> DataFrame:
+    return mart.locate(data.classified(thresholds), data.stations)
 
 
 def _chosen_run(data: DataFolder, run_id: str | None) -> str | None:
@@ -21,14 +20,14 @@ def _chosen_run(data: DataFolder, run_id: str | None) -> str | None:
 
 
 def station_health(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """The health mart: each fact with its station, weather, health and fill ratio.
 
     SQL in the same session can query it as the view ``station_health``.
     """
     data = open_data(spark, data_dir)
-    config = mart.config_row(spark, thresholds)
+    config = mart.config_row(spark, thresholds or data.thresholds)
     health = mart.station_health(data.facts, data.stations, data.weather, config)
     health.createOrReplaceTempView(MART_VIEW)
     return spark.table(MART_VIEW)
@@ -38,7 +37,7 @@ def single_run_health(
     spark: SparkSession,
     data_dir: str,
     run_id: str | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
 ) -> DataFrame:
     """Look up the health of one run's stations; by default of the largest audited run."""
     data = open_data(spark, data_dir)
@@ -48,7 +47,7 @@ def single_run_health(
 def attention_top(
     spark: SparkSession,
     data_dir: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     limit: int = run_reports.ATTENTION_LIMIT,
 ) -> DataFrame:
     """List the stations that most need attention in each run, even one that failed its checks."""
@@ -56,32 +55,32 @@ def attention_top(
 
 
 def attention_queue(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Rank every station that needs rebalancing or maintenance in each run, most severe first."""
     return run_reports.attention_queue(_health(open_data(spark, data_dir), thresholds))
 
 
 def health_share(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Count each run's stations by health, with each status's percentage and rank."""
     return run_reports.health_share(_health(open_data(spark, data_dir), thresholds))
 
 
 def constraint_history(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Measure over all runs how often each station name is constrained."""
     data = open_data(spark, data_dir)
-    totals = history.station_totals(classify(data.facts, thresholds))
+    totals = history.station_totals(data.classified(thresholds))
     return history.constraint_history(totals, data.stations)
 
 
 def persistent_constraints(
     spark: SparkSession,
     data_dir: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     limit: int = history.PERSISTENT_LIMIT,
 ) -> DataFrame:
     """Report the station names that stay constrained most over all history."""
@@ -89,49 +88,49 @@ def persistent_constraints(
 
 
 def current_station_health(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Show each station's latest health, since when it has held, and how old the reading is."""
     data = open_data(spark, data_dir)
-    return timelines.current_health(classify(data.facts, thresholds), data.stations)
+    return timelines.current_health(data.classified(thresholds), data.stations)
 
 
 def region_health_rollup(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Give daily health totals for the network, each region, and each station type in a region."""
     data = open_data(spark, data_dir)
-    days = history.station_days(classify(data.facts, thresholds))
+    days = history.station_days(data.classified(thresholds))
     return history.region_rollup(days, data.stations)
 
 
 def health_map_grid(
     spark: SparkSession,
     data_dir: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Feed a map with daily constraint levels per grid cell, and each cell's worst station."""
     data = open_data(spark, data_dir)
-    days = history.station_days(classify(data.facts, thresholds))
+    days = history.station_days(data.classified(thresholds))
     return history.map_grid(days, data.stations, area)
 
 
 def rolling_constraint_share(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Track each station's constrained share over the trailing week against the week before."""
     data = open_data(spark, data_dir)
-    days = history.station_days(classify(data.facts, thresholds))
+    days = history.station_days(data.classified(thresholds))
     return history.weekly_trend(days, data.stations)
 
 
 def weather_health_impact(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Compare station health across rain, temperature and wind conditions."""
     data = open_data(spark, data_dir)
-    return weather.health_impact(classify(data.facts, thresholds), data.stations, data.weather)
+    return weather.health_impact(data.classified(thresholds), data.stations, data.weather)
 
 
 def approx_fill_ratio_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +140,8 @@ def approx_fill_ratio_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_constrained_station_counts(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Estimate how many stations each constraint hit per day and over the trailing week."""
     data = open_data(spark, data_dir)
-    return estimates.constrained_station_counts(classify(data.facts, thresholds), data.stations)
+    return estimates.constrained_station_counts(data.classified(thresholds), data.stations)

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
+from dockledger.functions.health import Thresholds
 from dockledger.models import demand, forecasts, usage
 from dockledger.zones.reading import open_data
 
 
 def predict_next_constraint(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Learn the probability that a station is constrained next hour, and score the latest hours."""
     data = open_data(spark, data_dir)
-    return forecasts.predict_constraint(data.facts, data.stations, thresholds)
+    return forecasts.predict_constraint(data.facts, data.stations, thresholds or data.thresholds)
 
 
 def forecast_bikes_available(spark: SparkSession, data_dir: str) -> DataFrame:

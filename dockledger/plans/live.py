@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
-from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
+from dockledger.functions.health import Thresholds
 from dockledger.operators import landing
 from dockledger.sources import tables
 from dockledger.streaming import alerts, health, ingest
@@ -25,7 +25,7 @@ def stream_land_captures(
     """Land captures as they arrive, and list the raw zone's files with the conflicts over each."""
     data = open_data(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
-    backfill(ingest.CaptureLanding(zone), data, tables.FEED_CAPTURES, in_order_of="captured_at")
+    backfill(ingest.CaptureLanding(zone), data, tables.FEED_CAPTURES)
     return landing.file_inventory(zone.files, zone.refusals)
 
 
@@ -41,7 +41,7 @@ def stream_landed_runs(
     workspace.raw.begin_with(data)
     workspace.warehouse.create(data)
     job = ingest.LandedRuns(workspace, area)
-    backfill(job, data, tables.RAW_MANIFESTS, in_order_of="captured_at")
+    backfill(job, data, tables.RAW_MANIFESTS)
     return workspace.reports.read(RUN_OUTCOMES).drop("status_rows")
 
 
@@ -52,7 +52,7 @@ def stream_incremental_loads(
     data = open_data(spark, data_dir)
     warehouse = Workspace(spark, work_dir).warehouse.create(data)
     job = ingest.IncrementalLoads(warehouse, data.staged)
-    backfill(job, data, tables.STAGED_RUNS, in_order_of="captured_at")
+    backfill(job, data, tables.STAGED_RUNS)
 
     loaded = warehouse.snapshot()
     totals = (
@@ -72,25 +72,26 @@ def stream_current_health(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
 ) -> DataFrame:
     """Maintain each station's latest health, which late or replayed snapshots cannot set back."""
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.CurrentHealth.name)
-    backfill(health.CurrentHealth(store, data.stations, thresholds), data, tables.FACT_STATUS)
-    return store.read(health.CURRENT_HEALTH)
+    job = health.CurrentHealth(store, data.stations, thresholds or data.thresholds)
+    backfill(job, data, tables.FACT_STATUS)
+    return job.read()
 
 
 def stream_hourly_health(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
 ) -> DataFrame:
     """Maintain hourly health counts per region, correcting old hours when late runs come in."""
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.HourlyHealth.name)
-    job = health.HourlyHealth(store, data.stations, thresholds)
+    job = health.HourlyHealth(store, data.stations, thresholds or data.thresholds)
     backfill(job, data, tables.FACT_STATUS)
     return job.read()
 
@@ -99,21 +100,21 @@ def stream_distinct_reports(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Reduce the stream of snapshots to the distinct reports that stations sent."""
-    store = Workspace(spark, work_dir).store(health.DistinctReports.name)
-    backfill(health.DistinctReports(store), open_data(spark, data_dir), tables.FACT_STATUS)
-    return store.read(health.STATION_REPORTS)
+    job = health.DistinctReports(Workspace(spark, work_dir).store(health.DistinctReports.name))
+    backfill(job, open_data(spark, data_dir), tables.FACT_STATUS)
+    return job.read()
 
 
 def stream_status_with_weather(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
 ) -> DataFrame:
     """Combine status and weather that arrive separately into one live summary per run."""
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.RunConditions.name)
-    job = health.RunConditions(store, data.stations, thresholds)
+    job = health.RunConditions(store, data.stations, thresholds or data.thresholds)
     backfill(job, data, tables.FACT_STATUS, tables.FACT_WEATHER)
     return job.read()
 
@@ -122,13 +123,13 @@ def stream_constraint_alerts(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
 ) -> DataFrame:
     """Raise one alert when a station has stayed constrained for two hours; clear it on recovery."""
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(alerts.ConstraintAlerts.name)
-    job = alerts.ConstraintAlerts(store, data.stations, thresholds)
-    backfill(job, data, tables.FACT_STATUS, in_order_of="snapshot_at")
+    job = alerts.ConstraintAlerts(store, data.stations, thresholds or data.thresholds)
+    backfill(job, data, tables.FACT_STATUS)
     return job.read()
 
 

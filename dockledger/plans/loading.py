@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
+from dockledger.functions.health import Thresholds
 from dockledger.operators import history, merging, validation
 from dockledger.sources.data_folder import DataFolder
 from dockledger.sources.store import Snapshot
@@ -42,17 +42,20 @@ def snapshot_run_end_to_end(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Take every captured run, or one, from its documents to published reports.
 
     Each run is landed, staged, loaded, checked and exported; its outcome says how far it came.
+    Thresholds that are given are stored, and hold for later calls too.
     """
     data = open_data(spark, data_dir)
     workspace = Workspace(spark, work_dir)
     workspace.raw.begin_with(data)
-    workspace.warehouse.create(data).set_thresholds(thresholds)
+    workspace.warehouse.create(data)
+    if thresholds:
+        workspace.warehouse.set_thresholds(thresholds)
     return workspace.process_captures(data.captures, run_id)
 
 
@@ -156,12 +159,12 @@ def rebuild_warehouse_from_raw(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
 ) -> DataFrame:
     """Build a warehouse from the verified landed files alone, and return its health mart."""
     data = open_data(spark, data_dir)
     warehouse = Workspace(spark, work_dir).rebuild(data.raw_files, data.manifests)
-    warehouse.set_thresholds(thresholds)
+    warehouse.set_thresholds(thresholds or data.thresholds)
     return warehouse.station_health()
 
 

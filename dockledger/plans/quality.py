@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
-from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
+from dockledger.functions.health import Thresholds
 from dockledger.operators import diagnostics, estimates, quality, weather
-from dockledger.operators.mart import classify, locate
+from dockledger.operators.mart import locate
 from dockledger.operators.run_reports import run_slice
 from dockledger.session import materialize
 from dockledger.sources.data_folder import DataFolder
@@ -15,8 +15,11 @@ from dockledger.zones.reading import open_data
 from dockledger.zones.workspace import Workspace
 
 
-def _inspected(data: DataFolder, area: ServiceArea) -> DataFrame:
-    return quality.inspect_facts(locate(data.facts, data.stations, keep_orphans=True), area)
+def _inspected(
+    data: DataFolder, area: ServiceArea, thresholds: Thresholds | None = None
+) -> DataFrame:
+    facts = locate(data.classified(thresholds), data.stations, keep_orphans=True)
+    return quality.inspect_facts(facts, area)
 
 
 def quality_report(
@@ -52,12 +55,12 @@ def export_run_summaries(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Count each run's stations by health, and publish the counts of passing runs as JSON."""
     data = open_data(spark, data_dir)
-    health = classify(_inspected(data, area), thresholds)
+    health = _inspected(data, area, thresholds)
     gated = materialize(quality.gate(quality.measure_and_summarise_runs(health, data.audit)))
     exports = Workspace(spark, work_dir).exports
     exports.draft().overwrite(reports.SUMMARIES, reports.summaries(gated)).publish()
@@ -68,11 +71,11 @@ def export_attention_top(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Publish as CSV the 25 stations that most need attention in each passing run; read it back."""
-    health = classify(_inspected(open_data(spark, data_dir), area), thresholds)
+    health = _inspected(open_data(spark, data_dir), area, thresholds)
     top = reports.attention(health, quality.gate(quality.measure_runs(health)))
     draft = Workspace(spark, work_dir).exports.draft().overwrite(reports.ATTENTION, top)
     return draft.publish().read(reports.ATTENTION).fillna("", ["run_id", "station_name"])
@@ -126,10 +129,10 @@ def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_station_reports(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Measure how often each station's own report is old, missing or ahead of the feed."""
-    return diagnostics.stale_reports(classify(open_data(spark, data_dir).facts, thresholds))
+    return diagnostics.stale_reports(open_data(spark, data_dir).classified(thresholds))
 
 
 def approx_report_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

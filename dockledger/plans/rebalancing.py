@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
-from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
+from dockledger.functions.health import Thresholds
 from dockledger.operators import alternatives, history, neighbourhoods, pairing, timelines, tours
 from dockledger.operators.mart import classify, with_stations
 from dockledger.sources.data_folder import DataFolder
@@ -17,34 +17,36 @@ def _network_now(data: DataFolder) -> DataFrame:
 def nearest_alternative_station(
     spark: SparkSession,
     data_dir: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """For each station short of bikes or docks in a run, name the nearest one that has them."""
     data = open_data(spark, data_dir)
+    thresholds = thresholds or data.thresholds
     return alternatives.nearest_alternatives(data.facts, data.stations, thresholds, area)
 
 
 def shortage_clusters(
     spark: SparkSession,
     data_dir: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Group neighbouring stations that are persistently constrained into problem areas."""
     data = open_data(spark, data_dir)
-    totals = history.station_totals(classify(data.facts, thresholds))
+    totals = history.station_totals(data.classified(thresholds))
     return neighbourhoods.shortage_clusters(totals, data.stations, area)
 
 
 def relay_distance_to_surplus(
     spark: SparkSession,
     data_dir: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Find how far bikes must be relayed, in short hops, from a full station to every other."""
-    current = classify(_network_now(open_data(spark, data_dir)), thresholds)
+    data = open_data(spark, data_dir)
+    current = classify(_network_now(data), thresholds or data.thresholds)
     return neighbourhoods.relay_distances(current, area)
 
 
@@ -58,18 +60,18 @@ def station_identity_groups(
 def rebalancing_pairs(
     spark: SparkSession,
     data_dir: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Pair full stations with nearby empty ones in each run, and say how many bikes to move."""
     data = open_data(spark, data_dir)
-    return pairing.rebalancing_pairs(data.facts, data.stations, thresholds, area)
+    return pairing.rebalancing_pairs(data.facts, data.stations, thresholds or data.thresholds, area)
 
 
 def rebalancing_truck_routes(
     spark: SparkSession,
     data_dir: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
     truck: tours.Truck = tours.DEFAULT_TRUCK,
 ) -> DataFrame:
@@ -78,4 +80,5 @@ def rebalancing_truck_routes(
     Each such station is one row: a numbered stop with the bikes to collect or deliver, the load
     afterwards and the metres driven to it, or ``unserved`` if no tour can cure it.
     """
-    return tours.plan_tours(_network_now(open_data(spark, data_dir)), thresholds, area, truck)
+    data = open_data(spark, data_dir)
+    return tours.plan_tours(_network_now(data), thresholds or data.thresholds, area, truck)

@@ -2,26 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
+from dockledger.functions.health import Thresholds
 from dockledger.operators import hourly, profiles, timelines
-from dockledger.operators.mart import classify
 from dockledger.zones.reading import open_data
 
 
 def station_daily_reliability(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Measure the time each station spends in each health per day, however often it is polled."""
     data = open_data(spark, data_dir)
-    return timelines.daily_reliability(classify(data.facts, thresholds), data.stations)
+    return timelines.daily_reliability(data.classified(thresholds), data.stations)
 
 
 def constraint_episodes(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Turn snapshots into episodes in which a station stayed offline or short of bikes or docks."""
     data = open_data(spark, data_dir)
-    return timelines.constraint_episodes(classify(data.facts, thresholds), data.stations)
+    return timelines.constraint_episodes(data.classified(thresholds), data.stations)
 
 
 def outage_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +41,11 @@ def maintenance_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_transitions(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Count how stations move between health statuses from one clock hour to the next."""
     data = open_data(spark, data_dir)
-    return hourly.health_transitions(classify(data.facts, thresholds), data.stations)
+    return hourly.health_transitions(data.classified(thresholds), data.stations)
 
 
 def hourly_fleet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +55,19 @@ def hourly_fleet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_based_thresholds(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Derive thresholds per station and time of day from how fast its inventory falls."""
     data = open_data(spark, data_dir)
-    return hourly.demand_thresholds(data.facts, data.stations, thresholds)
+    return hourly.demand_thresholds(data.facts, data.stations, thresholds or data.thresholds)
 
 
 def station_hour_profile(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Profile each station's inventory and shortages by hour of day, on weekdays and weekends."""
     data = open_data(spark, data_dir)
-    return profiles.hour_profile(classify(data.facts, thresholds), data.stations)
+    return profiles.hour_profile(data.classified(thresholds), data.stations)
 
 
 def inventory_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

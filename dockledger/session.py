@@ -79,3 +79,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but cheaper to write: for bulky rows that are only read back whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def on_all_cores(scan: DataFrame, *spread_by: str) -> DataFrame:
+    """Spread a scan of few splits ahead of costly work per row. A larger one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *spread_by)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.session import configure
+from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds, health_status
+from dockledger.session import configure, on_all_cores
 from dockledger.sources import tables
 from dockledger.sources.files import Folder
 from dockledger.sources.formats import PARQUET
@@ -35,16 +36,8 @@ class DataFolder:
 
     @property
     def raw_files(self) -> DataFrame:
-        """One landed document per run and source.
-
-        JSON compresses so well that a scan of few splits can hold a great deal of parsing, so
-        such a scan is spread over the cores. A scan that already fills them is not shuffled.
-        """
-        files = self.read(tables.RAW_FILES)
-        cores = self.spark.sparkContext.defaultParallelism
-        if 2 * files.rdd.getNumPartitions() > cores:
-            return files
-        return files.repartition(cores, "run_id")
+        """One landed document per run and source. JSON packs a lot of parsing into few splits."""
+        return on_all_cores(self.read(tables.RAW_FILES), "run_id")
 
     @property
     def manifests(self) -> DataFrame:
@@ -80,3 +73,15 @@ class DataFolder:
     def audit(self) -> DataFrame:
         """At most one audit row per loaded run."""
         return self.read(tables.LOADED_RUNS)
+
+    @property
+    def thresholds(self) -> Thresholds:
+        """The thresholds in the one-row table ``health_config``, or without it the defaults."""
+        if not self.has(tables.HEALTH_CONFIG):
+            return DEFAULT_THRESHOLDS
+        row = self.read(tables.HEALTH_CONFIG).first()
+        return Thresholds(row.low_bike_threshold, row.low_dock_threshold)
+
+    def classified(self, thresholds: Thresholds | None = None) -> DataFrame:
+        """The facts with their ``health_status``, by the folder's own thresholds or others."""
+        return self.facts.withColumn("health_status", health_status(thresholds or self.thresholds))

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockledger.sources import tables
 from dockledger.sources.data_folder import DataFolder
 from dockledger.sources.files import Folder
 from dockledger.sources.tables import Table
@@ -16,15 +17,23 @@ from dockledger.streaming.base import StreamingJob
 
 DELIVERIES = 3
 
+# The time at which a row of each table would have arrived.
+_ARRIVAL_TIME = {
+    tables.FEED_CAPTURES: "captured_at",
+    tables.RAW_MANIFESTS: "captured_at",
+    tables.STAGED_RUNS: "captured_at",
+    tables.FACT_STATUS: "snapshot_at",
+    tables.FACT_WEATHER: "observed_at",
+    tables.LOADED_RUNS: "loaded_at",
+}
 
-def _delivery(rows: DataFrame, time: str | None, deliveries: int) -> Column:
-    """Each row's delivery: about equal spans of rows by ``time``, or else scattered by hash."""
-    if time is None:
-        return F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-    seconds = F.unix_seconds(time)
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = rows.agg(F.approx_percentile(seconds, shares, accuracy=100)).first()[0] or []
-    return sum(((seconds > cut).cast("int") for cut in cuts), F.lit(0))
+
+def _delivery(rows: DataFrame, time: str, deliveries: int) -> Column:
+    """Each row's delivery, in spans of time that hold about equally many rows."""
+    seconds = F.unix_seconds(F.col(time).cast("timestamp"))
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = rows.agg(F.approx_percentile(seconds, shares, accuracy=100)).first()[0] or []
+    return sum(((seconds > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
 class Inbox:
@@ -41,11 +50,12 @@ class Inbox:
         reader = self.spark.readStream.schema(self.table.schema)
         return reader.option("recursiveFileLookup", "true").parquet(f"{self.folder.path}/arrived")
 
-    def hold(self, rows: DataFrame, time: str | None, deliveries: int) -> None:
+    def hold(self, rows: DataFrame, deliveries: int) -> None:
         """Write all deliveries in one pass, out of the stream's sight, unless that is done."""
         if not self.folder.exists("held"):
             attempt = f"holding-{uuid.uuid4().hex}"
-            numbered = rows.withColumn("delivery", _delivery(rows, time, deliveries))
+            delivery = _delivery(rows, _ARRIVAL_TIME[self.table], deliveries)
+            numbered = rows.withColumn("delivery", delivery)
             numbered.write.partitionBy("delivery").parquet(f"{self.folder.path}/{attempt}")
             self.folder.rename(attempt, "held")
 
@@ -56,19 +66,12 @@ class Inbox:
 
 
 def backfill(
-    job: StreamingJob,
-    history: DataFolder,
-    *tables: Table,
-    in_order_of: str | None = None,
-    deliveries: int = DELIVERIES,
+    job: StreamingJob, history: DataFolder, *sources: Table, deliveries: int = DELIVERIES
 ) -> None:
-    """Feed whole tables to a job, one stream each. If this stops, calling it again goes on.
-
-    Rows arrive in the order of the time column ``in_order_of``, or else in no order at all.
-    """
-    inboxes = [Inbox(job, table) for table in tables]
+    """Feed whole tables to a job in time order, one stream each. After a stop, call it again."""
+    inboxes = [Inbox(job, table) for table in sources]
     for inbox in inboxes:
-        inbox.hold(history.read(inbox.table), in_order_of, deliveries)
+        inbox.hold(history.read(inbox.table), deliveries)
     for number in range(deliveries):
         for inbox in inboxes:
             inbox.release(number)

@@ -135,6 +135,10 @@ class CurrentHealth(StationStream):
         unchanged = draft.base.read(CURRENT_HEALTH).join(updated, "station_id", "left_anti")
         draft.overwrite(CURRENT_HEALTH, updated.unionByName(unchanged))
 
+    def read(self) -> DataFrame:
+        """One row per station of which a fact has arrived."""
+        return self.store.read(CURRENT_HEALTH)
+
 
 class HourlyHealth(StationStream):
     """Health counts per hour and region. A late fact corrects its hour, however old."""
@@ -184,6 +188,10 @@ class DistinctReports(StreamingJob):
         }
         _merge(draft, STATION_REPORTS, batch, merged, "last_reported_at")
 
+    def read(self) -> DataFrame:
+        """The reports so far, each with its first sighting and the number of all."""
+        return self.store.read(STATION_REPORTS)
+
 
 class RunConditions(StationStream):
     """One summary per run, from a stream of facts and a stream of weather.

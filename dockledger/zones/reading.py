@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.sources.data_folder import DataFolder
 from dockledger.sources.files import Folder
-from dockledger.sources.tables import StagedRuns, Table
+from dockledger.sources.tables import HEALTH_CONFIG, StagedRuns, Table
 from dockledger.zones import raw, staging, warehouse
 from dockledger.zones.workspace import Workspace
 
@@ -17,7 +17,7 @@ class WorkspaceData(DataFolder):
         self.workspace = Workspace(spark, self.folder)
         zones = (
             (self.workspace.raw.store.snapshot(), (raw.FILES, raw.MANIFESTS)),
-            (self.workspace.warehouse.snapshot(), warehouse.HISTORY),
+            (self.workspace.warehouse.snapshot(), (*warehouse.HISTORY, HEALTH_CONFIG)),
         )
         self._stored = {
             table.name: (snapshot, table)

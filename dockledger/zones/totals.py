@@ -32,15 +32,15 @@ class RunningTotals:
     def refresh(self, warehouse: Warehouse) -> None:
         """Add the runs loaded since the last refresh, and take back the facts that they replaced.
 
-        All facts are counted only the first time, and after a change of thresholds.
+        All facts are counted only the first time, and after new thresholds or a compaction.
         """
         own, loaded = self.store.snapshot(), warehouse.snapshot()
+        followed = warehouse.store.snapshot(own.marks.get(_FOLLOWED, 0))
         thresholds = warehouse.thresholds()
         same_rule = vars(thresholds).items() <= own.marks.items()
-        if same_rule and own.marks[_FOLLOWED] == loaded.version:
+        if same_rule and followed.version == loaded.version:
             return
-        if same_rule:
-            followed = warehouse.store.snapshot(own.marks[_FOLLOWED])
+        if same_rule and followed.folders(FACTS).keys() <= loaded.folders(FACTS).keys():
             added = loaded.read(FACTS, after=followed.version)
             runs = materialize(added.select("run_id").distinct())
             replaced = look_up_runs(followed.read(FACTS), runs, spread_by="station_id")

@@ -76,7 +76,8 @@ class Warehouse:
 
         draft = Draft(current)
         if not current.has(HEALTH_CONFIG):
-            draft.append(HEALTH_CONFIG, mart.config_row(self.store.spark, DEFAULT_THRESHOLDS))
+            seed = history.thresholds if history else DEFAULT_THRESHOLDS
+            draft.append(HEALTH_CONFIG, mart.config_row(self.store.spark, seed))
         for table in adopted:
             draft.adopt(table, history.path(table))
         if run_ids := [history.read(t).select("run_id") for t in (FACTS, WEATHER) if t in adopted]:

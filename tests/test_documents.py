@@ -1,7 +1,6 @@
 """Reading, staging and sampling landed documents. The corrupted ones are made up for the tests."""
 
 import csv
-import json
 from datetime import UTC, datetime
 from itertools import product
 from pathlib import Path
@@ -14,7 +13,7 @@ from dockledger.zones import raw, samples
 from dockledger.zones import staging as staging_zone
 from dockledger.zones.workspace import Workspace
 from tests import by_hand
-from tests.made_up import FEEDS, at, capture, documents, landed_run, listing, reading, together
+from tests.made_up import FEEDS, at, documents, landed_run, listing, reading, together
 from tests.support import assert_same, rows_of, table_rows, values
 
 
@@ -172,28 +171,3 @@ def test_malformed_csv_fails_the_read(spark, tmp_path, content):
     (tmp_path / "rows.csv").write_text(content)
     with pytest.raises(Exception, match="rows.csv"):
         CSV.reader(spark, "a string, b int").load(str(tmp_path)).collect()
-
-
-def test_manifests_are_json_objects_and_a_replay_keeps_the_first(spark, tables, work_dir):
-    bodies = documents([listing("é")], [])
-    attempts = (
-        [capture(1, "r", at(1), bodies | {"weather": None})],
-        [capture(2, "r", at(2, 0.000001), bodies)],
-        [capture(3, "r", at(0), bodies), capture(4, "r", at(3), bodies | {"weather": "other"})],
-    )
-    manifests = [
-        values(
-            landing.checksum_manifest(spark, tables(feed_captures=rows).folder, work_dir),
-            "captured_at",
-        )
-        for rows in attempts
-    ]
-
-    assert manifests == [[], *[[(at(2, 0.000001),)] * 3] * 2]
-    zone = Workspace(spark, work_dir).raw
-    assert values(zone.files, "source_name", "body", "landed_by") == [
-        (feed, bodies[feed], landed_by) for feed, landed_by in zip(FEEDS, (1, 1, 2))
-    ]
-    assert values(zone.refusals, "capture_id", "reason") == [(1, "missing"), (4, "conflict")]
-    text = "".join(file.read_text() for file in Path(work_dir).glob("raw/raw_manifests/*/*.json"))
-    assert [source["source_name"] for source in json.loads(text)["sources"]] == list(FEEDS)

@@ -4,8 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dockledger.plans import live
+from dockledger.sources.data_folder import DataFolder
 from dockledger.sources.store import Draft, Store
+from dockledger.sources.tables import FACT_STATUS, FACT_WEATHER
+from dockledger.streaming import health
 from dockledger.streaming.alerts import ConstraintAlerts
+from dockledger.streaming.backfill import Inbox
 from dockledger.streaming.ingest import CaptureLanding
 from dockledger.zones.raw import RawZone
 from tests.made_up import at, capture, documents, fact, station
@@ -13,7 +17,7 @@ from tests.support import assert_same, expected, values
 
 
 @pytest.mark.parametrize(
-    "job", [live.stream_hourly_health, live.stream_distinct_reports, live.stream_incremental_loads]
+    "job", [live.stream_current_health, live.stream_distinct_reports, live.stream_incremental_loads]
 )
 def test_stop_right_after_publishing_repeats_nothing(spark, small_dir, work_dir, monkeypatch, job):
     published, publish = [], Draft.publish
@@ -33,6 +37,29 @@ def test_stop_right_after_publishing_repeats_nothing(spark, small_dir, work_dir,
     assert published == [0, 1, 2]
 
 
+@pytest.mark.parametrize(
+    "job_type, statement",
+    [
+        (health.CurrentHealth, "stream_current_health"),
+        (health.HourlyHealth, "stream_hourly_health"),
+        (health.DistinctReports, "stream_distinct_reports"),
+        (health.RunConditions, "stream_status_with_weather"),
+    ],
+)
+def test_order_of_arrival_changes_nothing(spark, awkward_dir, work_dir, job_type, statement):
+    data, store = DataFolder(spark, awkward_dir), Store(spark, work_dir)
+    job = job_type(store) if job_type is health.DistinctReports else job_type(store, data.stations)
+    sources = [FACT_STATUS, FACT_WEATHER] if job_type is health.RunConditions else [FACT_STATUS]
+    inboxes = [Inbox(job, table) for table in sources]
+
+    for parts in zip(*(data.read(table).randomSplit([1.0] * 3, seed=1) for table in sources)):
+        for inbox, rows in zip(inboxes, parts):
+            rows.write.mode("append").parquet(f"{inbox.folder.path}/arrived")
+        job.start(*(inbox.stream() for inbox in inboxes)).awaitTermination()
+
+    assert_same(job.read(), expected(awkward_dir, statement))
+
+
 def test_capture_that_comes_again_in_a_later_batch_counts_once(spark, tables, work_dir):
     first = capture(1, "r", at(1), documents([], []))
     changed = capture(2, "r", at(2), documents([], [], weather="{}"))

@@ -86,7 +86,7 @@ def test_one_run_survives_a_stop_at_every_stage(spark, tables, work_dir, monkeyp
     assert workspace.warehouse.store.read(AUDIT).count() == 1
     assert workspace.reports.read(reports.SUMMARIES).count() == 1
 
-    assert values(health.attention_queue(spark, work_dir), "station_id") == [("b",)]
+    assert values(health.attention_queue(spark, work_dir), "station_id") == [("a",), ("b",)]
     assert set(values(landing.verify_raw_checksums(spark, work_dir), "verdict")) == {("ok",)}
     replayed = staging.replay_differences(spark, work_dir)
     assert values(replayed, "change_kind") == [("unchanged",)] * 3
