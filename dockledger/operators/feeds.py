@@ -45,6 +45,7 @@ class Feed:
         return "struct<" + ", ".join(f"{f.path}: variant" for f in self.record_fields) + ">"
 
 
+# Each column with the name that its field has in the providers' JSON.
 INFORMATION = Feed(
     INFORMATION_FEED,
     record_fields=(

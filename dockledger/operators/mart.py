@@ -18,6 +18,7 @@ from dockledger.operators.joins import look_up
 from dockledger.sources.tables import HEALTH_CONFIG, MEASURES, STATION_ATTRIBUTES
 
 THRESHOLD_COLUMNS = ("low_bike_threshold", "low_dock_threshold")
+# The mart's columns that come straight from a table, in order; health and fill ratio follow them.
 STORED_COLUMNS = (
     "run_id",
     "snapshot_at",

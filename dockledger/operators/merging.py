@@ -78,9 +78,10 @@ def load_report(
         .when(F.col("was_loaded"), "replaced")
         .otherwise("inserted")
     )
+    replays = of_runs(audit_before, verdicts).selectExpr("run_id", "true AS was_loaded")
+    staged = verdicts.select("run_id", "is_accepted").join(replays, "run_id", "left")
     return (
-        audit_after.join(verdicts.select("run_id", "is_accepted"), "run_id", "full")
-        .join(audit_before.select("run_id", F.lit(True).alias("was_loaded")), "run_id", "left")
+        audit_after.join(staged, "run_id", "full")
         .join(facts_after.groupBy("run_id").count(), "run_id", "left")
         .select(
             "run_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dockledger.functions.clock import utc_date
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import STATUSES, has_status
-from dockledger.operators.joins import join_back, look_up, of_runs, stacked
+from dockledger.operators.joins import join_back, look_up, of_runs
 from dockledger.operators.validation import STATION_RULES, STATUS_RULES
 from dockledger.sources.tables import COORDINATES, StagedRuns
 
@@ -44,6 +44,7 @@ class Check:
         return self.comparison.startswith(">")
 
 
+# The checks in the order in which they are reported, with their published names and expectations.
 CHECKS = (
     Check("status_rows_present", "facts", "> 0", comparison="> 0"),
     Check("no_duplicate_station_status", "facts - distinct_stations", "= 0 duplicates"),
@@ -91,32 +92,27 @@ def inspect_staged(
     )
 
 
-def measure_runs(inspected: DataFrame, *runs: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
-    """One row per run with a column per check. Listed ``runs`` without facts observe 0.
-
-    Only the count of distinct stations needs a shuffle of every fact, and then only of its key.
-    """
+def measure_runs(
+    inspected: DataFrame, runs: DataFrame | None = None, also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per run with a column per check. Listed ``runs`` without facts observe 0."""
     counts = inspected.groupBy("run_id").agg(
         F.count("*").alias("facts"),
+        F.count_distinct("station_id").alias("distinct_stations"),
         F.count_if("is_known").alias("station_count"),
         F.count_if("is_negative").alias("negative"),
         F.count_if("is_misplaced").alias("misplaced"),
         *also,
     )
-    keys = inspected.select("run_id", "station_id").distinct()
-    stations = keys.selectExpr("run_id", "int(station_id IS NOT NULL) AS distinct_stations")
-    parts = stacked(counts, stations, *(listed.select("run_id") for listed in runs))
-    return (
-        parts.groupBy("run_id")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]))
-        .selectExpr("*", *(f"double({check.observed}) AS {check.name}" for check in CHECKS))
-    )
+    if runs is not None:
+        counts = counts.join(runs.select("run_id"), "run_id", "full").fillna(0)
+    return counts.selectExpr("*", *(f"double({c.observed}) AS {c.name}" for c in CHECKS))
 
 
-def measure_and_summarise_runs(inspected: DataFrame, *runs: DataFrame) -> DataFrame:
+def measure_and_summarise_runs(inspected: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """``measure_runs`` for classified facts, counting known stations by health in the same pass."""
     by_health = [F.count_if(F.col("is_known") & has_status(s)).alias(s) for s in STATUSES]
-    return measure_runs(inspected, *runs, also=by_health)
+    return measure_runs(inspected, runs, also=by_health)
 
 
 def check_results(measured: DataFrame, *keep: str) -> DataFrame:

@@ -53,6 +53,10 @@ class Truck:
     capacity: int = 20
     max_stops: int = 12
 
+    def __post_init__(self) -> None:
+        if self.capacity < 1 or self.max_stops < 2:
+            raise ValueError(f"a tour needs room for a bike and time for two stops: {self}")
+
 
 DEFAULT_TRUCK = Truck()
 

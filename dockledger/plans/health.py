@@ -22,9 +22,11 @@ def _chosen_run(data: DataFolder, run_id: str | None) -> str | None:
 def station_health(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """The health mart: each fact with its station, weather, health and fill ratio.
+    """The health mart, on which people and dashboards build their own questions.
 
-    SQL in the same session can query it as the view ``station_health``.
+    Gives a row per fact of a known station, with the station's current attributes, the run's
+    weather, its health and its fill ratio. SQL in the same session can query it as
+    ``station_health``.
     """
     data = open_data(spark, data_dir)
     config = mart.config_row(spark, thresholds or data.thresholds)
@@ -39,7 +41,11 @@ def single_run_health(
     run_id: str | None = None,
     thresholds: Thresholds | None = None,
 ) -> DataFrame:
-    """Look up the health of one run's stations; by default of the largest audited run."""
+    """Show an operator the state of every station in one run.
+
+    Each row also says how many of the run's stations share its health. Without a ``run_id``, the
+    audited run with the most status rows is shown.
+    """
     data = open_data(spark, data_dir)
     return run_reports.run_health(_health(data, thresholds), _chosen_run(data, run_id))
 
@@ -50,28 +56,42 @@ def attention_top(
     thresholds: Thresholds | None = None,
     limit: int = run_reports.ATTENTION_LIMIT,
 ) -> DataFrame:
-    """List the stations that most need attention in each run, even one that failed its checks."""
+    """Give the head of each run's attention queue: where crews should go first.
+
+    Unlike the export, this includes runs that failed their checks, and writes nothing.
+    """
     return run_reports.attention_top(_health(open_data(spark, data_dir), thresholds), limit)
 
 
 def attention_queue(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Rank every station that needs rebalancing or maintenance in each run, most severe first."""
+    """Put each run's constrained stations in the order in which to attend to them.
+
+    Offline stations come first, then those low on bikes, then those low on docks. Within each, more
+    disabled bikes and docks come earlier, and names and ids settle ties.
+    """
     return run_reports.attention_queue(_health(open_data(spark, data_dir), thresholds))
 
 
 def health_share(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Count each run's stations by health, with each status's percentage and rank."""
+    """Break each run down by health, as counts and as percentages of its stations.
+
+    Statuses are ranked within the run, the most common first; one without stations has no row.
+    """
     return run_reports.health_share(_health(open_data(spark, data_dir), thresholds))
 
 
 def constraint_history(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Measure over all runs how often each station name is constrained."""
+    """Sum up all history per station name: how often it was not healthy.
+
+    Also gives its mean bikes and docks. Stations that share a name count as one, and names with
+    fewer than three facts are left out as too thin to judge.
+    """
     data = open_data(spark, data_dir)
     totals = history.station_totals(data.classified(thresholds))
     return history.constraint_history(totals, data.stations)
@@ -83,14 +103,21 @@ def persistent_constraints(
     thresholds: Thresholds | None = None,
     limit: int = history.PERSISTENT_LIMIT,
 ) -> DataFrame:
-    """Report the station names that stay constrained most over all history."""
+    """Name the stations whose trouble is structural rather than passing.
+
+    These are the first ``limit`` of the constraint history by share, and then by number of facts.
+    """
     return history.most_constrained(constraint_history(spark, data_dir, thresholds), limit)
 
 
 def current_station_health(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Show each station's latest health, since when it has held, and how old the reading is."""
+    """Give the last known state of every station in the dimension.
+
+    ``status_since`` tells how long that health has lasted, and ``age_seconds`` how far the reading
+    trails the newest snapshot of all. A station without facts has nulls.
+    """
     data = open_data(spark, data_dir)
     return timelines.current_health(data.classified(thresholds), data.stations)
 
@@ -98,7 +125,11 @@ def current_station_health(
 def region_health_rollup(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Give daily health totals for the network, each region, and each station type in a region."""
+    """Total each day's health at three levels, for reports that drill down.
+
+    ``rollup_level`` is ``network``, ``region`` or ``region_type``, and tells a total from a group
+    whose region or type is null.
+    """
     data = open_data(spark, data_dir)
     days = history.station_days(data.classified(thresholds))
     return history.region_rollup(days, data.stations)
@@ -110,7 +141,11 @@ def health_map_grid(
     thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Feed a map with daily constraint levels per grid cell, and each cell's worst station."""
+    """Condense each day into map cells of 1/200 of a degree.
+
+    A cell has the mean of its stations' constrained shares, their capacity, and the worst of them.
+    Stations outside the service area are left off the map.
+    """
     data = open_data(spark, data_dir)
     days = history.station_days(data.classified(thresholds))
     return history.map_grid(days, data.stations, area)
@@ -119,7 +154,11 @@ def health_map_grid(
 def rolling_constraint_share(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Track each station's constrained share over the trailing week against the week before."""
+    """Tell for each station and day whether things are getting worse.
+
+    Compares the constrained share of the seven days up to that day with the seven before. The trend
+    is ``unknown`` where either week has fewer than three facts.
+    """
     data = open_data(spark, data_dir)
     days = history.station_days(data.classified(thresholds))
     return history.weekly_trend(days, data.stations)
@@ -128,13 +167,21 @@ def rolling_constraint_share(
 def weather_health_impact(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Compare station health across rain, temperature and wind conditions."""
+    """Show whether shortages and outages go with the weather.
+
+    Gives the share of each constraint per combination of rain, temperature and wind bands. Facts
+    without a measure stay in, under the band ``unknown``.
+    """
     data = open_data(spark, data_dir)
     return weather.health_impact(data.classified(thresholds), data.stations, data.weather)
 
 
 def approx_fill_ratio_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each station's usual range of fill ratios, to find those too small or too large."""
+    """Sketch how full each station tends to be while it is in service.
+
+    A band that hugs 0 or 1 suggests the wrong number of docks. The extremes are exact; the 10th,
+    50th and 90th percentiles are within 0.1% of their rank.
+    """
     data = open_data(spark, data_dir)
     return estimates.fill_ratio_bands(data.facts, data.stations)
 
@@ -142,6 +189,10 @@ def approx_fill_ratio_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_constrained_station_counts(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Estimate how many stations each constraint hit per day and over the trailing week."""
+    """Tell how widespread each constraint is, by day and by week.
+
+    Stations per day are exact. Those of the seven days up to it come from merged sketches, with a
+    standard error under 1%.
+    """
     data = open_data(spark, data_dir)
     return estimates.constrained_station_counts(data.classified(thresholds), data.stations)

@@ -14,10 +14,11 @@ from dockledger.zones.workspace import Workspace
 
 
 def land_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Land fetched documents write-once, and give the outcome of each capture's three sources.
+    """Store captured documents as evidence that nothing later can overwrite.
 
-    Identical retries are accepted. A missing or conflicting source stops its capture, and a
-    later retry can complete the run.
+    Gives a row per capture and source: ``new``, ``identical`` to the landed file, in ``conflict``
+    with it, ``missing``, ``skipped`` because an earlier source was refused, or ``invalid_run_id``.
+    Files that landed before a refusal stay, so a retry can complete the run.
     """
     data = open_data(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
@@ -26,7 +27,10 @@ def land_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def landing_conflicts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Land the captures, and list those that were refused with the source and the reason."""
+    """Land the captures, and read back the log of those that were turned away.
+
+    Gives a row per refused capture and source with the reason, for whoever owns the fetching.
+    """
     data = open_data(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
     zone.land(data.captures)
@@ -34,7 +38,11 @@ def landing_conflicts(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def checksum_manifest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Land the captures, and write a manifest of URLs, sizes and digests for each completed run."""
+    """Land the captures, then seal each newly complete run with a manifest.
+
+    The manifest is what tells later steps that a run is whole. Gives three rows per manifest
+    written, each with a file's URL, size and SHA-256. A run that already has a manifest keeps it.
+    """
     data = open_data(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
     zone.write_manifests(zone.land(data.captures))
@@ -42,7 +50,11 @@ def checksum_manifest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def verify_raw_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the raw zone against its manifests for lost, altered, cut and half-landed files."""
+    """Check that the landed files are still what their manifests say.
+
+    Gives a row per file that exists or is listed. Its verdict is ``ok``, ``no_manifest``,
+    ``unlisted``, ``file_missing``, ``size_mismatch`` or ``digest_mismatch``.
+    """
     data = open_data(spark, data_dir)
     return landing.verify_checksums(data.raw_files, data.manifests)
 
@@ -53,9 +65,10 @@ def scan_raw_documents(
     work_dir: str | None = None,
     documents_dir: str | None = None,
 ) -> DataFrame:
-    """Read every landed file as one JSON document, and quarantine those that are not objects.
+    """Sort landed files into usable JSON objects and those to be quarantined.
 
-    With ``documents_dir``, the files are read from ``<run id>/<source name>.json`` under it.
+    Gives each file's kind and its number of station records. With ``documents_dir``, files are read
+    from ``<run>/<source>.json`` under that folder instead of from the data folder.
     """
     data = open_data(spark, data_dir)
     files = read_document_folder(spark, documents_dir) if documents_dir else data.raw_files
@@ -69,7 +82,11 @@ def scan_raw_documents(
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the fields and JSON types of the station feeds by day, to spot upstream changes."""
+    """Take a daily census of the fields in station records, declared or not.
+
+    Gives a row per day, feed, field and JSON type. A row that appears, or whose share of the
+    records moves, is an early warning that a provider has changed its feed.
+    """
     data = open_data(spark, data_dir)
     return documents.schema_drift(data.raw_files, data.manifests)
 
@@ -77,7 +94,11 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_station_records(
     spark: SparkSession, data_dir: str, station_limit: int = DEFAULT_STATION_LIMIT
 ) -> DataFrame:
-    """List the first stations of each run's feed and the status records that belong to them."""
+    """Show which records a sample would keep, without writing it.
+
+    These are each run's first ``station_limit`` information records and the status records with the
+    same ids, each with its place in the feed and in the sample.
+    """
     data = open_data(spark, data_dir)
     runs = sampling.sample_runs(data.raw_files, data.manifests, station_limit)
     return sampling.sample_records(runs)
@@ -97,7 +118,11 @@ def refresh_sample(
     work_dir: str | None = None,
     station_limit: int = DEFAULT_STATION_LIMIT,
 ) -> DataFrame:
-    """Replace the stored sample of each landed run, and describe the documents as read back."""
+    """Write small but coherent copies of the landed runs, for demos and offline work.
+
+    The copies and their provenance replace the last sample. Gives a row per run with the record
+    counts and the last station id found in the written documents.
+    """
     sample = _refreshed_sample(spark, data_dir, work_dir, station_limit)
     return sampling.describe_sample(sample.read(samples.DOCUMENTS))
 
@@ -108,7 +133,10 @@ def sample_provenance(
     work_dir: str | None = None,
     station_limit: int = DEFAULT_STATION_LIMIT,
 ) -> DataFrame:
-    """Refresh the sample, and list the URL behind each of its documents with the run's counts."""
+    """Refresh the sample, and tell where it came from.
+
+    Gives a row per sampled run and source with the URL and the run's record counts.
+    """
     sample = _refreshed_sample(spark, data_dir, work_dir, station_limit)
     return sample.read(samples.PROVENANCE).select(
         "run_id", F.explode("sources").alias("source_name", "url"), "station_count", "status_count"

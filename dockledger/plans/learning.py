@@ -10,13 +10,21 @@ from dockledger.zones.reading import open_data
 def predict_next_constraint(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Learn the probability that a station is constrained next hour, and score the latest hours."""
+    """Score how likely each station is to be constrained an hour later.
+
+    A logistic model is fitted on the first four fifths of the hours. The rest are returned with its
+    probability beside what really happened, so that its worth can be judged.
+    """
     data = open_data(spark, data_dir)
     return forecasts.predict_constraint(data.facts, data.stations, thresholds or data.thresholds)
 
 
 def forecast_bikes_available(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to forecast each station's bikes three hours ahead, and score the latest hours."""
+    """Forecast each station's bikes three hours on, in time to send a truck.
+
+    A linear model is fitted on the first four fifths of the hours. The rest are returned with its
+    forecast beside the real count.
+    """
     data = open_data(spark, data_dir)
     return forecasts.forecast_bikes(data.facts, data.stations)
 
@@ -24,18 +32,30 @@ def forecast_bikes_available(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_usage_clusters(
     spark: SparkSession, data_dir: str, clusters: int = usage.CLUSTERS
 ) -> DataFrame:
-    """Group stations by their daily filling pattern, such as emptying or filling by day."""
+    """Sort stations into kinds, such as residential and business, by k-means.
+
+    A station is described by its mean fill in each of the 24 hours; one that lacks an hour or a
+    capacity is left out. Gives its cluster and how far it is from that cluster's mean.
+    """
     data = open_data(spark, data_dir)
     return usage.usage_clusters(data.facts, data.stations, clusters)
 
 
 def station_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit for every station how its hourly turnover of bikes depends on temperature and rain."""
+    """Estimate per station what a degree and a millimetre of rain are worth.
+
+    The measure is the hourly change in bikes, either way. A station needs 24 such hours, and gets
+    null coefficients if its weather varied too little to tell the two effects apart.
+    """
     data = open_data(spark, data_dir)
     return demand.weather_sensitivity(data.facts, data.weather)
 
 
 def unmet_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank stations by the rides and returns that they lose while empty, full or offline."""
+    """Put a price on constraints: the trips that each station could not serve.
+
+    Gives a row per station, costliest first, with its hours spent empty, full and offline and the
+    net rides and returns to be expected of those hours, given their time and weather.
+    """
     data = open_data(spark, data_dir)
     return demand.unmet_demand(data.facts, data.stations, data.weather)

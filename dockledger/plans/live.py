@@ -22,7 +22,11 @@ from dockledger.zones.workspace import Workspace
 def stream_land_captures(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Land captures as they arrive, and list the raw zone's files with the conflicts over each."""
+    """Feed the raw zone from a stream of captures.
+
+    Gives every file of the zone with its size, its digest, the capture that landed it if this job
+    did, and the number of captures that contradicted it.
+    """
     data = open_data(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
     backfill(ingest.CaptureLanding(zone), data, tables.FEED_CAPTURES)
@@ -35,7 +39,11 @@ def stream_landed_runs(
     work_dir: str | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Stage, load, check and export each run as its manifest appears, and list the outcomes."""
+    """Follow the manifests, and take each new run through to its reports.
+
+    Gives a row per run with how far it came. A run is checked against the dimension as of its own
+    load, so the outcome is the same as if runs had been handled one by one.
+    """
     data = open_data(spark, data_dir)
     workspace = Workspace(spark, work_dir)
     workspace.raw.begin_with(data)
@@ -48,7 +56,11 @@ def stream_landed_runs(
 def stream_incremental_loads(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Load staged runs as they arrive, and list the stations with the facts that they then have."""
+    """Feed the warehouse from a stream of staged run headers.
+
+    It ends as if all runs had been loaded at once. Gives each station with the number of its facts,
+    the sum of their bikes and the time of the last.
+    """
     data = open_data(spark, data_dir)
     warehouse = Workspace(spark, work_dir).warehouse.create(data)
     job = ingest.IncrementalLoads(warehouse, data.staged)
@@ -74,7 +86,10 @@ def stream_current_health(
     work_dir: str | None = None,
     thresholds: Thresholds | None = None,
 ) -> DataFrame:
-    """Maintain each station's latest health, which late or replayed snapshots cannot set back."""
+    """Keep a live board of every station's health from a stream of facts.
+
+    The newest snapshot wins, in whatever order facts arrive. ``facts_seen`` counts them all.
+    """
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.CurrentHealth.name)
     job = health.CurrentHealth(store, data.stations, thresholds or data.thresholds)
@@ -88,7 +103,10 @@ def stream_hourly_health(
     work_dir: str | None = None,
     thresholds: Thresholds | None = None,
 ) -> DataFrame:
-    """Maintain hourly health counts per region, correcting old hours when late runs come in."""
+    """Keep each region's health counts per hour from a stream of facts.
+
+    No hour is ever closed: a fact that arrives days late is still added to its own.
+    """
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.HourlyHealth.name)
     job = health.HourlyHealth(store, data.stations, thresholds or data.thresholds)
@@ -99,7 +117,11 @@ def stream_hourly_health(
 def stream_distinct_reports(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Reduce the stream of snapshots to the distinct reports that stations sent."""
+    """Keep one row per report that a station really sent, from a stream of facts.
+
+    A feed shows the same report in snapshot after snapshot. Each row has the values of its earliest
+    sighting, the number of sightings and the time of the last.
+    """
     job = health.DistinctReports(Workspace(spark, work_dir).store(health.DistinctReports.name))
     backfill(job, open_data(spark, data_dir), tables.FACT_STATUS)
     return job.read()
@@ -111,7 +133,11 @@ def stream_status_with_weather(
     work_dir: str | None = None,
     thresholds: Thresholds | None = None,
 ) -> DataFrame:
-    """Combine status and weather that arrive separately into one live summary per run."""
+    """Keep a summary per run from separate streams of facts and of weather.
+
+    Either may be the first to arrive. A run is shown once it has a fact, and ``has_weather`` says
+    whether its weather has come.
+    """
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.RunConditions.name)
     job = health.RunConditions(store, data.stations, thresholds or data.thresholds)
@@ -125,7 +151,11 @@ def stream_constraint_alerts(
     work_dir: str | None = None,
     thresholds: Thresholds | None = None,
 ) -> DataFrame:
-    """Raise one alert when a station has stayed constrained for two hours; clear it on recovery."""
+    """Page once per spell of trouble, from a stream of facts in time order.
+
+    An alert is raised when a station has not been healthy for two hours, and gets its
+    ``cleared_at`` with the next healthy fact.
+    """
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(alerts.ConstraintAlerts.name)
     job = alerts.ConstraintAlerts(store, data.stations, thresholds or data.thresholds)
@@ -139,7 +169,11 @@ def stream_quality_alerts(
     work_dir: str | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Check each run as its audit row appears, and store exactly one alert per failed check."""
+    """Follow the load audit, and store an alert for each check that a run fails.
+
+    An alert has the observed and the expected value, and is stored once even if its batch comes
+    twice.
+    """
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(alerts.QualityAlerts.name)
     backfill(alerts.QualityAlerts(store, data.facts, data.stations, area), data, tables.LOADED_RUNS)

@@ -45,10 +45,11 @@ def snapshot_run_end_to_end(
     thresholds: Thresholds | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Take every captured run, or one, from its documents to published reports.
+    """Do everything for the captured runs, from landing to publishing reports.
 
-    Each run is landed, staged, loaded, checked and exported; its outcome says how far it came.
-    Thresholds that are given are stored, and hold for later calls too.
+    Gives a row per run, or for the one ``run_id``, that says how far it came: ``not_landed``,
+    ``not_staged``, ``rejected``, ``failed_checks`` or ``exported``. Thresholds that are given are
+    stored, and hold for later calls too. After a stop at any point, call it again.
     """
     data = open_data(spark, data_dir)
     workspace = Workspace(spark, work_dir)
@@ -62,10 +63,11 @@ def snapshot_run_end_to_end(
 def initialize_warehouse(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, namespace_prefix: str = ""
 ) -> DataFrame:
-    """Create the warehouse's namespaces, tables and health view over existing history.
+    """Set the warehouse up for SQL users, with the existing history copied in.
 
-    Creation runs before and after the history is stored, and the objects are then counted
-    through SQL. A warehouse without a ``work_dir`` gets namespaces with a prefix of their own.
+    Creation is safe to repeat, and runs both before and after the copy. Gives the columns and rows
+    that SQL then finds in the five tables and the health view. A warehouse without a ``work_dir``
+    gets namespaces with a prefix of their own, so that a trial touches no real ones.
     """
     warehouse = Workspace(spark, work_dir).warehouse
     prefix = namespace_prefix or ("" if work_dir else f"trial_{uuid.uuid4().hex[:12]}_")
@@ -76,7 +78,12 @@ def initialize_warehouse(
 
 
 def load_staged_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the staged runs all or nothing, and report each run's audit row and facts afterwards."""
+    """Bring the valid staged runs into all four warehouse tables in one step.
+
+    Gives a row per staged or audited run: ``inserted``, ``replaced``, ``rejected`` or
+    ``untouched``, with its audit row and its number of facts afterwards. A rejected replay keeps
+    its old rows.
+    """
     data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir)
     load = warehouse.load(data.staged)
@@ -87,7 +94,11 @@ def load_staged_runs(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def upsert_stations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the staged runs, and return the station dimension with what changed for each station."""
+    """Load the staged runs, and show what became of the station dimension.
+
+    A station is ``inserted``, ``updated``, ``refreshed`` if listed without a change, or
+    ``retained`` if no accepted run lists it. The newest listing wins, and first sightings are kept.
+    """
     data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir, [STATIONS])
     load = warehouse.load(data.staged)
@@ -99,7 +110,11 @@ def upsert_stations(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def replace_run_status(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Load the staged runs, and return the status facts, in which each replay replaced its run."""
+    """Load the staged runs, and return all status facts as they then stand.
+
+    An accepted run holds exactly its staged rows, so a station that a replay no longer lists is
+    gone from that run. No other run is touched.
+    """
     data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir, [FACTS])
     warehouse.load(data.staged)
@@ -109,7 +124,11 @@ def replace_run_status(
 def replace_run_weather(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Load the staged runs, and return the weather, in which each replay replaced its run's row."""
+    """Load the staged runs, and return all weather rows as they then stand.
+
+    An accepted run's row is replaced whole, even by nulls. A run rejected for any reason brings
+    none.
+    """
     data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir, [WEATHER])
     warehouse.load(data.staged)
@@ -137,9 +156,11 @@ def _control_totals(phase: str, seen: Snapshot) -> list[DataFrame]:
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """A recovery drill: abandon a load halfway, retry it, replay it, and total each state.
+    """A recovery drill: abandon a load halfway, retry it, and replay it.
 
-    Every attempt and every reading opens the warehouse anew, from its folder alone.
+    Gives each table's row count and a control total after each phase. ``stopped`` must equal the
+    state before, and ``replayed`` must equal ``resumed``. Every attempt and every reading opens the
+    warehouse anew, from its folder alone.
     """
     data = open_data(spark, data_dir)
     root = _warehouse(data, work_dir).store.folder.path
@@ -161,7 +182,12 @@ def rebuild_warehouse_from_raw(
     work_dir: str | None = None,
     thresholds: Thresholds | None = None,
 ) -> DataFrame:
-    """Build a warehouse from the verified landed files alone, and return its health mart."""
+    """Derive a fresh warehouse from nothing but the landed evidence.
+
+    Use it when the parsing rules have changed or the warehouse is in doubt. Only runs whose
+    checksums hold are used, the others are recorded with a reason, and the new health mart is
+    returned.
+    """
     data = open_data(spark, data_dir)
     warehouse = Workspace(spark, work_dir).rebuild(data.raw_files, data.manifests)
     warehouse.set_thresholds(thresholds or data.thresholds)
@@ -174,7 +200,10 @@ def restate_thresholds(
     work_dir: str | None = None,
     thresholds: Thresholds = Thresholds(low_bikes=5, low_docks=2),
 ) -> DataFrame:
-    """Store new thresholds, and count by day how that moves all history between health statuses."""
+    """Store other thresholds, and measure what that does to all past health.
+
+    Gives the facts and stations per day, old status and new status. No fact is rewritten.
+    """
     data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir, [STATIONS, FACTS])
     old = warehouse.thresholds()
@@ -188,7 +217,11 @@ def restate_thresholds(
 def station_attribute_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the versions of each station's name, place and capacity that the staged runs show."""
+    """Record what each station was called, where it stood and how big it was.
+
+    The dimension keeps only the present. This stores a row per station and version, as the valid
+    staged runs show them, each lasting until the next begins.
+    """
     _, accepted = validation.accept(open_data(spark, data_dir).staged)
     draft = Workspace(spark, work_dir).store("station_versions").draft()
     draft.overwrite(STATION_VERSIONS, merging.attribute_history(accepted.stations))
@@ -198,7 +231,11 @@ def station_attribute_history(
 def incremental_constraint_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Load the staged runs, and bring the constraint history up to date from those runs only."""
+    """Load the staged runs, and update the constraint history by them.
+
+    The result is that of ``constraint_history`` after the load, but it comes from stored totals to
+    which only the new facts are added and from which the replaced ones are taken back.
+    """
     data = open_data(spark, data_dir)
     warehouse = _warehouse(data, work_dir, [STATIONS, FACTS])
     totals = RunningTotals(spark, Workspace(spark, work_dir).path("totals"))

@@ -28,7 +28,11 @@ def quality_report(
     work_dir: str | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Evaluate the six data contracts for every loaded run, and store the results as a table."""
+    """Measure every loaded run against the six checks, and store the results.
+
+    Gives six rows per run with what was observed and what was expected. A run whose facts are lost
+    is still reported, and fails.
+    """
     data = open_data(spark, data_dir)
     results = quality.check_results(quality.measure_runs(_inspected(data, area), data.audit))
     draft = Workspace(spark, work_dir).exports.draft().overwrite(reports.CHECK_RESULTS, results)
@@ -38,9 +42,10 @@ def quality_report(
 def quality_gate(
     spark: SparkSession, data_dir: str, run_id: str | None = None, area: ServiceArea = DEFAULT_AREA
 ) -> DataFrame:
-    """Decide which loaded runs may be published, with one message for each that is blocked.
+    """Give the verdict on which publishing depends: one row per loaded run.
 
-    Given a ``run_id``, only that run is checked, and a ``QualityError`` is raised if it fails.
+    A run that is blocked has one message with all of its failures. Given a ``run_id``, only that
+    run is checked, and a ``QualityError`` is raised if it fails.
     """
     data = open_data(spark, data_dir)
     inspected, runs = _inspected(data, area), data.audit
@@ -58,7 +63,10 @@ def export_run_summaries(
     thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Count each run's stations by health, and publish the counts of passing runs as JSON."""
+    """Write a JSON summary of each run that passes the gate, in place of the last.
+
+    Gives every run's number of known stations by health, and whether it was ``exported``.
+    """
     data = open_data(spark, data_dir)
     health = _inspected(data, area, thresholds)
     gated = materialize(quality.gate(quality.measure_and_summarise_runs(health, data.audit)))
@@ -74,7 +82,10 @@ def export_attention_top(
     thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Publish as CSV the 25 stations that most need attention in each passing run; read it back."""
+    """Write the crews' work list as CSV, in place of the last, and read it back.
+
+    It holds the first 25 of the attention queue of each run that passes the gate.
+    """
     health = _inspected(open_data(spark, data_dir), area, thresholds)
     top = reports.attention(health, quality.gate(quality.measure_runs(health)))
     draft = Workspace(spark, work_dir).exports.draft().overwrite(reports.ATTENTION, top)
@@ -84,7 +95,11 @@ def export_attention_top(
 def staged_quality_report(
     spark: SparkSession, data_dir: str, area: ServiceArea = DEFAULT_AREA
 ) -> DataFrame:
-    """Run the six data contracts on staged rows, where duplicates can still be seen."""
+    """Apply the six checks to staged runs, whether or not they could be loaded.
+
+    Only here can the check for repeated stations fail, since a load rejects such runs. A station
+    counts as known if its own run or the dimension lists it.
+    """
     data = open_data(spark, data_dir)
     staged = data.staged
     inspected = quality.inspect_staged(staged, data.stations, area)
@@ -95,7 +110,11 @@ def staged_quality_report(
 def quality_offending_rows(
     spark: SparkSession, data_dir: str, area: ServiceArea = DEFAULT_AREA
 ) -> DataFrame:
-    """List the facts behind failed checks, so that their runs can be repaired and replayed."""
+    """Point at the very facts that make runs fail their checks.
+
+    Gives a row per fact and offence: an unknown station, a negative count, or a station outside the
+    service area. These are the rows to correct before a replay.
+    """
     return quality.offending_rows(_inspected(open_data(spark, data_dir), area))
 
 
@@ -105,7 +124,11 @@ def quality_metrics_daily(
     work_dir: str | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Publish each check's daily pass rate and worst value. A day published again is replaced."""
+    """Store a daily scorecard of the six checks, for dashboards and alerting.
+
+    Gives a row per load date, source mode and check with the pass rate, the worst value and the
+    last run to fail. A day that is published again is replaced.
+    """
     data = open_data(spark, data_dir)
     metrics = materialize(quality.daily_metrics(_inspected(data, area), data.audit))
     draft = Workspace(spark, work_dir).exports.draft().upsert(reports.DAILY_METRICS, metrics)
@@ -113,40 +136,67 @@ def quality_metrics_daily(
 
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the load audit with the facts, to find incomplete, unaudited and late runs."""
+    """Check that the warehouse still holds what its audit says was loaded.
+
+    Gives a row per run with both sets of counts and a verdict: ``unaudited``, ``status_mismatch``,
+    ``weather_mismatch``, ``late`` if loaded over an hour after its snapshot, or ``ok``.
+    """
     data = open_data(spark, data_dir)
     return diagnostics.reconcile_audit(data.audit, data.facts, data.weather)
 
 
 def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs that loaded the same snapshot under different ids, which inflates history."""
+    """Detect snapshots that count twice because they came under several run ids.
+
+    Gives a row per run whose facts equal another's, with the least id among those runs.
+    """
     return diagnostics.repeated_snapshots(open_data(spark, data_dir).facts)
 
 
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the holes of more than 90 minutes in each station's history."""
+    """List the periods of over 90 minutes in which nothing is known of a station.
+
+    Each row has the snapshots and runs on either side, to tell missed captures from absent
+    stations.
+    """
     return diagnostics.capture_gaps(open_data(spark, data_dir).facts)
 
 
 def stale_station_reports(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Measure how often each station's own report is old, missing or ahead of the feed."""
+    """Tell per station how far its own report times can be trusted.
+
+    Counts facts without a report time, with one ahead of the feed, and with one over an hour old.
+    Stale facts that look healthy are counted apart, since they can hide a problem.
+    """
     return diagnostics.stale_reports(open_data(spark, data_dir).classified(thresholds))
 
 
 def approx_report_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of the age of station reports per region."""
+    """Watch how fresh the feed is, per day and region.
+
+    Gives the median, 90th and 99th percentile of the seconds by which station reports trail their
+    snapshot, each within 0.1% of its rank.
+    """
     data = open_data(spark, data_dir)
     return estimates.report_lag_quantiles(data.facts, data.stations)
 
 
 def capacity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each station's declared capacity with the docks that its reports add up to."""
+    """Test each station's declared capacity, on which its fill ratio rests.
+
+    The most frequent sum of its bikes and docks, working or not, makes the capacity ``consistent``,
+    ``understated`` or ``overstated``; without a positive one it is ``undeclared``.
+    """
     data = open_data(spark, data_dir)
     return diagnostics.capacity_mismatches(data.facts, data.stations)
 
 
 def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing weather measures from a reading at the same point up to three hours before."""
+    """Return the weather with its short holes closed.
+
+    A missing measure takes the last real reading at the same coordinates, if that is at most three
+    hours old. ``filled_measures`` says how many of a row's three were borrowed.
+    """
     return weather.fill_gaps(open_data(spark, data_dir).weather)

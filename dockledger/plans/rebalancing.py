@@ -20,7 +20,11 @@ def nearest_alternative_station(
     thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """For each station short of bikes or docks in a run, name the nearest one that has them."""
+    """Tell riders where to go when a station has no bikes or no docks.
+
+    Gives a row per such fact, with the nearest station of the same run that is in service and has
+    what is lacking; nulls if there is none within 300 m.
+    """
     data = open_data(spark, data_dir)
     thresholds = thresholds or data.thresholds
     return alternatives.nearest_alternatives(data.facts, data.stations, thresholds, area)
@@ -32,7 +36,11 @@ def shortage_clusters(
     thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Group neighbouring stations that are persistently constrained into problem areas."""
+    """Find the neighbourhoods in which trouble is the rule.
+
+    Stations that are constrained in a quarter of their facts or more are joined by hops of up to
+    200 m. Each gets its cluster's least station id and size.
+    """
     data = open_data(spark, data_dir)
     totals = history.station_totals(data.classified(thresholds))
     return neighbourhoods.shortage_clusters(totals, data.stations, area)
@@ -44,7 +52,11 @@ def relay_distance_to_surplus(
     thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Find how far bikes must be relayed, in short hops, from a full station to every other."""
+    """Measure how cut off each station is from spare bikes right now.
+
+    Gives the shortest way to a full station in hops of up to 200 m, and which one that is; nulls if
+    there is no way. Stations not heard from for over a day are left out.
+    """
     data = open_data(spark, data_dir)
     current = classify(_network_now(data), thresholds or data.thresholds)
     return neighbourhoods.relay_distances(current, area)
@@ -53,7 +65,11 @@ def relay_distance_to_surplus(
 def station_identity_groups(
     spark: SparkSession, data_dir: str, area: ServiceArea = DEFAULT_AREA
 ) -> DataFrame:
-    """Tell station ids that are one physical site from those that merely share a name."""
+    """Work out which station ids stand for the same place.
+
+    Ids are one site if they are within 5 m, or within 50 m under the same name. Merging history by
+    site is safe where merging it by name is not.
+    """
     return neighbourhoods.station_sites(open_data(spark, data_dir).stations, area)
 
 
@@ -63,7 +79,11 @@ def rebalancing_pairs(
     thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Pair full stations with nearby empty ones in each run, and say how many bikes to move."""
+    """Propose the short moves that would relieve two stations at once, in each run.
+
+    Full and empty stations up to 500 m apart are matched, the closest first and each at most once.
+    A move leaves neither of them short of the opposite.
+    """
     data = open_data(spark, data_dir)
     return pairing.rebalancing_pairs(data.facts, data.stations, thresholds or data.thresholds, area)
 
@@ -75,10 +95,10 @@ def rebalancing_truck_routes(
     area: ServiceArea = DEFAULT_AREA,
     truck: tours.Truck = tours.DEFAULT_TRUCK,
 ) -> DataFrame:
-    """Plan truck tours from the stations that are full now to those that are empty now.
+    """Route trucks from the stations that are full now to the empty ones.
 
-    Each such station is one row: a numbered stop with the bikes to collect or deliver, the load
-    afterwards and the metres driven to it, or ``unserved`` if no tour can cure it.
+    Each such station is one row: a numbered stop of a tour with the bikes to collect or deliver,
+    the load afterwards and the metres driven to it, or ``unserved`` if no tour can help it.
     """
     data = open_data(spark, data_dir)
     return tours.plan_tours(_network_now(data), thresholds or data.thresholds, area, truck)

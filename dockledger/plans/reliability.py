@@ -10,7 +10,11 @@ from dockledger.zones.reading import open_data
 def station_daily_reliability(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Measure the time each station spends in each health per day, however often it is polled."""
+    """Account for each station's day in seconds per health status.
+
+    Weighing by time keeps frequent polling from skewing the picture. A fact holds until the next
+    one, for two hours at most, and spans are split at midnight.
+    """
     data = open_data(spark, data_dir)
     return timelines.daily_reliability(data.classified(thresholds), data.stations)
 
@@ -18,24 +22,40 @@ def station_daily_reliability(
 def constraint_episodes(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Turn snapshots into episodes in which a station stayed offline or short of bikes or docks."""
+    """List each unbroken stretch in which a station had one and the same constraint.
+
+    ``ended_by`` is the health that followed, ``gap`` if nothing was heard for over two hours, or
+    ``open`` if the episode is the last that is known.
+    """
     data = open_data(spark, data_dir)
     return timelines.constraint_episodes(data.classified(thresholds), data.stations)
 
 
 def outage_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per region how often stations go offline and how long they take to return."""
+    """Compare regions by how quickly their offline stations come back.
+
+    Gives the number of outages and the mean, median and 90th percentile of their duration. Those
+    that have not ended are counted, but have no duration.
+    """
     data = open_data(spark, data_dir)
     return timelines.outage_recovery(data.facts, data.stations)
 
 
 def inferred_station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each station's daily departures, arrivals and truck moves from its inventory."""
+    """Read each station's daily traffic off the changes in its stock.
+
+    The feeds have no trips. A change of ten bikes or more between two facts is put down to a truck,
+    and a smaller one to riders.
+    """
     return timelines.inferred_flows(open_data(spark, data_dir).facts)
 
 
 def maintenance_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank in each region the stations whose disabled bikes or docks have waited longest."""
+    """Give each region's mechanics their list, longest wait first.
+
+    A station is on it if its last fact has disabled bikes or docks. The wait runs from the time
+    since which it has always had some.
+    """
     data = open_data(spark, data_dir)
     return timelines.maintenance_backlog(data.facts, data.stations)
 
@@ -43,13 +63,21 @@ def maintenance_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_transitions(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Count how stations move between health statuses from one clock hour to the next."""
+    """Tabulate what tends to become of each health status within the hour.
+
+    Gives a count and a probability per hour of day, status and next status, from each station's
+    last fact in adjacent clock hours.
+    """
     data = open_data(spark, data_dir)
     return hourly.health_transitions(data.classified(thresholds), data.stations)
 
 
 def hourly_fleet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each region's bikes, e-bikes and free docks on every full hour."""
+    """Put each region's stock on a regular hourly clock.
+
+    On every full hour a station counts with its last fact, provided that is under three hours old.
+    So the totals compare across hours, however unevenly stations are polled.
+    """
     data = open_data(spark, data_dir)
     return hourly.fleet_inventory(data.facts, data.stations)
 
@@ -57,7 +85,11 @@ def hourly_fleet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_based_thresholds(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Derive thresholds per station and time of day from how fast its inventory falls."""
+    """Suggest thresholds that fit each station's pace, per quarter of the day.
+
+    Each covers nine in ten of the station's hourly drops, and is never below the common one.
+    ``newly_constrained`` counts the readings that it would turn from healthy to low.
+    """
     data = open_data(spark, data_dir)
     return hourly.demand_thresholds(data.facts, data.stations, thresholds or data.thresholds)
 
@@ -65,11 +97,19 @@ def demand_based_thresholds(
 def station_hour_profile(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Profile each station's inventory and shortages by hour of day, on weekdays and weekends."""
+    """Describe a typical weekday and weekend day of each station, hour by hour.
+
+    Gives the mean and median bikes, the mean docks and the share of each constraint, from which
+    shifts can be planned.
+    """
     data = open_data(spark, data_dir)
     return profiles.hour_profile(data.classified(thresholds), data.stations)
 
 
 def inventory_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag snapshots whose bike count is far from the usual for that station and hour of day."""
+    """Pick out the facts whose bikes are implausible for that station and hour.
+
+    The score is the distance from the median in median deviations, and must exceed 4. Only facts in
+    service count, and only hours of day with at least eight of them.
+    """
     return profiles.inventory_anomalies(open_data(spark, data_dir).facts)

@@ -9,25 +9,40 @@ from dockledger.zones.workspace import Workspace
 
 
 def flatten_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten landed station information into typed rows with their run and capture time."""
+    """Turn the information feeds of sealed runs into one typed row per station record.
+
+    Rows keep their place in the feed and get their run's capture time. Repeats stay, and what
+    cannot be converted is null: judging a run is left to the load.
+    """
     data = open_data(spark, data_dir)
     return feeds.flatten_stations(data.raw_files, data.manifests)
 
 
 def flatten_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten landed station status into typed inventory rows with feed and report times."""
+    """Turn the status feeds of sealed runs into one typed row per station record.
+
+    Rows keep their place in the feed. ``snapshot_at`` is the feed's own time, and
+    ``last_reported_at`` the station's. Repeats stay, and what cannot be converted is null.
+    """
     data = open_data(spark, data_dir)
     return feeds.flatten_status(data.raw_files, data.manifests)
 
 
 def flatten_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten each landed weather document into one typed observation."""
+    """Turn the weather document of each sealed run into a single typed row.
+
+    The row is there even if the document holds no current reading. Its time has no zone.
+    """
     data = open_data(spark, data_dir)
     return feeds.flatten_weather(data.raw_files, data.manifests)
 
 
 def stage_raw_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stage every readable landed run as three CSV tables, and say why the others were refused."""
+    """Write the three CSV tables of every landed run that can be read in full.
+
+    Gives a row per run: ``staged`` with the row counts read back, or else ``incomplete``,
+    ``bad_document`` or ``bad_value``. Staging a run again replaces its rows.
+    """
     data = open_data(spark, data_dir)
     area = Workspace(spark, work_dir).staging
     area.stage(data.raw_files, data.manifests)
@@ -37,26 +52,38 @@ def stage_raw_runs(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def staging_csv_round_trip(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Hand the staged tables over as CSV, and return the stations as they are read back.
+    """Publish the staged tables as CSV for other tools, and prove them whole.
 
-    Empty text comes back as null, and every other value unchanged.
+    Fails unless every row can be read back. Gives the station rows as read: empty text has become
+    null, and all else is as it was, down to spaces and line breaks in names.
     """
     folder = Workspace(spark, work_dir).path("handover")
     return staging.hand_over(open_data(spark, data_dir).staged, folder).read(staging.STATIONS)
 
 
 def conform_staged_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert staged times and flags to warehouse types, and count the unreadable values."""
+    """Preview staged status rows in the types that the warehouse would store.
+
+    A time or flag that cannot be read is null, and ``unreadable_values`` says how many a row had.
+    """
     return validation.conform_status(open_data(spark, data_dir).staged.status)
 
 
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every broken key, required column and type rule for which a staged run is rejected."""
+    """Explain ahead of a load which staged runs it would reject, and why.
+
+    Gives a count per run, table, rule and column. The rules are ``no_rows``, ``duplicate_key``,
+    ``required_null`` and ``unreadable``; a run without a row here would be accepted.
+    """
     return validation.violations(validation.validate(open_data(spark, data_dir).staged))
 
 
 def replay_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which stored facts the staged replays would add, remove or change. Loads nothing."""
+    """Compare staged replays with the facts they would replace. Loads nothing.
+
+    Gives a row per station of each valid run that already has facts: ``added``, ``removed``,
+    ``unchanged``, or ``changed`` with the names of the columns that differ.
+    """
     data = open_data(spark, data_dir)
     _, accepted = validation.accept(data.staged)
     return merging.replay_differences(accepted.status, data.facts)

@@ -1,14 +1,12 @@
 """A workspace: all zones in one folder, and the way of a run through them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.operators import landing, mart, quality
 from dockledger.operators.feeds import STAGED
-from dockledger.operators.joins import look_up_runs, of_runs
+from dockledger.operators.joins import look_up_runs, of_runs, stacked
 from dockledger.operators.run_reports import run_slice
 from dockledger.session import materialize, work_folder
 from dockledger.sources.store import Store
@@ -22,14 +20,13 @@ SKIPPED_RUNS = Table("skipped_runs", {"run_id": "string", "reason": "string"})
 
 
 def progress_of(**reached: DataFrame) -> DataFrame:
-    """Per run, the name of the last of these sets of runs that has it, as ``stopped_at``."""
+    """Per run, the outcome that it ``stopped_at`` if it got no further than these steps.
+
+    The steps are given in order, each as the runs that reached it under the outcome of failing it.
+    """
     names = list(reached)
     steps = [reached[name].select("run_id", F.lit(n).alias("step")) for n, name in enumerate(names)]
-    return (
-        reduce(DataFrame.union, steps)
-        .groupBy("run_id")
-        .agg(F.lit(names)[F.max("step")].alias("stopped_at"))
-    )
+    return stacked(*steps).groupBy("run_id").agg(F.lit(names)[F.max("step")].alias("stopped_at"))
 
 
 class Workspace:
