@@ -1,4 +1,4 @@
-"""Chains of neighbouring stations: problem areas, relays, and ids that share a site.
+"""Chains of neighbouring stations: problem areas, and ids that share a site.
 
 Stations outside the service area have implausible coordinates and are near nothing.
 """
@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
-from dockledger.functions.health import LOW_DOCKS, has_status
-from dockledger.operators.graph import nearest_sources, with_components
+from dockledger.operators.components import with_components
 from dockledger.operators.history import MIN_FACTS
-from dockledger.operators.joins import join_back, look_up
+from dockledger.operators.joins import join_back
 from dockledger.operators.mart import with_stations
-from dockledger.operators.proximity import connecting_links, locality, pairs_within, spots
+from dockledger.operators.proximity import connecting_links
 from dockledger.session import materialize
 from dockledger.sources.tables import COORDINATES
 
@@ -45,35 +44,6 @@ def shortage_clusters(
     )
 
 
-def relay_distances(
-    current: DataFrame, area: ServiceArea = DEFAULT_AREA, radius_m: int = NEIGHBOUR_M
-) -> DataFrame:
-    """How far each station is from a full one, in hops of at most the radius.
-
-    ``current`` has one classified fact per station, with its coordinates.
-    """
-    kept = materialize(
-        current.where(area.contains()).select(
-            "station_id", *COORDINATES, has_status(LOW_DOCKS).alias("is_full")
-        )
-    )
-    places = spots(kept)
-    links = pairs_within(places, places, radius_m, area).select(
-        F.col("here.spot").alias("node"),
-        F.col("there.spot").alias("neighbour"),
-        F.col("distance_m").alias("metres"),
-        locality(F.col("here")).alias("locality"),
-    )
-    placed = join_back(kept, places, COORDINATES, spread_by="station_id")
-    placed = placed.withColumnRenamed("spot", "node")
-    sources = placed.where("is_full").groupBy("node").agg(F.min("station_id").alias("source"))
-    reached = nearest_sources(links.where(F.col("node") < F.col("neighbour")), sources)
-    source = F.when(F.col("is_full"), F.col("station_id")).otherwise(F.col("source"))
-    return look_up(placed, reached, "node", "left", spread_by="station_id").select(
-        "station_id", F.col("metres").alias("relay_m"), source.alias("full_station_id")
-    )
-
-
 def comparable_name(name: Column | str) -> Column:
     """A name with ASCII letters in lower case and white space tidied. Nothing else is touched."""
     lower = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)

@@ -13,23 +13,16 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.geo import ServiceArea, distance_m, grid_cell
 from dockledger.operators.joins import join_back
+from dockledger.session import materialize
 from dockledger.sources.tables import COORDINATES
 
-_CELL = ("cell_row", "cell_col")
-
-
-def spots(stations: DataFrame) -> DataFrame:
-    """The distinct coordinates, each named ``spot`` after its least station id.
-
-    Searches run between spots, so any number of stations at one point cost as much as one.
-    """
-    return stations.groupBy(*COORDINATES).agg(F.min("station_id").alias("spot"))
+CELL = ("cell_row", "cell_col")
 
 
 def _shifted(rows: DataFrame, steps: Iterable[tuple[int, int]]) -> DataFrame:
     """Each row once per step, moved that many cells north and east."""
     moved = ", ".join(f"(cell_row + {north}, cell_col + {east})" for north, east in steps)
-    others = [column for column in rows.columns if column not in _CELL]
+    others = [column for column in rows.columns if column not in CELL]
     return rows.selectExpr(*others, f"inline(array({moved})) AS (cell_row, cell_col)")
 
 
@@ -37,10 +30,16 @@ def _steps_within(reach: int) -> Iterable[tuple[int, int]]:
     return product(range(-reach, reach + 1), repeat=2)
 
 
-def _cell_as_wide_as(radius_m: int, area: ServiceArea) -> dict[str, Column]:
+def cell_as_wide_as(radius_m: int, area: ServiceArea) -> dict[str, Column]:
+    """A row's ``CELL`` columns, in a grid where all within the radius is in an adjacent cell."""
     return grid_cell(radius_m + 1, area.shortest_degree_m)
 
 
+def adjacent(cells: DataFrame) -> DataFrame:
+    """Each row in its own cell and in the eight around it."""
+    return _shifted(cells, _steps_within(1))
+
+
 def pairs_within(
     left: DataFrame,
     right: DataFrame,
@@ -58,15 +57,15 @@ def pairs_within(
 
     def located(rows: DataFrame, name: str) -> DataFrame:
         own = F.struct(*(column for column in rows.columns if column not in same)).alias(name)
-        return rows.withColumns(_cell_as_wide_as(radius_m, area)).select(*same, *_CELL, own)
+        return rows.withColumns(cell_as_wide_as(radius_m, area)).select(*same, *CELL, own)
 
     corners = product((-1, 1), repeat=2)
-    probes = _shifted(located(left, "here").withColumn("own", F.struct(*_CELL)), corners)
-    targets = located(right, "there").withColumnsRenamed({k: f"there_{k}" for k in (*same, *_CELL)})
+    probes = _shifted(located(left, "here").withColumn("own", F.struct(*CELL)), corners)
+    targets = located(right, "there").withColumnsRenamed({k: f"there_{k}" for k in (*same, *CELL)})
     matches = [
         *(f"{key} = there_{key}" for key in same),
-        *(f"shiftright({axis}, 1) = shiftright(there_{axis}, 1)" for axis in _CELL),
-        *(f"abs(own.{axis} - there_{axis}) <= 1" for axis in _CELL),
+        *(f"shiftright({axis}, 1) = shiftright(there_{axis}, 1)" for axis in CELL),
+        *(f"abs(own.{axis} - there_{axis}) <= 1" for axis in CELL),
     ]
     apart = distance_m("here", "there")
     pairs = probes.join(targets, F.expr(" AND ".join(matches)) & (apart <= radius_m), how)
@@ -75,17 +74,17 @@ def pairs_within(
 
 def crowded_cells(stations: DataFrame, radius_m: int, area: ServiceArea, most: int) -> DataFrame:
     """The cells, as wide as the radius, that hold more than so many stations."""
-    counts = stations.withColumns(_cell_as_wide_as(radius_m, area)).groupBy(*_CELL).count()
-    return counts.where(F.col("count") > most).select(*_CELL)
+    counts = stations.withColumns(cell_as_wide_as(radius_m, area)).groupBy(*CELL).count()
+    return counts.where(F.col("count") > most).select(*CELL)
 
 
 def near_cells(
     rows: DataFrame, cells: DataFrame, radius_m: int, area: ServiceArea, reach: int
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that lie at most ``reach`` cells from one of ``crowded_cells``, and the others."""
-    located = rows.withColumns(_cell_as_wide_as(radius_m, area))
+    located = rows.withColumns(cell_as_wide_as(radius_m, area))
     around = _shifted(cells, _steps_within(reach))
-    near, far = (located.join(around, list(_CELL), how) for how in ("left_semi", "left_anti"))
+    near, far = (located.join(around, list(CELL), how) for how in ("left_semi", "left_anti"))
     return near.select(*rows.columns), far.select(*rows.columns)
 
 
@@ -95,6 +94,18 @@ def locality(place: Column) -> Column:
     return F.floor(place.latitude * bands_per_degree) * 360 + place.longitude
 
 
+def in_blocks(
+    rows: DataFrame, rows_per_block: int, tie_breakers: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """Cut rows into blocks of about equal size by ``locality``: add ``block``, and count those."""
+    rows = materialize(rows)
+    blocks = max(math.ceil(rows.count() / rows_per_block), 1)
+    if blocks == 1:
+        return rows.withColumn("block", F.lit(0)), blocks
+    ranged = rows.repartitionByRange(blocks, "locality", *tie_breakers)
+    return materialize(ranged.withColumn("block", F.spark_partition_id())), blocks
+
+
 def connecting_links(
     stations: DataFrame, radius_m: int, area: ServiceArea, same: Sequence[str] = ()
 ) -> DataFrame:
@@ -109,7 +120,7 @@ def connecting_links(
     narrowest_m = side_m * area.shortest_degree_m / area.longest_degree_m
     reach = math.ceil((radius_m + 1) / narrowest_m)
     onward = [step for step in _steps_within(reach) if step > (0, 0)]
-    keys = [*same, *_CELL]
+    keys = [*same, *CELL]
 
     members = stations.withColumns(grid_cell(side_m, area.longest_degree_m)).select(
         *keys, F.col("station_id").alias("node"), F.struct(*COORDINATES).alias("here")

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import Thresholds
-from dockledger.operators import alternatives, history, neighbourhoods, pairing, timelines, tours
+from dockledger.operators import (
+    alternatives,
+    history,
+    neighbourhoods,
+    pairing,
+    relays,
+    timelines,
+    tours,
+)
 from dockledger.operators.mart import classify, with_stations
 from dockledger.sources.data_folder import DataFolder
 from dockledger.zones.reading import open_data
@@ -59,7 +67,7 @@ def relay_distance_to_surplus(
     """
     data = open_data(spark, data_dir)
     current = classify(_network_now(data), thresholds or data.thresholds)
-    return neighbourhoods.relay_distances(current, area)
+    return relays.relay_distances(current, area)
 
 
 def station_identity_groups(

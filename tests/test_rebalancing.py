@@ -4,7 +4,7 @@ import itertools
 import random
 
 from dockledger.functions.geo import DEFAULT_AREA
-from dockledger.operators import graph, pairing, proximity
+from dockledger.operators import components, mart, pairing, proximity, relays
 from dockledger.operators.tours import Truck
 from dockledger.plans import rebalancing
 from tests import by_hand
@@ -74,21 +74,36 @@ def test_components_span_many_blocks_with_few_links(tables):
             least = {name: kept if label == dropped else label for name, label in least.items()}
 
     links = proximity.connecting_links(stations, 200, DEFAULT_AREA)
-    found = graph.with_components(stations, links, links_per_block=300)
+    found = components.with_components(stations, links, links_per_block=300)
 
     assert dict(values(found, "station_id", "component")) == least
     assert links.count() < 5 * len(least)
 
 
-def test_a_long_path_is_followed_to_its_end(spark):
-    hops = [(f"n{n}", f"n{n + 1}", 10, float(n)) for n in range(2000)]
-    links = spark.createDataFrame(hops, ["node", "neighbour", "metres", "locality"])
-    ends = spark.createDataFrame([("n0", "z"), ("n2000", "y")], "node string, source string")
+def _relays_in_blocks(data, points_per_block):
+    current = mart.locate(data.classified().where("run_id = 'two'"), data.stations)
+    return relays.relay_distances(current, points_per_block=points_per_block)
 
-    reached = graph.nearest_sources(links, ends, links_per_block=500)
 
-    wanted = [(f"n{n}", *min((10 * n, "z"), (20_000 - 10 * n, "y"))) for n in range(2001)]
-    assert values(reached, "node", "metres", "source") == sorted(wanted)
+def test_a_long_path_is_followed_to_its_end(tables):
+    names = ["z", *(f"n{n}" for n in range(1, 2000)), "y"]
+    data = tables(
+        dim_station=[station(name, 10 * n) for n, name in enumerate(names)],
+        fact_station_status=[fact("two", name, docks=10 * name.startswith("n")) for name in names],
+    )
+
+    reached = _relays_in_blocks(data, points_per_block=500)
+
+    wanted = [(s, *min((10 * n, "z"), (20_000 - 10 * n, "y"))) for n, s in enumerate(names)]
+    assert values(reached, *reached.columns) == sorted(wanted)
+
+
+def test_relays_cross_blocks_that_get_more_offers_than_fit_a_task(tables):
+    data = tables(**_town(5, 360, 1500))
+
+    reached = _relays_in_blocks(data, points_per_block=30)
+
+    assert_same(reached, by_hand.relays(by_hand.network_now(*_history(data.folder))))
 
 
 def _checked_tours(spark, data_dir, truck):
