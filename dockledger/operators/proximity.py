@@ -50,9 +50,9 @@ def pairs_within(
 ) -> DataFrame:
     """Structs ``here`` and ``there`` of the rows within the radius that agree in ``same``.
 
-    The join is on blocks of two by two cells, each cell as wide as the radius. Four blocks cover
+    The join is on squares of two by two cells, each cell as wide as the radius. Four squares cover
     a row's own cell and the adjacent ones, and only rows in those cells have their distance
-    measured. A ``left`` join also gives a row without ``there`` for each block with no match.
+    measured. A ``left`` join also gives a row without ``there`` for each square with no match.
     """
 
     def located(rows: DataFrame, name: str) -> DataFrame:

@@ -23,7 +23,8 @@ _QUEUE_ORDER = ("severity", "most_disabled_first", "station_name", "station_id")
 
 def largest_run(audit: DataFrame) -> str | None:
     """The id of the run with the most status rows; of several, the one loaded last."""
-    run = audit.orderBy(F.desc("status_rows"), F.desc("loaded_at"), F.desc("run_id")).first()
+    by_size = audit.orderBy(F.desc("status_rows"), F.desc("loaded_at"), F.desc("run_id"))
+    run = by_size.select("run_id").first()
     return run.run_id if run else None
 
 

@@ -9,7 +9,6 @@ what relief is left.
 import math
 import sys
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -27,7 +26,7 @@ from dockledger.functions.health import (
     Thresholds,
     has_status,
 )
-from dockledger.operators.joins import join_back
+from dockledger.operators.joins import join_back, stacked
 from dockledger.operators.mart import classify
 from dockledger.session import materialize
 from dockledger.sources.tables import COORDINATES
@@ -159,7 +158,8 @@ def _route_district(stops: pd.DataFrame, truck: Truck) -> pd.DataFrame:
 def _stops(current: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Full and empty stations, with the range by which a visit may change the truck's load.
 
-    At the least a visit makes the station healthy; at the most it leaves it half full.
+    A change is positive where bikes are collected and negative where they are delivered. At the
+    least a visit makes the station healthy; at the most it leaves it half full.
     """
     bikes, docks = F.col("bikes_available").cast("bigint"), F.col("docks_available").cast("bigint")
     fewest = thresholds.low_docks + 1 - docks
@@ -235,7 +235,7 @@ def plan_tours(
     tour = Window.partitionBy("tour_id").orderBy("stop_number")
     change = F.col("load_after") - F.lag("load_after", default=0).over(tour)
     served = (
-        stops.join(reduce(DataFrame.unionByName, planned), "station_id")
+        stops.join(stacked(*planned), "station_id")
         .withColumn("place", F.struct(*COORDINATES))
         .withColumn("came_from", F.coalesce(F.lag("place").over(tour), "place"))
         .withColumns(
@@ -251,7 +251,7 @@ def plan_tours(
     )
     is_cured = F.col("bikes_moved") >= F.least(F.abs("least_change"), F.abs("most_change"))
     health_after = F.when(F.col("is_curable") & is_cured, HEALTHY).otherwise(F.col("health_status"))
-    return served.unionByName(unserved, allowMissingColumns=True).select(
+    return stacked(served, unserved).select(
         "tour_id",
         "stop_number",
         "station_id",

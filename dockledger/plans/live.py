@@ -1,7 +1,8 @@
 """Jobs that run the stored tables through a streaming job, in several batches with restarts.
 
-They build a live table from history. To keep it current afterwards, start the same job from
-``dockledger.streaming`` on its inbox.
+They build a live table from history, which they take in once per ``work_dir``: calling one again
+only finishes what a stop left undone. To keep the table current afterwards, start the same job
+from ``dockledger.streaming`` on its inbox.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,9 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import Thresholds
 from dockledger.operators import history, merging, validation
 from dockledger.sources.data_folder import DataFolder
+from dockledger.sources.document_folder import read_captures
 from dockledger.sources.store import Snapshot
 from dockledger.sources.tables import Table
 from dockledger.zones.catalog import Catalog
@@ -44,12 +46,16 @@ def snapshot_run_end_to_end(
     work_dir: str | None = None,
     thresholds: Thresholds | None = None,
     run_id: str | None = None,
+    documents_dir: str | None = None,
+    area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
     """Do everything for the captured runs, from landing to publishing reports.
 
     Gives a row per run, or for the one ``run_id``, that says how far it came: ``not_landed``,
     ``not_staged``, ``rejected``, ``failed_checks`` or ``exported``. Thresholds that are given are
     stored, and hold for later calls too. After a stop at any point, call it again.
+
+    With ``documents_dir``, the runs are the folders of ``<run>/<source>.json`` files under it.
     """
     data = open_data(spark, data_dir)
     workspace = Workspace(spark, work_dir)
@@ -57,7 +63,8 @@ def snapshot_run_end_to_end(
     workspace.warehouse.create(data)
     if thresholds:
         workspace.warehouse.set_thresholds(thresholds)
-    return workspace.process_captures(data.captures, run_id)
+    captures = read_captures(spark, documents_dir) if documents_dir else data.captures
+    return workspace.process_captures(captures, run_id, area)
 
 
 def initialize_warehouse(

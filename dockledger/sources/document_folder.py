@@ -1,9 +1,9 @@
-"""Reader for documents that were landed as single files: ``<run id>/<source name>.json``."""
+"""Readers for documents that are kept as single files: ``<run id>/<source name>.json``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.sources.tables import FEEDS
+from dockledger.sources.tables import FEED_CAPTURES, FEEDS, URL_COLUMNS
 
 
 def _named_by_path(uri: Column) -> list[Column]:
@@ -36,3 +36,18 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
         .join(bodies, ["run_id", "source_name"], "left")
         .fillna({"body": ""})
     )
+
+
+def read_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The same files as one capture per run, made now in ``sample`` mode, ready to be landed."""
+    runs = read_document_folder(spark, folder).groupBy("run_id").pivot("source_name", list(FEEDS))
+    urls = {
+        column: F.concat_ws("/", F.lit(folder.rstrip("/")), "run_id", F.lit(f"{feed}.json"))
+        for feed, column in URL_COLUMNS.items()
+    }
+    header = {
+        "capture_id": F.xxhash64("run_id", *FEEDS),
+        "captured_at": F.current_timestamp(),
+        "source_mode": F.lit("sample"),
+    }
+    return FEED_CAPTURES.conform(runs.agg(F.first("body")).withColumns(header | urls))

@@ -107,6 +107,20 @@ def test_one_run_survives_a_stop_at_every_stage(spark, tables, work_dir, monkeyp
         ]
 
 
+def test_runs_saved_as_files_need_no_tables(spark, tmp_path, work_dir):
+    def process(run_id, bodies):
+        (tmp_path / "files" / run_id).mkdir(parents=True)
+        for source, body in bodies.items():
+            (tmp_path / "files" / run_id / f"{source}.json").write_text(body)
+        job = loading.snapshot_run_end_to_end
+        outcomes = job(spark, work_dir, work_dir, documents_dir=str(tmp_path / "files"))
+        return dict(values(outcomes, "run_id", "outcome"))
+
+    assert process("demo", documents([listing("a")], [reading("a", 0)])) == {"demo": "exported"}
+    assert process("half", {"weather": "{}"}) == {"demo": "exported", "half": "not_landed"}
+    assert values(health.attention_top(spark, work_dir), "run_id", "station_id") == [("demo", "a")]
+
+
 def test_rebuild_gives_the_mart_of_the_intact_runs(spark, awkward_dir, small_dir, work_dir):
     files, times, _ = _given(awkward_dir)
     verdicts = rows_of(expected(awkward_dir, "verify_raw_checksums"))
