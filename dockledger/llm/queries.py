@@ -7,13 +7,30 @@ and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.llm import language_model, licenses, quality_rules, sharding, substrings
+from dockledger.llm import (
+    language_model,
+    licenses,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    segmentation,
+    sharding,
+    simhash,
+    substrings,
+)
 from dockledger.llm.columns import text_or_empty, words_of
-from dockledger.llm.tables import read_table
+from dockledger.llm.tables import read_table, tokenizer_file
 
 # What a stored record takes besides its text: a length and two checksums.
 RECORD_OVERHEAD_BYTES = 16
 
+QUALITY_THRESHOLD = 0.3
+SEQUENCE_LENGTH = 2048
+END_OF_DOCUMENT_ID = 1
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
+
 
 def _one_in(folds: int) -> Column:
     """Whether a document is among the one in ``folds`` that a model must not learn from."""
@@ -61,6 +78,37 @@ def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
 
 
+def fit_quality_model(docs: DataFrame, sf_dir: str) -> quality_classifier.NeighbourModel:
+    """The classifier that these documents and four in five of the folder's labels give."""
+    labels = read_table(docs.sparkSession, sf_dir, "labels")
+    return quality_classifier.fit(docs, labels.where(~_one_in(5)))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document by the labels of its nearest labelled neighbours."""
+    docs = read_table(spark, sf_dir, "documents")
+    return quality_classifier.with_quality_score(docs, fit_quality_model(docs, sf_dir)).select(
+        "doc_id",
+        _one_in(5).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints are linked by differences of four bits or fewer."""
+    groups = simhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def sampled_segmentations(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document in three distinct random ways, and check each by decoding it."""
+    model_file = tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir)
+    return segmentation.sample_segmentations(read_table(spark, sf_dir, "documents"), model_file)
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove passages of 13 words or more that an earlier document has, and digest what is left."""
     cleaned = substrings.remove_repeats(
@@ -68,3 +116,24 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     digest = F.sha2(F.concat_ws(" ", words_of(text_or_empty())), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "repeats")
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of these documents lies in the sequences, with a checksum for its ids."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_documents(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    )
+    return packing.pack_pieces(pieces, SEQUENCE_LENGTH)
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens."""
+    return packing_plan(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find, among all embeddings, the five nearest to each one whose id is divisible by 50."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % 50 == 0)
+    return neighbours.search(neighbours.build_index(embeddings), asked, k=5)

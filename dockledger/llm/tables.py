@@ -1,9 +1,11 @@
-"""The tables of a corpus folder, and small tables of settings."""
+"""The inputs of operators: the tables of a corpus folder, vocabulary files, and small constants."""
 
 import json
 import os
+import pickle
 from collections.abc import Sequence
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -23,6 +25,21 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(fields))))
 
 
+class _WithItsCode:
+    """Unpickles as the value, also where its class is not installed."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of bounded size to the executors. Each worker loads it once for all tasks."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
