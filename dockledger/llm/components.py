@@ -4,7 +4,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.operators.joins import look_up
@@ -35,12 +35,15 @@ def _settle(links: pa.Table) -> pa.Table:
 
 def _representatives(links: DataFrame, seed: int) -> DataFrame:
     """For each node that has one, the neighbour that comes before it and all others by lot."""
-    ends = F.array("left", "right")
-    by_lot = F.transform(ends, lambda end: F.struct(F.xxhash64(F.lit(seed), end), end.alias("end")))
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    first = F.when(lot("left") < lot("right"), F.col("left")).otherwise(F.col("right"))
     return (
-        links.select(F.explode(ends).alias("node"), F.array_min(by_lot)["end"].alias("end"))
+        links.select(F.explode(F.array("left", "right")).alias("node"), first.alias("first"))
         .groupBy("node")
-        .agg(F.min_by("end", F.xxhash64(F.lit(seed), "end")).alias("component"))
+        .agg(F.min_by("first", lot("first")).alias("component"))
         .where("node != component")
     )
 
