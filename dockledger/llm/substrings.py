@@ -73,13 +73,10 @@ def _index_and_probe(rows: pa.Table, min_words: int) -> Question:
     return Question(probes.keys, is_anchor * _IS_ANCHOR | is_shared * _IS_SHARED)
 
 
-def _merge_flags(flags: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    several_blocks = np.diff(firsts, append=len(flags)) > 1
-    return np.bitwise_or.reduceat(flags, firsts) | several_blocks * _IS_SHARED
-
-
 def _find_hits(flags: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    return _merge_flags(flags, firsts) == _IS_ANCHOR | _IS_SHARED
+    in_several_blocks = np.diff(firsts, append=len(flags)) > 1
+    merged = np.bitwise_or.reduceat(flags, firsts) | in_several_blocks * _IS_SHARED
+    return merged == _IS_ANCHOR | _IS_SHARED
 
 
 def _extend_hits(rows: pa.Table, is_hit: Answer, min_words: int) -> Question:
@@ -157,13 +154,16 @@ def remove_repeats(
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
     added = StructType.fromDDL(_ADDED)
-    docs = docs.drop(*added.names)
-    others = ["`{}`".format(name.replace("`", "``")) for name in docs.drop("doc_id", "text").columns]
-    rows = docs.select(F.col("doc_id").cast("long"), "text", *others)
+    without_text = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
+    rows = docs.drop(*added.names).select(F.col("doc_id").cast("long"), "text", without_text)
 
     blocks = Blocks(rows, block_bytes)
     hits = blocks.ask(partial(_index_and_probe, min_words=min_words), _find_hits)
     extend = partial(_extend_hits, min_words=min_words)
     earliest = blocks.ask_further(hits, extend, np.minimum.reduceat)
-    schema = StructType([*rows.schema, *added])
-    return blocks.finish(earliest, partial(_cut_repeats, min_words=min_words), schema)
+    cut = partial(_cut_repeats, min_words=min_words)
+    return (
+        blocks.finish(earliest, cut, StructType([*rows.schema, *added]))
+        .withColumn("row", F.col("row").withField("text", F.col("text")))
+        .select("row.*", *added.names)
+    )
