@@ -49,7 +49,7 @@ class ClassifierSettings:
     seed: int = 0
 
 
-def _term_counts(texts: pa.ChunkedArray, terms: int) -> np.ndarray:
+def term_counts(texts: pa.ChunkedArray, terms: int) -> np.ndarray:
     """How often each text has each hashed term.
 
     Every word gives three: itself, its shape (the kinds of its first, middle and last character),
@@ -115,7 +115,7 @@ class NeighbourModel:
         """
         if len(self.labels) == 0:
             return np.full(len(texts), 0.5)
-        latent = np.sqrt(_term_counts(texts, len(self.projection))) @ self.projection
+        latent = np.sqrt(term_counts(texts, len(self.projection))) @ self.projection
         cosines = _unit_rows(latent) @ self.examples.T
         last = max(len(self.labels) - self.neighbours, 0)
         least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - _TIE, _TIE)
@@ -151,7 +151,7 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings)
 
     def sparse_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES, _ROW_BYTES):
-            counts = _term_counts(chunk["text"], settings.terms)
+            counts = term_counts(chunk["text"], settings.terms)
             text, term = np.nonzero(counts)
             bounds = offsets(np.count_nonzero(counts, axis=1))
             for name, values in (("terms", term), ("counts", counts[text, term])):
