@@ -6,8 +6,8 @@ blocks are combined, and every block is answered with the totals of just the key
 about. So no table of the whole corpus is broadcast or held in one place.
 
 A block asks about a key once, however often it has it, which keeps frequent keys from making a
-shard hot. All keys from one block to one shard travel in one row, as differences in variable-length
-bytes, and the answer repeats none of them: it lists the totals in the same order.
+shard hot. All keys from one block to one shard travel in one row, and the answer repeats none of
+them: it lists the totals in the same order.
 """
 
 import math
@@ -34,10 +34,15 @@ from dockledger.llm.batches import (
 BLOCK_BYTES = 8 << 20
 
 # Hashes that agree in this many leading bits are the same key.
-KEY_BITS = 62
+KEY_BITS = 63
 
-_QUESTIONS = "shard long, block long, keys binary, values binary, note binary"
-_ANSWERS = "shard long, block long, values binary, note binary"
+# The last bytes of a key are noise and are sent as they are. The rest hardly changes from one key
+# to the next, so its step fits into one byte, together with a value below ``_LARGE``.
+_TAIL_BYTES = 5
+_LARGE = 3
+
+_QUESTIONS = "shard int, block long, heads binary, tails binary, values binary, note binary"
+_ANSWERS = "shard int, block long, values binary, note binary"
 
 
 class Question(NamedTuple):
@@ -109,27 +114,42 @@ def _question_rows(block: pa.Table, question: Question, shards: int) -> pa.Table
     shard = question.keys // -(-(1 << KEY_BITS) // shards)
     firsts = group_starts(shard)
     bounds = np.append(firsts, len(shard))
-    steps = np.diff(question.keys, prepend=0)
-    steps[firsts] = question.keys[firsts]
+    heads = question.keys >> 8 * _TAIL_BYTES
+    steps = np.diff(heads, prepend=0)
+    steps[firsts] = heads[firsts]
+    tails = question.keys.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_TAIL_BYTES].ravel()
+    is_large = (question.values < 0) | (question.values >= _LARGE)
+    steps = steps * (_LARGE + 1) + np.where(is_large, _LARGE, question.values)
     notes = [pa.array([question.note], pa.binary()), pa.nulls(len(firsts), pa.binary())]
     return pa.table(
         {
-            "shard": shard[firsts],
+            "shard": shard[firsts].astype(np.int32),
             "block": np.full(len(firsts), block["block"][0].as_py()),
-            "keys": pack_integers(steps, bounds),
-            "values": pack_integers(question.values, bounds),
+            "heads": pack_integers(steps, bounds),
+            "tails": binary_array(tails, bounds * _TAIL_BYTES).cast(pa.binary()),
+            "values": pack_integers(question.values[is_large], offsets(is_large)[bounds]),
             "note": pa.concat_arrays(notes)[: len(firsts)],
         }
     )
 
 
-def _answer_rows(questions: pa.Table, combine: Combine) -> pa.Table:
-    steps, bounds = unpack_integers(questions["keys"])
+def _asked(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and values in some ``_question_rows``, and the offsets of the rows among them."""
+    packed, bounds = unpack_integers(questions["heads"])
+    steps, values = np.divmod(packed, _LARGE + 1)
+    values[values == _LARGE], _ = unpack_integers(questions["values"])
     running = offsets(steps)
-    keys = running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds))
+    heads = running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds))
+    keys = (heads << 8 * _TAIL_BYTES).astype("<i8")
+    tails, _ = flat_bytes(questions["tails"])
+    keys.view(np.uint8).reshape(-1, 8)[:, :_TAIL_BYTES] = tails.reshape(-1, _TAIL_BYTES)
+    return keys, values, bounds
+
+
+def _answer_rows(questions: pa.Table, combine: Combine) -> pa.Table:
+    keys, values, bounds = _asked(questions)
     order = np.argsort(keys)
     firsts = group_starts(keys[order])
-    values, _ = unpack_integers(questions["values"])
     values[order] = np.repeat(combine(values[order], firsts), np.diff(firsts, append=len(keys)))
     answers = questions.select(["shard", "block", "note"])
     return answers.add_column(2, "values", pack_integers(values, bounds))
@@ -161,8 +181,11 @@ class Blocks:
                 name = xxhash.xxh3_64_intdigest(flat_bytes(chunk["text"])[0], place) >> 1
                 yield pa.record_batch({"block": [name], "rows": [_pack_rows(chunk)]})
 
-        ordered = rows.sortWithinPartitions("doc_id", "text")
-        self._blocks = ordered.mapInArrow(pack, "block long, rows binary").repartition("block")
+        self._blocks = (
+            rows.sortWithinPartitions("doc_id", "text")
+            .mapInArrow(pack, "block long, rows binary")
+            .repartition(2 * self._shards, "block")
+        )
 
     def ask(self, question: Callable[[pa.Table], Question], combine: Combine) -> DataFrame:
         """The answers to the question that each block derives from its rows."""
@@ -204,9 +227,9 @@ class Blocks:
         together = self._blocks.groupBy("block").cogroup(answers.groupBy("block"))
         return together.applyInArrow(function, schema)
 
-    @staticmethod
-    def _answered(questions: DataFrame, combine: Combine) -> DataFrame:
+    def _answered(self, questions: DataFrame, combine: Combine) -> DataFrame:
         def answers(shard: pa.Table) -> pa.Table:
             return _answer_rows(shard, combine)
 
-        return questions.groupBy("shard").applyInArrow(answers, _ANSWERS)
+        one_per_task = questions.repartitionById(self._shards, "shard")
+        return one_per_task.groupBy("shard").applyInArrow(answers, _ANSWERS)

@@ -215,7 +215,7 @@ def score_texts(
     Tokens are the words with A to Z lower-cased, and one end. ``score`` is the text's log10
     probability, reached over ``n_backoffs`` failure arcs, and ``base_score`` that under the
     unigram model. ``n_known`` of its ``n_tokens`` occur among the ``train_tokens``. N-grams are
-    told apart by a 62-bit hash.
+    told apart by a 63-bit hash.
 
     A null or empty text is just its end. A null ``held_out`` is true. Rows with a null or repeated
     ``doc_id`` are counted and scored like any other, and other columns are ignored. With nothing

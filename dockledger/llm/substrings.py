@@ -142,7 +142,7 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut from each ``text`` all runs of ``min_words`` words that a smaller ``doc_id`` has too.
 
-    Words are compared unchanged, by 62-bit hashes of both anchor and extension, and always against
+    Words are compared unchanged, by 63-bit hashes of both anchor and extension, and always against
     the input. What is left keeps its white space. Added are the input's ``n_words``, ``n_removed``,
     and the ``repeats``: the ``start`` and ``length`` of each in words, and the ``source_id`` of the
     first document that has its beginning. They replace columns of those names; others are kept.
