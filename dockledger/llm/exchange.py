@@ -16,7 +16,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +43,11 @@ KEY_BITS = 63
 _TAIL_BYTES = 5
 _LARGE = 3
 
+# The shuffle's own codec does little for lists of small numbers, so long ones are compressed here.
+# They then end in a byte that ends no number.
+_COMPRESSED_FROM_BYTES = 512
+_COMPRESSED = b"\xff"
+
 _QUESTIONS = "shard int, block long, heads binary, tails binary, values binary, note binary"
 _ANSWERS = "shard int, block long, values binary, note binary"
 
@@ -69,6 +76,11 @@ def as_keys(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - KEY_BITS)).view(np.int64)
 
 
+def _changed_where(lists: pa.Array, chosen: pa.Array, change: Callable[[bytes], bytes]) -> pa.Array:
+    changed = pa.array(map(change, lists.filter(chosen).to_pylist()), lists.type)
+    return pc.replace_with_mask(lists, chosen, changed)
+
+
 def pack_integers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each stretch of 64-bit integers as bytes of seven bits; the eighth says that more follow."""
     rest = values.astype(np.int64).view(np.uint64)
@@ -81,11 +93,16 @@ def pack_integers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
         more = rest > 0x7F
         digits[:, place] = rest.astype(np.uint8) | (more.view(np.uint8) << 7)
         rest >>= 7
-    return binary_array(digits[used], offsets(sizes)[bounds]).cast(pa.binary())
+    packed = binary_array(digits[used], offsets(sizes)[bounds]).cast(pa.binary())
+    is_long = pc.greater_equal(pc.binary_length(packed), _COMPRESSED_FROM_BYTES)
+    return _changed_where(packed, is_long, lambda data: zstandard.compress(data, 1) + _COMPRESSED)
 
 
 def unpack_integers(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The reverse of ``pack_integers``."""
+    packed = binary_array(*flat_bytes(packed))
+    is_compressed = pc.ends_with(packed, _COMPRESSED)
+    packed = _changed_where(packed, is_compressed, lambda data: zstandard.decompress(data[:-1]))
     data, byte_bounds = flat_bytes(packed)
     starts = np.concatenate([[0], np.flatnonzero(data < 0x80) + 1])
     sizes = np.diff(starts).astype(np.uint8)
