@@ -24,6 +24,7 @@ from dockledger.llm.exchange import BLOCK_BYTES, Answer, Blocks, Question, as_ke
 
 # Nodes of a block's n-grams: the empty context, the two markers, then words and longer n-grams.
 _ROOT, _START, _END, _FIRST_WORD = range(4)
+_MARKER_HASHES = mixed(np.arange(_FIRST_WORD, dtype=np.uint64))
 
 # Texts are walked side by side in lanes of this many tokens, so that a long one holds up none.
 _LANE_TOKENS = 256
@@ -63,38 +64,41 @@ class _NGrams:
     """
 
     def __init__(self, rows: pa.Table, order: int) -> None:
-        words = Words(rows["text"], lower=True)
+        self._read_tokens(Words(rows["text"], lower=True))
+        learned = np.repeat(~rows["held_out"].to_numpy(), np.diff(self.bounds))
+        self.alphabet = np.int64(len(self.hashes))
+        self.levels = [slice(0, self.alphabet)]
+        self.token = np.arange(self.alphabet, dtype=np.int32)
+        self.context = self.suffix = np.full(self.alphabet, _ROOT, np.int32)
+        self.own_counts = np.bincount(self.tokens[learned], minlength=self.alphabet).astype(np.int32)
+
+        ending_at, at = self.tokens.copy(), np.arange(len(self.tokens), dtype=np.int32)
+        for _ in range(1, order):
+            at = at[self.tokens[at] != _END] + 1
+            ending_at[at] = self._add_level(ending_at[at - 1], ending_at[at], learned[at])
+
+    def _read_tokens(self, words: Words) -> None:
         self.bounds = offsets(words.counts + 2)
         self.tokens = np.full(self.bounds[-1], _END, np.int32)
         self.tokens[self.bounds[:-1]] = _START
         self.tokens[ranges(self.bounds[:-1] + 1, words.counts)] = words.codes + _FIRST_WORD
-        learned = np.repeat(~rows["held_out"].to_numpy(), words.counts + 2)
+        self.hashes = np.append(_MARKER_HASHES, words.vocabulary_hashes)
 
-        hashes = np.append(mixed(np.arange(_FIRST_WORD, dtype=np.uint64)), words.vocabulary_hashes)
-        alphabet = len(hashes)
-        self.levels = [slice(0, alphabet)]
-        self.token = np.arange(alphabet, dtype=np.int32)
-        self.context = self.suffix = np.full(alphabet, _ROOT, np.int32)
-        self.own_counts = np.bincount(self.tokens[learned], minlength=alphabet)
+    def _add_level(self, contexts: np.ndarray, suffixes: np.ndarray, learned: np.ndarray) -> np.ndarray:
+        """Add the n-grams that these pairs of overlapping shorter ones make, and give their nodes."""
+        found, pairs = pd.factorize(contexts * self.alphabet + self.token[suffixes])
+        example = np.empty(len(pairs), np.int32)
+        example[found] = np.arange(len(found), dtype=np.int32)
+        context, suffix = contexts[example], suffixes[example]
+        hashes = mixed(mixed(self.hashes[context]) + self.hashes[self.token[suffix]])
+        counts = np.bincount(found[learned], minlength=len(pairs)).astype(np.int32)
 
-        ending_at, at = self.tokens.astype(np.int64), np.arange(len(self.tokens))
-        for _ in range(1, order):
-            at = at[self.tokens[at] != _END] + 1
-            found, pairs = pd.factorize(ending_at[at - 1] * alphabet + self.tokens[at])
-            context, token = (part.astype(np.int32) for part in np.divmod(pairs, alphabet))
-            suffix = np.empty(len(pairs), np.int32)
-            suffix[found] = ending_at[at]
-            ending_at[at] = found + len(hashes)
-            self.levels.append(slice(len(hashes), len(hashes) + len(pairs)))
-            self.context = np.append(self.context, context)
-            self.token = np.append(self.token, token)
-            self.suffix = np.append(self.suffix, suffix)
-            counts = np.bincount(found[learned[at]], minlength=len(pairs))
-            self.own_counts = np.append(self.own_counts, counts)
-            hashes = np.append(hashes, mixed(mixed(hashes[context]) + hashes[token]))
-
-        self.keys = as_keys(hashes)
-        self.by_key = np.argsort(self.keys)
+        self.levels.append(slice(len(self.token), len(self.token) + len(pairs)))
+        self.context, self.suffix = np.append(self.context, context), np.append(self.suffix, suffix)
+        self.token = np.append(self.token, self.token[suffix])
+        self.hashes = np.append(self.hashes, hashes)
+        self.own_counts = np.append(self.own_counts, counts)
+        return found + self.levels[-1].start
 
 
 class _Automaton:
@@ -106,21 +110,23 @@ class _Automaton:
     def __init__(
         self, grams: _NGrams, counts: np.ndarray, root_mass: float, smoothing: Smoothing
     ) -> None:
-        own_weight = (1 - smoothing.backoff_share) / (counts + smoothing.prior_count)
-        left_over = 1 - own_weight * counts
+        states = slice(grams.levels[-1].start)
+        own_weight = (1 - smoothing.backoff_share) / (counts[states] + smoothing.prior_count)
+        left_over = 1 - own_weight * counts[states]
         probability = (counts + smoothing.added_count) / root_mass
         for level in grams.levels[1:]:
-            context, shorter = grams.context[level], probability[grams.suffix[level]]
-            probability[level] = own_weight[context] * counts[level] + left_over[context] * shorter
+            context = grams.context[level]
+            probability[level] = left_over[context] * probability[grams.suffix[level]]
+            probability[level] += own_weight[context] * counts[level]
+        self.failure, self.failure_weight = grams.suffix[states], np.log10(left_over)
 
-        self.failure, self.failure_weight = grams.suffix, np.log10(left_over)
         # An arc leads to its own n-gram, or to the suffix of one that is unseen or of full length.
-        nodes = np.arange(len(counts), dtype=np.int32)
-        target = np.where((counts > 0) & (nodes < grams.levels[-1].start), nodes, grams.suffix)
-        arcs = np.flatnonzero((counts > 0) | (grams.context == _ROOT))
-        self.target, self.weight = target[arcs], np.log10(probability[arcs])
-        self._alphabet = np.int64(grams.levels[0].stop)
-        self._arcs = pd.Index(grams.context[arcs] * self._alphabet + grams.token[arcs])
+        target, seen_states = grams.suffix.copy(), np.flatnonzero(counts[states])
+        target[seen_states] = seen_states
+        is_arc = (counts > 0) | (grams.context == _ROOT)
+        self.target, self.weight = target[is_arc], np.log10(probability, out=probability)[is_arc]
+        self._alphabet = grams.alphabet
+        self._arcs = pd.Index(grams.context[is_arc] * grams.alphabet + grams.token[is_arc], copy=False)
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Move each state over its token, in place. Returns the weights and the failures taken."""
@@ -141,23 +147,25 @@ def _walk(automaton: _Automaton, tokens: np.ndarray, order: int) -> tuple[np.nda
     """The log probability of every token, and how many failure arcs led to it.
 
     A state depends on the last ``order - 1`` tokens only, so a lane that first reads those is in
-    the state in which the lane before it ends. A start marker sets the state and costs nothing.
+    the state in which the lane before it ends. No n-gram reaches back over a start marker, so that
+    always leads to the same state; its own weight is no part of a score.
     """
     lanes, lead = -(-len(tokens) // _LANE_TOKENS), order - 1
-    padded = np.full(lead + lanes * _LANE_TOKENS, _START)
+    padded = np.full(lead + lanes * _LANE_TOKENS, _START, np.int32)
     padded[lead : lead + len(tokens)] = tokens
-    weights, failures = np.zeros(len(padded)), np.zeros(len(padded), np.int64)
+    weights, failures = np.zeros(len(padded)), np.zeros(len(padded), np.int8)
     states = np.full(lanes, _ROOT)
     for step in range(lead + _LANE_TOKENS):
         at = slice(step, step + lanes * _LANE_TOKENS, _LANE_TOKENS)
         weights[at], failures[at] = automaton.step(states, padded[at])
-    scored, own = tokens != _START, slice(lead, lead + len(tokens))
-    return weights[own] * scored, failures[own] * scored
+    own = slice(lead, lead + len(tokens))
+    return weights[own], failures[own]
 
 
 def _count_question(rows: pa.Table, order: int) -> Question:
     grams = _NGrams(rows, order)
-    return Question(grams.keys[grams.by_key], grams.own_counts[grams.by_key])
+    by_hash = np.argsort(grams.hashes)
+    return Question(as_keys(grams.hashes[by_hash]), grams.own_counts[by_hash])
 
 
 def _score_block(
@@ -165,25 +173,28 @@ def _score_block(
 ) -> pa.Table:
     grams = _NGrams(rows, smoothing.order)
     counts = np.empty_like(answer.totals)
-    counts[grams.by_key] = answer.totals
+    counts[np.argsort(grams.hashes)] = answer.totals
     root_mass = train_tokens + smoothing.added_count * (distinct + 1)
     automaton = _Automaton(grams, counts, root_mass, smoothing)
-    weights, failures = _walk(automaton, grams.tokens, smoothing.order)
+    tokens, bounds, word_counts = grams.tokens, grams.bounds, counts[grams.levels[0]].copy()
+    del grams, counts
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.where(grams.tokens == _START, 0, values), grams.bounds[:-1])
+        values[bounds[:-1]] = 0
+        return np.add.reduceat(values, bounds[:-1])
 
-    seen = counts[grams.tokens]
+    weights, failures = map(per_text, _walk(automaton, tokens, smoothing.order))
+    base_weights = np.log10((word_counts + smoothing.added_count) / root_mass)
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "held_out": rows["held_out"],
-            "n_tokens": np.diff(grams.bounds) - 1,
-            "n_known": per_text(seen > 0),
+            "n_tokens": np.diff(bounds) - 1,
+            "n_known": per_text((word_counts > 0)[tokens]),
             "train_tokens": np.full(rows.num_rows, train_tokens),
-            "base_score": per_text(np.log10((seen + smoothing.added_count) / root_mass)),
-            "score": per_text(weights),
-            "n_backoffs": per_text(failures),
+            "base_score": per_text(base_weights[tokens]),
+            "score": weights,
+            "n_backoffs": failures,
         }
     )
 
@@ -194,7 +205,7 @@ def _training_size(training: DataFrame, block_bytes: int) -> tuple[int, int]:
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, block_bytes):
             words = Words(chunk["text"], lower=True)
-            hashes = np.append(mixed(np.array([_END], np.uint64)), words.vocabulary_hashes)
+            hashes = np.append(_MARKER_HASHES[_END], words.vocabulary_hashes)
             tokens = np.zeros(len(hashes), np.int64)
             tokens[0] = words.counts.sum() + chunk.num_rows
             yield pa.record_batch({"key": as_keys(hashes), "tokens": tokens})
