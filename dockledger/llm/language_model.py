@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dockledger.llm.batches import Words, chunks, mixed, offsets, ranges
 from dockledger.llm.exchange import BLOCK_BYTES, Answer, Blocks, Question, as_keys
+from dockledger.llm.tables import releasing_shuffles
 
 # Nodes of a block's n-grams: the empty context, the two markers, then words and longer n-grams.
 _ROOT, _START, _END, _FIRST_WORD = range(4)
@@ -211,7 +212,8 @@ def _training_size(training: DataFrame, block_bytes: int) -> tuple[int, int]:
             yield pa.record_batch({"key": as_keys(hashes), "tokens": tokens})
 
     found = training.select("text").mapInArrow(distinct_words, "key long, tokens long")
-    tokens, distinct = found.agg(F.sum("tokens"), F.count_distinct("key")).first()
+    with releasing_shuffles(training.sparkSession):
+        tokens, distinct = found.agg(F.sum("tokens"), F.count_distinct("key")).first()
     return tokens or 0, distinct
 
 
