@@ -7,11 +7,19 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import is_dataclass, replace
 from typing import get_args, get_type_hints
 
+from pyspark.sql import DataFrame, SparkSession
+
+from dockledger.functions.health import Thresholds
 from dockledger.operators.quality import QualityError
 from dockledger.plans.catalogue import jobs
+from dockledger.plans.commands import compact, publish_run
+from dockledger.plans.loading import snapshot_run_end_to_end
 from dockledger.session import build_session
 from dockledger.sources.formats import CSV, JSON_LINES, PARQUET
+from dockledger.zones.reading import open_data
+from dockledger.zones.workspace import Workspace
 
+_COMMANDS = {"publish_run": publish_run, "compact": compact, **jobs()}
 _FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON_LINES)}
 
 
@@ -25,42 +33,67 @@ def _options(job: Callable) -> Iterator[tuple[str, type, object]]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockledger", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in _COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--output", help="new folder for the result; without it, show a part")
         command.add_argument("--format", choices=_FORMATS, default=PARQUET.name)
-        for option, kind, _ in _options(job):
+        for option, kind, default in _options(job):
             flags = get_type_hints(kind) if is_dataclass(kind) else {option: kind}
             for flag, flag_type in flags.items():
                 spelling = "--" + flag.replace("_", "-")
-                command.add_argument(spelling, type=flag_type, default=argparse.SUPPRESS)
+                command.add_argument(
+                    spelling,
+                    type=flag_type,
+                    default=argparse.SUPPRESS,
+                    required=default is inspect.Parameter.empty,
+                )
     return parser
 
 
-def _chosen(job: Callable, given: dict[str, object]) -> dict[str, object]:
+def _stored_thresholds(spark: SparkSession, given: dict[str, object]) -> Thresholds:
+    """The thresholds that hold where a job works, for whichever of them no flag gives."""
+    if "work_dir" in given:
+        warehouse = Workspace(spark, given["work_dir"]).warehouse
+        if warehouse.store.last_version():
+            return warehouse.thresholds()
+    return open_data(spark, given["data_dir"]).thresholds
+
+
+def _chosen(spark: SparkSession, job: Callable, given: dict[str, object]) -> dict[str, object]:
     """A job's arguments from the flags. Settings such as thresholds validate themselves here."""
     chosen = {}
     for option, kind, default in _options(job):
         if option in given:
             chosen[option] = given[option]
         elif is_dataclass(kind) and (flags := given.keys() & get_type_hints(kind)):
-            chosen[option] = replace(default or kind(), **{flag: given[flag] for flag in flags})
+            before = _stored_thresholds(spark, given) if kind is Thresholds else default
+            chosen[option] = replace(before, **{flag: given[flag] for flag in flags})
     return chosen
 
 
+def _failure_of(run_id: str, outcomes: DataFrame) -> str | None:
+    """Why a named run did not get through to its reports, unless it did."""
+    run = outcomes.first()
+    if run is None:
+        return f"run {run_id} was not captured"
+    if run.outcome == "exported":
+        return None
+    return " ".join(filter(None, (f"run {run_id} ended as {run.outcome}", run.failed_checks)))
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """The exit status is 0 on success, 1 if an asserted run fails its checks, 2 for bad flags."""
+    """The exit status is 0 on success, 1 if a named run fails, and 2 for bad flags."""
     parser = _parser()
     given = parser.parse_args(arguments)
-    job = jobs()[given.job]
+    spark, job = build_session(), _COMMANDS[given.job]
     try:
-        options = _chosen(job, vars(given))
+        options = _chosen(spark, job, vars(given))
     except ValueError as error:
         parser.error(str(error))
     try:
-        result = job(build_session(), given.data_dir, **options)
+        result = job(spark, given.data_dir, **options)
     except QualityError as error:
         print(error, file=sys.stderr)
         return 1
@@ -68,4 +101,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _FORMATS[given.format].write(result, given.output)
     else:
         result.show(truncate=40)
+    if job is snapshot_run_end_to_end and "run_id" in options:
+        if failure := _failure_of(options["run_id"], result):
+            print(failure, file=sys.stderr)
+            return 1
     return 0

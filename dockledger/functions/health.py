@@ -1,6 +1,7 @@
 """The station health rule and the measures that are reported with it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ FILL_RATIO_RULE = "CASE WHEN capacity > 0 THEN bikes_available / capacity END"
 _LARGEST_COUNT = 2**31 - 1
 
 
+@dataclass(frozen=True)
+class ThresholdChange:
+    """New values for some of the ``Thresholds``. One that is not given stays as it is."""
+
+    low_bikes: int | None = None
+    low_docks: int | None = None
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """A station is low on bikes, or on docks, when it has this many or fewer."""
@@ -31,6 +40,11 @@ class Thresholds:
             if type(value) is not int or not 0 <= value <= _LARGEST_COUNT:
                 raise ValueError(f"{name} must be a whole number of at least 0, not {value!r}")
 
+    def updated(self, change: Self | ThresholdChange) -> Self:
+        """These thresholds with the values that a change gives."""
+        given = {name: value for name, value in vars(change).items() if value is not None}
+        return replace(self, **given)
+
 
 DEFAULT_THRESHOLDS = Thresholds()
 

@@ -17,27 +17,41 @@ _PIECES_PER_SHARE = 4
 
 @dataclass(frozen=True)
 class HotGroups:
-    """A condition that ``holds`` for rows of hot groups, and into how many ``pieces`` they go."""
+    """The SQL ``rule`` that picks the rows of hot groups, and into how many ``pieces`` they go."""
 
-    holds: Column
+    rule: str
     pieces: int
 
+    @property
+    def holds(self) -> Column:
+        """Whether a row belongs to a hot group."""
+        return F.expr(self.rule)
+
+    @property
+    def salts(self) -> str:
+        """SQL for the number of salts over which a row's key is spread in a join."""
+        return f"if({self.rule}, {self.pieces}L, 1L)"
+
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """Count the groups now, and find those larger than one shuffle partition's share of rows."""
+    """Count the groups now, and find those larger than one shuffle partition's share of rows.
+
+    The answer shapes only a plan, never a result. So it is best asked of a bare table, where just
+    the key columns are read, and then used for whatever is derived from that table.
+    """
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     small_group = int(settings.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
 
     # Fewer groups than partitions can exceed a share, so this many rows hold all of them and the
     # grand total. Two keys with the same hash would merely be treated as hot together.
-    group = F.xxhash64(*keys)
-    sizes = rows.select(group.alias("group")).rollup("group").count()
+    group = f"xxhash64({', '.join(keys)})"
+    sizes = rows.selectExpr(f"{group} AS group").rollup("group").count()
     largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
     share = max(largest.pop(None, 0) / partitions, small_group)
     hot = {key: size for key, size in largest.items() if size > share}
     pieces = math.ceil(_PIECES_PER_SHARE * sum(hot.values()) / share)
-    return HotGroups(group.isin(list(hot)), pieces) if hot else None
+    return HotGroups(f"{group} IN ({', '.join(f'{key}L' for key in hot)})", pieces) if hot else None
 
 
 def condense_by(rows: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -7,52 +7,78 @@ remains as a second line: it goes by bytes, and a hot key's rows compress too we
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import groupby, takewhile
+from operator import attrgetter, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from dockledger.functions.clock import instant_text
-from dockledger.operators.hot_keys import hot_groups
+from dockledger.operators.hot_keys import HotGroups, hot_groups
 
 Spread = Column | str | None
 
-_SALT = "salt"
+SALT = "salt"
+
+MAX_KEY_RANGES = 32
+_PREFIX_LENGTHS = [0, 1, 2, 4, 6, 8, 10, 13, 16, 20, 64]
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a scan comes from the sizes of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
+
+
+def salted(
+    rows: DataFrame, table: DataFrame, hot: HotGroups, spread_by: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one ``SALT``, and the table's rows of that key every salt."""
+    salts = F.expr(hot.salts)
+    return (
+        rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts)),
+        table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
 def _balanced(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Spread
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Spread,
+    origin: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and the keys of a join in which no task gets all rows of a hot key."""
     if fits_broadcast(table):
         return rows, F.broadcast(table), list(keys)
-    hot = None if spread_by is None else hot_groups(rows, keys)
+    hot = None if spread_by is None else hot_groups(origin or rows, keys)
     if hot is None:
         return rows, table, list(keys)
-    salts = F.when(hot.holds, hot.pieces).otherwise(1).cast("bigint")
-    return (
-        rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts)),
-        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
-        [*keys, _SALT],
-    )
+    return *salted(rows, table, hot, spread_by), [*keys, SALT]
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: Spread = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_by: Spread = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key.
 
     ``spread_by`` is a column that varies among the rows of a key. It can be left out where no
-    key has many rows, as after an aggregation, which saves counting them.
+    key has many rows, as after an aggregation, which saves counting them. If the rows are costly
+    to compute, keys are counted in the ``origin`` that they come from instead.
     """
-    rows, table, keys = _balanced(rows, table, [key], spread_by)
-    return rows.join(table, keys, how).drop(_SALT)
+    rows, table, keys = _balanced(rows, table, [key], spread_by, origin)
+    return rows.join(table, keys, how).drop(SALT)
 
 
 def join_back(
@@ -72,7 +98,7 @@ def join_back(
     renamed = {key: f"summary_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     joined = rows.join(summary.withColumnsRenamed(renamed), same_key, how)
-    return joined.drop(_SALT, *renamed.values())
+    return joined.drop(SALT, *renamed.values())
 
 
 def stacked(*parts: DataFrame) -> DataFrame:
@@ -98,17 +124,31 @@ def of_known_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return known.select(*rows.columns)
 
 
-def within_range_of(history: DataFrame, recent: DataFrame, column: str) -> DataFrame:
-    """The part of a long history that can match recent rows in a column which follows time.
+def key_ranges(recent: DataFrame, column: str) -> Column:
+    """A few tight ranges around the ids or times of recent rows, to find them in a long history.
 
-    The bounds are found now and go down to the scan, where statistics rule out whole files.
+    They go down to the scan, where statistics rule out whole files and pages. Values that begin
+    alike share a range, by the longest beginning that gives few enough ranges. A stray value, like
+    a time in 1970, thus gets a range of its own and does not widen that of the others.
     """
-    bounds = [F.min(column), F.max(column)]
-    if isinstance(recent.schema[column].dataType, TimestampType):
-        bounds = [instant_text(bound) for bound in bounds]
-    return history.where(F.col(column).between(*recent.agg(*bounds).first()))
+    is_time = isinstance(recent.schema[column].dataType, TimestampType)
+    keys = recent.select((instant_text(column) if is_time else F.col(column)).alias("key"))
+    key, length = F.col("key"), F.col("length")
+    in_order = key.cast("timestamp") if is_time else key
+    found = (
+        keys.where(key.isNotNull())
+        .withColumn("length", F.explode(F.lit(_PREFIX_LENGTHS)))
+        .groupBy(length, F.left(key, length))
+        .agg(F.min_by(key, in_order).alias("least"), F.max_by(key, in_order).alias("most"))
+        .orderBy(length)
+        .take(len(_PREFIX_LENGTHS) * MAX_KEY_RANGES + 1)
+    )
+    levels = [list(level) for _, level in groupby(found, attrgetter("length"))]
+    *_, ranges = [], *takewhile(lambda level: len(level) <= MAX_KEY_RANGES, levels)
+    inside = (F.col(column).between(bounds.least, bounds.most) for bounds in ranges)
+    return reduce(or_, inside, F.lit(False))
 
 
 def look_up_runs(history: DataFrame, runs: DataFrame, spread_by: Spread = None) -> DataFrame:
-    """Like ``of_runs``, for a few runs in a long history. Run ids mostly sort by time."""
-    return of_runs(within_range_of(history, runs, "run_id"), runs, spread_by)
+    """Like ``of_runs``, for a few runs in a long history."""
+    return of_runs(history.where(key_ranges(runs, "run_id")), runs, spread_by)

@@ -61,7 +61,7 @@ def _final_files(captures: DataFrame, landed: DataFrame) -> DataFrame:
         for feed in FEEDS
     ]
     runs = (
-        stacked(captures.select("run_id"), landed.withColumn("sha256", digest("body")))
+        stacked(captures.select("run_id"), landed)
         .groupBy("run_id")
         .agg(*(F.expr(file).alias(f"{feed}_file") for feed, file in zip(FEEDS, stored)))
     )
@@ -85,7 +85,7 @@ def _final_files(captures: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def landing_outcomes(captures: DataFrame, landed: DataFrame) -> DataFrame:
-    """What happens to each source of each described capture, given the files already landed.
+    """What happens to each source of each described capture, given the landed files' digests.
 
     The result is that of taking a run's captures one by one, oldest first: a document lands if
     its place is free, is accepted if it equals the landed one, and otherwise stops the capture.
@@ -116,14 +116,17 @@ def landing_outcomes(captures: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def new_files(captures: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The documents that land, once each, with the capture that brought them."""
-    landing = outcomes.where(F.col("outcome") == NEW).select("capture_id", "run_id", "source_name")
+    """The documents that land, once each, with their digest and the capture that brought them."""
+    landing = outcomes.where(F.col("outcome") == NEW).selectExpr(
+        "capture_id", "run_id", "source_name", "landed_sha256 AS sha256"
+    )
     body = F.coalesce(*(F.when(F.col("source_name") == feed, F.col(feed)) for feed in FEEDS))
     return (
         captures.select("capture_id", *FEEDS)
         .dropDuplicates(["capture_id"])
         .join(landing, "capture_id")
-        .select("run_id", "source_name", body.alias("body"), F.col("capture_id").alias("landed_by"))
+        .withColumns({"body": body, "landed_by": F.col("capture_id")})
+        .select("run_id", "source_name", "body", "landed_by", "sha256")
     )
 
 

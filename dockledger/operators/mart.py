@@ -67,17 +67,17 @@ def locate(facts: DataFrame, stations: DataFrame, keep_orphans: bool = False) ->
     return located.withColumn("is_known", F.isnotnull("is_known"))
 
 
-def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
+def with_weather(rows: DataFrame, weather: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Add the measures of the same run, or nulls. Weather is never matched by time."""
     spread_by = "station_id" if "station_id" in rows.columns else None
-    return look_up(rows, weather.select("run_id", *MEASURES), "run_id", "left", spread_by)
+    return look_up(rows, weather.select("run_id", *MEASURES), "run_id", "left", spread_by, origin)
 
 
 def station_health(
     facts: DataFrame, stations: DataFrame, weather: DataFrame, config: DataFrame
 ) -> DataFrame:
     """Every fact of a known station, with its attributes, weather, health and fill ratio."""
-    joined = with_thresholds(with_weather(locate(facts, stations), weather), config)
+    joined = with_thresholds(with_weather(locate(facts, stations), weather, origin=facts), config)
     return joined.select(
         *STORED_COLUMNS,
         F.expr(health_rule(*THRESHOLD_COLUMNS)).alias("health_status"),

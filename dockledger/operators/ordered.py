@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dockledger.operators.hot_keys import hot_groups
 from dockledger.operators.joins import join_back
-from dockledger.session import checkpoint
+from dockledger.session import checkpoint, materialize
 
 _SLICE = "slice_number"
 
@@ -74,16 +74,21 @@ def latest(value: Column) -> WindowValue:
     )
 
 
-def running_count(condition: Column) -> WindowValue:
-    """How many rows meet the condition, up to and including this row."""
+def running_sum(amount: Column) -> WindowValue:
+    """The total of an amount that is never null, up to and including this row."""
     return WindowValue(
-        within=lambda rows: F.count_if(condition).over(_so_far(rows)),
-        summary=lambda order: F.count_if(condition),
-        carry=lambda count, slices: F.sum(count).over(_so_far(slices)) - count,
+        within=lambda rows: F.sum(amount).over(_so_far(rows)),
+        summary=lambda order: F.sum(amount),
+        carry=lambda total, slices: F.sum(total).over(_so_far(slices)) - total,
         combine=operator.add,
     )
 
 
+def running_count(condition: Column) -> WindowValue:
+    """How many rows meet the condition, up to and including this row."""
+    return running_sum(F.when(condition, 1).otherwise(0))
+
+
 def position() -> WindowValue:
     """The row's place in its group, from 1."""
     return running_count(F.lit(True))
@@ -99,13 +104,23 @@ class OrderedGroups:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Count the groups now, and slice those larger than one shuffle partition's share."""
-        hot = hot_groups(rows, keys)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        origin: DataFrame | None = None,
+    ) -> OrderedGroups:
+        """Count the groups now, and slice those larger than one shuffle partition's share.
+
+        If the rows are costly to compute, groups are counted in the ``origin`` that they come from.
+        """
+        hot = hot_groups(origin or rows, keys)
         if hot is None:
             return cls(keys, order, rows)
-        sliced = rows.where(hot.holds).repartitionByRange(hot.pieces, *keys, *order)
-        # Range bounds are sampled, so they are fixed before rows and summaries both use them.
+        # Range bounds are sampled. The rows are stored first, so that sampling does not compute
+        # them again, and afterwards, so that rows and summaries see the same bounds.
+        sliced = materialize(rows.where(hot.holds)).repartitionByRange(hot.pieces, *keys, *order)
         sliced = checkpoint(sliced.withColumn(_SLICE, F.spark_partition_id()))
         return cls(keys, order, rows.where(~hot.holds), sliced)
 

@@ -14,6 +14,7 @@ from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import STATUSES, has_status
 from dockledger.operators.joins import join_back, look_up, of_runs
 from dockledger.operators.validation import STATION_RULES, STATUS_RULES
+from dockledger.session import materialize
 from dockledger.sources.tables import COORDINATES, StagedRuns
 
 # E-bikes are already counted among the bikes.
@@ -21,7 +22,11 @@ CHECKED_COUNTS = ("bikes_available", "bikes_disabled", "docks_available", "docks
 
 
 class QualityError(RuntimeError):
-    """A run failed one or more of its checks."""
+    """A run failed one or more of its checks, whose names ``failed_checks`` lists."""
+
+    def __init__(self, message: str, failed_checks: str) -> None:
+        super().__init__(message)
+        self.failed_checks = failed_checks
 
 
 @dataclass(frozen=True)
@@ -149,12 +154,17 @@ def gate(measured: DataFrame) -> DataFrame:
     )
 
 
-def assert_run_passes(inspected: DataFrame, run_id: str) -> None:
-    """Raise one ``QualityError`` naming every check that the run fails. An unknown run fails."""
-    run = inspected.sparkSession.range(1).select(F.lit(run_id).alias("run_id"))
-    verdict = gate(measure_runs(inspected.where(F.col("run_id") == run_id), run)).first()
+def assert_run_passes(inspected: DataFrame, run_id: str) -> DataFrame:
+    """The gated summary of one run's classified facts, if it passes. An unknown run fails.
+
+    Otherwise one ``QualityError`` is raised that names every check which the run fails.
+    """
+    run = inspected.sparkSession.range(1, numPartitions=1).select(F.lit(run_id).alias("run_id"))
+    gated = materialize(gate(measure_and_summarise_runs(inspected, run)))
+    verdict = gated.first()
     if not verdict.passed:
-        raise QualityError(verdict.message)
+        raise QualityError(verdict.message, verdict.failed_checks)
+    return gated
 
 
 def offending_rows(inspected: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from dockledger.functions.health import (
     severity,
 )
 from dockledger.functions.numbers import rounded
+from dockledger.operators.mart import locate
 from dockledger.operators.ordered import OrderedGroups, position
 
 ATTENTION_LIMIT = 25
@@ -33,9 +34,8 @@ def run_slice(rows: DataFrame, run_id: str | None) -> DataFrame:
     return rows.where(F.col("run_id") == F.lit(run_id))
 
 
-def run_health(health: DataFrame, run_id: str | None) -> DataFrame:
+def run_health(run: DataFrame) -> DataFrame:
     """One run's stations, each with the number of stations that share its health."""
-    run = run_slice(health, run_id)
     at_most_four_rows = F.broadcast(health_counts(run))
     return run.join(at_most_four_rows, ["run_id", "health_status"]).select(
         "run_id",
@@ -103,9 +103,14 @@ def _as_queue(ranked: DataFrame) -> DataFrame:
     )
 
 
-def attention_queue(health: DataFrame) -> DataFrame:
-    """Every run's constrained stations: most severe first, then most disabled, then by name."""
-    runs = OrderedGroups.of(attention_candidates(health), ["run_id"], _QUEUE_ORDER)
+def attention_queue(classified: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every run's constrained stations: most severe first, then most disabled, then by name.
+
+    This takes the facts before their join, so that large runs are found without joining twice.
+    """
+    constrained = classified.where(is_constrained())
+    candidates = attention_candidates(locate(constrained, stations))
+    runs = OrderedGroups.of(candidates, ["run_id"], _QUEUE_ORDER, origin=constrained)
     return _as_queue(runs.annotate(queue_position=position()).rows())
 
 

@@ -7,6 +7,7 @@ documents are brought into one row; all that follows is array work within that r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockledger.functions.json_text import with_stations_at
 from dockledger.functions.json_values import as_text, scalar
 from dockledger.operators.documents import OBJECT, parse_document, station_records
 from dockledger.operators.joins import of_runs
@@ -26,7 +27,7 @@ def _records(document: str) -> str:
 
 
 def _identified(records: str) -> str:
-    described = f"index + 1 AS feed_position, {_station_id('record')} AS station_id, record"
+    described = f"index + 1 AS feed_position, {_station_id('record')} AS station_id"
     return f"transform({records}, (record, index) -> struct({described}))"
 
 
@@ -79,22 +80,15 @@ def sample_records(samples: DataFrame) -> DataFrame:
     )
 
 
-def _rebuilt_document(feed: str) -> Column:
-    top_level = F.col(f"{feed}_parsed.document").cast("map<string, variant>")
-    data = F.to_variant_object(F.struct(F.col(f"{feed}_kept.record").alias("stations")))
-    others = F.map_filter(top_level, lambda name, _: name != "data")
-    return F.to_json(F.map_concat(others, F.create_map(F.lit("data"), data)))
-
-
 def sample_documents(samples: DataFrame) -> DataFrame:
     """Per sampled run, the text of its three documents and the number of records in two of them.
 
-    Records and other top-level fields keep their values and types; ``data`` holds only the kept
+    Records and other top-level fields are copied letter for letter; ``data`` holds only the kept
     stations. The weather document passes through untouched.
     """
     return samples.select(
         "run_id",
-        *(_rebuilt_document(feed).alias(feed) for feed in STATION_FEEDS),
+        *(with_stations_at(f, f"{f}_kept.feed_position").alias(f) for f in STATION_FEEDS),
         WEATHER_FEED,
         F.array_size(f"{INFORMATION_FEED}_kept").alias("station_count"),
         F.array_size(f"{STATUS_FEED}_kept").alias("status_count"),
@@ -134,8 +128,10 @@ def provenance(documents: DataFrame, manifests: DataFrame, station_limit: int) -
         .agg(F.sort_array(F.collect_list(F.struct("source_name", "url"))).alias("urls"))
     )
     description = f"The first {station_limit} stations of the run and their status records."
-    return documents.join(urls, "run_id", "left").select(
+    origins = manifests.select("run_id", "captured_at").join(urls, "run_id", "left")
+    return documents.join(origins, "run_id").select(
         "run_id",
+        "captured_at",
         F.current_timestamp().alias("sampled_at"),
         F.lit(description).alias("description"),
         "station_count",

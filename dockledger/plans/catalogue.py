@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from dockledger.plans import (
+    drills,
     health,
     landing,
     learning,
@@ -17,7 +18,18 @@ from dockledger.plans import (
     staging,
 )
 
-_MODULES = (landing, staging, loading, quality, health, reliability, rebalancing, learning, live)
+_MODULES = (
+    landing,
+    staging,
+    loading,
+    quality,
+    health,
+    reliability,
+    rebalancing,
+    learning,
+    live,
+    drills,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

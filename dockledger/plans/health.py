@@ -15,10 +15,6 @@ def _health(data: DataFolder, thresholds: Thresholds | None) -> DataFrame:
     return mart.locate(data.classified(thresholds), data.stations)
 
 
-def _chosen_run(data: DataFolder, run_id: str | None) -> str | None:
-    return run_reports.largest_run(data.audit) if run_id is None else run_id
-
-
 def station_health(
     spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
 ) -> DataFrame:
@@ -47,7 +43,9 @@ def single_run_health(
     audited run with the most status rows is shown.
     """
     data = open_data(spark, data_dir)
-    return run_reports.run_health(_health(data, thresholds), _chosen_run(data, run_id))
+    chosen = run_reports.largest_run(data.audit) if run_id is None else run_id
+    facts = run_reports.run_slice(data.classified(thresholds), chosen)
+    return run_reports.run_health(mart.locate(facts, data.stations))
 
 
 def attention_top(
@@ -55,33 +53,41 @@ def attention_top(
     data_dir: str,
     thresholds: Thresholds | None = None,
     limit: int = run_reports.ATTENTION_LIMIT,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Give the head of each run's attention queue: where crews should go first.
+    """Give the head of each run's attention queue, or of one: where crews should go first.
 
     Unlike the export, this includes runs that failed their checks, and writes nothing.
     """
-    return run_reports.attention_top(_health(open_data(spark, data_dir), thresholds), limit)
+    return run_reports.attention_top(_health(open_data(spark, data_dir, run_id), thresholds), limit)
 
 
 def attention_queue(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Put each run's constrained stations in the order in which to attend to them.
+    """Put the constrained stations of each run, or of one, in the order to attend to them.
 
     Offline stations come first, then those low on bikes, then those low on docks. Within each, more
     disabled bikes and docks come earlier, and names and ids settle ties.
     """
-    return run_reports.attention_queue(_health(open_data(spark, data_dir), thresholds))
+    data = open_data(spark, data_dir, run_id)
+    return run_reports.attention_queue(data.classified(thresholds), data.stations)
 
 
 def health_share(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds | None = None
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Break each run down by health, as counts and as percentages of its stations.
+    """Break each run, or one, down by health, as counts and as percentages of its stations.
 
     Statuses are ranked within the run, the most common first; one without stations has no row.
     """
-    return run_reports.health_share(_health(open_data(spark, data_dir), thresholds))
+    return run_reports.health_share(_health(open_data(spark, data_dir, run_id), thresholds))
 
 
 def constraint_history(

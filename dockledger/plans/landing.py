@@ -7,7 +7,7 @@ from dockledger.operators import documents, landing, sampling
 from dockledger.operators.sampling import DEFAULT_STATION_LIMIT
 from dockledger.session import materialize
 from dockledger.sources.document_folder import read_document_folder
-from dockledger.sources.store import Snapshot
+from dockledger.sources.exports import Export
 from dockledger.zones import raw, samples
 from dockledger.zones.reading import open_data
 from dockledger.zones.workspace import Workspace
@@ -106,10 +106,11 @@ def sample_station_records(
 
 def _refreshed_sample(
     spark: SparkSession, data_dir: str, work_dir: str | None, station_limit: int
-) -> Snapshot:
+) -> Export:
     data = open_data(spark, data_dir)
-    store = Workspace(spark, work_dir).store("sample")
-    return samples.refresh(store, data.raw_files, data.manifests, station_limit)
+    sample = Workspace(spark, work_dir).sample
+    samples.refresh(sample, data.raw_files, data.manifests, station_limit)
+    return sample
 
 
 def refresh_sample(
@@ -120,8 +121,8 @@ def refresh_sample(
 ) -> DataFrame:
     """Write small but coherent copies of the landed runs, for demos and offline work.
 
-    The copies and their provenance replace the last sample. Gives a row per run with the record
-    counts and the last station id found in the written documents.
+    The copies and their provenance replace the last ones in the folder ``sample``. Gives a row per
+    run with the record counts and the last station id found in the written documents.
     """
     sample = _refreshed_sample(spark, data_dir, work_dir, station_limit)
     return sampling.describe_sample(sample.read(samples.DOCUMENTS))
@@ -138,6 +139,6 @@ def sample_provenance(
     Gives a row per sampled run and source with the URL and the run's record counts.
     """
     sample = _refreshed_sample(spark, data_dir, work_dir, station_limit)
-    return sample.read(samples.PROVENANCE).select(
+    return materialize(sample.read(samples.PROVENANCE)).select(
         "run_id", F.explode("sources").alias("source_name", "url"), "station_count", "status_count"
     )

@@ -1,8 +1,8 @@
-"""Jobs that run the stored tables through a streaming job, in several batches with restarts.
+"""Jobs that keep live tables current through Structured Streaming.
 
-They build a live table from history, which they take in once per ``work_dir``: calling one again
-only finishes what a stop left undone. To keep the table current afterwards, start the same job
-from ``dockledger.streaming`` on its inbox.
+A call takes in whatever its source tables have gained since the last call on the same ``work_dir``,
+runs that through the stream in several batches, and returns the table. The first call therefore
+builds the table from history; schedule further ones to keep it current.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,10 @@ from dockledger.functions.health import Thresholds
 from dockledger.operators import landing
 from dockledger.sources import tables
 from dockledger.streaming import alerts, health, ingest
-from dockledger.streaming.backfill import backfill
+from dockledger.streaming.intake import catch_up
 from dockledger.zones.reading import open_data
 from dockledger.zones.reports import RUN_OUTCOMES
-from dockledger.zones.warehouse import FACTS, STATIONS
+from dockledger.zones.warehouse_tables import FACTS, STATIONS
 from dockledger.zones.workspace import Workspace
 
 
@@ -30,7 +30,7 @@ def stream_land_captures(
     """
     data = open_data(spark, data_dir)
     zone = Workspace(spark, work_dir).raw.begin_with(data)
-    backfill(ingest.CaptureLanding(zone), data, tables.FEED_CAPTURES)
+    catch_up(ingest.CaptureLanding(zone), data, tables.FEED_CAPTURES)
     return landing.file_inventory(zone.files, zone.refusals)
 
 
@@ -40,17 +40,18 @@ def stream_landed_runs(
     work_dir: str | None = None,
     area: ServiceArea = DEFAULT_AREA,
 ) -> DataFrame:
-    """Follow the manifests, and take each new run through to its reports.
+    """Follow the raw zone's manifests, and take each new run through to its reports.
 
-    Gives a row per run with how far it came. A run is checked against the dimension as of its own
-    load, so the outcome is the same as if runs had been handled one by one.
+    The zone has the runs of the data folder and all that were landed in the workspace. Gives a row
+    per run with how far it came. A run is checked against the dimension as of its own load, so the
+    outcome is the same as if runs had been handled one by one.
     """
     data = open_data(spark, data_dir)
     workspace = Workspace(spark, work_dir)
-    workspace.raw.begin_with(data)
+    workspace.raw.take_over(data)
     workspace.warehouse.create(data)
     job = ingest.LandedRuns(workspace, area)
-    backfill(job, data, tables.RAW_MANIFESTS)
+    catch_up(job, open_data(spark, workspace.folder), tables.RAW_MANIFESTS)
     return workspace.reports.read(RUN_OUTCOMES).drop("status_rows")
 
 
@@ -65,7 +66,7 @@ def stream_incremental_loads(
     data = open_data(spark, data_dir)
     warehouse = Workspace(spark, work_dir).warehouse.create(data)
     job = ingest.IncrementalLoads(warehouse, data.staged)
-    backfill(job, data, tables.STAGED_RUNS)
+    catch_up(job, data, tables.STAGED_RUNS)
 
     loaded = warehouse.snapshot()
     totals = (
@@ -94,7 +95,7 @@ def stream_current_health(
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.CurrentHealth.name)
     job = health.CurrentHealth(store, data.stations, thresholds or data.thresholds)
-    backfill(job, data, tables.FACT_STATUS)
+    catch_up(job, data, tables.FACT_STATUS)
     return job.read()
 
 
@@ -111,7 +112,7 @@ def stream_hourly_health(
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.HourlyHealth.name)
     job = health.HourlyHealth(store, data.stations, thresholds or data.thresholds)
-    backfill(job, data, tables.FACT_STATUS)
+    catch_up(job, data, tables.FACT_STATUS)
     return job.read()
 
 
@@ -124,7 +125,7 @@ def stream_distinct_reports(
     sighting, the number of sightings and the time of the last.
     """
     job = health.DistinctReports(Workspace(spark, work_dir).store(health.DistinctReports.name))
-    backfill(job, open_data(spark, data_dir), tables.FACT_STATUS)
+    catch_up(job, open_data(spark, data_dir), tables.FACT_STATUS)
     return job.read()
 
 
@@ -142,7 +143,7 @@ def stream_status_with_weather(
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(health.RunConditions.name)
     job = health.RunConditions(store, data.stations, thresholds or data.thresholds)
-    backfill(job, data, tables.FACT_STATUS, tables.FACT_WEATHER)
+    catch_up(job, data, tables.FACT_STATUS, tables.FACT_WEATHER)
     return job.read()
 
 
@@ -160,7 +161,7 @@ def stream_constraint_alerts(
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(alerts.ConstraintAlerts.name)
     job = alerts.ConstraintAlerts(store, data.stations, thresholds or data.thresholds)
-    backfill(job, data, tables.FACT_STATUS)
+    catch_up(job, data, tables.FACT_STATUS)
     return job.read()
 
 
@@ -177,5 +178,5 @@ def stream_quality_alerts(
     """
     data = open_data(spark, data_dir)
     store = Workspace(spark, work_dir).store(alerts.QualityAlerts.name)
-    backfill(alerts.QualityAlerts(store, data.facts, data.stations, area), data, tables.LOADED_RUNS)
+    catch_up(alerts.QualityAlerts(store, data.facts, data.stations, area), data, tables.LOADED_RUNS)
     return store.read(alerts.QUALITY_ALERTS)

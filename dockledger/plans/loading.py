@@ -5,30 +5,31 @@ The warehouse is in the job's workspace. An empty one begins with the history in
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
-from dockledger.functions.health import Thresholds
+from dockledger.functions.health import ThresholdChange, Thresholds
 from dockledger.operators import history, merging, validation
+from dockledger.operators.joins import look_up
+from dockledger.operators.sampling import DEFAULT_STATION_LIMIT
+from dockledger.session import materialize
 from dockledger.sources.data_folder import DataFolder
 from dockledger.sources.document_folder import read_captures
-from dockledger.sources.store import Snapshot
+from dockledger.sources.exports import Export
 from dockledger.sources.tables import Table
-from dockledger.zones.catalog import Catalog
+from dockledger.zones import samples
 from dockledger.zones.reading import open_data
 from dockledger.zones.totals import RunningTotals
-from dockledger.zones.warehouse import (
+from dockledger.zones.warehouse import Warehouse
+from dockledger.zones.warehouse_tables import (
     AUDIT,
     FACTS,
     HISTORY,
+    STATION_SIGHTINGS,
     STATION_VERSIONS,
     STATIONS,
     WEATHER,
-    Load,
-    Warehouse,
 )
 from dockledger.zones.workspace import Workspace
 
@@ -44,10 +45,12 @@ def snapshot_run_end_to_end(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    thresholds: Thresholds | None = None,
+    thresholds: Thresholds | ThresholdChange | None = None,
     run_id: str | None = None,
     documents_dir: str | None = None,
     area: ServiceArea = DEFAULT_AREA,
+    sample_dir: str | None = None,
+    namespace_prefix: str | None = None,
 ) -> DataFrame:
     """Do everything for the captured runs, from landing to publishing reports.
 
@@ -55,7 +58,9 @@ def snapshot_run_end_to_end(
     ``not_staged``, ``rejected``, ``failed_checks`` or ``exported``. Thresholds that are given are
     stored, and hold for later calls too. After a stop at any point, call it again.
 
-    With ``documents_dir``, the runs are the folders of ``<run>/<source>.json`` files under it.
+    With ``documents_dir``, the runs are the folders of ``<run>/<source>.json`` files under it, and
+    with ``sample_dir`` those of a stored sample. SQL finds the warehouse of a ``work_dir`` under
+    the namespaces ``core``, ``audit`` and ``marts``, after any ``namespace_prefix``.
     """
     data = open_data(spark, data_dir)
     workspace = Workspace(spark, work_dir)
@@ -63,25 +68,47 @@ def snapshot_run_end_to_end(
     workspace.warehouse.create(data)
     if thresholds:
         workspace.warehouse.set_thresholds(thresholds)
-    captures = read_captures(spark, documents_dir) if documents_dir else data.captures
+    if work_dir:
+        workspace.warehouse.serve_sql(namespace_prefix)
+    if sample_dir:
+        captures = samples.read_captures(Export(spark, sample_dir))
+    else:
+        captures = read_captures(spark, documents_dir) if documents_dir else data.captures
     return workspace.process_captures(captures, run_id, area)
 
 
+def offline_sample_run(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write the sample, and take its runs through to reports with nothing else to go on.
+
+    This is the demonstration that needs no feeds and no history. Gives a row per sampled run with
+    how far it came and, if it was loaded, the mode and the station rows of its audit row.
+    """
+    data, workspace = open_data(spark, data_dir), Workspace(spark, work_dir)
+    samples.refresh(workspace.sample, data.raw_files, data.manifests, DEFAULT_STATION_LIMIT)
+    outcomes = workspace.process_captures(samples.read_captures(workspace.sample))
+    leading = ["run_id", "outcome", "failed_checks", "source_mode", "station_rows"]
+    audit = workspace.warehouse.store.read(AUDIT).select("run_id", "source_mode", "station_rows")
+    return outcomes.join(audit, "run_id", "left").select(*leading, *outcomes.drop(*leading).columns)
+
+
 def initialize_warehouse(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, namespace_prefix: str = ""
 ) -> DataFrame:
     """Set the warehouse up for SQL users, with the existing history copied in.
 
     Creation is safe to repeat, and runs both before and after the copy. Gives the columns and rows
-    that SQL then finds in the five tables and the health view. A warehouse without a ``work_dir``
-    gets namespaces with a prefix of their own, so that a trial touches no real ones.
+    that SQL then finds in the five tables and the health view, which follow every later load and
+    change of thresholds. A warehouse without a ``work_dir`` gets namespaces with a prefix of their
+    own, so that a trial touches no real ones.
     """
     warehouse = Workspace(spark, work_dir).warehouse
     prefix = namespace_prefix or ("" if work_dir else f"trial_{uuid.uuid4().hex[:12]}_")
     for existing in (None, open_data(spark, data_dir)):
         warehouse.create(existing).copy_in_history()
-        Catalog(warehouse, prefix).publish()
-    return Catalog(warehouse, prefix).describe()
+        catalog = warehouse.serve_sql(prefix)
+    return catalog.describe()
 
 
 def load_staged_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -142,47 +169,6 @@ def replace_run_weather(
     return warehouse.store.read(WEATHER)
 
 
-def _control_totals(phase: str, seen: Snapshot) -> list[DataFrame]:
-    totals = {
-        STATIONS: F.sum("capacity"),
-        FACTS: F.sum("bikes_available"),
-        WEATHER: F.count("temperature_c"),
-        AUDIT: F.sum("status_rows"),
-    }
-    return [
-        seen.read(table).agg(
-            F.lit(phase).alias("phase"),
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.coalesce(total, F.lit(0)).alias("control_total"),
-        )
-        for table, total in totals.items()
-    ]
-
-
-def resume_interrupted_load(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """A recovery drill: abandon a load halfway, retry it, and replay it.
-
-    Gives each table's row count and a control total after each phase. ``stopped`` must equal the
-    state before, and ``replayed`` must equal ``resumed``. Every attempt and every reading opens the
-    warehouse anew, from its folder alone.
-    """
-    data = open_data(spark, data_dir)
-    root = _warehouse(data, work_dir).store.folder.path
-
-    abandoned = Warehouse(spark, root).store.draft()
-    Load(abandoned, data.staged).add_stations_and_status()
-    abandoned.write()
-    totals = _control_totals("stopped", Warehouse(spark, root).snapshot())
-
-    for phase in ("resumed", "replayed"):
-        Warehouse(spark, root).load(data.staged)
-        totals += _control_totals(phase, Warehouse(spark, root).snapshot())
-    return reduce(DataFrame.union, totals)
-
-
 def rebuild_warehouse_from_raw(
     spark: SparkSession,
     data_dir: str,
@@ -205,7 +191,7 @@ def restate_thresholds(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    thresholds: Thresholds = Thresholds(low_bikes=5, low_docks=2),
+    thresholds: Thresholds | ThresholdChange = Thresholds(low_bikes=5, low_docks=2),
 ) -> DataFrame:
     """Store other thresholds, and measure what that does to all past health.
 
@@ -227,11 +213,16 @@ def station_attribute_history(
     """Record what each station was called, where it stood and how big it was.
 
     The dimension keeps only the present. This stores a row per station and version, as the valid
-    staged runs show them, each lasting until the next begins.
+    staged runs of this and all earlier calls show them, each lasting until the next begins. The
+    sightings are kept too, so that a late or replayed run can still split or correct a version.
     """
     _, accepted = validation.accept(open_data(spark, data_dir).staged)
     draft = Workspace(spark, work_dir).store("station_versions").draft()
-    draft.overwrite(STATION_VERSIONS, merging.attribute_history(accepted.stations))
+    listed = materialize(STATION_SIGHTINGS.conform(accepted.stations))
+    stored, replayed = draft.base.read(STATION_SIGHTINGS), accepted.runs.select("run_id")
+    earlier = look_up(stored, replayed, "run_id", "left_anti", spread_by="station_id")
+    draft.upsert(STATION_SIGHTINGS, listed)
+    draft.overwrite(STATION_VERSIONS, merging.attribute_history(earlier.union(listed)))
     return draft.publish().read(STATION_VERSIONS)
 
 

@@ -7,7 +7,6 @@ from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import Thresholds
 from dockledger.operators import diagnostics, estimates, quality, weather
 from dockledger.operators.mart import locate
-from dockledger.operators.run_reports import run_slice
 from dockledger.session import materialize
 from dockledger.sources.data_folder import DataFolder
 from dockledger.zones import reports
@@ -27,16 +26,19 @@ def quality_report(
     data_dir: str,
     work_dir: str | None = None,
     area: ServiceArea = DEFAULT_AREA,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Measure every loaded run against the six checks, and store the results.
+    """Measure every loaded run, or one, against the six checks, and store the results.
 
     Gives six rows per run with what was observed and what was expected. A run whose facts are lost
     is still reported, and fails.
     """
-    data = open_data(spark, data_dir)
+    data = open_data(spark, data_dir, run_id)
     results = quality.check_results(quality.measure_runs(_inspected(data, area), data.audit))
-    draft = Workspace(spark, work_dir).exports.draft().overwrite(reports.CHECK_RESULTS, results)
-    return draft.publish().read(reports.CHECK_RESULTS)
+    draft = Workspace(spark, work_dir).checks.draft()
+    store = draft.overwrite if run_id is None else draft.upsert
+    stored = store(reports.CHECK_RESULTS, results).publish()
+    return stored.read(reports.CHECK_RESULTS, after=draft.base.version)
 
 
 def quality_gate(
@@ -47,12 +49,11 @@ def quality_gate(
     A run that is blocked has one message with all of its failures. Given a ``run_id``, only that
     run is checked, and a ``QualityError`` is raised if it fails.
     """
-    data = open_data(spark, data_dir)
-    inspected, runs = _inspected(data, area), data.audit
-    if run_id is not None:
-        quality.assert_run_passes(inspected, run_id)
-        inspected, runs = run_slice(inspected, run_id), run_slice(runs, run_id)
-    gated = quality.gate(quality.measure_runs(inspected, runs))
+    data = open_data(spark, data_dir, run_id)
+    if run_id is None:
+        gated = quality.gate(quality.measure_runs(_inspected(data, area), data.audit))
+    else:
+        gated = quality.assert_run_passes(_inspected(data, area), run_id)
     return gated.select("run_id", "passed", "failed_count", "failed_checks", "message")
 
 
@@ -62,16 +63,18 @@ def export_run_summaries(
     work_dir: str | None = None,
     thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write a JSON summary of each run that passes the gate, in place of the last.
 
-    Gives every run's number of known stations by health, and whether it was ``exported``.
+    The files are all that ``exports/run_summaries`` then holds. Gives the number of known stations
+    by health of every run, or of the one ``run_id``, and whether it was ``exported``.
     """
-    data = open_data(spark, data_dir)
+    data = open_data(spark, data_dir, run_id)
     health = _inspected(data, area, thresholds)
     gated = materialize(quality.gate(quality.measure_and_summarise_runs(health, data.audit)))
-    exports = Workspace(spark, work_dir).exports
-    exports.draft().overwrite(reports.SUMMARIES, reports.summaries(gated)).publish()
+    export = Workspace(spark, work_dir).export(reports.SUMMARIES.name)
+    export.publish(reports.SUMMARIES, reports.summaries(gated))
     return gated.select("run_id", *reports.SUMMARY_COUNTS, F.col("passed").alias("exported"))
 
 
@@ -81,15 +84,19 @@ def export_attention_top(
     work_dir: str | None = None,
     thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write the crews' work list as CSV, in place of the last, and read it back.
 
-    It holds the first 25 of the attention queue of each run that passes the gate.
+    ``exports/attention_top`` then holds just the first 25 of the attention queue of each run that
+    passes the gate, or of the one ``run_id`` if it does.
     """
-    health = _inspected(open_data(spark, data_dir), area, thresholds)
-    top = reports.attention(health, quality.gate(quality.measure_runs(health)))
-    draft = Workspace(spark, work_dir).exports.draft().overwrite(reports.ATTENTION, top)
-    return draft.publish().read(reports.ATTENTION).fillna("", ["run_id", "station_name"])
+    health = reports.for_reports(_inspected(open_data(spark, data_dir, run_id), area, thresholds))
+    blocked = quality.gate(quality.measure_runs(health)).where(~F.col("passed"))
+    top = reports.attention(health, materialize(blocked.select("run_id", "passed")))
+    export = Workspace(spark, work_dir).export(reports.ATTENTION.name)
+    export.publish(reports.ATTENTION, top)
+    return export.read(reports.ATTENTION).fillna("", ["run_id", "station_name"])
 
 
 def staged_quality_report(
@@ -131,7 +138,7 @@ def quality_metrics_daily(
     """
     data = open_data(spark, data_dir)
     metrics = materialize(quality.daily_metrics(_inspected(data, area), data.audit))
-    draft = Workspace(spark, work_dir).exports.draft().upsert(reports.DAILY_METRICS, metrics)
+    draft = Workspace(spark, work_dir).checks.draft().upsert(reports.DAILY_METRICS, metrics)
     return draft.publish().read(reports.DAILY_METRICS)
 
 

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockledger.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SQL_SETTINGS = {
@@ -18,6 +23,8 @@ SQL_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -70,17 +77,39 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table has a known size, so later joins can tell if it may be broadcast.
     """
-    folder = work_folder(rows.sparkSession)
+    name = f"rows-{uuid.uuid4().hex}"
+    if (made := _scratch_tables.get()) is not None:
+        made.append(name)
+    folder = f"{shared_folder(rows.sparkSession)}/{name}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but cheaper to write: for bulky rows that are only read back whole."""
+    if _scratch_tables.get() is not None:
+        return materialize(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are made inside this block when it ends.
+
+    It is for work that repeats without end, like the batches of a stream. No DataFrame that is
+    made inside may be used afterwards.
+    """
+    made = []
+    outer = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for name in made:
+            Folder(spark, shared_folder(spark)).remove(name)
+
+
 def on_all_cores(scan: DataFrame, *spread_by: str) -> DataFrame:
     """Spread a scan of few splits ahead of costly work per row. A larger one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,21 +1,43 @@
 """A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds, health_status
 from dockledger.session import configure, on_all_cores
 from dockledger.sources import tables
-from dockledger.sources.files import Folder
+from dockledger.sources.files import Folder, data_files
 from dockledger.sources.formats import PARQUET
 from dockledger.sources.tables import StagedRuns, Table
 
+Mark = dict[str, int]
+
+
+def files_mark(spark: SparkSession, path: str, seen: Mark | None) -> tuple[Mark, bool]:
+    """A fingerprint of a table's files, and whether those of an earlier one are as they were."""
+    changed_at = F.unix_micros("modificationTime")
+    identity = F.xxhash64("path", "length", changed_at)
+    was_there = changed_at <= F.lit((seen or {}).get("newest"))
+    newest, files, earlier_files = (
+        data_files(spark, path)
+        .agg(F.max(changed_at), F.bit_xor(identity), F.bit_xor(F.when(was_there, identity)))
+        .first()
+    )
+    unchanged = earlier_files is not None and earlier_files == seen["files"]
+    return {"newest": newest, "files": files}, unchanged
+
 
 class DataFolder:
-    """Read-only access to the input tables, with their declared schemas."""
+    """Read-only access to the input tables, with their declared schemas.
+
+    With a ``run_id``, the tables show that run alone. The filter then comes before every other
+    step of a job, so that nothing is counted or joined over the rest of history.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None) -> None:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self.run_id = run_id
 
     def path(self, table: Table) -> str:
         """Where the table lies."""
@@ -25,10 +47,26 @@ class DataFolder:
         """Whether the folder holds the table."""
         return Folder(self.spark, self.folder).exists(f"{table.name}.parquet")
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of the table."""
+    def _scan(self, table: Table) -> DataFrame:
         return PARQUET.reader(self.spark, table.schema).load(self.path(table))
 
+    def read(self, table: Table) -> DataFrame:
+        """The rows of the table."""
+        if self.run_id is None or "run_id" not in table.types:
+            return self._scan(table)
+        return self._scan(table).where(F.col("run_id") == F.lit(self.run_id))
+
+    def read_since(self, table: Table, seen: Mark | None) -> tuple[DataFrame, Mark]:
+        """At least the rows that the table has gained since a mark, and the mark of how it is now.
+
+        If the files of that time are unchanged, only later files are read; otherwise all are.
+        """
+        mark, unchanged = files_mark(self.spark, self.path(table), seen)
+        rows, changed_at = self._scan(table), F.col("_metadata.file_modification_time")
+        if unchanged:
+            rows = rows.where(changed_at > F.timestamp_micros(F.lit(seen["newest"])))
+        return rows, mark
+
     @property
     def captures(self) -> DataFrame:
         """One row per attempt to capture a run, with its three documents."""

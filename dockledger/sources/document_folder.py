@@ -15,6 +15,14 @@ def _named_by_path(uri: Column) -> list[Column]:
     ]
 
 
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in a scan's index. The names never leave the JVM."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri")
+
+
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``run_id``, ``source_name`` and ``body`` per feed file, however many lines it has.
 
@@ -27,7 +35,7 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
         .option("pathGlobFilter", "{" + ",".join(FEEDS) + "}.json")
         .load(folder)
     )
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    listed = _listed_files(files)
     bodies = files.select(
         *_named_by_path(F.col("_metadata.file_path")), F.col("content").cast("string").alias("body")
     )
@@ -38,16 +46,19 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """The same files as one capture per run, made now in ``sample`` mode, ready to be landed."""
-    runs = read_document_folder(spark, folder).groupBy("run_id").pivot("source_name", list(FEEDS))
+def as_captures(files: DataFrame, folder: str, captured_at: Column) -> DataFrame:
+    """The documents found in a folder as one capture per run in ``sample`` mode, ready to land."""
+    runs = files.groupBy("run_id", captured_at.alias("captured_at")).agg(
+        *(F.max(F.when(F.col("source_name") == feed, F.col("body"))).alias(feed) for feed in FEEDS)
+    )
     urls = {
         column: F.concat_ws("/", F.lit(folder.rstrip("/")), "run_id", F.lit(f"{feed}.json"))
         for feed, column in URL_COLUMNS.items()
     }
-    header = {
-        "capture_id": F.xxhash64("run_id", *FEEDS),
-        "captured_at": F.current_timestamp(),
-        "source_mode": F.lit("sample"),
-    }
-    return FEED_CAPTURES.conform(runs.agg(F.first("body")).withColumns(header | urls))
+    header = {"capture_id": F.xxhash64("run_id", *FEEDS), "source_mode": F.lit("sample")}
+    return FEED_CAPTURES.conform(runs.withColumns(header | urls))
+
+
+def read_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of ``read_document_folder`` as captures that are made now."""
+    return as_captures(read_document_folder(spark, folder), folder, F.current_timestamp())

@@ -1,10 +1,15 @@
 """The few file operations that DataFrames lack, on whichever file system holds the folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def data_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all data files. None is opened."""
+    return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).drop("content")
 
 
 class Folder:
-    """A folder on any Hadoop file system. Names are relative to it, and nothing is deleted."""
+    """A folder on any Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -58,3 +63,7 @@ class Folder:
         )
         if not renamed:
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def remove(self, name: str) -> None:
+        """Delete a folder. This is only for one that the caller has made itself, in this run."""
+        self._file_system.delete(self._child(name), True)

@@ -17,9 +17,10 @@ class FileFormat:
         """A reader for the declared schema. Types are never inferred."""
         return spark.read.format(self.name).schema(schema).options(**self.read_options)
 
-    def write(self, rows: DataFrame, folder: str) -> None:
+    def write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
         """Write into a folder that does not exist yet."""
-        rows.write.format(self.name).options(**self.write_options).save(folder)
+        writer = rows.write.format(self.name).options(**self.write_options)
+        writer.save(folder, partitionBy=list(partition_by) or None)
 
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

@@ -4,7 +4,7 @@
     <root>/_versions/<7>.json      which of those folders make up each table; written last
 
 Readers follow the newest version file, so a writer that stops early leaves only folders that
-nothing names. Files are never changed or deleted. To replace the rows of a key, a version appends
+nothing names. Files are never changed. To replace the rows of a key, a version appends
 the new rows and lists the key in the table's ``retired`` table, which hides the older ones; a
 write therefore costs as much as the change, not as much as the history. One writer at a time.
 """
@@ -12,21 +12,25 @@ write therefore costs as much as the change, not as much as the history. One wri
 from __future__ import annotations
 
 import json
+import math
+from bisect import bisect_left
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.session import configure
-from dockledger.sources.files import Folder
+from dockledger.sources.files import Folder, data_files
 from dockledger.sources.formats import PARQUET
 from dockledger.sources.tables import Table
 
 VERSION = "version"
 ADOPTED_VERSION = 0
+COMPACTED_FILE_BYTES = 128 << 20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -38,11 +42,15 @@ def _version_file(version: int, suffix: str) -> str:
 
 
 class Store:
-    """A folder of tables that are published together."""
+    """A folder of tables that are published together. ``on_publish`` is told of each version."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, on_publish: Callable[[Snapshot], None] | None = None
+    ) -> None:
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
+        self.on_publish = on_publish
+        self.own_parts: set[tuple[str, int]] = set()
 
     def table_path(self, table: Table) -> str:
         """The folder that holds all versions of a table."""
@@ -52,10 +60,21 @@ class Store:
         """The folder that holds the rows which one version wrote to a table."""
         return f"{self.table_path(table)}/{VERSION}={version}"
 
-    def last_version(self, suffix: str = "json") -> int:
-        """The newest version that was published, or that has a file with another suffix."""
-        name = self.folder.last_match(f"_versions/*.{suffix}")
-        return int(name.partition(".")[0]) if name else 0
+    def last_claim(self) -> int:
+        """The highest number that a writer has taken. There are no gaps, so nothing is listed."""
+
+        def is_free(version: int) -> bool:
+            return not self.folder.exists(_version_file(version, "claim"))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def last_version(self) -> int:
+        """The newest version that was published, or 0."""
+        claimed = range(self.last_claim(), 0, -1)
+        return next((v for v in claimed if self.folder.exists(_version_file(v, "json"))), 0)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as one version published them; by default the newest."""
@@ -78,12 +97,32 @@ class Store:
         return Draft(Snapshot(self, self.last_version()))
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite the tables' current rows into one folder each, after many small appends."""
+        """Rewrite the tables' current rows into few large files, after many small appends.
+
+        Tables that share a ``retired`` table must be compacted together, since it is emptied.
+        """
         draft = self.draft()
-        for table in tables:
-            draft.overwrite(table, draft.base.read(table))
+        for table in filter(draft.base.has, tables):
+            files, size = draft.base.measure(table)
+            wanted = max(1, min(files, math.ceil(size / COMPACTED_FILE_BYTES)))
+            rows = draft.base.read(table)
+            order = filter(None, (table.looked_up_by, *table.columns[:3]))
+            draft.overwrite(table, rows.repartitionByRange(wanted, *order))
+            if table.retired:
+                draft.clear(table.retired)
         draft.publish()
 
+    def remove_superseded(self) -> None:
+        """Delete those of the ``unused_folders`` that were written through this very object.
+
+        Folders that an earlier run or another writer made are left to the retention job.
+        """
+        current = self.snapshot()
+        for name, version in list(self.own_parts):
+            if version < current.version and version not in current.parts.get(name, []):
+                self.folder.remove(f"{name}/{VERSION}={version}")
+                self.own_parts.remove((name, version))
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions that the newest does not need, for a retention job to clear.
 
@@ -111,7 +150,7 @@ class Snapshot:
     version: int
     parts: dict[str, list[int]] = field(default_factory=dict)
     adopted: dict[str, str] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int | str] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written or adopted."""
@@ -124,21 +163,30 @@ class Snapshot:
             found[version] = self.store.part_path(table, version)
         return found
 
-    def read(self, table: Table, after: int = -1) -> DataFrame:
-        """The table's rows; with ``after``, only those that later versions wrote."""
+    def measure(self, table: Table) -> tuple[int, int]:
+        """The number and the total size of the table's files."""
+        files = data_files(self.store.spark, list(self.folders(table).values()))
+        count, size = files.agg(F.count("*"), F.sum("length")).first()
+        return count, size or 0
+
+    def read(self, table: Table, after: int = -1, keys: Column | None = None) -> DataFrame:
+        """The table's rows; with ``after``, only those that later versions wrote.
+
+        ``keys`` is a condition on the key, and narrows the scan of the retired keys as well.
+        """
         folders = {version: at for version, at in self.folders(table).items() if version > after}
         if not folders:
             return table.empty(self.store.spark)
-        rows = self._scan(table, folders)
+        rows = self._scan(table, folders, keys)
         lists = self.folders(table.retired) if table.retired else {}
         lists = {version: at for version, at in lists.items() if version > min(folders)}
         if lists:
-            retired = self._scan(table.retired, lists)
+            retired = self._scan(table.retired, lists, keys)
             same_key = [rows[key].eqNullSafe(retired[key]) for key in table.retired.columns]
             rows = rows.join(retired, [*same_key, rows[VERSION] < retired[VERSION]], "left_anti")
         return rows.drop(VERSION)
 
-    def _scan(self, table: Table, folders: dict[int, str]) -> DataFrame:
+    def _scan(self, table: Table, folders: dict[int, str], keys: Column | None) -> DataFrame:
         spark = self.store.spark
         scans = []
         if ADOPTED_VERSION in folders:
@@ -147,7 +195,8 @@ class Snapshot:
         if written := [at for version, at in folders.items() if version != ADOPTED_VERSION]:
             reader = table.file_format.reader(spark, f"{table.schema}, {VERSION} int")
             scans.append(reader.option("basePath", self.store.table_path(table)).load(written))
-        return reduce(DataFrame.unionByName, scans)
+        rows = reduce(DataFrame.union, (scan.select(*table.columns, VERSION) for scan in scans))
+        return rows if keys is None else rows.where(keys)
 
 
 class Draft:
@@ -161,7 +210,7 @@ class Draft:
         self.marks = dict(base.marks)
         self._pending: list[tuple[Table, DataFrame]] = []
         # A number is claimed for good, so a retry never meets the files of a stopped attempt.
-        self.version = self._store.last_version("claim") + 1
+        self.version = self._store.last_claim() + 1
         self._store.folder.create_text(_version_file(self.version, "claim"), "")
 
     def adopt(self, table: Table, path: str) -> Draft:
@@ -175,24 +224,29 @@ class Draft:
         if self.version in versions:
             raise ValueError(f"this draft already writes {table.name}")
         self._parts[table.name] = [*versions, self.version]
-        self._pending.append((table, table.conform(rows)))
+        self._pending.append((table, rows))
         return self
 
-    def overwrite(self, table: Table, rows: DataFrame) -> Draft:
-        """Make these rows the whole table."""
+    def clear(self, table: Table) -> Draft:
+        """Leave the table without rows."""
         self._parts.pop(table.name, None)
         self._adopted.pop(table.name, None)
-        return self.append(table, rows)
+        return self
+
+    def overwrite(self, table: Table, rows: DataFrame) -> Draft:
+        """Make these rows the whole table."""
+        return self.clear(table).append(table, rows)
 
-    def retire(self, keys: DataFrame, listed_in: list[Table]) -> Draft:
+    def retire(self, keys: DataFrame, listed_in: list[Table], near: Column | None = None) -> Draft:
         """Hide the earlier rows of these keys in all tables that share a ``retired`` table.
 
         Only keys found in the ``listed_in`` tables are recorded, so the list that readers join
         grows with replays and not with history. Those tables must hold every stored key.
+        ``near`` is a condition that all the keys meet, with which the search skips most files.
         """
         retired = listed_in[0].retired
         stored = [
-            self.base.read(table).select(*retired.columns)
+            self.base.read(table, keys=near).select(*retired.columns)
             for table in listed_in
             if self.base.has(table)
         ]
@@ -205,7 +259,7 @@ class Draft:
         """Add rows, replacing all stored rows that have one of their keys."""
         return self.retire(rows, [table]).append(table, rows)
 
-    def mark(self, name: str, value: int) -> Draft:
+    def mark(self, name: str, value: int | str) -> Draft:
         """Note progress, such as a batch number, to be published with the rows it describes."""
         self.marks[name] = value
         return self
@@ -216,14 +270,15 @@ class Draft:
         with ThreadPoolExecutor(max(len(pending), 1)) as pool:
             writes = [
                 pool.submit(
-                    inheritable_thread_target(self._store.spark)(table.file_format.write),
+                    inheritable_thread_target(self._store.spark)(table.write),
                     rows,
                     self._store.part_path(table, self.version),
                 )
                 for table, rows in pending
             ]
-        for write in writes:
+        for (table, _), write in zip(pending, writes):
             write.result()
+            self._store.own_parts.add((table.name, self.version))
 
     def publish(self) -> Snapshot:
         """Write what is left, then make the whole change visible with a single rename."""
@@ -234,4 +289,7 @@ class Draft:
         listing = {"parts": self._parts, "adopted": self._adopted, "marks": self.marks}
         folder.create_text(_version_file(self.version, "draft"), json.dumps(listing))
         folder.rename(_version_file(self.version, "draft"), _version_file(self.version, "json"))
-        return Snapshot(self._store, self.version, **listing)
+        published = Snapshot(self._store, self.version, **listing)
+        if self._store.on_publish:
+            self._store.on_publish(published)
+        return published

@@ -9,7 +9,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockledger.functions.clock import utc_date
 from dockledger.sources.formats import PARQUET, FileFormat
 
 INFORMATION_FEED = "station_information"
@@ -51,12 +53,17 @@ class Table:
 
     ``retired`` is set for tables whose rows get replaced by key. It is the table of keys whose
     earlier rows no longer count; see ``dockledger.sources.store``.
+
+    Files are sorted by the column in which rows are ``looked_up_by``, so that their statistics rule
+    out all but a few pages. If that is a time, each year also gets files of its own: a few stray
+    times would otherwise stretch the range of every file.
     """
 
     name: str
     types: dict[str, str]
     file_format: FileFormat = PARQUET
     retired: Table | None = None
+    looked_up_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -74,10 +81,19 @@ class Table:
             *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.types.items())
         )
 
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write the table's columns of these rows into a folder that does not exist yet."""
+        rows, key, by_year = self.conform(rows), self.looked_up_by, []
+        if key and self.types[key] == "timestamp":
+            rows, by_year = rows.withColumn("year", F.year(utc_date(key))), ["year"]
+        if key:
+            rows = rows.sortWithinPartitions(*by_year, key)
+        self.file_format.write(rows, folder, *by_year)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """This table without rows, in a form that the optimizer knows to be empty."""
-        nulls = spark.range(0).selectExpr(*(f"NULL AS {column}" for column in self.types))
-        return self.conform(nulls).limit(0)
+        nulls = ", ".join(f"CAST(NULL AS {data_type})" for data_type in self.types.values())
+        return spark.sql(f"SELECT * FROM VALUES ({nulls}) WHERE false").toDF(*self.columns)
 
 
 FEED_CAPTURES = Table(

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dockledger.session import temporary_scratch
 from dockledger.sources.store import Draft, Snapshot, Store
 
 
@@ -43,8 +44,9 @@ class StreamingJob(ABC):
             batch.write.format("noop").mode("append").save()
             return
         draft = Draft(current).mark(self.name, batch_id)
-        self.apply(batch, draft)
-        draft.publish()
+        with temporary_scratch(self.store.spark):
+            self.apply(batch, draft)
+            draft.publish()
 
     def start(self, *arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from saved progress. ``trigger`` is as for ``writeStream.trigger``.

@@ -17,7 +17,7 @@ from dockledger.functions.health import (
     has_status,
     is_constrained,
 )
-from dockledger.operators.joins import join_back, within_range_of
+from dockledger.operators.joins import join_back, key_ranges
 from dockledger.operators.mart import classify, locate, with_stations
 from dockledger.session import materialize
 from dockledger.sources.store import Draft, Store
@@ -25,8 +25,12 @@ from dockledger.sources.tables import FACT_ORDER, MEASURES, Table
 from dockledger.streaming.base import StreamingJob
 
 
-def _keyed_table(name: str, key: dict[str, str], values: dict[str, str]) -> Table:
-    return Table(name, key | values, retired=Table(f"{name}_updated", key))
+def _keyed_table(
+    name: str, follows_time: str, key: dict[str, str], values: dict[str, str]
+) -> Table:
+    """A table whose rows are found by the key column that ``follows_time``, and replaced by key."""
+    updated = Table(f"{name}_updated", key, looked_up_by=follows_time)
+    return Table(name, key | values, retired=updated, looked_up_by=follows_time)
 
 
 CURRENT_HEALTH = Table(
@@ -45,11 +49,13 @@ CURRENT_HEALTH = Table(
 )
 HOURLY_HEALTH = _keyed_table(
     "hourly_health",
+    "window_start",
     {"window_start": "timestamp", "region_id": "string"},
     dict.fromkeys(("facts", *STATUSES, "bikes"), "bigint"),
 )
 STATION_REPORTS = _keyed_table(
     "station_reports",
+    "last_reported_at",
     {"station_id": "string", "last_reported_at": "timestamp"},
     {
         "first_run_id": "string",
@@ -62,6 +68,7 @@ STATION_REPORTS = _keyed_table(
 )
 RUN_CONDITIONS = _keyed_table(
     "run_conditions",
+    "run_id",
     {"run_id": "string"},
     {
         "snapshot_at": "timestamp",
@@ -73,13 +80,8 @@ RUN_CONDITIONS = _keyed_table(
 )
 
 
-def _merge(
-    draft: Draft, table: Table, rows: DataFrame, merged: dict[str, Column], follows_time: str
-) -> None:
-    """Aggregate rows shaped like the table with the stored rows of their keys, and replace those.
-
-    The key column that ``follows_time`` narrows the search for stored rows to recent files.
-    """
+def _merge(draft: Draft, table: Table, rows: DataFrame, merged: dict[str, Column]) -> None:
+    """Aggregate new rows of a table with the stored rows of their keys, and replace those."""
     key = table.retired.columns
 
     def combined(parts: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def _merge(
     rows = combined(table.conform(rows))
     if draft.base.has(table):
         rows = materialize(rows)
-        nearby = within_range_of(draft.base.read(table), rows, follows_time)
+        nearby = draft.base.read(table, keys=key_ranges(rows, table.looked_up_by))
         stored = materialize(join_back(nearby, rows.select(*key), key, "left_semi"))
         draft.append(table.retired, stored)
         rows = combined(rows.unionByName(stored))
@@ -154,7 +156,7 @@ class HourlyHealth(StationStream):
         rows = locate(classify(batch, self.thresholds), self.stations).withColumns(
             {"window_start": hour_start(hour_number("snapshot_at")), **amounts}
         )
-        _merge(draft, HOURLY_HEALTH, rows, {name: F.sum(name) for name in amounts}, "window_start")
+        _merge(draft, HOURLY_HEALTH, rows, {name: F.sum(name) for name in amounts})
 
     def read(self) -> DataFrame:
         """The counts so far, with the mean bikes of each hour and region."""
@@ -186,7 +188,7 @@ class DistinctReports(StreamingJob):
             "last_snapshot_at": F.max("last_snapshot_at"),
             "sightings": F.sum("sightings"),
         }
-        _merge(draft, STATION_REPORTS, batch, merged, "last_reported_at")
+        _merge(draft, STATION_REPORTS, batch, merged)
 
     def read(self) -> DataFrame:
         """The reports so far, each with its first sighting and the number of all."""
@@ -219,7 +221,7 @@ class RunConditions(StationStream):
             **{name: F.sum(name) for name in ("stations", "constrained")},
             **{name: F.max(name) for name in ("snapshot_at", "has_weather", *MEASURES)},
         }
-        _merge(draft, RUN_CONDITIONS, rows, merged, "run_id")
+        _merge(draft, RUN_CONDITIONS, rows, merged)
 
     def read(self) -> DataFrame:
         """The summaries of the runs of which a fact has arrived."""

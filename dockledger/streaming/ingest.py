@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.operators import quality
-from dockledger.operators.joins import look_up, look_up_runs, within_range_of
+from dockledger.operators.joins import key_ranges, look_up, look_up_runs
 from dockledger.operators.mart import classify
 from dockledger.operators.merging import locate_as_loaded
 from dockledger.session import materialize
@@ -17,7 +17,8 @@ from dockledger.sources.tables import StagedRuns
 from dockledger.streaming.base import StreamingJob
 from dockledger.zones import reports
 from dockledger.zones.raw import RawZone
-from dockledger.zones.warehouse import STATIONS, Load, Warehouse
+from dockledger.zones.warehouse import Load, Warehouse
+from dockledger.zones.warehouse_tables import STATIONS
 from dockledger.zones.workspace import Workspace, progress_of
 
 
@@ -47,7 +48,8 @@ class IncrementalLoads(StreamingJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         flat = (self.staged.stations, self.staged.status, self.staged.weather)
-        arrived = StagedRuns(batch, *(within_range_of(rows, batch, "run_id") for rows in flat))
+        near = key_ranges(batch, "run_id")
+        arrived = StagedRuns(batch, *(rows.where(near) for rows in flat))
         Load(draft, arrived, load_name=self.name).add_all()
 
 

@@ -2,59 +2,119 @@
 
 Each table is an external Parquet table, ``<name>_versions``, partitioned by the version that
 wrote the rows, under a view of its own name that shows the current ones. All views follow one
-small view of what is published, so SQL readers too see a load whole or not at all.
+small view of what is published, so SQL readers too see a load whole or not at all. A warehouse
+notes the namespaces that show it, and brings them up to date with every change that it stores.
 """
 
+from __future__ import annotations
+
+import json
+import logging
+import zlib
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.health import FILL_RATIO_RULE, health_rule
+from dockledger.operators.hot_keys import hot_groups
+from dockledger.operators.joins import estimated_bytes, fits_broadcast
 from dockledger.operators.mart import STORED_COLUMNS, THRESHOLD_COLUMNS
 from dockledger.operators.merging import STATION_LINEAGE
-from dockledger.sources.store import VERSION, Snapshot
-from dockledger.sources.tables import HEALTH_CONFIG, MEASURES, Table
-from dockledger.zones.warehouse import AUDIT, FACTS, REPLAYED_RUNS, STATIONS, WEATHER, Warehouse
+from dockledger.sources.store import ADOPTED_VERSION, VERSION, Snapshot, Store
+from dockledger.sources.tables import HEALTH_CONFIG, MEASURES, STATION_ATTRIBUTES, Table
+from dockledger.zones.warehouse_tables import AUDIT, FACTS, REPLAYED_RUNS, STATIONS, WEATHER
 
 NAMESPACES = ("core", "audit", "marts")
 MART = ("marts", "station_health")
 
 _PUBLIC = {STATIONS: "core", FACTS: "core", WEATHER: "core", HEALTH_CONFIG: "core", AUDIT: "audit"}
 _STORED = {REPLAYED_RUNS: "audit", **_PUBLIC}
+_PREFIX_NOTE = "_namespaces/prefix="
+
+_log = logging.getLogger(__name__)
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partitions(table: Table, snapshot: Snapshot) -> set[str]:
+    return {f"PARTITION ({VERSION} = {version})" for version in snapshot.parts.get(table.name, [])}
+
+
+def _noted_catalogs(store: Store) -> list[Catalog]:
+    notes = store.folder.paths(f"{_PREFIX_NOTE}*")
+    return [Catalog(store, note.rpartition("=")[2]) for note in notes]
+
+
+def keep_current(published: Snapshot) -> None:
+    """Show a warehouse's new version wherever SQL has been shown an earlier one."""
+    for catalog in _noted_catalogs(published.store):
+        if not catalog.is_taken():
+            catalog.publish()
+
+
 class Catalog:
     """A warehouse's objects in Spark's catalog. A ``prefix`` keeps several warehouses apart."""
 
-    def __init__(self, warehouse: Warehouse, prefix: str = "") -> None:
+    def __init__(self, store: Store, prefix: str = "") -> None:
         if prefix and not (prefix.isascii() and prefix.isidentifier()):
             raise ValueError(f"a namespace prefix must be a plain identifier, not {prefix!r}")
-        self.store = warehouse.store
-        self.spark = warehouse.store.spark
+        self.store = store
+        self.spark = store.spark
         self.prefix = prefix
+        self._pointer = self.name("audit", "published_versions")
+
+    @classmethod
+    def of(cls, store: Store, prefix: str | None = None) -> Catalog:
+        """The catalog with a chosen prefix; or else the warehouse's last, or if possible none."""
+        if prefix is not None:
+            return cls(store, prefix)
+        for catalog in (*_noted_catalogs(store), cls(store)):
+            if not catalog.is_taken():
+                return catalog
+        own = cls(store, f"warehouse_{zlib.crc32(store.folder.path.encode()):08x}_")
+        _log.warning("SQL's usual names are taken; %s is under %s*", store.folder.path, own.prefix)
+        return own
 
     def name(self, namespace: str, name: str) -> str:
         """The name under which SQL finds an object."""
         return f"{self.prefix}{namespace}.{name}"
 
-    def publish(self) -> None:
-        """Create whatever is absent, and show the warehouse's newest version. Safe to repeat."""
-        current = self.store.snapshot()
-        if current.adopted:
-            raise ValueError("compact the warehouse first: adopted history is not in its folder")
-        for namespace in NAMESPACES:
-            self._create_namespace(namespace)
-        for table in _STORED:
-            self._create_table(table, current)
-        self._point_at(current)
-        for table in _PUBLIC:
-            self._create_view(self._view(table), self._current_rows(table))
-        self._create_view(self.name(*MART), self._mart())
+    def is_taken(self) -> bool:
+        """Whether one of the namespaces belongs to something other than this warehouse."""
+        catalog, names = self.spark.catalog, (self.prefix + name for name in NAMESPACES)
+        present = filter(catalog.databaseExists, names)
+        return any(catalog.getDatabase(n).description != self.store.folder.path for n in present)
+
+    def publish(self) -> Catalog:
+        """Create whatever is absent, and show the warehouse's newest version. Safe to repeat.
+
+        Usually this only adds partitions and moves the pointer. The views are written anew, and hot
+        keys counted, if other history was adopted or the facts have doubled since the last time.
+        """
+        if self.is_taken():
+            raise ValueError(f"a namespace with prefix {self.prefix!r} belongs to something else")
+        if not self.store.folder.exists(_PREFIX_NOTE + self.prefix):
+            self.store.folder.create_text(_PREFIX_NOTE + self.prefix, "")
+
+        version, counted_bytes = self._last_published()
+        shown, current = self.store.snapshot(version), self.store.snapshot()
+        fact_bytes = estimated_bytes(current.read(FACTS))
+        if version and shown.adopted == current.adopted and fact_bytes <= 2 * counted_bytes:
+            self._add_partitions(shown, current)
+        else:
+            self._create_tables(current)
+            self._add_partitions(shown, current)
+            self._point_at(current, progress=(0, 0))
+            for table in _PUBLIC:
+                self._create_view(self._view(table), self._current_rows(table, current))
+            self._create_view(self.name(*MART), self._mart(current))
+            counted_bytes = fact_bytes
+        self._point_at(current, progress=(current.version, counted_bytes))
+        self._drop_partitions(shown, current)
+        return self
 
     def describe(self) -> DataFrame:
         """The five tables and the mart, with the columns and rows that SQL finds in each."""
@@ -74,56 +134,90 @@ class Catalog:
     def _view(self, table: Table) -> str:
         return self.name(_STORED[table], table.name)
 
-    def _create_namespace(self, namespace: str) -> None:
-        name, folder = self.prefix + namespace, self.store.folder.path
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {name} COMMENT {_quoted(folder)}"
-            f" LOCATION {_quoted(f'{folder}/_namespaces/{namespace}')}"
-        )
-        if self.spark.catalog.getDatabase(name).description != folder:
-            raise ValueError(f"namespace {name} belongs to something else; choose another prefix")
-
-    def _create_table(self, table: Table, current: Snapshot) -> None:
-        name = f"{self._view(table)}_versions"
-        self.store.folder.make_folder(table.name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}, {VERSION} int) USING parquet"
-            f" PARTITIONED BY ({VERSION}) LOCATION {_quoted(self.store.table_path(table))}"
-        )
-        if partitions := [f"PARTITION ({VERSION} = {v})" for v in current.folders(table)]:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
-
-    def _create_view(self, name: str, statement: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
-
-    def _point_at(self, current: Snapshot) -> None:
-        oldest = [f"{min(current.folders(t), default=0)} AS {t.name}" for t in _STORED]
+    def _last_published(self) -> tuple[int, int]:
+        """The version that is wholly shown, and the size of the facts when the views were made."""
+        if not self.spark.catalog.tableExists(self._pointer):
+            return 0, 0
+        return json.loads(self.spark.catalog.getTable(self._pointer).description)
+
+    def _create_tables(self, current: Snapshot) -> None:
+        folder = self.store.folder
+        for namespace in NAMESPACES:
+            self.spark.sql(
+                f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{namespace}"
+                f" COMMENT {_quoted(folder.path)}"
+                f" LOCATION {_quoted(f'{folder.path}/_namespaces/{namespace}')}"
+            )
+        for table in _STORED:
+            create = f"CREATE TABLE IF NOT EXISTS {self._view(table)}"
+            folder.make_folder(table.name)
+            self.spark.sql(
+                f"{create}_versions ({table.schema}, {VERSION} int) USING parquet"
+                f" PARTITIONED BY ({VERSION}) LOCATION {_quoted(self.store.table_path(table))}"
+            )
+            if path := current.adopted.get(table.name):
+                self.spark.sql(
+                    f"{create}_adopted ({table.schema}) USING parquet LOCATION {_quoted(path)}"
+                )
+
+    def _add_partitions(self, shown: Snapshot, current: Snapshot) -> None:
+        for table in _STORED:
+            if added := " ".join(_partitions(table, current) - _partitions(table, shown)):
+                name = f"{self._view(table)}_versions"
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+
+    def _drop_partitions(self, shown: Snapshot, current: Snapshot) -> None:
+        """Forget the versions that no longer count. The tables are external, so no file goes."""
+        for table in _STORED:
+            if gone := ", ".join(_partitions(table, shown) - _partitions(table, current)):
+                self.spark.sql(f"ALTER TABLE {self._view(table)}_versions DROP IF EXISTS {gone}")
+
+    def _create_view(self, name: str, statement: str, comment: str = "") -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_quoted(comment)} AS {statement}")
+
+    def _point_at(self, current: Snapshot, progress: tuple[int, int]) -> None:
+        none = current.version + 1
+        oldest = [f"{min(current.folders(t), default=none)} AS {t.name}" for t in _STORED]
         statement = f"SELECT {current.version} AS newest, {', '.join(oldest)}"
-        self._create_view(self.name("audit", "published_versions"), statement)
+        self._create_view(self._pointer, statement, json.dumps(progress))
 
-    def _published_rows(self, table: Table) -> str:
-        published = self.name("audit", "published_versions")
+    def _published_rows(self, table: Table, current: Snapshot) -> str:
+        stored = f"SELECT * FROM {self._view(table)}_versions"
+        if table.name in current.adopted:
+            stored += f" UNION ALL SELECT *, {ADOPTED_VERSION} FROM {self._view(table)}_adopted"
         return f"""(
-            SELECT * FROM {self._view(table)}_versions
-            WHERE {VERSION} >= (SELECT {table.name} FROM {published})
-              AND {VERSION} <= (SELECT newest FROM {published}))"""
+            SELECT * FROM ({stored})
+            WHERE {VERSION} >= (SELECT {table.name} FROM {self._pointer})
+              AND {VERSION} <= (SELECT newest FROM {self._pointer}))"""
 
-    def _current_rows(self, table: Table) -> str:
+    def _current_rows(self, table: Table, current: Snapshot) -> str:
         columns = ", ".join(column for column in table.columns if column not in STATION_LINEAGE)
-        statement = f"SELECT {columns} FROM {self._published_rows(table)} AS stored"
+        statement = f"SELECT {columns} FROM {self._published_rows(table, current)} AS stored"
         if table.retired is None:
             return statement
         return f"""{statement}
-            LEFT ANTI JOIN {self._published_rows(table.retired)} AS replay
+            LEFT ANTI JOIN {self._published_rows(table.retired, current)} AS replay
               ON stored.run_id = replay.run_id AND stored.{VERSION} < replay.{VERSION}"""
 
-    def _mart(self) -> str:
+    def _join(
+        self, current: Snapshot, table: Table, key: str, spread_by: str, *columns: str
+    ) -> str:
+        """Join a table to the facts. If it is too large to broadcast, hot keys are salted."""
+        is_small = fits_broadcast(current.read(table))
+        hot = None if is_small else hot_groups(current.read(FACTS), [key])
+        wanted, condition = [f"{key} AS key", *columns], f"{key} = {table.name}.key"
+        if hot:
+            wanted.append(f"explode(sequence(0, {hot.salts} - 1)) AS salt")
+            condition += f" AND pmod(xxhash64({spread_by}), {hot.salts}) = {table.name}.salt"
+        rows = f"SELECT {', '.join(wanted)} FROM {self._view(table)}"
+        return f"JOIN ({rows}) AS {table.name} ON {condition}"
+
+    def _mart(self, current: Snapshot) -> str:
         thresholds = (f"(SELECT {c} FROM {self._view(HEALTH_CONFIG)})" for c in THRESHOLD_COLUMNS)
         return f"""
             SELECT {", ".join(STORED_COLUMNS)},
                    {health_rule(*thresholds)} AS health_status,
                    {FILL_RATIO_RULE} AS bike_fill_ratio
             FROM {self._view(FACTS)}
-            JOIN {self._view(STATIONS)} USING (station_id)
-            LEFT JOIN (SELECT run_id, {", ".join(MEASURES)} FROM {self._view(WEATHER)})
-                USING (run_id)"""
+            {self._join(current, STATIONS, "station_id", "run_id", *STATION_ATTRIBUTES)}
+            LEFT {self._join(current, WEATHER, "run_id", "station_id", *MEASURES)}"""

@@ -7,17 +7,24 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockledger.operators import landing
-from dockledger.operators.joins import look_up_runs
+from dockledger.operators.joins import key_ranges, of_runs
 from dockledger.session import materialize
 from dockledger.sources.data_folder import DataFolder
+from dockledger.sources.files import Folder
 from dockledger.sources.formats import JSON_LINES
-from dockledger.sources.store import ADOPTED_VERSION, Draft, Store
+from dockledger.sources.store import ADOPTED_VERSION, Draft, Snapshot, Store
 from dockledger.sources.tables import RAW_FILES, RAW_MANIFESTS, Table
 
-FILES = replace(RAW_FILES, types=RAW_FILES.types | {"landed_by": "bigint"})
+# Files that the zone began with have neither of the added columns.
+FILES = replace(
+    RAW_FILES,
+    types=RAW_FILES.types | {"landed_by": "bigint", "sha256": "string"},
+    looked_up_by="run_id",
+)
 MANIFESTS = replace(RAW_MANIFESTS, file_format=JSON_LINES)
 REFUSALS = Table(
     "refused_captures",
@@ -32,6 +39,14 @@ REFUSALS = Table(
 QUARANTINE = Table("quarantined_documents", RAW_FILES.types | {"reason": "string"})
 
 
+def _digests(zone: Snapshot, near: Column, runs: DataFrame) -> DataFrame:
+    """The ``sha256`` of these runs' files. Only files that the zone began with have to be read."""
+    own = of_runs(zone.read(FILES, after=ADOPTED_VERSION, keys=near), runs)
+    adopted = of_runs(replace(zone, parts={}).read(FILES, keys=near), runs)
+    digested = own.union(adopted.withColumn("sha256", landing.digest("body")))
+    return digested.select("run_id", "source_name", "sha256")
+
+
 class RawZone:
     """Landed files, their runs' manifests, and the log of refused captures."""
 
@@ -50,6 +65,20 @@ class RawZone:
             draft.publish()
         return self
 
+    def take_over(self, other: DataFolder) -> RawZone:
+        """Like ``begin_with``; a zone that began elsewhere copies in the runs that it lacks."""
+        current = self.begin_with(other).store.snapshot()
+        own_folder = self.store.folder.path.rpartition("/")[0]
+        followed = {own_folder, current.adopted.get(MANIFESTS.name, "").rpartition("/")[0]}
+        if Folder(other.spark, other.folder).path not in followed and other.has(MANIFESTS):
+            manifests = other.manifests.join(current.read(MANIFESTS), "run_id", "left_anti")
+            files = of_runs(other.raw_files, manifests).join(
+                current.read(FILES), ["run_id", "source_name"], "left_anti"
+            )
+            files = files.withColumns({"landed_by": F.lit(None), "sha256": landing.digest("body")})
+            Draft(current).append(FILES, files).append(MANIFESTS, manifests).publish()
+        return self
+
     @property
     def files(self) -> DataFrame:
         """One row per run and source, with the capture that it was ``landed_by`` if known."""
@@ -81,10 +110,10 @@ class RawZone:
     def land_into(draft: Draft, captures: DataFrame) -> DataFrame:
         """``land``, for a caller that publishes the draft itself."""
         described = materialize(landing.describe_captures(captures))
-        landed = look_up_runs(draft.base.read(FILES), described.select("run_id").distinct())
-        outcomes = landing.landing_outcomes(described, landed)
+        near, runs = key_ranges(described, "run_id"), described.select("run_id").distinct()
+        outcomes = landing.landing_outcomes(described, _digests(draft.base, near, runs))
         refused = landing.refusals(outcomes).join(
-            draft.base.read(REFUSALS), ["capture_id", "source_name"], "left_anti"
+            draft.base.read(REFUSALS, keys=near), ["capture_id", "source_name"], "left_anti"
         )
         draft.append(FILES, landing.new_files(captures, outcomes)).append(REFUSALS, refused)
         return outcomes

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.sources.data_folder import DataFolder
+from dockledger.sources.data_folder import DataFolder, Mark, files_mark
 from dockledger.sources.files import Folder
-from dockledger.sources.tables import HEALTH_CONFIG, StagedRuns, Table
+from dockledger.sources.tables import HEALTH_CONFIG, STAGED_RUNS, StagedRuns, Table
 from dockledger.zones import raw, staging, warehouse
 from dockledger.zones.workspace import Workspace
 
@@ -12,9 +12,10 @@ from dockledger.zones.workspace import Workspace
 class WorkspaceData(DataFolder):
     """A workspace's zones as of one moment. Tables that they lack are read from plain files."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None) -> None:
+        super().__init__(spark, folder, run_id)
         self.workspace = Workspace(spark, self.folder)
+        self._staging = self.workspace.staging.store.snapshot()
         zones = (
             (self.workspace.raw.store.snapshot(), (raw.FILES, raw.MANIFESTS)),
             (self.workspace.warehouse.snapshot(), (*warehouse.HISTORY, HEALTH_CONFIG)),
@@ -33,19 +34,34 @@ class WorkspaceData(DataFolder):
             raise ValueError(f"{self.folder} is a workspace; to change it, give it as work_dir too")
         return super().path(table)
 
-    def read(self, table: Table) -> DataFrame:
+    def _scan(self, table: Table) -> DataFrame:
         if table.name not in self._stored:
-            return super().read(table)
+            return super()._scan(table)
         snapshot, stored = self._stored[table.name]
         return table.conform(snapshot.read(stored))
 
+    def read_since(self, table: Table, seen: Mark | None) -> tuple[DataFrame, Mark]:
+        after = (seen or {}).get("version", -1)
+        if table is STAGED_RUNS and self._staging.has(staging.OUTCOMES):
+            runs = staging.read_staged(self._staging, after).runs
+            return runs, {"version": self._staging.version}
+        if table.name not in self._stored:
+            return super().read_since(table, seen)
+        snapshot, stored = self._stored[table.name]
+        mark = {"version": snapshot.version}
+        if adopted := snapshot.adopted.get(table.name):
+            mark |= files_mark(self.spark, adopted, seen)[0]
+        same_history = seen and seen.get("files") == mark.get("files")
+        return table.conform(snapshot.read(stored, after if same_history else -1)), mark
+
     @property
     def staged(self) -> StagedRuns:
-        area = self.workspace.staging
-        return area.staged() if area.store.snapshot().has(staging.OUTCOMES) else super().staged
+        if self._staging.has(staging.OUTCOMES):
+            return staging.read_staged(self._staging)
+        return super().staged
 
 
-def open_data(spark: SparkSession, folder: str) -> DataFolder:
-    """A job's input, from a folder of plain tables or from a workspace."""
+def open_data(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFolder:
+    """A job's input, from a folder of plain tables or from a workspace: all runs, or just one."""
     is_workspace = Folder(spark, folder).last_match("{raw,staging,warehouse}/_versions")
-    return WorkspaceData(spark, folder) if is_workspace else DataFolder(spark, folder)
+    return (WorkspaceData if is_workspace else DataFolder)(spark, folder, run_id)

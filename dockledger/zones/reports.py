@@ -6,15 +6,20 @@ Only runs that pass all their checks get a summary and a queue. The others stay
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.functions.health import STATUSES
+from dockledger.functions.geo import ServiceArea
+from dockledger.functions.health import STATUSES, Thresholds, is_constrained
 from dockledger.operators import quality, run_reports
-from dockledger.operators.joins import of_runs
+from dockledger.operators.joins import look_up
+from dockledger.operators.mart import locate
 from dockledger.session import materialize
+from dockledger.sources.data_folder import DataFolder
+from dockledger.sources.exports import Export
 from dockledger.sources.formats import CSV, JSON_LINES
 from dockledger.sources.store import Draft
 from dockledger.sources.tables import Table
 
 SUMMARY_COUNTS = ("station_count", *STATUSES)
+LATEST_RUN = "latest_run"
 
 _REPORTED_AGAIN = Table("rereported_runs", {"run_id": "string"})
 RUN_OUTCOMES = Table(
@@ -61,6 +66,17 @@ ATTENTION = Table(
     CSV,
     _REPORTED_AGAIN,
 )
+ATTENTION_QUEUE = Table("attention_queue", ATTENTION.types | {"station_id": "string"})
+HEALTH_SHARE = Table(
+    "health_share",
+    {
+        "run_id": "string",
+        "health_status": "string",
+        "stations": "bigint",
+        "station_pct": "double",
+        "status_rank": "int",
+    },
+)
 DAILY_METRICS = Table(
     "quality_metrics",
     {
@@ -82,10 +98,39 @@ def summaries(gated: DataFrame) -> DataFrame:
     return gated.where("passed").withColumn("health_breakdown", run_reports.health_breakdown())
 
 
-def attention(health: DataFrame, gated: DataFrame) -> DataFrame:
+def attention(inspected: DataFrame, gated: DataFrame) -> DataFrame:
     """The rows of ``ATTENTION`` for runs that passed the gate, each run's together and in order."""
-    top = of_runs(run_reports.attention_top(health.where("is_known")), gated.where("passed"))
-    return top.repartition("run_id").sortWithinPartitions("run_id", "queue_position")
+    constrained = inspected.where(F.col("is_known") & is_constrained())
+    blocked = gated.where(~F.col("passed")).select("run_id")
+    passing = look_up(constrained, blocked, "run_id", "left_anti", spread_by="station_id")
+    return run_reports.attention_top(passing).sortWithinPartitions("run_id", "queue_position")
+
+
+def for_reports(inspected: DataFrame) -> DataFrame:
+    """Store the few columns of inspected facts that reports need, so that they are joined once."""
+    name_if_listed = F.when(is_constrained(), F.col("station_name")).alias("station_name")
+    findings = ("is_known", "is_negative", "is_misplaced", "health_status")
+    counts = ("capacity", *quality.CHECKED_COUNTS)
+    return materialize(inspected.select("run_id", "station_id", name_if_listed, *findings, *counts))
+
+
+def publish_run(export: Export, run: DataFolder, thresholds: Thresholds, area: ServiceArea) -> None:
+    """Check the one run that a data folder shows, and make its reports all that is exported.
+
+    If the run fails a check, as an unknown one does, a ``QualityError`` leaves the export as it is.
+    """
+    facts = materialize(run.classified(thresholds))
+    inspected = quality.inspect_facts(locate(facts, run.stations, keep_orphans=True), area)
+    gated = quality.assert_run_passes(inspected, run.run_id)
+    export.publish_together(
+        {
+            SUMMARIES: summaries(gated),
+            ATTENTION: attention(inspected, gated),
+            CHECK_RESULTS: quality.check_results(gated),
+            HEALTH_SHARE: run_reports.health_share(inspected),
+            ATTENTION_QUEUE: run_reports.attention_queue(facts, run.stations),
+        }
+    )
 
 
 def report_runs(draft: Draft, progress: DataFrame, inspected: DataFrame) -> Draft:

@@ -3,11 +3,13 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockledger.operators import sampling
 from dockledger.session import materialize
+from dockledger.sources.document_folder import as_captures
+from dockledger.sources.exports import Export
 from dockledger.sources.formats import JSON_LINES
-from dockledger.sources.store import Snapshot, Store
 from dockledger.sources.tables import RAW_FILES, Table
 
 DOCUMENTS = replace(RAW_FILES, name="sample_documents", file_format=JSON_LINES)
@@ -15,6 +17,7 @@ PROVENANCE = Table(
     "sample_provenance",
     {
         "run_id": "string",
+        "captured_at": "timestamp",
         "sampled_at": "timestamp",
         "description": "string",
         "station_count": "bigint",
@@ -25,14 +28,23 @@ PROVENANCE = Table(
 )
 
 
-def refresh(store: Store, files: DataFrame, manifests: DataFrame, station_limit: int) -> Snapshot:
-    """Replace the store's sample and its provenance, together."""
+def refresh(sample: Export, files: DataFrame, manifests: DataFrame, station_limit: int) -> None:
+    """Replace the sample's documents and its provenance, together."""
     samples = materialize(
         sampling.sample_documents(sampling.sample_runs(files, manifests, station_limit))
     )
-    return (
-        store.draft()
-        .overwrite(DOCUMENTS, sampling.sample_files(samples))
-        .overwrite(PROVENANCE, sampling.provenance(samples, manifests, station_limit))
-        .publish()
+    sample.publish_together(
+        {
+            DOCUMENTS: sampling.sample_files(samples),
+            PROVENANCE: sampling.provenance(samples, manifests, station_limit),
+        }
     )
+
+
+def read_captures(sample: Export) -> DataFrame:
+    """Each sampled run as a capture at its original time. A document that is lost is null in it."""
+    if not sample.exists():
+        raise FileNotFoundError(f"there is no sample in {sample.path}")
+    runs = sample.read(PROVENANCE).select("run_id", "captured_at")
+    files = runs.join(sample.read(DOCUMENTS), "run_id", "left")
+    return materialize(as_captures(files, sample.path, captured_at=F.col("captured_at")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.operators import feeds
-from dockledger.operators.joins import stacked
+from dockledger.operators.joins import key_ranges, stacked
 from dockledger.sources import tables
 from dockledger.sources.formats import CSV
 from dockledger.sources.store import Snapshot, Store
@@ -29,6 +29,14 @@ def _flat_tables(staged: StagedRuns) -> dict[Table, DataFrame]:
     return {STATIONS: staged.stations, STATUS: staged.status, WEATHER: staged.weather}
 
 
+def read_staged(snapshot: Snapshot, after: int = -1) -> StagedRuns:
+    """The runs in a snapshot of a staging area; with ``after``, only those of later versions."""
+    runs = snapshot.read(OUTCOMES, after).where(F.col("outcome") == feeds.STAGED)
+    # CSV cannot tell empty text from null, but a run id is never null.
+    flat = [snapshot.read(t, after).fillna({"run_id": ""}) for t in (STATIONS, STATUS, WEATHER)]
+    return StagedRuns(runs.drop("outcome"), *flat)
+
+
 class StagingArea:
     """Runs that wait to be loaded, and the reason for each run that could not be staged."""
 
@@ -41,23 +49,22 @@ class StagingArea:
         return self.store.read(OUTCOMES)
 
     def stage(self, files: DataFrame, manifests: DataFrame) -> StagedRuns:
-        """Stage these runs in place of their earlier rows, and return them as read back."""
+        """Stage these runs in place of their earlier rows.
+
+        The rows are returned as they were written, so that a load need not parse the CSV.
+        """
         outcomes, staged = feeds.stage_runs(files, manifests)
-        draft = self.store.draft().upsert(OUTCOMES, outcomes)
+        draft = self.store.draft()
+        near = key_ranges(outcomes, "run_id") if draft.base.has(OUTCOMES) else None
+        draft.retire(outcomes, [OUTCOMES], near).append(OUTCOMES, outcomes)
         for table, rows in _flat_tables(staged).items():
             draft.append(table, rows)
-        return self._read(draft.publish(), after=draft.base.version)
+        draft.publish()
+        return staged
 
     def staged(self) -> StagedRuns:
         """All runs that are staged."""
-        return self._read(self.store.snapshot())
-
-    @staticmethod
-    def _read(snapshot: Snapshot, after: int = -1) -> StagedRuns:
-        runs = snapshot.read(OUTCOMES, after).where(F.col("outcome") == feeds.STAGED)
-        # CSV cannot tell empty text from null, but a run id is never null.
-        flat = [snapshot.read(t, after).fillna({"run_id": ""}) for t in (STATIONS, STATUS, WEATHER)]
-        return StagedRuns(runs.drop("outcome"), *flat)
+        return read_staged(self.store.snapshot())
 
     def report(self) -> DataFrame:
         """Every run's outcome and, if it is staged, how many rows it has in each table."""

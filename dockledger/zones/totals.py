@@ -12,7 +12,8 @@ from dockledger.operators.mart import classify
 from dockledger.session import materialize
 from dockledger.sources.store import Draft, Store
 from dockledger.sources.tables import Table
-from dockledger.zones.warehouse import FACTS, Warehouse
+from dockledger.zones.warehouse import Warehouse
+from dockledger.zones.warehouse_tables import FACTS
 
 STATION_TOTALS = Table("station_totals", {"station_id": "string"} | dict.fromkeys(TOTALS, "bigint"))
 

@@ -7,50 +7,26 @@ of a run replaces that run's facts and audit row instead of adding to them.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds
+from dockledger.functions.health import DEFAULT_THRESHOLDS, ThresholdChange, Thresholds
 from dockledger.operators import mart, merging, validation
-from dockledger.sources import tables
+from dockledger.operators.joins import fits_broadcast, key_ranges
 from dockledger.sources.data_folder import DataFolder
 from dockledger.sources.store import Draft, Snapshot, Store
 from dockledger.sources.tables import HEALTH_CONFIG, StagedRuns, Table
-
-REPLAYED_RUNS = Table("replayed_runs", {"run_id": "string"})
-STATIONS = replace(tables.DIM_STATION, types=tables.DIM_STATION.types | merging.STATION_LINEAGE)
-FACTS = replace(tables.FACT_STATUS, retired=REPLAYED_RUNS)
-WEATHER = replace(tables.FACT_WEATHER, retired=REPLAYED_RUNS)
-AUDIT = replace(tables.LOADED_RUNS, retired=REPLAYED_RUNS)
-HISTORY = (STATIONS, FACTS, WEATHER, AUDIT)
-
-# Runs of adopted history that have facts but no audit row. With this list, a load can tell a
-# replay from a new run without scanning the facts.
-_UNAUDITED = Table("unaudited_runs", {"run_id": "string"}, retired=REPLAYED_RUNS)
-REJECTIONS = Table(
-    "load_rejections",
-    {
-        "run_id": "string",
-        "table_name": "string",
-        "rule_name": "string",
-        "column_name": "string",
-        "violations": "bigint",
-    },
-    retired=Table("revalidated_runs", {"run_id": "string"}),
-)
-STATION_VERSIONS = Table(
-    "station_versions",
-    {
-        "station_id": "string",
-        "version_number": "int",
-        **tables.STATION_ATTRIBUTES,
-        "valid_from": "timestamp",
-        "valid_to": "timestamp",
-        "sightings": "bigint",
-    },
+from dockledger.zones.catalog import Catalog, keep_current
+from dockledger.zones.warehouse_tables import (
+    AUDIT,
+    FACTS,
+    HISTORY,
+    REJECTIONS,
+    STATIONS,
+    UNAUDITED,
+    WEATHER,
 )
 
 
@@ -58,7 +34,7 @@ class Warehouse:
     """The warehouse in one folder. It keeps no state outside of that folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.store = Store(spark, root)
+        self.store = Store(spark, root, on_publish=keep_current)
 
     def create(
         self, history: DataFolder | None = None, adopt: Sequence[Table] = HISTORY
@@ -83,10 +59,14 @@ class Warehouse:
         if run_ids := [history.read(t).select("run_id") for t in (FACTS, WEATHER) if t in adopted]:
             audit = history.audit if AUDIT in adopted else AUDIT.empty(self.store.spark)
             with_facts = reduce(DataFrame.union, run_ids).distinct()
-            draft.append(_UNAUDITED, with_facts.join(audit, "run_id", "left_anti"))
+            draft.append(UNAUDITED, with_facts.join(audit, "run_id", "left_anti"))
         draft.publish()
         return self
 
+    def serve_sql(self, prefix: str | None = None) -> Catalog:
+        """Show the tables and the mart to SQL, now and after every later change."""
+        return Catalog.of(self.store, prefix).publish()
+
     def snapshot(self) -> Snapshot:
         """All tables as of one moment."""
         return self.store.snapshot()
@@ -101,22 +81,23 @@ class Warehouse:
         row = self.store.read(HEALTH_CONFIG).select(*mart.THRESHOLD_COLUMNS).first()
         return Thresholds(*row) if row else DEFAULT_THRESHOLDS
 
-    def set_thresholds(self, thresholds: Thresholds) -> None:
+    def set_thresholds(self, change: Thresholds | ThresholdChange) -> None:
         """Store new thresholds. They apply to all runs, however old, and no fact is rewritten."""
-        if thresholds != self.thresholds():
+        stored = self.thresholds()
+        if (thresholds := stored.updated(change)) != stored:
             config = mart.config_row(self.store.spark, thresholds)
             self.store.draft().overwrite(HEALTH_CONFIG, config).publish()
 
-    def load(self, staged: StagedRuns) -> Load:
+    def load(self, staged: StagedRuns, load_name: str | None = None) -> Load:
         """Load all valid runs together, or nothing if this fails, and record the rejected ones."""
         draft = self.store.draft()
-        load = Load(draft, staged).add_all()
+        load = Load(draft, staged, load_name).add_all()
         draft.publish()
         return load
 
     def compact(self) -> None:
         """Rewrite the history into one folder per table, without the rows that replays hide."""
-        self.store.compact(*HISTORY)
+        self.store.compact(*HISTORY, UNAUDITED)
 
     def copy_in_history(self) -> None:
         """Store any adopted history in the warehouse's own folder, so that it stands alone."""
@@ -142,7 +123,9 @@ class Load:
         stored = self.before.read(STATIONS)
         merged = merging.upsert_stations(stored, self.accepted.stations, self.name)
         self.draft.overwrite(STATIONS, merged)
-        self.draft.retire(self.accepted.runs, listed_in=[AUDIT, _UNAUDITED])
+        is_short = fits_broadcast(self.before.read(AUDIT).select("run_id"))
+        near = None if is_short else key_ranges(self.accepted.runs, "run_id")
+        self.draft.retire(self.accepted.runs, [AUDIT, UNAUDITED], near)
         self.draft.append(FACTS, self.accepted.status)
         return self
 

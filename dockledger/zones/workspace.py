@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.operators import landing, mart, quality
 from dockledger.operators.feeds import STAGED
-from dockledger.operators.joins import look_up_runs, of_runs, stacked
+from dockledger.operators.joins import key_ranges, of_runs, stacked
 from dockledger.operators.run_reports import run_slice
 from dockledger.session import materialize, work_folder
+from dockledger.sources.exports import Export
 from dockledger.sources.store import Store
 from dockledger.sources.tables import Table
 from dockledger.zones import reports
 from dockledger.zones.raw import RawZone
 from dockledger.zones.staging import StagingArea
-from dockledger.zones.warehouse import FACTS, STATIONS, Load, Warehouse
+from dockledger.zones.warehouse import Load, Warehouse
+from dockledger.zones.warehouse_tables import FACTS, STATIONS
 
 SKIPPED_RUNS = Table("skipped_runs", {"run_id": "string", "reason": "string"})
 
@@ -42,7 +44,8 @@ class Workspace:
         self.staging = StagingArea(spark, self.path("staging"))
         self.warehouse = Warehouse(spark, self.path("warehouse"))
         self.reports = self.store("reports")
-        self.exports = self.store("exports")
+        self.checks = self.store("checks")
+        self.sample = Export(spark, self.path("sample"))
 
     def path(self, name: str) -> str:
         """A folder inside the workspace."""
@@ -52,6 +55,10 @@ class Workspace:
         """A set of tables inside the workspace."""
         return Store(self.spark, self.path(name))
 
+    def export(self, name: str) -> Export:
+        """A folder for outside tools, at the fixed path ``exports/<name>``."""
+        return Export(self.spark, self.path(f"exports/{name}"))
+
     def process_captures(
         self, captures: DataFrame, run_id: str | None = None, area: ServiceArea = DEFAULT_AREA
     ) -> DataFrame:
@@ -66,8 +73,9 @@ class Workspace:
         self.raw.write_manifests(outcomes)
 
         complete = outcomes.where("is_complete").select("run_id").distinct()
-        manifests = materialize(look_up_runs(self.raw.manifests, complete))
-        staged = self.staging.stage(look_up_runs(self.raw.files, manifests), manifests)
+        near = key_ranges(complete, "run_id")
+        manifests = materialize(of_runs(self.raw.manifests.where(near), complete))
+        staged = self.staging.stage(of_runs(self.raw.files.where(near), manifests), manifests)
 
         load = self.warehouse.create().load(staged)
         loaded = self.warehouse.snapshot()

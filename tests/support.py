@@ -1,15 +1,15 @@
 """Comparing Spark's results with SQL statements and with plain Python rows."""
 
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.plans.statements import statement
 
@@ -89,3 +89,27 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         result.explain()
     return printed.getvalue()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all that runs inside the block, intermediate results included."""
+    bus = spark._jsc.sc().listenerBus()
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest() -> int:
+        bus.waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    plans, before = [], newest()
+    yield plans
+    for execution in map(store.execution, range(before + 1, newest() + 1)):
+        plans.append(execution.get().physicalPlanDescription())
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles could not skip."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

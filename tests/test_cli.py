@@ -6,9 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from dockledger import Thresholds
 from dockledger.cli import main
 from dockledger.session import shared_folder
-from tests.made_up import fact, station
+from dockledger.zones.workspace import Workspace
+from tests.made_up import at, capture, documents, fact, listing, reading, station
 
 
 @pytest.fixture
@@ -35,6 +37,30 @@ def test_exit_status_tells_a_failed_run_from_bad_flags(data_dir, capsys):
     assert stopped.value.code == 2
 
 
+def test_one_flag_keeps_the_other_threshold_and_a_failed_run_exits_1(
+    spark, tables, work_dir, capsys
+):
+    good, bad = (documents([listing("a")], [reading("a", bikes)]) for bikes in (9, -1))
+    data = tables(feed_captures=[capture(1, "good", at(), good), capture(2, "bad", at(), bad)])
+    command = ["snapshot_run_end_to_end", data.folder, "--work-dir", work_dir, "--run-id"]
+
+    assert main([*command, "good", "--low-bikes", "5", "--low-docks", "8"]) == 0
+    assert main([*command, "bad", "--low-bikes", "6"]) == 1
+
+    assert "nonnegative_inventory" in capsys.readouterr().err
+    assert Workspace(spark, work_dir).warehouse.thresholds() == Thresholds(6, 8)
+    assert main([*command, "unknown"]) == 1
+
+
+def test_publishing_a_run_that_fails_keeps_the_last_reports(data_dir, work_dir):
+    command = ["publish_run", data_dir, "--work-dir", work_dir, "--run-id"]
+
+    assert [main([*command, run_id]) for run_id in ("good", "bad", "' OR 1 --")] == [0, 1, 1]
+
+    files = Path(work_dir).glob("exports/latest_run/run_summaries/*.json")
+    assert json.loads("".join(file.read_text() for file in files))["run_id"] == "good"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -123,18 +123,32 @@ def test_sample_keeps_whole_records_and_replaces_the_last_one(spark, awkward_dir
     described = landing.refresh_sample(spark, awkward_dir, work_dir)
 
     assert values(described, *described.columns) == sorted(summary)
-    store = Workspace(spark, work_dir).store("sample")
-    stored = values(store.read(samples.DOCUMENTS), "run_id", "source_name", "body")
+    sample = Workspace(spark, work_dir).sample
+    stored = values(sample.read(samples.DOCUMENTS), "run_id", "source_name", "body")
     assert len(stored) == len(wanted)
     assert {(run, feed): by_hand.parse(body) for run, feed, body in stored} == wanted
     assert all(body == files[run][feed] for run, feed, body in stored if feed == "weather")
-    counts = values(store.read(samples.PROVENANCE), "run_id", "station_count", "status_count")
+    counts = values(sample.read(samples.PROVENANCE), "run_id", "station_count", "status_count")
     assert counts == sorted(row[:3] for row in summary)
     assert values(provenance.where("run_id = 'extra'"), "url", "station_count") == [
         (f"https://feeds.example/{feed}", 0) for feed in FEEDS
     ]
 
 
+def test_sample_keeps_values_letter_for_letter(spark, tables, work_dir):
+    record = '{"station_id": 7.0, "n": [20.0, 1e400, -0, 0.%s], "s": "\\u00e9 ]},"}' % ("12" * 20)
+    feed = f'{{"x": [], "stations": [ {record} ,\n 2]}}'
+    text = f' {{"v" : 1.50, "data": 1, "d\\u0061ta": {feed}, "z": 1E2}}'
+    data = tables(**landed_run("r", at(), documents([], [], station_information=text)))
+
+    described = landing.refresh_sample(spark, data.folder, work_dir, station_limit=1)
+
+    assert values(described, "station_count", "last_station_id") == [(1, None)]
+    stored = Workspace(spark, work_dir).sample.read(samples.DOCUMENTS)
+    wanted = f'{{"v":1.50,"data":{{"stations":[{record}]}},"z":1E2}}'
+    assert dict(values(stored, "source_name", "body"))["station_information"] == wanted
+
+
 def test_negative_station_limit_is_refused(spark, small_dir):
     with pytest.raises(ValueError, match="station_limit"):
         landing.refresh_sample(spark, small_dir, station_limit=-1)

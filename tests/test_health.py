@@ -1,14 +1,15 @@
 """The health rule and the six checks at their limits, against values worked out by hand."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 from dockledger import Thresholds
 from dockledger.operators import quality
 from dockledger.operators.mart import locate
-from dockledger.plans import health
+from dockledger.plans import drills, health
 from dockledger.plans import quality as quality_jobs
-from dockledger.zones import reports
-from dockledger.zones.workspace import Workspace
 from tests.made_up import at, audit, fact, station
 from tests.support import values
 
@@ -109,9 +110,10 @@ def test_exports_are_replaced_whole_and_metrics_by_day(spark, tables, work_dir):
             loaded_runs=[audit(run_id, at(24 * day)) for run_id, day, _ in runs],
         )
         quality_jobs.export_run_summaries(spark, data.folder, work_dir)
+        quality_jobs.export_attention_top(spark, data.folder, work_dir)
         return quality_jobs.quality_metrics_daily(spark, data.folder, work_dir)
 
-    publish(("first", 0, 9), ("second", 1, 9))
+    publish(("first", 0, 9), ("second", 1, 1))
     metrics = publish(("second", 1, -1), ("third", 1, 0))
 
     inventory = metrics.where("check_name = 'nonnegative_inventory'")
@@ -119,5 +121,31 @@ def test_exports_are_replaced_whole_and_metrics_by_day(spark, tables, work_dir):
         (at(0).date(), 1, None),
         (at(24).date(), 2, "second"),
     ]
-    (summary,) = Workspace(spark, work_dir).exports.read(reports.SUMMARIES).collect()
-    assert tuple(summary) == ("third", 1, {"low_bikes": 1})
+    exports = Path(work_dir) / "exports"
+    summaries = "".join(file.read_text() for file in exports.glob("run_summaries/**/*.json"))
+    wanted = {"run_id": "third", "station_count": 1, "health_breakdown": {"low_bikes": 1}}
+    assert json.loads(summaries) == wanted
+    listed = spark.read.csv(str(exports / "attention_top"), header=True, recursiveFileLookup=True)
+    assert values(listed, "run_id") == [("third",)]
+
+
+def test_a_second_run_replaces_the_first_and_a_failing_one_nothing(spark, tables):
+    facts = [
+        *(fact("large", name, bikes=bikes) for name, bikes in zip("abc", (0, 1, 9))),
+        *(fact("calm", name) for name in "ab"),
+        fact("small", "a"),
+        fact("broken", "orphan"),
+    ]
+    data = tables(dim_station=[*map(station, "abc")], fact_station_status=facts)
+
+    seen = drills.publish_named_run(spark, data.folder)
+
+    shown = ("requested_run_id", "succeeded", "published_run_id", "low_bikes", "queue_position")
+    assert values(seen, "call_number", *shown, "station_name") == [
+        (1, "large", True, "large", 2, 1, "Stop a"),
+        (1, "large", True, "large", 2, 2, "Stop b"),
+        (2, "calm", True, "calm", 0, 0, None),
+        (3, "broken", False, "calm", 0, 0, None),
+    ]
+    only_broken = drills.publish_named_run(spark, tables(fact_station_status=facts[-1:]).folder)
+    assert values(only_broken, "call_number", *shown) == [(3, "broken", False, None, None, 0)]

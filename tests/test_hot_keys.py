@@ -1,11 +1,12 @@
 """A key with much of the data is spread over tasks, and that changes no result."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from dockledger.operators.joins import join_back, look_up, look_up_runs
+from dockledger.operators.joins import join_back, key_ranges, look_up, look_up_runs
 from dockledger.operators.ordered import (
     OrderedGroups,
     following,
@@ -14,9 +15,13 @@ from dockledger.operators.ordered import (
     previous,
     running_count,
 )
-from dockledger.plans import health
+from dockledger.plans import health, quality
 from dockledger.sources.data_folder import DataFolder
-from tests.support import assert_same, physical_plan
+from dockledger.sources.store import Store
+from dockledger.streaming.health import STATION_REPORTS
+from dockledger.zones.raw import RawZone
+from tests.made_up import at, capture, documents, fact, station
+from tests.support import assert_same, executed_plans, physical_plan, rows_scanned
 
 SPLIT_TINY_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -103,3 +108,87 @@ def test_filters_and_limits_are_applied_early(spark, small_dir, settings):
     assert "25, Partial" in physical_plan(health.attention_top(spark, small_dir))
     persistent = physical_plan(health.persistent_constraints(spark, small_dir))
     assert "TakeOrderedAndProject" in persistent and "snapshot_at" not in persistent
+
+
+@pytest.mark.parametrize(
+    "job", [health.station_health, health.attention_queue, quality.export_attention_top]
+)
+def test_facts_are_joined_once_even_without_a_broadcast(spark, small_dir, settings, job):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    with executed_plans(spark) as plans:
+        job(spark, small_dir).collect()
+
+    assert sum("dim_station" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        health.single_run_health,
+        health.attention_top,
+        health.attention_queue,
+        health.health_share,
+        quality.quality_report,
+        quality.quality_gate,
+        quality.export_run_summaries,
+        quality.export_attention_top,
+    ],
+)
+def test_a_report_on_one_run_scans_no_other(spark, tables, settings, job):
+    facts = [fact(run_id, "a", bikes=0) for run_id in ("007", "7")]
+    data = tables(dim_station=[station("a")], fact_station_status=facts)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    with executed_plans(spark) as plans:
+        rows = job(spark, data.folder, run_id="007").collect()
+
+    assert {row.run_id for row in rows} == {"007"}
+    steps = [step for plan in plans for step in plan.split("\n\n")]
+    scans = [step for step in steps if "fact_station_status.parquet" in step]
+    assert scans and all("EqualTo(run_id,007)" in scan for scan in scans)
+
+
+def test_stray_ids_do_not_widen_a_search_to_all_history(spark, work_dir):
+    history = spark.range(0, 40_000, 1, 40).selectExpr("format_string('2026%08d', id) AS run_id")
+    history.write.parquet(work_dir)
+    strays = spark.createDataFrame([("../x",), ("scheduled-default",)], "run_id string")
+    batch = history.where("run_id >= '202600039500'").union(strays)
+
+    found = spark.read.parquet(work_dir).where(key_ranges(batch, "run_id"))
+
+    assert (found.count(), rows_scanned(found)) == (500, 1000)
+    assert history.where(key_ranges(strays.limit(0), "run_id")).isEmpty()
+
+
+@pytest.mark.parametrize("count", [32, 33, 110, 1000])
+def test_ranges_cover_every_key(spark, count):
+    batch = spark.range(count).selectExpr("concat(id % 7, '-', md5(string(id))) AS run_id")
+
+    assert batch.where(key_ranges(batch, "run_id")).count() == count
+
+
+def test_times_in_1970_do_not_widen_a_search_to_all_history(spark, work_dir):
+    table, store = STATION_REPORTS.retired, Store(spark, work_dir)
+    for hour in range(10):
+        seconds = f"if(id = 0, 0, 1780000000 + 3600 * {hour} + id)"
+        batch = spark.range(0, 1001, 1, 1).selectExpr(
+            "id AS station_id", f"timestamp_seconds({seconds}) AS last_reported_at"
+        )
+        store.draft().append(table, batch).publish()
+
+    found = store.snapshot().read(table, keys=key_ranges(batch, "last_reported_at"))
+
+    assert rows_scanned(found) == 1000 + 10
+
+
+def test_landing_reads_no_body_that_it_stored_before(spark, tables, work_dir):
+    captures = tables(feed_captures=[capture(1, "r", at(), documents([], []))]).captures
+    zone = RawZone(spark, work_dir)
+    zone.land(captures)
+
+    with executed_plans(spark) as plans:
+        outcomes = zone.land(captures).collect()
+
+    assert {row.outcome for row in outcomes} == {"identical"}
+    assert not any(re.search("ReadSchema.*body", plan) for plan in plans)

@@ -4,7 +4,7 @@ import pytest
 
 from dockledger.plans import statements
 from dockledger.plans.catalogue import jobs
-from tests.support import assert_same, expected, physical_plan
+from tests.support import assert_same, executed_plans, expected
 
 STATED = [name for name in jobs() if name in statements.names()]
 
@@ -12,13 +12,14 @@ STATED = [name for name in jobs() if name in statements.names()]
 @pytest.mark.usefixtures("slice_small_groups")
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(spark, awkward_dir, name):
-    result = jobs()[name](spark, awkward_dir)
+    with executed_plans(spark) as plans:
+        result = jobs()[name](spark, awkward_dir).drop("message").toArrow()
     wanted = expected(awkward_dir, name)
 
     assert wanted.num_rows > 0
-    assert_same(result.drop("message"), wanted)
+    assert_same(result, wanted)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_step not in physical_plan(result)
+        assert plans and not any(slow_step in plan for plan in plans)
 
 
 @pytest.mark.usefixtures("slice_small_groups")

@@ -1,40 +1,126 @@
-"""Streams that are stopped, resumed and given the same batch twice."""
+"""Streams that are stopped, resumed, given the same batch twice, and given more input later."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dockledger.plans import live
+from dockledger.plans import landing, live
+from dockledger.plans.catalogue import jobs
+from dockledger.session import shared_folder
 from dockledger.sources.data_folder import DataFolder
-from dockledger.sources.store import Draft, Store
+from dockledger.sources.files import Folder
+from dockledger.sources.store import Store
 from dockledger.sources.tables import FACT_STATUS, FACT_WEATHER
 from dockledger.streaming import health
 from dockledger.streaming.alerts import ConstraintAlerts
-from dockledger.streaming.backfill import Inbox
+from dockledger.streaming.base import StreamingJob
 from dockledger.streaming.ingest import CaptureLanding
+from dockledger.streaming.intake import Inbox
 from dockledger.zones.raw import RawZone
-from tests.made_up import at, capture, documents, fact, station
-from tests.support import assert_same, expected, values
-
-
-@pytest.mark.parametrize(
-    "job", [live.stream_current_health, live.stream_distinct_reports, live.stream_incremental_loads]
+from tests.made_up import (
+    at,
+    audit,
+    capture,
+    documents,
+    fact,
+    landed_run,
+    listing,
+    reading,
+    staged_run,
+    station,
+    together,
+    weather,
+    write,
 )
-def test_stop_right_after_publishing_repeats_nothing(spark, small_dir, work_dir, monkeypatch, job):
-    published, publish = [], Draft.publish
+from tests.support import assert_same, expected, values
 
-    def stop_after_second_batch(draft):
-        snapshot = publish(draft)
-        published.extend(draft.marks.values())
-        if published == [0, 1]:
+STREAMS = [job for name, job in jobs().items() if name.startswith("stream_")]
+
+
+def _runs(*hours):
+    """One run per hour at every stage. Those of hours 4 and 9 have a fault."""
+    parts = [{"dim_station": [station("a"), station("b")]}]
+    for hour in hours:
+        when, bikes = at(hour), -1 if hour in (4, 9) else 9 * (hour == 7)
+        bodies = documents([listing("a")], [reading("a", bikes)])
+        loaded = {
+            "fact_station_status": [
+                fact(f"r{hour}", "a", when, bikes, last_reported_at=at(hour // 4)),
+                fact(f"r{hour}", "b", when),
+            ],
+            "fact_weather": [weather(f"r{hour - 1}", when)],
+            "loaded_runs": [audit(f"r{hour}", when)],
+            "feed_captures": [capture(hour, f"c{hour % 7}", when, bodies)],
+        }
+        staged = staged_run(f"s{hour}", when, [station("a", capacity=hour)])
+        parts += [loaded, staged, landed_run(f"l{hour}", when, bodies)]
+    return together(*parts)
+
+
+def _batch_result(spark, job, data_dir):
+    if job is live.stream_landed_runs:
+        return job(spark, data_dir).toArrow()
+    return expected(data_dir, job.__name__)
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_survives_a_stop_and_takes_later_input(
+    spark, tmp_path, work_dir, monkeypatch, job
+):
+    data_dir = write(tmp_path, _runs(*range(6)))
+    handled, handle = [], StreamingJob.handle
+
+    def stop_after_second_batch(self, batch, batch_id):
+        handle(self, batch, batch_id)
+        handled.append(batch_id)
+        if handled == [0, 1]:
             raise InterruptedError
-        return snapshot
 
-    monkeypatch.setattr(Draft, "publish", stop_after_second_batch)
+    monkeypatch.setattr(StreamingJob, "handle", stop_after_second_batch)
     with pytest.raises(StreamingQueryException):
-        job(spark, small_dir, work_dir)
+        job(spark, data_dir, work_dir)
+    write(tmp_path, _runs(*range(6), 7, 9))
+
+    result = job(spark, data_dir, work_dir).toArrow()
+
+    assert handled == [0, 1, 1, 2, 3, 4]
+    assert_same(result, _batch_result(spark, job, data_dir))
+
+
+def test_only_new_files_of_a_source_are_read(spark, tmp_path, work_dir):
+    table = tmp_path / "fact_station_status.parquet"
+
+    def add_and_count(hour):
+        rows = spark.createDataFrame([fact(f"r{hour}", "a", at(hour))], FACT_STATUS.schema)
+        rows.coalesce(1).write.mode("append").parquet(str(table))
+        return live.stream_distinct_reports(spark, str(tmp_path), work_dir).count()
+
+    data = DataFolder(spark, str(tmp_path))
+    assert add_and_count(5) == 1
+    _, mark = data.read_since(FACT_STATUS, None)
+
+    assert add_and_count(2) == 2
+
+    assert values(data.read_since(FACT_STATUS, mark)[0], "run_id") == [("r2",)]
+    repeated = live.stream_distinct_reports(spark, str(tmp_path), work_dir)
+    assert values(repeated, "sightings") == [(1,), (1,)]
+
+
+def test_runs_landed_between_calls_are_exported_once_and_leave_no_scratch(spark, tables, work_dir):
+    bodies, scratch = documents([listing("a")], [reading("a")]), Folder(spark, shared_folder(spark))
+    for number in (1, 2):
+        data = tables(feed_captures=[capture(number, f"r{number}", at(number), bodies)])
+        landing.checksum_manifest(spark, data.folder, work_dir)
+        before = set(scratch.paths("*"))
+
+        outcomes = live.stream_landed_runs(spark, work_dir, work_dir)
+
+        assert set(scratch.paths("*")) <= before
+    assert values(outcomes, "run_id", "outcome") == [("r1", "exported"), ("r2", "exported")]
+
+    live.stream_landed_runs(spark, tables(**landed_run("r3", at(3), bodies)).folder, work_dir)
 
-    assert_same(job(spark, small_dir, work_dir), expected(small_dir, job.__name__))
-    assert published == [0, 1, 2]
+    written = spark.read.json(f"{work_dir}/reports/run_summaries")
+    assert values(written, "run_id") == [("r1",), ("r2",), ("r3",)]
 
 
 @pytest.mark.parametrize(

@@ -1,15 +1,19 @@
 """Creating and loading the warehouse, its thresholds, its catalog and its running totals."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from dockledger import Thresholds
+from dockledger.functions.health import ThresholdChange
 from dockledger.operators.history import station_totals
 from dockledger.operators.mart import classify
-from dockledger.plans import loading
+from dockledger.plans import commands, drills, loading
 from dockledger.sources.tables import DIM_STATION
-from dockledger.zones.catalog import Catalog
 from dockledger.zones.totals import RunningTotals
-from dockledger.zones.warehouse import AUDIT, FACTS, REJECTIONS, STATIONS, WEATHER, Warehouse
+from dockledger.zones.warehouse import Warehouse
+from dockledger.zones.warehouse_tables import AUDIT, FACTS, REJECTIONS, STATIONS, WEATHER
 from tests.made_up import at, audit, fact, staged_run, station, together, weather
 from tests.support import assert_same, expected, rows_of, table_rows, values
 
@@ -92,22 +96,93 @@ def test_initializing_counts_every_object_once(spark, awkward_dir):
     ]
 
 
-def test_sql_sees_a_load_once_it_is_published(spark, tables, work_dir):
+def test_sql_sees_every_change_as_soon_as_it_is_stored(spark, tables, work_dir):
     data = tables(**together(HISTORY, SHRUNK))
-    warehouse = Warehouse(spark, work_dir).create(data)
-    warehouse.copy_in_history()
-    catalog = Catalog(warehouse, "sql_test_")
-    catalog.publish()
-    warehouse.load(data.staged)
-    warehouse.set_thresholds(Thresholds(5, 0))
-    assert spark.table("sql_test_marts.station_health").count() == 3
+    Warehouse(spark, work_dir).create().serve_sql("sql_test_")
+    warehouse = Warehouse(spark, work_dir)
+
+    for change, facts in (
+        (lambda: warehouse.create(data), 3),
+        (lambda: warehouse.load(data.staged), 2),
+        (lambda: warehouse.set_thresholds(ThresholdChange(low_bikes=5)), 2),
+        (warehouse.compact, 2),
+        (warehouse.store.remove_superseded, 2),
+        (lambda: warehouse.load(data.staged), 2),
+    ):
+        change()
+        mart = spark.table("sql_test_marts.station_health")
+        assert_same(mart, warehouse.station_health().toArrow())
+        assert spark.table("sql_test_core.fact_station_status").count() == facts
+    assert tuple(spark.table("sql_test_core.health_config").first()) == (1, 5, 3)
+    with pytest.raises(ValueError, match="belongs to something else"):
+        Warehouse(spark, f"{work_dir}-other").create().serve_sql("sql_test_")
+
+
+@pytest.mark.usefixtures("slice_small_groups")
+def test_sql_mart_spreads_a_hot_station_over_tasks(spark, tables, work_dir, settings):
+    names = ["hub" if number % 3 == 0 else f"s{number}" for number in range(1200)]
+    data = tables(
+        dim_station=[station(name) for name in set(names)],
+        fact_station_status=[fact(f"r{number}", name) for number, name in enumerate(names)],
+    )
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "4k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    Warehouse(spark, work_dir).create(data).serve_sql("hot_test_")
+
+    mart = spark.table("hot_test_marts.station_health").withColumn("task", F.spark_partition_id())
+
+    placed = values(mart, "station_id", "task")
+    assert len(placed) == 1200 and len({task for name, task in placed if name == "hub"}) >= 4
+
+
+def test_compaction_merges_files_and_changes_no_contents(spark, tables):
+    later = [staged_run(f"new{n}", at(2 + n), [station("c", capacity=n)], bikes=n) for n in (1, 2)]
+    data = tables(**together(HISTORY, SHRUNK, *later))
+
+    report = rows_of(drills.compact_warehouse(spark, data.folder))
+
+    assert {(row["table_name"], row["row_count"], row["control_total"]) for row in report} == {
+        ("dim_station", 3, 42),
+        ("fact_station_status", 4, 9),
+        ("fact_weather", 3, 3),
+        ("loaded_runs", 3, 3),
+    }
+    facts = {r["phase"]: r["stored_rows"] for r in report if r["table_name"] == FACTS.name}
+    assert facts == {"loaded": 6, "compacted": 4, "replayed": 5}
+    for row in report:
+        is_compact = (row["data_files"], row["stored_rows"]) == (1, row["row_count"])
+        assert is_compact == (row["phase"] == "compacted")
+
+
+def test_compaction_deletes_nothing_that_an_earlier_run_wrote(spark, tables, work_dir):
+    data = tables(**together(HISTORY, SHRUNK))
+    loading.load_staged_runs(spark, data.folder, work_dir)
+    warehouse = Warehouse(spark, f"{work_dir}/warehouse")
+    files, audited = set(Path(work_dir).rglob("*")), warehouse.store.read(AUDIT).toArrow()
 
-    catalog.publish()
+    unused = values(commands.compact(spark, work_dir), "unused_folder")
+    warehouse.store.remove_superseded()
 
-    assert_same(spark.table("sql_test_marts.station_health"), warehouse.station_health().toArrow())
-    assert spark.table("sql_test_core.fact_station_status").count() == 2
-    with pytest.raises(ValueError, match="belongs to something else"):
-        Catalog(Warehouse(spark, f"{work_dir}-other").create(), "sql_test_").publish()
+    assert files < set(Path(work_dir).rglob("*"))
+    assert (warehouse.store.part_path(FACTS, 2),) in unused
+    assert_same(warehouse.store.read(AUDIT), audited)
+
+
+def test_station_history_grows_from_call_to_call(spark, tables, work_dir):
+    def record(run_id, hour, name):
+        data = tables(**staged_run(run_id, at(hour), [station("a", station_name=name)]))
+        versions = loading.station_attribute_history(spark, data.folder, work_dir)
+        return values(versions, "version_number", "station_name", "valid_to", "sightings")
+
+    record("first", 0, "Old")
+
+    assert record("last", 9, "New") == [(1, "Old", at(9), 1), (2, "New", None, 1)]
+    assert record("late", 4, "New") == [(1, "Old", at(4), 1), (2, "New", None, 2)]
+    assert record("late", 4, "Old") == [(1, "Old", at(9), 2), (2, "New", None, 1)]
 
 
 def test_running_totals_always_equal_a_recount(spark, tables, work_dir):

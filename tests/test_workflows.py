@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dockledger import Thresholds
-from dockledger.plans import health, landing, live, loading, staging
+from dockledger.plans import drills, health, landing, live, loading, staging
+from dockledger.sources.exports import Export
 from dockledger.sources.store import Draft, Store
-from dockledger.zones import reports
-from dockledger.zones.warehouse import AUDIT, FACTS
+from dockledger.zones import reports, samples
+from dockledger.zones.warehouse_tables import AUDIT, FACTS
 from dockledger.zones.workspace import SKIPPED_RUNS, Workspace
 from tests import by_hand
 from tests.made_up import at, capture, documents, landed_run, listing, reading, together
@@ -121,6 +122,65 @@ def test_runs_saved_as_files_need_no_tables(spark, tmp_path, work_dir):
     assert values(health.attention_top(spark, work_dir), "run_id", "station_id") == [("demo", "a")]
 
 
+def test_sql_counts_one_run_after_the_pipeline_has_run_twice(spark, tables, work_dir):
+    bodies = documents([listing("a"), listing("b")], [reading("a", bikes=5), reading("b")])
+    data = tables(feed_captures=[capture(1, "r", at(), bodies)])
+    counts = """SELECT (SELECT count(*) FROM twice_core.fact_station_status),
+                       (SELECT count(*) FROM twice_audit.loaded_runs),
+                       count_if(health_status = 'low_bikes') FROM twice_marts.station_health"""
+
+    for _ in range(2):
+        loading.snapshot_run_end_to_end(spark, data.folder, work_dir, namespace_prefix="twice_")
+        assert tuple(spark.sql(counts).first()) == (2, 1, 0)
+    loading.restate_thresholds(spark, data.folder, work_dir, Thresholds(5, 8))
+
+    assert tuple(spark.sql(counts).first()) == (2, 1, 1)
+
+
+def test_each_phase_of_the_sql_drill_keeps_the_other_threshold(spark, tables):
+    readings = [reading("a", bikes=5), reading("b", num_docks_available=8), reading("orphan")]
+    data = tables(feed_captures=[capture(1, "r", at(), documents([*map(listing, "ab")], readings))])
+
+    seen = drills.query_warehouse_after_runs(spark, data.folder)
+
+    totals = ("low_bike_threshold", "low_dock_threshold", "stored_facts", "audit_rows")
+    assert seen.count() == 16
+    assert set(values(seen.where("phase = 'created'"), "facts", *totals)) == {(0, 3, 3, 0, 0)}
+    assert values(seen.where("facts > 0"), "phase", "health_status", "stations", *totals) == [
+        ("loaded", "healthy", 2, 3, 3, 3, 1),
+        ("replayed", "healthy", 1, 3, 8, 3, 1),
+        ("replayed", "low_docks", 1, 3, 8, 3, 1),
+        ("restated", "low_bikes", 1, 5, 8, 3, 1),
+        ("restated", "low_docks", 1, 5, 8, 3, 1),
+    ]
+
+
+def test_the_pipeline_runs_on_the_written_sample(spark, tables, work_dir, tmp_path):
+    data = tables(
+        **together(
+            landed_run("cured", at(1), documents([listing("a")], [reading("a"), reading("b", -1)])),
+            landed_run("fraction", at(2), documents([listing("a")], [reading("a", bikes=20.0)])),
+        )
+    )
+
+    for _ in range(2):
+        outcomes = loading.offline_sample_run(spark, data.folder, work_dir)
+        assert values(outcomes, "run_id", "outcome", "source_mode", "station_rows", "healthy") == [
+            ("cured", "exported", "sample", 1, 1),
+            ("fraction", "not_staged", None, None, None),
+        ]
+    workspace = Workspace(spark, work_dir)
+    assert values(workspace.raw.manifests, "captured_at") == [(at(1),), (at(2),)]
+    assert workspace.warehouse.store.read(FACTS).count() == 1
+
+    damaged = Export(spark, str(tmp_path / "damaged"))
+    left = workspace.sample.read(samples.DOCUMENTS).where("source_name != 'weather'")
+    provenance = workspace.sample.read(samples.PROVENANCE)
+    damaged.publish_together({samples.DOCUMENTS: left, samples.PROVENANCE: provenance})
+    outcomes = loading.snapshot_run_end_to_end(spark, str(tmp_path), sample_dir=damaged.path)
+    assert values(outcomes, "outcome") == [("not_landed",)] * 2
+
+
 def test_rebuild_gives_the_mart_of_the_intact_runs(spark, awkward_dir, small_dir, work_dir):
     files, times, _ = _given(awkward_dir)
     verdicts = rows_of(expected(awkward_dir, "verify_raw_checksums"))
