@@ -61,3 +61,24 @@ def distance_m(here: str, there: str) -> Column:
         + cos(radians({here}.latitude)) * cos(radians({there}.latitude))
           * pow(sin(radians({there}.longitude - {here}.longitude) / 2), 2)"""
     return F.expr(f"int(floor({2 * EARTH_RADIUS_M} * asin(sqrt({haversine})) + 0.5))")
+
+
+def along_curve(side_m: float, longitude_degree_m: float, levels: int = 10) -> Column:
+    """How far along a Hilbert curve through its ``grid_cell`` a row's coordinates lie.
+
+    Any stretch of that curve covers a compact patch of the cell.
+    """
+    north = f"latitude * {METRES_PER_DEGREE / side_m}D"
+    east = f"longitude * {longitude_degree_m / side_m}D"
+    # Each step picks the quadrant that holds the point and turns it to face like the whole.
+    return F.expr(f"""
+        aggregate(
+            sequence(1, {levels}),
+            (pmod({east}, 1) AS x, pmod({north}, 1) AS y, 0 AS way),
+            (p, level) -> CASE
+                WHEN p.x < 0.5 AND p.y < 0.5 THEN (2 * p.y AS x, 2 * p.x AS y, 4 * p.way AS way)
+                WHEN p.x < 0.5 THEN (2 * p.x AS x, 2 * p.y - 1 AS y, 4 * p.way + 1 AS way)
+                WHEN p.y >= 0.5 THEN (2 * p.x - 1 AS x, 2 * p.y - 1 AS y, 4 * p.way + 2 AS way)
+                ELSE (1 - 2 * p.y AS x, 2 - 2 * p.x AS y, 4 * p.way + 3 AS way)
+            END
+        ).way""")

@@ -18,7 +18,7 @@ from dockledger.functions.health import (
 )
 from dockledger.operators.joins import look_up, stacked
 from dockledger.operators.ordered import with_rank
-from dockledger.operators.proximity import crowded_cells, near_cells, pairs_within
+from dockledger.operators.proximity import crowded_cells, crowded_squares, near_cells, pairs_within
 from dockledger.session import checkpoint, materialize
 from dockledger.sources.tables import COORDINATES
 
@@ -32,13 +32,21 @@ _RANKS = 2**40
 
 
 def _nearest(
-    shortages: DataFrame, offers: DataFrame, radius_m: int, area: ServiceArea
+    shortages: DataFrame,
+    offers: DataFrame,
+    radius_m: int,
+    area: ServiceArea,
+    crowding: DataFrame | None,
 ) -> DataFrame:
-    """The shortages with their ``best`` offer within the radius, if any, and what it has."""
+    """The shortages with their ``best`` offer within the radius, if any, and what it has.
+
+    ``crowding`` has those of the shortages that lie in crowded cells, if there are such cells.
+    """
+    crowds = crowding and crowded_squares(crowding, radius_m, area)
     available = F.expr("if(here.lacks_bikes, there.bikes, there.docks)")
     choice = F.when(available.isNotNull(), F.col("distance_m") * _RANKS + F.col("there.rank"))
     return (
-        pairs_within(shortages, offers, radius_m, area, same=["run_id"], how="left")
+        pairs_within(shortages, offers, radius_m, area, ["run_id"], "left", crowds)
         .select("run_id", "here.*", choice.alias("choice"), available.alias("available"))
         .groupBy(*shortages.columns)
         .agg(F.min("choice").alias("best"), F.min_by("available", "choice").alias("available"))
@@ -80,7 +88,7 @@ def nearest_alternatives(
         "run_id", "station_id", *COORDINATES, F.isnull("bikes").alias("lacks_bikes")
     )
 
-    answers = []
+    answers, crowding = [], None
     crowds = materialize(crowded_cells(placed, radius_m, area, CROWD_STATIONS))
     if not crowds.isEmpty():
         # Offers are taken from one cell further out, so the close searches miss none in reach.
@@ -88,12 +96,13 @@ def nearest_alternatives(
         close_offers, offers = near_cells(offers, crowds, radius_m, area, reach=1)
         close_offers = materialize(_first_at_each_point(close_offers))
         for close_m in _CLOSE_SEARCHES_M:
-            searched = materialize(_nearest(crowding, close_offers, min(close_m, radius_m), area))
+            reach_m = min(close_m, radius_m)
+            searched = materialize(_nearest(crowding, close_offers, reach_m, area, crowding))
             answers.append(searched.where(F.col("best").isNotNull()))
             crowding = searched.where(F.col("best").isNull()).drop("best", "available")
         shortages, offers = shortages.unionByName(crowding), offers.unionByName(close_offers)
 
-    found = stacked(*answers, _nearest(shortages, offers, radius_m, area))
+    found = stacked(*answers, _nearest(shortages, offers, radius_m, area, crowding))
     found = checkpoint(found.drop(*COORDINATES).withColumn("best_rank", F.col("best") % _RANKS))
     alternatives = ranked.select(
         F.col("rank").alias("best_rank"), F.col("station_id").alias("alternative_station_id")

@@ -1,11 +1,11 @@
 """Pairing full stations with nearby empty ones in each run, shortest distance first.
 
 The pairing is the one that a single walk through a run's sorted candidates gives. Spark sorts the
-candidates and each task streams through its runs. A run with too many candidates for that is
-first thinned by distributed passes, which take the pairs that the walk is certain to take.
+candidates and each task streams through its runs. No walk is longer than a fixed bound. A run with
+more candidates is first thinned, close pairs before far ones, by distributed passes that take the
+pairs which the walk is certain to take. They store a row per station, and none per pair.
 """
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds, in_service
+from dockledger.operators.hot_keys import HotGroups
 from dockledger.operators.joins import join_back, of_runs, stacked
 from dockledger.operators.mart import locate
-from dockledger.operators.ordered import OrderedGroups, position
-from dockledger.operators.proximity import pairs_within
+from dockledger.operators.ordered import OrderedGroups, position, running_sum
+from dockledger.operators.proximity import crowded_squares, pairs_within
 from dockledger.session import materialize
 from dockledger.sources.tables import COORDINATES
 
 PAIR_RADIUS_M = 500
 CANDIDATES_PER_WALK = 250_000
 
-# A pass that leaves more than this share of the candidates is not worth another.
-_STALLED = 0.99
+# A crowd is mostly paired off within these distances, before the far more numerous long ones count.
+_CLOSE_REACHES_M = (10, 70)
 _QUEUE = ("run_id", "is_donor", *COORDINATES)
 
 
@@ -44,10 +45,12 @@ def _parties(facts: DataFrame, stations: DataFrame, thresholds: Thresholds) -> D
     )
 
 
-def _candidates(parties: DataFrame, radius_m: int, area: ServiceArea) -> DataFrame:
+def _candidates(
+    parties: DataFrame, radius_m: int, area: ServiceArea, crowds: HotGroups | None = None
+) -> DataFrame:
     """Donors, ``here``, with the receivers of their run in reach, ``there``."""
     donors, receivers = parties.where("is_donor"), parties.where(~F.col("is_donor"))
-    return pairs_within(donors, receivers, radius_m, area, same=["run_id"])
+    return pairs_within(donors, receivers, radius_m, area, same=["run_id"], crowds=crowds)
 
 
 def _as_moves(pairs: DataFrame) -> DataFrame:
@@ -89,71 +92,99 @@ def _queues(parties: DataFrame) -> DataFrame:
     )
 
 
-def _certain_moves(parties: DataFrame, queue_links: DataFrame) -> DataFrame:
+def _first_choices(queue_links: DataFrame) -> DataFrame:
+    """Per queue: its nearest partner's head, how many are as near, and all of its candidates."""
+    both_ways = F.expr("array((here AS own, there AS other), (there AS own, here AS other))")
+    return (
+        queue_links.select("run_id", "distance_m", F.inline(both_ways))
+        .groupBy("run_id", "own", "distance_m")
+        .agg(
+            F.min("other.head").alias("choice"),
+            F.count("*").alias("ties"),
+            F.expr("sum(own.size * other.size) AS candidates"),
+        )
+        .groupBy("run_id", "own")
+        .agg(
+            F.min(F.struct("distance_m", "choice", "ties")).alias("first"),
+            F.sum("candidates").alias("candidates"),
+        )
+        .select("run_id", "own.*", "first.*", "candidates")
+    )
+
+
+def _certain_moves(parties: DataFrame, choices: DataFrame) -> DataFrame:
     """The pairs that no earlier candidate can break up.
 
     If two queues are each other's first choice, their heads pair. If neither has another choice
     as near, so do their second members, their third, and so on.
     """
-    queue_links = queue_links.withColumns(
-        {"here_head": F.col("here.head"), "there_head": F.col("there.head")}
+    chosen = choices.selectExpr("run_id", "choice AS head", "head AS choice", "ties AS other_ties")
+    mutual = choices.join(chosen, ["run_id", "head", "choice"]).selectExpr(
+        *_QUEUE, "least(head, choice) AS couple", "distance_m", "ties * other_ties = 1 AS is_sole"
     )
-    mutual = queue_links.withColumn("is_sole", F.lit(True))
-    for own, other in (("here_head", "there_head"), ("there_head", "here_head")):
-        choices = (
-            queue_links.groupBy("run_id", own, "distance_m")
-            .agg(F.min(other).alias("head"), F.count("*").alias("ties"))
-            .groupBy("run_id", own)
-            .agg(F.min_by(F.struct("head", "ties"), "distance_m").alias("choice"))
-        )
-        mutual = (
-            join_back(mutual, choices, ["run_id", own])
-            .where(F.col(other) == F.col("choice.head"))
-            .withColumn("is_sole", F.col("is_sole") & (F.col("choice.ties") == 1))
-            .drop("choice")
-        )
-    mutual = materialize(mutual)
-    queues = OrderedGroups.of(parties, _QUEUE, ["station_id"]).annotate(turn=position())
-    members = materialize(queues.rows())
-    same_turn = ["run_id", "here_head", "distance_m", "turn"]
-
-    def lined_up(side: str) -> DataFrame:
-        queue = [F.col(side)[key].alias(key) for key in _QUEUE[1:]]
-        links = mutual.select("run_id", *queue, "here_head", "distance_m", "is_sole")
-        return (
-            join_back(members, links, _QUEUE, spread_by="station_id")
-            .where(F.col("is_sole") | (F.col("turn") == 1))
-            .select(*same_turn, F.struct("station_id", "spare").alias(side))
+    members = OrderedGroups.of(parties, _QUEUE, ["station_id"]).annotate(turn=position()).rows()
+    member, is_donor = F.struct("station_id", "spare"), F.col("is_donor")
+    return _as_moves(
+        join_back(materialize(members), mutual, _QUEUE, spread_by="station_id")
+        .where(F.col("is_sole") | (F.col("turn") == 1))
+        .groupBy("run_id", "couple", "distance_m", "turn")
+        .agg(
+            F.max(F.when(is_donor, member)).alias("here"),
+            F.max(F.when(~is_donor, member)).alias("there"),
         )
+        .where("here IS NOT NULL AND there IS NOT NULL")
+    )
 
-    return _as_moves(lined_up("here").join(lined_up("there"), same_turn))
+
+def _first_candidates(moves: DataFrame, most: int) -> DataFrame:
+    """The start of each run's walk, found from counts so that the rest is never sorted."""
+    turn = ["run_id", "distance_m", "donor_station_id"]
+    counts = materialize(moves.groupBy(*turn).count())
+    turns = materialize(
+        OrderedGroups.of(counts, turn[:1], turn[1:])
+        .annotate(so_far=running_sum(F.col("count")))
+        .rows()
+        .select(*turn, (most - F.col("so_far") + F.col("count")).alias("room"))
+        .where("room > 0")
+    )
+    early = materialize(join_back(moves, turns, turn))
+    numbered = OrderedGroups.of(early, turn, ["receiver_station_id"]).annotate(place=position())
+    return numbered.rows().where("place <= room").select(moves.columns)
 
 
-def _thin(
-    parties: DataFrame, radius_m: int, area: ServiceArea, candidates_per_walk: int
-) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Take certain pairs until every run is short enough; give those moves and the parties left.
+def _unpaired(parties: DataFrame, moves: DataFrame) -> DataFrame:
+    paired = F.explode(F.array("donor_station_id", "receiver_station_id")).alias("station_id")
+    return parties.join(moves.select("run_id", paired), ["run_id", "station_id"], "left_anti")
+
+
+def _pair_within(
+    parties: DataFrame, reach_m: int, area: ServiceArea, candidates_per_walk: int
+) -> DataFrame:
+    """All moves over at most ``reach_m``, in runs with any number of candidates.
 
-    Where ties make each pair wait for the one before, passes remove next to nothing. What is left
-    then goes to the walk as it is, which takes longer but streams and is just as exact.
+    Where ties make each pair wait for the one before, taking the certain pairs removes next to
+    nothing. The next pass then walks as many of the first candidates as the bound allows.
     """
-    moves, left, before = [], [], math.inf
+    moves, before_thinning = [], None
+    crowds = crowded_squares(parties, reach_m, area)
     while True:
-        parties = materialize(parties)
-        queue_links = materialize(_candidates(_queues(parties), radius_m, area))
-        candidates = F.expr("sum(here.size * there.size)")
-        sizes = queue_links.groupBy("run_id").agg(candidates.alias("candidates"))
-        crowded = materialize(sizes.where(F.col("candidates") > candidates_per_walk))
-        (remaining,) = crowded.agg(F.sum("candidates")).first()
-        if remaining is None or remaining > before * _STALLED:
-            return moves, [*left, parties]
-
-        left.append(parties.join(crowded, "run_id", "left_anti"))
-        parties, before = of_runs(parties, crowded), remaining
-        moves.append(materialize(_certain_moves(parties, of_runs(queue_links, crowded))))
-        paired = F.explode(F.array("donor_station_id", "receiver_station_id"))
-        taken = moves[-1].select("run_id", paired.alias("station_id"))
-        parties = parties.join(taken, ["run_id", "station_id"], "left_anti")
+        choices = materialize(_first_choices(_candidates(_queues(parties), reach_m, area, crowds)))
+        sizes = choices.where("is_donor").groupBy("run_id").agg(F.sum("candidates").alias("size"))
+        long_runs = materialize(sizes.where(F.col("size") > candidates_per_walk))
+        short = parties.join(long_runs, "run_id", "left_anti")
+        moves.append(_walk(_as_moves(_candidates(short, reach_m, area, crowds))))
+        (remaining,) = long_runs.agg(F.sum("size")).first()
+        if remaining is None:
+            return materialize(stacked(*moves))
+
+        parties = of_runs(parties, long_runs)
+        if before_thinning is not None and before_thinning - remaining < candidates_per_walk:
+            candidates = _as_moves(_candidates(parties, reach_m, area, crowds))
+            taken, before_thinning = _walk(_first_candidates(candidates, candidates_per_walk)), None
+        else:
+            taken, before_thinning = _certain_moves(parties, choices), remaining
+        moves.append(materialize(taken))
+        parties = materialize(_unpaired(parties, moves[-1]))
 
 
 def rebalancing_pairs(
@@ -173,7 +204,10 @@ def rebalancing_pairs(
     )
     moves = []
     if not large_runs.isEmpty():
-        large = of_runs(parties, large_runs, spread_by="station_id")
-        moves, left = _thin(large, radius_m, area, candidates_per_walk)
-        parties = stacked(parties.join(large_runs, "run_id", "left_anti"), *left)
+        waiting = of_runs(parties, large_runs, spread_by="station_id")
+        for reach_m in (*(close for close in _CLOSE_REACHES_M if close < radius_m), radius_m):
+            waiting = materialize(waiting)
+            moves.append(_pair_within(waiting, reach_m, area, candidates_per_walk))
+            waiting = _unpaired(waiting, moves[-1])
+        parties = parties.join(large_runs, "run_id", "left_anti")
     return stacked(_walk(_as_moves(_candidates(parties, radius_m, area))), *moves)

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.geo import ServiceArea, distance_m, grid_cell
-from dockledger.operators.joins import join_back
+from dockledger.operators.hot_keys import HotGroups, hot_groups
+from dockledger.operators.joins import SALT, join_back, salted
 from dockledger.session import materialize
 from dockledger.sources.tables import COORDINATES
 
 CELL = ("cell_row", "cell_col")
+_SQUARE = [f"shiftright({axis}, 1)" for axis in CELL]
 
 
 def _shifted(rows: DataFrame, steps: Iterable[tuple[int, int]]) -> DataFrame:
@@ -40,6 +42,11 @@ def adjacent(cells: DataFrame) -> DataFrame:
     return _shifted(cells, _steps_within(1))
 
 
+def crowded_squares(places: DataFrame, radius_m: int, area: ServiceArea) -> HotGroups | None:
+    """The squares of ``pairs_within`` that hold too many of these places for one task."""
+    return hot_groups(places.withColumns(cell_as_wide_as(radius_m, area)), _SQUARE)
+
+
 def pairs_within(
     left: DataFrame,
     right: DataFrame,
@@ -47,12 +54,14 @@ def pairs_within(
     area: ServiceArea,
     same: Sequence[str] = (),
     how: str = "inner",
+    crowds: HotGroups | None = None,
 ) -> DataFrame:
     """Structs ``here`` and ``there`` of the rows within the radius that agree in ``same``.
 
     The join is on squares of two by two cells, each cell as wide as the radius. Four squares cover
     a row's own cell and the adjacent ones, and only rows in those cells have their distance
     measured. A ``left`` join also gives a row without ``there`` for each square with no match.
+    Squares that ``crowded_squares`` found are spread over many tasks.
     """
 
     def located(rows: DataFrame, name: str) -> DataFrame:
@@ -61,9 +70,13 @@ def pairs_within(
 
     corners = product((-1, 1), repeat=2)
     probes = _shifted(located(left, "here").withColumn("own", F.struct(*CELL)), corners)
-    targets = located(right, "there").withColumnsRenamed({k: f"there_{k}" for k in (*same, *CELL)})
+    targets, equal = located(right, "there"), list(same)
+    if crowds:
+        probes, targets = salted(probes, targets, crowds, spread_by="here")
+        equal.append(SALT)
+    targets = targets.withColumnsRenamed({key: f"there_{key}" for key in (*equal, *CELL)})
     matches = [
-        *(f"{key} = there_{key}" for key in same),
+        *(f"{key} = there_{key}" for key in equal),
         *(f"shiftright({axis}, 1) = shiftright(there_{axis}, 1)" for axis in CELL),
         *(f"abs(own.{axis} - there_{axis}) <= 1" for axis in CELL),
     ]
@@ -139,11 +152,15 @@ def connecting_links(
         .withColumn("box", nearest_in_box)
         .where((F.col("node") != F.col("neighbour")) & (distance_m("here", "box") <= radius_m + 1))
     )
-    targets = members.select(*(F.col(k).alias(f"target_{k}") for k in keys), here.alias("there"))
+    targets = members.select(*keys, here.alias("there")).distinct()
+    if crowds := hot_groups(members, keys):
+        probes, targets = salted(probes, targets, crowds, spread_by="node")
+        keys.append(SALT)
+    targets = targets.withColumnsRenamed({key: f"target_{key}" for key in keys})
     in_reach = [
         *(F.col(key) == F.col(f"target_{key}") for key in keys),
         distance_m("here", "there") <= radius_m,
     ]
-    return probes.join(targets.distinct(), in_reach, "left_semi").select(
+    return probes.join(targets, in_reach, "left_semi").select(
         "node", "neighbour", locality(here).alias("locality")
     )

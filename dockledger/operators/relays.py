@@ -26,8 +26,11 @@ from dockledger.sources.tables import COORDINATES
 HOP_M = 200
 POINTS_PER_BLOCK = 20_000
 
+# A pass stores only the points that got nearer. This many such lists are merged into one.
+_PASSES_PER_MERGE = 16
 
-def _settle(work: DataFrame, hop_m: int) -> DataFrame:
+
+def _settle(work: DataFrame, hop_m: int, parts: int) -> DataFrame:
     """The points of each block whose way is shortened by the offers that the block was sent."""
 
     def dijkstra(rows: pd.DataFrame) -> pd.DataFrame:
@@ -63,8 +66,7 @@ def _settle(work: DataFrame, hop_m: int) -> DataFrame:
         metres, source = np.divmod(best[best < known], len(sources))
         return rows[best < known].assign(metres=metres, source=sources[source])
 
-    cores = work.sparkSession.sparkContext.defaultParallelism
-    tasks = work.repartition(cores, "block", "part").groupBy("block", "part")
+    tasks = work.repartition(2 * parts, "block", "part").groupBy("block", "part")
     return tasks.applyInPandas(dijkstra, work.schema)
 
 
@@ -79,27 +81,33 @@ def _shortest_ways(points: DataFrame, hop_m: int, points_per_block: int) -> Data
     points, blocks = in_blocks(points, points_per_block, tie_breakers=COORDINATES)
     in_reach = materialize(adjacent(points.selectExpr(*CELL, "block AS to_block")).distinct())
     news, is_wanted = points.where("source IS NOT NULL"), F.lit(True)
+    found = [points]
     while True:
         offers = join_back(news, in_reach, CELL, spread_by=F.struct(*COORDINATES)).where(is_wanted)
         offers = offers.drop("block").withColumnRenamed("to_block", "block")
         # In a crowd a block can get more offers than a task should hold; it is then run in parts.
         parts = offers.groupBy("block").agg(F.ceil(F.count("*") / points_per_block).alias("parts"))
         parts = materialize(parts)
-        if parts.isEmpty():
-            return points
+        (part_count,) = parts.agg(F.sum("parts")).first()
+        if part_count is None:
+            break
+        offered_to = _shortest(stacked(*found).join(parts, "block", "left_semi"))
         work = stacked(
-            points.join(parts, "block").selectExpr(
+            offered_to.join(parts, "block").selectExpr(
                 "*", "false AS is_offer", "explode(sequence(0, parts - 1)) AS part"
             ),
             offers.join(parts, "block").selectExpr(
                 "*", "true AS is_offer", "pmod(xxhash64(latitude, longitude), parts) AS part"
             ),
         )
-        news = materialize(_shortest(_settle(work, hop_m)))
-        points = materialize(_shortest(stacked(points, news)))
+        news = materialize(_shortest(_settle(work, hop_m, part_count)))
+        found.append(news)
         if blocks == 1:
-            return points
+            break
+        if len(found) > _PASSES_PER_MERGE:
+            found = [materialize(_shortest(stacked(*found)))]
         is_wanted = F.col("to_block") != F.col("block")
+    return _shortest(stacked(*found))
 
 
 def relay_distances(

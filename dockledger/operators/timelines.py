@@ -41,15 +41,21 @@ def newest_snapshot(facts: DataFrame, less_seconds: int = 0) -> Column:
     return facts.agg(F.timestamp_micros(micros)).scalar()
 
 
-def fresh_facts(facts: DataFrame, max_age_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Each station's last fact, unless it trails the newest snapshot by more than the given age."""
+def _last_facts(facts: DataFrame) -> DataFrame:
     others = [column for column in facts.columns if column != "station_id"]
-    return (
-        facts.where(F.col("snapshot_at") >= newest_snapshot(facts, max_age_seconds))
-        .groupBy("station_id")
-        .agg(F.max_by(F.struct(*others), F.struct(*FACT_ORDER)).alias("last"))
-        .select("station_id", "last.*")
-    )
+    last = F.max_by(F.struct(*others), F.struct(*FACT_ORDER)).alias("last")
+    return facts.groupBy("station_id").agg(last).select("station_id", "last.*")
+
+
+def last_known_facts(facts: DataFrame, max_age_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Each station's last fact, which ``is_stale`` if it trails the newest by over that age."""
+    is_stale = F.col("snapshot_at") < newest_snapshot(facts, max_age_seconds)
+    return _last_facts(facts).withColumn("is_stale", is_stale)
+
+
+def fresh_facts(facts: DataFrame, max_age_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Those of the ``last_known_facts`` that are not stale, without reading older history."""
+    return _last_facts(facts.where(F.col("snapshot_at") >= newest_snapshot(facts, max_age_seconds)))
 
 
 def current_health(classified: DataFrame, stations: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Truck tours that collect bikes from full stations and deliver them to empty ones.
 
-Spark works out what each station needs and splits the stops into districts of bounded size. Each
-district is routed in a task, nearest feasible stop first, and shortened by local search. Stops
-that their own district cannot serve get another chance in a wider one, and in the end at least
-what relief is left.
+Spark works out what each station needs and splits the stops by place into districts, and those
+into patches of bounded size. Each patch is routed in a task, nearest feasible stop first, and
+shortened by local search. Stops that their own patch cannot serve get another chance in a wider
+district, and in the end at least what relief is left.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockledger.functions.geo import DEFAULT_AREA, ServiceArea, distance_m, grid_cell
+from dockledger.functions.geo import DEFAULT_AREA, ServiceArea, along_curve, distance_m, grid_cell
 from dockledger.functions.health import (
     DEFAULT_THRESHOLDS,
     HEALTHY,
@@ -28,6 +28,8 @@ from dockledger.functions.health import (
 )
 from dockledger.operators.joins import join_back, stacked
 from dockledger.operators.mart import classify
+from dockledger.operators.ordered import OrderedGroups, position
+from dockledger.operators.proximity import CELL
 from dockledger.session import materialize
 from dockledger.sources.tables import COORDINATES
 
@@ -36,7 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DISTRICT_M = 2000
 WIDE_DISTRICT_M = 8000
-STOPS_PER_DISTRICT = 200
+STOPS_PER_CREW = 200
+_STOPS_PER_TASK = 100
 
 # Each pass takes the stops still waiting: the side of its districts, and whether a stop must cure.
 _PASSES = ((DISTRICT_M, True), (WIDE_DISTRICT_M, True), (WIDE_DISTRICT_M, False))
@@ -176,6 +179,7 @@ def _stops(current: DataFrame, thresholds: Thresholds) -> DataFrame:
             "health_status",
             "bikes_available",
             "docks_available",
+            "is_stale",
             (fewest <= most).alias("is_curable"),
             F.when(is_full, fewest).otherwise(to_half).alias("least_change"),
             F.when(is_full, to_half).otherwise(most).alias("most_change"),
@@ -193,22 +197,37 @@ def _settling_for_less(stops: DataFrame) -> DataFrame:
     )
 
 
-def _route(stops: DataFrame, side_m: int, area: ServiceArea, truck: Truck) -> DataFrame:
-    """Route every district. One with too many stops is dealt out among several crews."""
+def _crews(stops: DataFrame, side_m: int, area: ServiceArea, stops_per_crew: int) -> DataFrame:
+    """Add each stop's district and its ``crew`` there, which gets a compact patch of the district.
 
+    A district's full stations are lined up along a space-filling curve and cut into equal shares,
+    and so are its empty ones. Every crew thus has bikes to collect in proportion to its need.
+    """
+    kind = [*CELL, "health_status"]
+    placed = materialize(
+        stops.withColumns(grid_cell(side_m, area.longest_degree_m)).withColumn(
+            "way", along_curve(side_m, area.longest_degree_m)
+        )
+    )
+    in_district = F.sum("count").over(Window.partitionBy(*CELL))
+    sizes = placed.groupBy(*kind).count().withColumn("crews", F.ceil(in_district / stops_per_crew))
+    lined_up = OrderedGroups.of(placed, kind, ["way", "station_id"]).annotate(place=position())
+    sized = join_back(lined_up.rows(), materialize(sizes), kind, spread_by="station_id")
+    return sized.withColumn("crew", F.expr("(place - 1) * crews DIV count"))
+
+
+def _route(
+    stops: DataFrame, side_m: int, area: ServiceArea, truck: Truck, stops_per_crew: int
+) -> DataFrame:
     def route(district: pd.DataFrame) -> pd.DataFrame:
         return _route_district(district, truck)
 
-    cores = stops.sparkSession.sparkContext.defaultParallelism
-    cell = grid_cell(side_m, area.longest_degree_m)
-    stops = stops.withColumns(cell)
-    crews = stops.groupBy(*cell).agg(F.ceil(F.count("*") / STOPS_PER_DISTRICT).alias("crews"))
+    # Routing costs far more than the few bytes suggest, so the tasks are counted out by stops.
+    tasks = max(1, math.ceil(stops.count() / _STOPS_PER_TASK))
     return (
-        join_back(stops, crews, list(cell), spread_by="station_id")
-        .withColumn("crew", F.pmod(F.xxhash64("station_id"), "crews"))
-        # Routing costs far more than the few bytes suggest, so it is spread over all cores.
-        .repartition(cores, *cell, "crew")
-        .groupBy(*cell, "crew")
+        _crews(stops, side_m, area, stops_per_crew)
+        .repartition(tasks, *CELL, "crew")
+        .groupBy(*CELL, "crew")
         .applyInPandas(route, "station_id string, tour_id string, stop_number int, load_after int")
     )
 
@@ -218,18 +237,21 @@ def plan_tours(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     area: ServiceArea = DEFAULT_AREA,
     truck: Truck = DEFAULT_TRUCK,
+    stops_per_crew: int = STOPS_PER_CREW,
 ) -> DataFrame:
-    """One row per full or empty station: its stop on a tour, or the action ``unserved``.
+    """One row per full or empty station: its stop on a tour, or why no truck goes there.
 
-    ``current`` has one fact per station, with its attributes. A tour is named after its first
-    station. A stop leaves its station healthy, except where the bikes or docks to spare do not
-    suffice for that; ``health_after`` tells.
+    ``current`` has one fact per station, with its attributes and whether it ``is_stale``. A tour is
+    named after its first station. A stop leaves its station healthy, except where the bikes or
+    docks to spare do not suffice for that; ``health_after`` tells. Other stations have the action
+    ``stale``, ``misplaced`` if they lie outside the area, or else ``unserved``.
     """
-    stops = materialize(_stops(current.where(area.contains()), thresholds))
-    waiting, planned = stops.where("is_curable"), []
+    stops = materialize(_stops(current, thresholds))
+    can_visit = F.col("is_curable") & ~F.col("is_stale") & area.contains()
+    waiting, planned = stops.where(can_visit), []
     for side_m, must_cure in _PASSES:
         offered = waiting if must_cure else _settling_for_less(waiting)
-        planned.append(materialize(_route(offered, side_m, area, truck)))
+        planned.append(materialize(_route(offered, side_m, area, truck, stops_per_crew)))
         waiting = waiting.join(planned[-1], "station_id", "left_anti")
 
     tour = Window.partitionBy("tour_id").orderBy("stop_number")
@@ -246,8 +268,9 @@ def plan_tours(
             }
         )
     )
-    unserved = waiting.unionByName(stops.where(~F.col("is_curable"))).withColumns(
-        {"action": F.lit("unserved"), "bikes_moved": F.lit(0)}
+    reason = F.when(F.col("is_stale"), "stale").when(~area.contains(), "misplaced")
+    unserved = waiting.unionByName(stops.where(~can_visit)).withColumns(
+        {"action": reason.otherwise("unserved"), "bikes_moved": F.lit(0)}
     )
     is_cured = F.col("bikes_moved") >= F.least(F.abs("least_change"), F.abs("most_change"))
     health_after = F.when(F.col("is_curable") & is_cured, HEALTHY).otherwise(F.col("health_status"))

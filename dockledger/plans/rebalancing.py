@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockledger.functions.clock import DAY_SECONDS
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import Thresholds
 from dockledger.operators import (
@@ -14,14 +15,9 @@ from dockledger.operators import (
     tours,
 )
 from dockledger.operators.mart import classify, with_stations
-from dockledger.sources.data_folder import DataFolder
 from dockledger.zones.reading import open_data
 
 
-def _network_now(data: DataFolder) -> DataFrame:
-    return with_stations(timelines.fresh_facts(data.facts), data.stations)
-
-
 def nearest_alternative_station(
     spark: SparkSession,
     data_dir: str,
@@ -66,8 +62,8 @@ def relay_distance_to_surplus(
     there is no way. Stations not heard from for over a day are left out.
     """
     data = open_data(spark, data_dir)
-    current = classify(_network_now(data), thresholds or data.thresholds)
-    return relays.relay_distances(current, area)
+    current = with_stations(timelines.fresh_facts(data.facts), data.stations)
+    return relays.relay_distances(classify(current, thresholds or data.thresholds), area)
 
 
 def station_identity_groups(
@@ -102,11 +98,15 @@ def rebalancing_truck_routes(
     thresholds: Thresholds | None = None,
     area: ServiceArea = DEFAULT_AREA,
     truck: tours.Truck = tours.DEFAULT_TRUCK,
+    max_age_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """Route trucks from the stations that are full now to the empty ones.
 
     Each such station is one row: a numbered stop of a tour with the bikes to collect or deliver,
-    the load afterwards and the metres driven to it, or ``unserved`` if no tour can help it.
+    the load afterwards and the metres driven to it, or ``unserved`` if no tour can help it. No
+    truck is sent to a station that is ``misplaced`` outside the area, or whose last fact is
+    ``stale``, trailing the newest by more than ``max_age_seconds``.
     """
     data = open_data(spark, data_dir)
-    return tours.plan_tours(_network_now(data), thresholds or data.thresholds, area, truck)
+    current = with_stations(timelines.last_known_facts(data.facts, max_age_seconds), data.stations)
+    return tours.plan_tours(current, thresholds or data.thresholds, area, truck)

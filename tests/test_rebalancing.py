@@ -3,12 +3,15 @@
 import itertools
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from dockledger.functions.geo import DEFAULT_AREA
 from dockledger.operators import components, mart, pairing, proximity, relays
-from dockledger.operators.tours import Truck
+from dockledger.operators.tours import Truck, plan_tours
 from dockledger.plans import rebalancing
 from tests import by_hand
-from tests.made_up import METRE, START, fact, station
+from tests.made_up import METRE, START, at, fact, station
 from tests.support import assert_same, expected, rows_of, table_rows, values
 
 STOCKS = [(0, 20), (2, 6), (20, 0), (6, 3), (10, 10), (2, 2)]
@@ -64,6 +67,54 @@ def test_thinning_crowded_runs_takes_the_same_pairs(tables):
     assert_same(moves, by_hand.pairs(*_history(data.folder)))
 
 
+def test_a_street_of_ties_is_paired_exactly_in_bounded_walks(tables, monkeypatch):
+    names = [f"{number:04d}" for number in range(1200)]
+    data = tables(
+        dim_station=[station(name, 9 * int(name)) for name in names],
+        fact_station_status=[fact("r", n, START, *STOCKS[int(n) % 2 * 2]) for n in names],
+    )
+    walked, walk = [], pairing._walk
+    monkeypatch.setattr(pairing, "_walk", lambda rows: walked.append(rows.count()) or walk(rows))
+
+    moves = pairing.rebalancing_pairs(data.facts, data.stations, candidates_per_walk=700)
+
+    pairs = values(moves, "donor_station_id", "receiver_station_id")
+    assert pairs == list(zip(names[1::2], names[::2]))
+    assert max(walked) == 700
+
+
+def test_pairing_a_crowd_stores_rows_per_station_and_not_per_pair(tables, monkeypatch):
+    data = tables(**_town(6, 900, 200))
+    stored, materialize = [], pairing.materialize
+    monkeypatch.setattr(
+        pairing, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
+    )
+
+    moves = pairing.rebalancing_pairs(data.facts, data.stations, candidates_per_walk=20_000)
+
+    assert_same(moves, by_hand.pairs(*_history(data.folder)))
+    assert max(rows.count() for rows in stored) <= data.facts.count()
+
+
+@pytest.mark.usefixtures("slice_small_groups")
+def test_a_crowded_grid_square_is_spread_over_tasks(tables, settings):
+    stations = tables(**_town(7, 600, 20_000)).stations
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+    def pairs_per_task(crowds):
+        pairs = proximity.pairs_within(stations, stations, 300, DEFAULT_AREA, crowds=crowds)
+        return [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+
+    spread = pairs_per_task(proximity.crowded_squares(stations, 300, DEFAULT_AREA))
+
+    assert max(spread) < 0.35 * sum(spread) and sum(spread) == sum(pairs_per_task(None))
+
+
 def test_components_span_many_blocks_with_few_links(tables):
     town = _town(3, 400, 2600)
     stations = tables(**town).stations
@@ -108,14 +159,20 @@ def test_relays_cross_blocks_that_get_more_offers_than_fit_a_task(tables):
 
 def _checked_tours(spark, data_dir, truck):
     """The planned tours, after making sure that a truck could drive each as it is written."""
-    network = by_hand.network_now(*_history(data_dir))
+    facts, stations = _history(data_dir)
+    network = by_hand.network_now(facts, stations)
     rows = rows_of(rebalancing.rebalancing_truck_routes(spark, data_dir, truck=truck))
-    short = [name for name, row in network.items() if by_hand.health(row).startswith("low")]
+    in_order = sorted(facts, key=lambda row: (row["snapshot_at"], row["run_id"]))
+    health = {row["station_id"]: by_hand.health(row) for row in in_order}
+    known = [row["station_id"] for row in stations]
+    short = [name for name in known if health.get(name, "").startswith("low")]
     assert sorted(row["station_id"] for row in rows) == sorted(short)
+    for row in rows:
+        assert (row["action"] in ("stale", "misplaced")) == (row["station_id"] not in network)
 
     tours = {}
     for row in sorted(rows, key=lambda row: row["stop_number"] or 0):
-        if row["action"] != "unserved":
+        if row["action"] in ("collect", "deliver"):
             tours.setdefault(row["tour_id"], []).append(row)
     for stops in tours.values():
         assert [stop["stop_number"] for stop in stops] == list(range(1, len(stops) + 1))
@@ -155,6 +212,44 @@ def test_tours_serve_most_stations_with_little_driving(spark, tables):
     assert sum(stop["leg_m"] for stop in stops) < 0.15 * unplanned
 
 
+def test_sharing_a_dense_district_among_crews_adds_little_driving(tables):
+    rng = random.Random(8)
+    places = [(200 + rng.uniform(0, 1500), rng.uniform(0, 1500)) for _ in range(1200)]
+    data = tables(
+        dim_station=[
+            station(str(n), north, longitude=-73.5 + 1.3 * east * METRE)
+            for n, (north, east) in enumerate(places)
+        ],
+        fact_station_status=[fact("r", str(n), START, *STOCKS[n % 2 * 2]) for n in range(1200)],
+    )
+    current = mart.with_stations(data.facts, data.stations).withColumn("is_stale", F.lit(False))
+
+    def cured_and_driven(stops_per_crew):
+        plan = plan_tours(current, stops_per_crew=stops_per_crew)
+        return plan.agg(F.count_if(F.col("health_after") == "healthy"), F.sum("leg_m")).first()
+
+    (cured, driven), (cured_unsplit, driven_unsplit) = map(cured_and_driven, (200, 1200))
+
+    assert cured == cured_unsplit and driven < 1.1 * driven_unsplit
+
+
+def test_stations_that_no_truck_should_visit_are_listed_with_the_reason(spark, tables):
+    data = tables(
+        dim_station=[*map(station, ("new", "day", "old")), station("far", latitude=0.0)],
+        fact_station_status=[
+            fact("r2", "new", at(24), 20, 0),
+            fact("r1", "day", at(0), 0, 20),
+            fact("r0", "old", at(0, -1), 0, 20),
+            fact("r2", "far", at(24), 0, 20),
+        ],
+    )
+
+    plan = rebalancing.rebalancing_truck_routes(spark, data.folder)
+
+    wanted = {"new": "collect", "day": "deliver", "old": "stale", "far": "misplaced"}
+    assert dict(values(plan, "station_id", "action")) == wanted
+
+
 def test_a_street_within_one_district_is_driven_from_end_to_end(spark, tables):
     stocks = [(20, 0), (0, 20)] * 3
     data = tables(
