@@ -20,7 +20,7 @@ from dockledger.functions.numbers import sum_if
 from dockledger.operators.hourly import hourly_readings, reading_pairs
 from dockledger.operators.joins import of_known_stations
 from dockledger.operators.mart import classify
-from dockledger.session import checkpoint, materialize
+from dockledger.session import checkpoint
 
 FORECAST_HOURS = 3
 TRAINING_PERCENT = 80
@@ -29,9 +29,6 @@ TRAINING_PERCENT = 80
 _PENALTY = 1e-4
 # The numbers of bikes over which a margin to the thresholds turns from doubtful to safe.
 _MARGIN_SCALES = (3, 9)
-# The classifier's features lie between -1 and 1 and are graded in steps of one over this. Equal
-# examples are then counted, and the many passes of its fit do not grow with history.
-_GRADES = 20
 
 
 def split_examples(readings: DataFrame, hours: int) -> DataFrame:
@@ -135,14 +132,12 @@ def predict_constraint(
         **{f"margin_{s}": margin(F.col("expected_change"), s) for s in _MARGIN_SCALES},
         **{name: F.col(name) for name in risks},
     }
-    graded = {name: F.rint(value * _GRADES) / _GRADES for name, value in features.items()}
-    training, held_out = _training_and_held_out(examples.withColumns(graded))
-    kinds = materialize(training.groupBy("label", *features).count())
-    if kinds.isEmpty():
+    training, held_out = _training_and_held_out(examples.withColumns(features))
+    if training.isEmpty():
         scored = held_out.withColumn("probability", constrained)
     else:
-        regression = LogisticRegression(regParam=_PENALTY, tol=1e-4, weightCol="count")
-        model = regression.fit(_with_vector(kinds, features))
+        regression = LogisticRegression(regParam=_PENALTY, tol=1e-4)
+        model = regression.fit(_with_vector(training, features))
         scored = model.transform(_with_vector(held_out, features))
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
     return scored.select(

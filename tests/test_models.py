@@ -46,6 +46,25 @@ def test_constraint_probabilities_beat_constants_and_persistence(spark, medium_d
     assert error < truth.var() and error < 0.85 * _mean_square(rows.constrained_now - truth)
 
 
+def test_constraint_probabilities_do_not_see_ahead(spark, tables, small_dir):
+    scored = rows_of(learning.predict_next_constraint(spark, small_dir))
+    horizon = min(row["hour_start"] for row in scored) + timedelta(hours=3)
+    other_future = [
+        row | {"bikes_available": 0, "is_renting": False} if row["snapshot_at"] >= horizon else row
+        for row in table_rows(small_dir, "fact_station_status")
+    ]
+    stations = table_rows(small_dir, "dim_station")
+    data = tables(dim_station=stations, fact_station_status=other_future)
+
+    rescored = rows_of(learning.predict_next_constraint(spark, data.folder))
+
+    def before_horizon(rows):
+        early = (row for row in rows if row["hour_start"] < horizon)
+        return {(row["station_id"], row["hour_start"]): row["probability"] for row in early}
+
+    assert before_horizon(rescored) == pytest.approx(before_horizon(scored), abs=1e-6)
+
+
 def test_bike_forecasts_beat_persistence_and_do_not_see_ahead(spark, tables, awkward_dir):
     scored = learning.forecast_bikes_available(spark, awkward_dir).toArrow()
 
