@@ -108,10 +108,15 @@ class Words:
         words = binary_array(self.data[self._solid], offsets(self.ends - self.starts))
         return words.dictionary_encode()
 
+    @property
+    def distinct(self) -> pa.Array:
+        """Each word once."""
+        return self._encoded.dictionary
+
     @property
     def vocabulary(self) -> list[bytes]:
-        """The distinct words."""
-        return self._encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        """The distinct words as a list."""
+        return self.distinct.to_numpy(zero_copy_only=False).tolist()
 
     @property
     def codes(self) -> np.ndarray:

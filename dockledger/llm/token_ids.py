@@ -6,15 +6,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from dockledger.llm.batches import Words, binary_array, flat_bytes, offsets
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, in about 150 MB, if none is longer than this.
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_WORD_BYTES = 32
+# A worker remembers words with their ids until they take this much memory.
+_REMEMBERED_BYTES = 64 << 20
 
 _WORDS_PER_CALL = 512
 
@@ -32,7 +32,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema(dict.fromkeys(("word", "ids"), pa.large_binary())).empty_table()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -49,30 +49,29 @@ class TextEncoder:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets(list(map(len, ids)))
 
-    def _each_word(self, words: list[bytes]) -> list[bytes]:
-        encoded = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
+    def _each_word(self, words: pa.Array) -> pa.RecordBatch:
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        packed = binary_array(np.array(encoded.ids, ID_TYPE), bounds)
-        return packed.to_numpy(zero_copy_only=False).tolist()
+        ids = binary_array(np.array(encoded.ids, ID_TYPE), bounds)
+        return pa.record_batch([words, ids], schema=self._known.schema)
+
+    def _word_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of these words, as bytes. Only new words go to the tokenizer."""
+        known = self._known.filter(pc.is_in(self._known["word"], distinct))
+        missing = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        calls = range(0, len(missing), _WORDS_PER_CALL)
+        encoded = [self._each_word(missing.slice(first, _WORDS_PER_CALL)) for first in calls]
+        new = pa.Table.from_batches(encoded, known.schema).combine_chunks()
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        found = pa.concat_tables([known, new])
+        return found["ids"].combine_chunks().take(pc.index_in(distinct, found["word"]))
 
     def encode(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts. Null has no ids."""
         if not self._goes_by_words:
             return self._whole(texts.fill_null("").to_pylist())
-
         words = Words(texts)
-        vocabulary = words.vocabulary
-        packed = list(map(self._known.get, vocabulary))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new_words = [vocabulary[place] for place in places]
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            for place, word, ids in zip(places, new_words, self._each_word(new_words)):
-                packed[place] = ids
-                if has_room and len(word) <= _REMEMBERED_WORD_BYTES:
-                    self._known[word] = ids
-        data, word_bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(words.codes))
+        data, word_bounds = flat_bytes(self._word_ids(words.distinct).take(words.codes))
         return data.view(ID_TYPE), word_bounds[words.bounds] // ID_TYPE.itemsize
