@@ -20,7 +20,7 @@ from dockledger.functions.geo import DEFAULT_AREA, EARTH_RADIUS_M, ServiceArea
 from dockledger.functions.health import LOW_DOCKS, has_status
 from dockledger.operators.joins import join_back, stacked
 from dockledger.operators.proximity import CELL, adjacent, cell_as_wide_as, in_blocks, locality
-from dockledger.session import materialize
+from dockledger.session import materialize, task_count
 from dockledger.sources.tables import COORDINATES
 
 HOP_M = 200
@@ -66,8 +66,8 @@ def _settle(work: DataFrame, hop_m: int, parts: int) -> DataFrame:
         metres, source = np.divmod(best[best < known], len(sources))
         return rows[best < known].assign(metres=metres, source=sources[source])
 
-    tasks = work.repartition(2 * parts, "block", "part").groupBy("block", "part")
-    return tasks.applyInPandas(dijkstra, work.schema)
+    tasks = work.repartition(task_count(work.sparkSession, 2 * parts), "block", "part")
+    return tasks.groupBy("block", "part").applyInPandas(dijkstra, work.schema)
 
 
 def _shortest(points: DataFrame) -> DataFrame:

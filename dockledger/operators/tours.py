@@ -30,7 +30,7 @@ from dockledger.operators.joins import join_back, stacked
 from dockledger.operators.mart import classify
 from dockledger.operators.ordered import OrderedGroups, position
 from dockledger.operators.proximity import CELL
-from dockledger.session import materialize
+from dockledger.session import materialize, task_count
 from dockledger.sources.tables import COORDINATES
 
 # The routing helpers travel with their tasks, so executors need not have this package.
@@ -44,6 +44,10 @@ _STOPS_PER_TASK = 100
 # Each pass takes the stops still waiting: the side of its districts, and whether a stop must cure.
 _PASSES = ((DISTRICT_M, True), (WIDE_DISTRICT_M, True), (WIDE_DISTRICT_M, False))
 
+# The columns of a stop that say whose trucks may serve it, and what those can do.
+FLEET = ("depot_id", "truck_capacity", "max_stops")
+_DISTRICT = ("depot_id", *CELL)
+
 Range = tuple[int, int]
 Tour = list[int]
 
@@ -147,8 +151,9 @@ def _reorderings(part: Tour) -> list[Tour]:
     return [part[::-1], *(part[shift:] + part[:shift] for shift in (1, 2, -2, -1)[: len(part) - 1])]
 
 
-def _route_district(stops: pd.DataFrame, truck: Truck) -> pd.DataFrame:
+def _route_district(stops: pd.DataFrame) -> pd.DataFrame:
     stops = stops.sort_values("station_id")
+    truck = Truck(int(stops.truck_capacity.iloc[0]), int(stops.max_stops.iloc[0]))
     district, ids = _District(stops, truck), stops.station_id.tolist()
     rows = [
         (ids[stop], ids[tour[0]], number, load)
@@ -158,7 +163,7 @@ def _route_district(stops: pd.DataFrame, truck: Truck) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["station_id", "tour_id", "stop_number", "load_after"])
 
 
-def _stops(current: DataFrame, thresholds: Thresholds) -> DataFrame:
+def needed_stops(current: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Full and empty stations, with the range by which a visit may change the truck's load.
 
     A change is positive where bikes are collected and negative where they are delivered. At the
@@ -203,55 +208,42 @@ def _crews(stops: DataFrame, side_m: int, area: ServiceArea, stops_per_crew: int
     A district's full stations are lined up along a space-filling curve and cut into equal shares,
     and so are its empty ones. Every crew thus has bikes to collect in proportion to its need.
     """
-    kind = [*CELL, "health_status"]
+    kind = [*_DISTRICT, "health_status"]
     placed = materialize(
         stops.withColumns(grid_cell(side_m, area.longest_degree_m)).withColumn(
             "way", along_curve(side_m, area.longest_degree_m)
         )
     )
-    in_district = F.sum("count").over(Window.partitionBy(*CELL))
+    in_district = F.sum("count").over(Window.partitionBy(*_DISTRICT))
     sizes = placed.groupBy(*kind).count().withColumn("crews", F.ceil(in_district / stops_per_crew))
     lined_up = OrderedGroups.of(placed, kind, ["way", "station_id"]).annotate(place=position())
     sized = join_back(lined_up.rows(), materialize(sizes), kind, spread_by="station_id")
     return sized.withColumn("crew", F.expr("(place - 1) * crews DIV count"))
 
 
-def _route(
-    stops: DataFrame, side_m: int, area: ServiceArea, truck: Truck, stops_per_crew: int
-) -> DataFrame:
-    def route(district: pd.DataFrame) -> pd.DataFrame:
-        return _route_district(district, truck)
-
+def _route(stops: DataFrame, side_m: int, area: ServiceArea, stops_per_crew: int) -> DataFrame:
     # Routing costs far more than the few bytes suggest, so the tasks are counted out by stops.
-    tasks = max(1, math.ceil(stops.count() / _STOPS_PER_TASK))
+    tasks = task_count(stops.sparkSession, stops.count() / _STOPS_PER_TASK)
+    schema = "station_id string, tour_id string, stop_number int, load_after int"
     return (
         _crews(stops, side_m, area, stops_per_crew)
-        .repartition(tasks, *CELL, "crew")
-        .groupBy(*CELL, "crew")
-        .applyInPandas(route, "station_id string, tour_id string, stop_number int, load_after int")
+        .repartition(tasks, *_DISTRICT, "crew")
+        .groupBy(*_DISTRICT, "crew")
+        .applyInPandas(_route_district, schema)
     )
 
 
-def plan_tours(
-    current: DataFrame,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    area: ServiceArea = DEFAULT_AREA,
-    truck: Truck = DEFAULT_TRUCK,
-    stops_per_crew: int = STOPS_PER_CREW,
+def route_stops(
+    stops: DataFrame, area: ServiceArea = DEFAULT_AREA, stops_per_crew: int = STOPS_PER_CREW
 ) -> DataFrame:
-    """One row per full or empty station: its stop on a tour, or why no truck goes there.
-
-    ``current`` has one fact per station, with its attributes and whether it ``is_stale``. A tour is
-    named after its first station. A stop leaves its station healthy, except where the bikes or
-    docks to spare do not suffice for that; ``health_after`` tells. Other stations have the action
-    ``stale``, ``misplaced`` if they lie outside the area, or else ``unserved``.
-    """
-    stops = materialize(_stops(current, thresholds))
-    can_visit = F.col("is_curable") & ~F.col("is_stale") & area.contains()
+    """``plan_tours`` with the ``depot_id``, for ``needed_stops`` that each have their ``FLEET``."""
+    stops = materialize(stops)
+    has_trucks = F.col("depot_id").isNotNull()
+    can_visit = F.col("is_curable") & ~F.col("is_stale") & area.contains() & has_trucks
     waiting, planned = stops.where(can_visit), []
     for side_m, must_cure in _PASSES:
         offered = waiting if must_cure else _settling_for_less(waiting)
-        planned.append(materialize(_route(offered, side_m, area, truck, stops_per_crew)))
+        planned.append(materialize(_route(offered, side_m, area, stops_per_crew)))
         waiting = waiting.join(planned[-1], "station_id", "left_anti")
 
     tour = Window.partitionBy("tour_id").orderBy("stop_number")
@@ -275,6 +267,7 @@ def plan_tours(
     is_cured = F.col("bikes_moved") >= F.least(F.abs("least_change"), F.abs("most_change"))
     health_after = F.when(F.col("is_curable") & is_cured, HEALTHY).otherwise(F.col("health_status"))
     return stacked(served, unserved).select(
+        "depot_id",
         "tour_id",
         "stop_number",
         "station_id",
@@ -289,3 +282,22 @@ def plan_tours(
         "leg_m",
         health_after.alias("health_after"),
     )
+
+
+def plan_tours(
+    current: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    area: ServiceArea = DEFAULT_AREA,
+    truck: Truck = DEFAULT_TRUCK,
+    stops_per_crew: int = STOPS_PER_CREW,
+) -> DataFrame:
+    """One row per full or empty station: its stop on a tour, or why no truck goes there.
+
+    ``current`` has one fact per station, with its attributes and whether it ``is_stale``. A tour is
+    named after its first station. A stop leaves its station healthy, except where the bikes or
+    docks to spare do not suffice for that; ``health_after`` tells. Other stations have the action
+    ``stale``, ``misplaced`` if they lie outside the area, or else ``unserved``.
+    """
+    one_fleet = dict(zip(FLEET, map(F.lit, (0, truck.capacity, truck.max_stops))))
+    stops = needed_stops(current, thresholds).withColumns(one_fleet)
+    return route_stops(stops, area, stops_per_crew).drop("depot_id")

@@ -7,6 +7,7 @@ from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.functions.health import Thresholds
 from dockledger.operators import (
     alternatives,
+    dispatch,
     history,
     neighbourhoods,
     pairing,
@@ -15,6 +16,7 @@ from dockledger.operators import (
     tours,
 )
 from dockledger.operators.mart import classify, with_stations
+from dockledger.sources.tables import TRUCK_DEPOTS
 from dockledger.zones.reading import open_data
 
 
@@ -110,3 +112,22 @@ def rebalancing_truck_routes(
     data = open_data(spark, data_dir)
     current = with_stations(timelines.last_known_facts(data.facts, max_age_seconds), data.stations)
     return tours.plan_tours(current, thresholds or data.thresholds, area, truck)
+
+
+def depot_truck_trips(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds | None = None,
+    area: ServiceArea = DEFAULT_AREA,
+    max_age_seconds: int = DAY_SECONDS,
+    reach_m: int = dispatch.DEPOT_REACH_M,
+) -> DataFrame:
+    """Give every truck of every depot its list of trips, the most worthwhile first.
+
+    Like ``rebalancing_truck_routes``, but for the fleets in ``truck_depots``. A station is served
+    from the nearest depot within ``reach_m``, and ``trip_number`` 1 is what can leave at once.
+    """
+    data = open_data(spark, data_dir)
+    current = with_stations(timelines.last_known_facts(data.facts, max_age_seconds), data.stations)
+    depots = data.read(TRUCK_DEPOTS)
+    return dispatch.dispatch_trucks(current, depots, thresholds or data.thresholds, area, reach_m)

@@ -1,5 +1,6 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ SQL_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_TASKS_PER_PARTITION = 8
+
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
 
@@ -110,6 +113,12 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             Folder(spark, shared_folder(spark)).remove(name)
 
 
+def task_count(spark: SparkSession, wanted: float) -> int:
+    """As many tasks as some work asks for, up to a few times the session's shuffle partitions."""
+    most = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(math.ceil(wanted), most))
+
+
 def on_all_cores(scan: DataFrame, *spread_by: str) -> DataFrame:
     """Spread a scan of few splits ahead of costly work per row. A larger one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -179,6 +179,26 @@ STAGED_STATUS = Table(
 )
 STAGED_WEATHER = Table("staged_weather", FACT_WEATHER.types | {"observed_at": "string"})
 
+# The operator's own records, which come from no feed and belong to no run.
+STATION_TRIPS = Table(
+    "station_trips",
+    {
+        "station_id": "string",
+        "hour_start": "timestamp",
+        "rides_served": "int",
+        "returns_served": "int",
+    },
+)
+TRUCK_DEPOTS = Table(
+    "truck_depots",
+    {
+        "depot_id": "bigint",
+        "depot_name": "string",
+        **dict.fromkeys(COORDINATES, "double"),
+        **dict.fromkeys(("trucks", "truck_capacity", "max_stops"), "int"),
+    },
+)
+
 
 @dataclass(frozen=True)
 class StagedRuns:

@@ -261,3 +261,28 @@ def test_a_street_within_one_district_is_driven_from_end_to_end(spark, tables):
 
     assert "".join(stop["station_id"] for stop in tour) == "eafcdb"
     assert {stop["bikes_moved"] for stop in tour} == {10}
+
+
+def test_trips_fit_their_depots_trucks_and_the_best_leave_first(spark, medium_dir):
+    depots = {d["depot_id"]: d for d in table_rows(medium_dir, "truck_depots") if d["trucks"]}
+
+    rows = rows_of(rebalancing.depot_truck_trips(spark, medium_dir))
+
+    without_depots = rebalancing.rebalancing_truck_routes(spark, medium_dir)
+    assert values(rows, "station_id") == values(without_depots, "station_id")
+    trips, worth = {}, {}
+    for row in sorted((row for row in rows if row["stop_number"]), key=lambda r: r["stop_number"]):
+        trips.setdefault((row["depot_id"], row["trip_number"], row["truck_number"]), []).append(row)
+    for (depot_id, trip, truck), stops in sorted(trips.items()):
+        depot = depots[depot_id]
+        assert (trip - 1) * depot["trucks"] + truck - 1 == len(worth.setdefault(depot_id, []))
+        assert len(stops) <= depot["max_stops"] and stops[-1]["load_after"] == 0
+        for stop in stops:
+            assert 0 <= stop["load_after"] <= depot["truck_capacity"]
+            nearest = min(by_hand.metres(stop, other) for other in depots.values())
+            assert by_hand.metres(stop, depot) == nearest
+        driven = sum(by_hand.metres(a, b) for a, b in itertools.pairwise([depot, *stops, depot]))
+        assert {stop["trip_m"] for stop in stops} == {driven}
+        worth[depot_id].append(sum(s["health_after"] == "healthy" for s in stops) / (driven + 1))
+    assert all(own == sorted(own, reverse=True) for own in worth.values())
+    assert sum(map(len, trips.values())) > 0.7 * len(rows)
