@@ -1,9 +1,9 @@
-"""Demand as seen in hourly changes of stock: how weather moves it, and how much of it is lost."""
+"""Hourly demand: how weather moves it, and how much of it is lost."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockledger.functions.clock import hour_of_day, is_weekend
+from dockledger.functions.clock import HOUR_SECONDS, hour_number, hour_of_day, is_weekend
 from dockledger.functions.health import in_service
 from dockledger.functions.numbers import is_finite, sum_if
 from dockledger.operators.hourly import hourly_readings, reading_pairs
@@ -24,7 +24,7 @@ _CONDITIONS = ("hour_of_day", "is_weekend", "rain_band", "temperature_band")
 _TRIPS = ("rides", "returns")
 
 
-def _steps_with_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
+def _steps_with_weather(facts: DataFrame, weather: DataFrame, *also: Column) -> DataFrame:
     """Readings in adjacent hours, with the ``change`` in bikes and the later run's weather."""
     readings = hourly_readings(
         facts,
@@ -32,6 +32,7 @@ def _steps_with_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
         F.col("bikes_available").cast("bigint").alias("bikes"),
         F.col("docks_available").alias("docks"),
         in_service().alias("in_service"),
+        *also,
     )
     steps = reading_pairs(readings).withColumns(
         {"run_id": F.col("later.run_id"), "change": F.col("later.bikes") - F.col("now.bikes")}
@@ -89,21 +90,40 @@ def weather_sensitivity(facts: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def _demand_hours(facts: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per station hour: its conditions, the parts of it spent blocked, and the trips seen.
+def _with_served_trips(steps: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """Add the rides and returns that were counted in a step's hour, or without counts the net ones.
 
-    Trips are null where the hour says nothing of demand: if it was blocked, or a truck came.
+    They are null where they are unknown: if a counter failed, or if a truck moved the stock.
+    """
+    if counted is None:
+        change = F.when(F.abs("change") < TRUCK_MOVE_BIKES, F.col("change"))
+        net = {"rides": (F.abs(change) - change) / 2, "returns": (F.abs(change) + change) / 2}
+        return steps.withColumns({f"{trips}_served": net[trips] for trips in _TRIPS})
+
+    served = [f"{trips}_served" for trips in _TRIPS]
+    known = counted.groupBy("station_id", hour_number("hour_start").alias("hour")).agg(
+        *(F.max(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in served)
+    )
+    midway = F.floor((F.col("now.seconds") + F.col("later.seconds")) / (2 * HOUR_SECONDS))
+    return steps.withColumn("hour", midway).join(known, ["station_id", "hour"], "left")
+
+
+def _demand_hours(
+    facts: DataFrame, stations: DataFrame, weather: DataFrame, counted: DataFrame | None
+) -> DataFrame:
+    """Per station hour: its conditions, the parts of it spent blocked, and the trips served.
+
+    ``rides`` and ``returns`` are those trips where nothing blocked them, so that they show demand.
     """
-    now, later, change = F.col("now"), F.col("later"), F.col("change")
 
     def part_of_hour(holds) -> Column:
-        return (holds(now).cast("int") + holds(later).cast("int")) / 2
+        return (holds(F.col("now")).cast("int") + holds(F.col("later")).cast("int")) / 2
 
     offline = part_of_hour(lambda reading: ~reading.in_service)
     empty = part_of_hour(lambda reading: reading.in_service & (reading.bikes <= 0))
     full = part_of_hour(lambda reading: reading.in_service & (reading.docks <= 0))
-    by_riders = F.abs(change) < TRUCK_MOVE_BIKES
-    return of_known_stations(_steps_with_weather(facts, weather), stations).select(
+    steps = _steps_with_weather(facts, weather, F.unix_seconds("snapshot_at").alias("seconds"))
+    return _with_served_trips(of_known_stations(steps, stations), counted).select(
         "station_id",
         hour_of_day(F.col("hour")).alias("hour_of_day"),
         is_weekend(F.col("hour")).alias("is_weekend"),
@@ -112,8 +132,10 @@ def _demand_hours(facts: DataFrame, stations: DataFrame, weather: DataFrame) ->
         empty.alias("empty"),
         full.alias("full"),
         offline.alias("offline"),
-        F.when(by_riders & (empty + offline == 0), F.greatest(-change, F.lit(0))).alias("rides"),
-        F.when(by_riders & (full + offline == 0), F.greatest(change, F.lit(0))).alias("returns"),
+        "rides_served",
+        "returns_served",
+        F.when(empty + offline == 0, F.col("rides_served")).alias("rides"),
+        F.when(full + offline == 0, F.col("returns_served")).alias("returns"),
     )
 
 
@@ -146,19 +168,29 @@ def _with_expected_trips(hours: DataFrame) -> DataFrame:
     return hours.join(network, list(_CONDITIONS)).withColumns(expected)
 
 
-def unmet_demand(facts: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
+def unmet_demand(
+    facts: DataFrame, stations: DataFrame, weather: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
     """Per station, the rides and returns lost while empty, full or offline; costliest first.
 
-    Demand is learnt from the hours in which a station could serve it and applied to those in
-    which it could not. A ride and a return within one hour cancel out of the stock, so these are
-    net trips and a lower bound of all that were lost.
+    Demand is learnt from the hours in which a station could serve it. In the other hours, what is
+    lost is that demand less the trips ``counted`` all the same, or where there is no count, the
+    demand of the blocked part of the hour. Without any counts, demand is read from the stock, in
+    which a ride and a return cancel out; the losses are then a lower bound.
     """
-    hours = _with_expected_trips(checkpoint(_demand_hours(facts, stations, weather)))
+
+    def lost(trips: str, blocked: Column) -> Column:
+        expected = F.col(f"expected_{trips}")
+        shortfall = F.lit(None) if counted is None else expected - F.col(f"{trips}_served")
+        in_hour = F.coalesce(F.when(blocked > 0, shortfall), expected * blocked)
+        return F.greatest(F.sum(in_hour), F.lit(0.0)).alias(f"lost_{trips}")
+
+    hours = _with_expected_trips(checkpoint(_demand_hours(facts, stations, weather, counted)))
     losses = hours.groupBy("station_id").agg(
         F.count("*").alias("observed_hours"),
         *(F.sum(state).alias(f"{state}_hours") for state in ("empty", "full", "offline")),
-        F.sum(F.col("expected_rides") * (F.col("empty") + F.col("offline"))).alias("lost_rides"),
-        F.sum(F.col("expected_returns") * (F.col("full") + F.col("offline"))).alias("lost_returns"),
+        lost("rides", F.col("empty") + F.col("offline")),
+        lost("returns", F.col("full") + F.col("offline")),
     )
     lost_trips = F.col("lost_rides") + F.col("lost_returns")
     named = with_stations(losses, stations).select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.functions.health import Thresholds
 from dockledger.models import demand, forecasts, usage
+from dockledger.sources.tables import STATION_TRIPS
 from dockledger.zones.reading import open_data
 
 
@@ -55,7 +56,9 @@ def unmet_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a price on constraints: the trips that each station could not serve.
 
     Gives a row per station, costliest first, with its hours spent empty, full and offline and the
-    net rides and returns to be expected of those hours, given their time and weather.
+    rides and returns that were to be expected of those hours, given their time and weather, and did
+    not take place. Demand is learnt from ``station_trips``, or without that table from the stock.
     """
     data = open_data(spark, data_dir)
-    return demand.unmet_demand(data.facts, data.stations, data.weather)
+    counted = data.read(STATION_TRIPS) if data.has(STATION_TRIPS) else None
+    return demand.unmet_demand(data.facts, data.stations, data.weather, counted)

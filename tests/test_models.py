@@ -9,6 +9,7 @@ import pytest
 
 from dockledger.plans import health, learning, quality
 from dockledger.plans.statements import statement
+from dockledger.sources.tables import STATION_TRIPS
 from tests.made_up import at, fact, station, weather
 from tests.support import assert_same, expected, rows_of, run_sql, table_rows, values
 
@@ -171,6 +172,22 @@ def test_unmet_demand_recovers_the_trips_that_outages_hid(spark, tables):
             assert row[loss] == pytest.approx(hidden[row["station_id"], loss], rel=0.15)
 
 
+def test_counted_trips_show_demand_that_never_moves_the_stock(spark, tables):
+    hours = range(24 * 30)
+    is_empty = [hour % 100 in (50, 51, 52) for hour in hours]
+    data = tables(
+        dim_station=[station("a")],
+        fact_station_status=[fact(f"r{h}", "a", at(h), 0 if is_empty[h] else 5) for h in hours],
+    )
+    rides = [-1 if h % 100 == 7 else 2 if h % 100 in (49, 50, 51, 52) else 6 for h in hours]
+    counted = [("a", at(h), rides[h], None if h % 9 == 0 else 6) for h in (*hours, 3, 50)]
+    spark.createDataFrame(counted, STATION_TRIPS.schema).write.parquet(data.path(STATION_TRIPS))
+
+    (row,) = rows_of(learning.unmet_demand_estimate(spark, data.folder))
+
+    assert (row["lost_rides"], row["lost_returns"]) == pytest.approx((4 * rides.count(2), 0))
+
+
 def test_unmet_demand_is_defined_on_odd_rows(spark, awkward_dir):
     rows = learning.unmet_demand_estimate(spark, awkward_dir).orderBy("cost_rank").toPandas()
 
