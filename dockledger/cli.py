@@ -30,10 +30,10 @@ def _options(job: Callable) -> Iterator[tuple[str, type, object]]:
         yield parameter.name, kind, parameter.default
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockledger", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in _COMMANDS.items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -43,11 +43,10 @@ def _parser() -> argparse.ArgumentParser:
             flags = get_type_hints(kind) if is_dataclass(kind) else {option: kind}
             for flag, flag_type in flags.items():
                 spelling = "--" + flag.replace("_", "-")
+                parsing = {"action": "store_true"} if flag_type is bool else {"type": flag_type}
+                required = default is inspect.Parameter.empty
                 command.add_argument(
-                    spelling,
-                    type=flag_type,
-                    default=argparse.SUPPRESS,
-                    required=default is inspect.Parameter.empty,
+                    spelling, default=argparse.SUPPRESS, required=required, **parsing
                 )
     return parser
 
@@ -83,11 +82,11 @@ def _failure_of(run_id: str, outcomes: DataFrame) -> str | None:
     return " ".join(filter(None, (f"run {run_id} ended as {run.outcome}", run.failed_checks)))
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: dict[str, Callable] = _COMMANDS) -> int:
     """The exit status is 0 on success, 1 if a named run fails, and 2 for bad flags."""
-    parser = _parser()
+    parser = _parser(offered)
     given = parser.parse_args(arguments)
-    spark, job = build_session(), _COMMANDS[given.job]
+    spark, job = build_session(), offered[given.job]
     try:
         options = _chosen(spark, job, vars(given))
     except ValueError as error:

@@ -17,7 +17,7 @@ from dockledger.functions.text_values import (
     to_instant,
     to_wall_clock,
 )
-from dockledger.operators.joins import of_runs, side_by_side
+from dockledger.operators.joins import key_ranges, of_runs, side_by_side
 from dockledger.session import materialize
 from dockledger.sources import tables
 from dockledger.sources.tables import StagedRuns, Table
@@ -137,3 +137,9 @@ def accept(staged: StagedRuns) -> tuple[DataFrame, StagedRuns]:
         status=STATUS_RULES.typed(of_runs(staged.status, runs, spread_by="station_id")),
         weather=WEATHER_RULES.typed(of_runs(staged.weather, runs)),
     )
+
+
+def narrowed(staged: StagedRuns, runs: DataFrame) -> StagedRuns:
+    """Some of the staged runs, with the flat tables cut down to about their rows."""
+    near, flat = key_ranges(runs, "run_id"), (staged.stations, staged.status, staged.weather)
+    return StagedRuns(runs, *(rows.where(near) for rows in flat))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.health import STATUSES, ThresholdChange
 from dockledger.operators import quality
-from dockledger.operators.joins import key_ranges, stacked
+from dockledger.operators.joins import stacked
 from dockledger.operators.mart import THRESHOLD_COLUMNS, locate
 from dockledger.operators.ordered import with_rank
+from dockledger.operators.validation import narrowed
 from dockledger.plans import commands, loading
 from dockledger.session import materialize
 from dockledger.sources.exports import Export
@@ -72,12 +73,9 @@ def resume_interrupted_load(
 def _in_small_loads(staged: StagedRuns, loads: int) -> list[StagedRuns]:
     ranked = materialize(with_rank(staged.runs, ["captured_at", "run_id"], "rank"))
     count = ranked.count()
-    loads, parts = min(loads, count), []
-    for number in range(loads):
-        runs = ranked.where(f"(rank - 1) * {loads} DIV {count} = {number}").drop("rank")
-        near, flat = key_ranges(runs, "run_id"), (staged.stations, staged.status, staged.weather)
-        parts.append(StagedRuns(runs, *(rows.where(near) for rows in flat)))
-    return parts
+    loads = min(loads, count)
+    groups = (ranked.where(f"(rank - 1) * {loads} DIV {count} = {n}") for n in range(loads))
+    return [narrowed(staged, runs.drop("rank")) for runs in groups]
 
 
 def _totals_and_files(phase: str, warehouse: Warehouse) -> DataFrame:

@@ -51,12 +51,14 @@ def snapshot_run_end_to_end(
     area: ServiceArea = DEFAULT_AREA,
     sample_dir: str | None = None,
     namespace_prefix: str | None = None,
+    new_only: bool = False,
 ) -> DataFrame:
     """Do everything for the captured runs, from landing to publishing reports.
 
     Gives a row per run, or for the one ``run_id``, that says how far it came: ``not_landed``,
     ``not_staged``, ``rejected``, ``failed_checks`` or ``exported``. Thresholds that are given are
-    stored, and hold for later calls too. After a stop at any point, call it again.
+    stored, and hold for later calls too. After a stop at any point, call it again. Runs that were
+    handled before are replayed, or with ``new_only`` passed over.
 
     With ``documents_dir``, the runs are the folders of ``<run>/<source>.json`` files under it, and
     with ``sample_dir`` those of a stored sample. SQL finds the warehouse of a ``work_dir`` under
@@ -74,7 +76,8 @@ def snapshot_run_end_to_end(
         captures = samples.read_captures(Export(spark, sample_dir))
     else:
         captures = read_captures(spark, documents_dir) if documents_dir else data.captures
-    return workspace.process_captures(captures, run_id, area)
+    waiting = workspace.unprocessed(captures) if new_only else captures
+    return workspace.process_captures(waiting, run_id, area)
 
 
 def offline_sample_run(
@@ -111,16 +114,21 @@ def initialize_warehouse(
     return catalog.describe()
 
 
-def load_staged_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def load_staged_runs(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, new_only: bool = False
+) -> DataFrame:
     """Bring the valid staged runs into all four warehouse tables in one step.
 
     Gives a row per staged or audited run: ``inserted``, ``replaced``, ``rejected`` or
     ``untouched``, with its audit row and its number of facts afterwards. A rejected replay keeps
-    its old rows.
+    its old rows. With ``new_only``, runs that were loaded before are not replayed.
     """
     data = open_data(spark, data_dir)
-    warehouse = _warehouse(data, work_dir)
-    load = warehouse.load(data.staged)
+    warehouse, staged = _warehouse(data, work_dir), data.staged
+    if new_only:
+        unloaded = staged.runs.join(warehouse.store.read(AUDIT), "run_id", "left_anti")
+        staged = validation.narrowed(staged, materialize(unloaded))
+    load = warehouse.load(staged)
     after = warehouse.snapshot()
     return merging.load_report(
         load.verdicts, load.before.read(AUDIT), after.read(AUDIT), after.read(FACTS)

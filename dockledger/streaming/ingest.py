@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.operators import quality
-from dockledger.operators.joins import key_ranges, look_up, look_up_runs
+from dockledger.operators.joins import look_up, look_up_runs
 from dockledger.operators.mart import classify
 from dockledger.operators.merging import locate_as_loaded
+from dockledger.operators.validation import narrowed
 from dockledger.session import materialize
 from dockledger.sources.store import Draft
 from dockledger.sources.tables import StagedRuns
@@ -47,10 +48,7 @@ class IncrementalLoads(StreamingJob):
         self.staged = staged
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        flat = (self.staged.stations, self.staged.status, self.staged.weather)
-        near = key_ranges(batch, "run_id")
-        arrived = StagedRuns(batch, *(rows.where(near) for rows in flat))
-        Load(draft, arrived, load_name=self.name).add_all()
+        Load(draft, narrowed(self.staged, batch), load_name=self.name).add_all()
 
 
 class LandedRuns(StreamingJob):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockledger.functions.geo import DEFAULT_AREA, ServiceArea
 from dockledger.operators import landing, mart, quality
 from dockledger.operators.feeds import STAGED
-from dockledger.operators.joins import key_ranges, of_runs, stacked
+from dockledger.operators.joins import key_ranges, look_up, of_runs, stacked
 from dockledger.operators.run_reports import run_slice
 from dockledger.session import materialize, work_folder
 from dockledger.sources.exports import Export
@@ -59,6 +59,12 @@ class Workspace:
         """A folder for outside tools, at the fixed path ``exports/<name>``."""
         return Export(self.spark, self.path(f"exports/{name}"))
 
+    def unprocessed(self, captures: DataFrame) -> DataFrame:
+        """The captures of runs that have no outcome yet, or that a retry could still land."""
+        settled = self.reports.read(reports.RUN_OUTCOMES).where("outcome != 'not_landed'")
+        named = landing.with_run_ids(captures)
+        return look_up(named, settled.select("run_id"), "run_id", "left_anti", "capture_id")
+
     def process_captures(
         self, captures: DataFrame, run_id: str | None = None, area: ServiceArea = DEFAULT_AREA
     ) -> DataFrame:

@@ -109,18 +109,24 @@ def test_one_run_survives_a_stop_at_every_stage(spark, tables, work_dir, monkeyp
 
 
 def test_runs_saved_as_files_need_no_tables(spark, tmp_path, work_dir):
-    def process(run_id, bodies):
+    def process(run_id, bodies, **options):
         (tmp_path / "files" / run_id).mkdir(parents=True)
         for source, body in bodies.items():
             (tmp_path / "files" / run_id / f"{source}.json").write_text(body)
         job = loading.snapshot_run_end_to_end
-        outcomes = job(spark, work_dir, work_dir, documents_dir=str(tmp_path / "files"))
+        outcomes = job(spark, work_dir, work_dir, documents_dir=str(tmp_path / "files"), **options)
         return dict(values(outcomes, "run_id", "outcome"))
 
     assert process("demo", documents([listing("a")], [reading("a", 0)])) == {"demo": "exported"}
     assert process("half", {"weather": "{}"}) == {"demo": "exported", "half": "not_landed"}
     assert values(health.attention_top(spark, work_dir), "run_id", "station_id") == [("demo", "a")]
 
+    audited = Workspace(spark, work_dir).warehouse.store.read(AUDIT).toArrow()
+    assert process("next", {"weather": "{}"}, new_only=True).keys() == {"half", "next"}
+    again = loading.load_staged_runs(spark, work_dir, work_dir, new_only=True)
+    assert values(again, "run_id", "load_action") == [("demo", "untouched")]
+    assert_same(Workspace(spark, work_dir).warehouse.store.read(AUDIT), audited)
+
 
 def test_sql_counts_one_run_after_the_pipeline_has_run_twice(spark, tables, work_dir):
     bodies = documents([listing("a"), listing("b")], [reading("a", bikes=5), reading("b")])
