@@ -71,7 +71,7 @@ class _NGrams:
         self.levels = [slice(0, self.alphabet)]
         self.token = np.arange(self.alphabet, dtype=np.int32)
         self.context = self.suffix = np.full(self.alphabet, _ROOT, np.int32)
-        self.own_counts = np.bincount(self.tokens[learned], minlength=self.alphabet).astype(np.int32)
+        self.own_counts = np.int32(np.bincount(self.tokens[learned], minlength=self.alphabet))
 
         ending_at, at = self.tokens.copy(), np.arange(len(self.tokens), dtype=np.int32)
         for _ in range(1, order):
@@ -85,8 +85,10 @@ class _NGrams:
         self.tokens[ranges(self.bounds[:-1] + 1, words.counts)] = words.codes + _FIRST_WORD
         self.hashes = np.append(_MARKER_HASHES, words.vocabulary_hashes)
 
-    def _add_level(self, contexts: np.ndarray, suffixes: np.ndarray, learned: np.ndarray) -> np.ndarray:
-        """Add the n-grams that these pairs of overlapping shorter ones make, and give their nodes."""
+    def _add_level(
+        self, contexts: np.ndarray, suffixes: np.ndarray, learned: np.ndarray
+    ) -> np.ndarray:
+        """Add the n-grams that pairs of overlapping shorter ones make, and give their nodes."""
         found, pairs = pd.factorize(contexts * self.alphabet + self.token[suffixes])
         example = np.empty(len(pairs), np.int32)
         example[found] = np.arange(len(found), dtype=np.int32)
@@ -127,7 +129,8 @@ class _Automaton:
         is_arc = (counts > 0) | (grams.context == _ROOT)
         self.target, self.weight = target[is_arc], np.log10(probability, out=probability)[is_arc]
         self._alphabet = grams.alphabet
-        self._arcs = pd.Index(grams.context[is_arc] * grams.alphabet + grams.token[is_arc], copy=False)
+        state_and_token = grams.context[is_arc] * grams.alphabet + grams.token[is_arc]
+        self._arcs = pd.Index(state_and_token, copy=False)
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Move each state over its token, in place. Returns the weights and the failures taken."""

@@ -46,7 +46,7 @@ class Vocabulary:
 
     @cached_property
     def trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's child by byte or 0, its piece or -1, and the byte pairs found inside pieces."""
+        """Each node's child by byte or 0, its piece or -1, and the byte pairs inside pieces."""
         surfaces = self.surfaces.to_pylist()
         pieces = {surfaces[piece]: piece for piece in self._ordinary}
         prefixes = sorted({surface[:end] for surface in pieces for end in range(len(surface) + 1)})
@@ -92,7 +92,7 @@ class Lattice:
         self._add_chances(alpha * vocabulary.log_probabilities, bytes_left)
 
     def _add_edges(self, data: np.ndarray, bytes_left: np.ndarray) -> None:
-        """Match the pieces at every node, longest first. A byte stands in for a missing character."""
+        """Match the pieces at every node, longest first. Bytes stand in for missing characters."""
         children, piece_at, _ = self._vocabulary.trie
         matches, has_character = [], np.zeros(self.end, bool)
         at, node = np.arange(self.end), np.zeros(self.end, children.dtype)

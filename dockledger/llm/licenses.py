@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,10 +31,11 @@ _TEMPLATE_TERM = re.compile(r"[^\W_]+")
 
 @dataclass(frozen=True)
 class ScanSettings:
-    """A match has ``containment`` of a template's shingles; windows begin ``stride`` shingles apart.
+    """A match has ``containment`` of a template's shingles; windows begin ``stride`` apart.
 
     Shingles are three words long because the shortest notices are. A notice that is whole but for
-    replaced words is retrieved with at least ``collision_probability``, from ``max_hashes`` or fewer.
+    replaced words is retrieved with at least ``collision_probability``, from ``max_hashes`` or
+    fewer.
     """
 
     shingle_words: int = 3
@@ -79,8 +81,8 @@ def _template_shingles(template: Template, settings: ScanSettings) -> list[str]:
 
 def _pieces(name: str, shingles: list[str], settings: ScanSettings) -> Iterator[_Piece]:
     count = math.ceil(len(shingles) / (settings.stride + 1))
-    for number in range(count):
-        piece = set(shingles[number * len(shingles) // count : (number + 1) * len(shingles) // count])
+    for start, end in pairwise(cut * len(shingles) // count for cut in range(count + 1)):
+        piece = set(shingles[start:end])
         yield _Piece(name, sorted(piece), *settings.banding(len(piece)))
 
 
@@ -185,7 +187,7 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     settings: ScanSettings = ScanSettings(),
 ) -> DataFrame:
-    """One row of ``doc_id``, ``license``, ``template``, ``containment`` and ``first_term`` per match.
+    """The ``doc_id``, ``license``, ``template``, ``containment`` and ``first_term`` of each match.
 
     Containment is the exact share of the template's distinct shingles that lie within one
     template's length of a colliding window. The best place counts, and of equal ones the earliest;

@@ -11,6 +11,7 @@ takes to reach the wanted recall on its own data.
 
 import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -26,10 +27,12 @@ from dockledger.session import materialize
 # The quick product that picks the finalists may be this far from the exact cosine.
 _ROUNDING = 1e-9
 
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The search effort is set for ``recall`` of the ``tuned_for`` nearest, on ``probes`` vectors."""
+    """The effort is set for ``recall`` of the ``tuned_for`` nearest to ``probes`` vectors."""
 
     vectors_per_segment: int = 16_384
     trees: int = 32
@@ -87,9 +90,13 @@ def _index_segment(rows: pa.Table, settings: IndexSettings) -> pa.Table:
         planes=forest.planes,
         orders=forest.orders,
     )
-    visits = _leaves_to_visit(forest, points, settings, random)
     return pa.table(
-        {"width": rows["width"][:1], "segment": [segment], "visits": [visits], "arrays": [stored.getvalue()]}
+        {
+            "width": rows["width"][:1],
+            "segment": [segment],
+            "visits": [_leaves_to_visit(forest, points, settings, random)],
+            "arrays": [stored.getvalue()],
+        }
     )
 
 
@@ -117,41 +124,33 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     )
 
 
-def _search_segment(segment: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    query_ids, vec_ids, scores = [], [], []
-    if segment.num_rows and queries.num_rows:
-        arrays = np.load(io.BytesIO(segment["arrays"][0].as_py()))
-        forest, visits = Forest(arrays["planes"], arrays["orders"]), segment["visits"][0].as_py()
-        ids, id_bounds = arrays["ids"], arrays["id_bounds"]
-        vectors, lengths = _scaled(arrays["vectors"])
-        for query_id, query, length in zip(queries["vec_id"].to_pylist(), *_scaled(_matrix(queries))):
-            visited = np.fromiter(islice(forest.nearest_leaves(query / length), visits), np.int64)
-            found = forest.members(visited)
-            if len(found) <= k:
-                found = np.arange(len(vectors))
-            rough = vectors[found] @ query / (lengths[found] * length)
-            found = found[rough >= np.sort(rough)[-k - 1 :][0] - _ROUNDING]
-            # Summed row by row, a pair's cosine is the same in every segment, so ties are ties.
-            exact = (vectors[found] * query).sum(axis=1) / (lengths[found] * length)
-
-            copies = np.minimum(id_bounds[found + 1] - id_bounds[found], k + 1)
-            near, exact = ids[ranges(id_bounds[found], copies)], np.repeat(exact, copies)
-            best = np.lexsort((near, -exact))
-            best = best[near[best] != query_id][:k]
-            query_ids += [query_id] * len(best)
-            vec_ids += near[best].tolist()
-            scores += exact[best].tolist()
-    return pa.table(
-        {
-            "query_id": pa.array(query_ids, pa.int64()),
-            "vec_id": pa.array(vec_ids, pa.int64()),
-            "score": pa.array(scores, pa.float64()),
-        }
-    )
-
-
-def search(index: DataFrame, queries: DataFrame, k: int, queries_per_block: int = 4096) -> DataFrame:
-    """For each ``query_id``, the ``rank``, ``vec_id`` and exact cosine ``score`` of ``k`` neighbours.
+def _nearest_in_segment(segment: pa.Table, queries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    arrays = np.load(io.BytesIO(segment["arrays"][0].as_py()))
+    forest, visits = Forest(arrays["planes"], arrays["orders"]), segment["visits"][0].as_py()
+    ids, id_bounds = arrays["ids"], arrays["id_bounds"]
+    vectors, lengths = _scaled(arrays["vectors"])
+    for query_id, query, length in zip(queries["vec_id"].to_numpy(), *_scaled(_matrix(queries))):
+        visited = np.fromiter(islice(forest.nearest_leaves(query / length), visits), np.int64)
+        found = forest.members(visited)
+        if len(found) <= k:
+            found = np.arange(len(vectors))
+        rough = vectors[found] @ query / (lengths[found] * length)
+        found = found[rough >= np.sort(rough)[-k - 1 :][0] - _ROUNDING]
+        # Summed row by row, a pair's cosine is the same in every segment, so ties are ties.
+        exact = (vectors[found] * query).sum(axis=1) / (lengths[found] * length)
+
+        copies = np.minimum(id_bounds[found + 1] - id_bounds[found], k + 1)
+        near, exact = ids[ranges(id_bounds[found], copies)], np.repeat(exact, copies)
+        best = np.lexsort((near, -exact))
+        best = best[near[best] != query_id][:k]
+        columns = [np.full(len(best), query_id), near[best], exact[best]]
+        yield pa.record_batch(columns, schema=_FOUND)
+
+
+def search(
+    index: DataFrame, queries: DataFrame, k: int, queries_per_block: int = 16_384
+) -> DataFrame:
+    """Per ``query_id``, the ``rank``, ``vec_id`` and exact cosine ``score`` of ``k`` neighbours.
 
     Queries are rows like those of ``build_index``, under the same conditions, and do not find their
     own id. Ties go to the smaller id. With fewer than ``k`` candidates all are returned, and with
@@ -167,7 +166,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, queries_per_block: int
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last)))
 
     def search_segment(segment: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_segment(segment, block, k)
+        found = _nearest_in_segment(segment, block, k) if len(segment) and len(block) else []
+        return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
     segments = index.withColumn("block", numbers(blocks - 1))
     asked = (

@@ -54,8 +54,8 @@ def cut_documents(
     """Tokenize each whole text, add ``end_id``, and cut after every ``sequence_length`` ids.
 
     A piece has its ``doc_id``, the ``start`` and ``length`` of its stretch of the ``doc_tokens``,
-    and its ``ids`` as little-endian 32-bit integers. A null or empty text is just the end. Every row
-    is a document, also with a null or repeated id. Other columns are ignored.
+    and its ``ids`` as little-endian 32-bit integers. A null or empty text is just the end. Every
+    row is a document, also with a null or repeated id. Other columns are ignored.
     """
     encoder = broadcast(docs.sparkSession, TextEncoder(tokenizer_file))
 
@@ -78,7 +78,8 @@ def cut_documents(
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, _PIECES)
+    rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return rows.mapInArrow(pieces, _PIECES)
 
 
 def pack_pieces(
@@ -109,7 +110,7 @@ def pack_pieces(
         sequence_id = sequence * groups + group["group"].to_numpy()
         return pa.table({"piece": group["piece"], "sequence_id": sequence_id, "offset": offset})
 
-    schema = StructType([rows.schema["piece"], *StructType.fromDDL("sequence_id long, offset long")])
+    schema = StructType([rows.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     packed = rows.groupBy("group").applyInArrow(first_fit_decreasing, schema)
     return packed.select("piece.*", "sequence_id", "offset")
 

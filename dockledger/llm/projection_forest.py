@@ -13,8 +13,8 @@ from dockledger.llm.batches import ranges
 class Forest:
     """Complete binary trees with their nodes in heap order: the children of ``n`` are ``2n, 2n+1``.
 
-    ``planes[tree, node]`` is a unit normal followed by the negated threshold. ``orders[tree]`` lists
-    the points leaf by leaf, and every leaf has an equal share of them.
+    ``planes[tree, node]`` is a unit normal followed by the negated threshold. ``orders[tree]``
+    lists the points leaf by leaf, and every leaf has an equal share of them.
     """
 
     planes: np.ndarray
@@ -24,7 +24,7 @@ class Forest:
     def grow(
         cls, points: np.ndarray, trees: int, leaf_size: int, random: np.random.Generator
     ) -> "Forest":
-        """Halve each node at the median along the line through two of its points, drawn at random."""
+        """Halve each node at the median along the line through two random points of it."""
         count, width = points.shape
         leaves = 1 << ((count - 1) // leaf_size).bit_length()
         planes = np.zeros((trees, leaves, width + 1), np.float32)

@@ -100,7 +100,7 @@ def _leading_directions(matrix: np.ndarray, count: int, seed: int) -> np.ndarray
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """The ``projection`` from terms to latent space, and unit ``examples`` with their ``labels``."""
+    """The ``projection`` from terms to latent space, and unit ``examples`` with ``labels``."""
 
     projection: np.ndarray
     examples: np.ndarray
@@ -123,8 +123,8 @@ class NeighbourModel:
         votes = cosines[text, example]
         cast = np.bincount(text, votes, len(texts))
         in_favour = np.bincount(text, votes * self.labels[example], len(texts))
-        shares = np.divide(in_favour, cast, out=np.full(len(texts), self.labels.mean()), where=cast > 0)
-        return shares.round(9)
+        overall = np.full(len(texts), self.labels.mean())
+        return np.divide(in_favour, cast, out=overall, where=cast > 0).round(9)
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The vote on a column of texts, from 0 to 1."""
@@ -139,7 +139,7 @@ class NeighbourModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> pa.Table:
-    """The labels and sparse term counts of at most ``max_examples`` documents, drawn by their id."""
+    """The labels and sparse term counts of at most ``max_examples`` documents, drawn by id."""
     drawn = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
@@ -165,7 +165,8 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings)
         .withColumn("doc_id", F.col("doc_id").cast("long"))
         .mapInArrow(sparse_counts, "doc_id long, label double, terms array<int>, counts array<int>")
     )
-    one_per_id = counted.groupBy("doc_id", "label").agg(F.min(F.struct("terms", "counts")).alias("bag"))
+    bag = F.min(F.struct("terms", "counts")).alias("bag")
+    one_per_id = counted.groupBy("doc_id", "label").agg(bag)
     return one_per_id.select("doc_id", "label", "bag.*").toArrow().sort_by("doc_id")
 
 

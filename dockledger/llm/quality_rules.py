@@ -83,7 +83,9 @@ def _repeated_starts(hashes: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    entries = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+    entries = F.transform(
+        hashes, lambda value, at: F.named_struct(F.lit("hash"), value, F.lit("start"), at)
+    )
     return let(F.sort_array(entries), starts)
 
 
@@ -146,8 +148,8 @@ def ledger_entry(text: Column) -> Column:
         measured = _measurements(text, words, lines).items()
         return F.struct(*(value.cast("long").alias(name) for name, value in measured))
 
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    entry = let(words_of(text), lambda words: let(filled_lines, lambda lines: measure(words, lines)))
+    filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    entry = let(words_of(text), lambda words: let(filled, lambda lines: measure(words, lines)))
     return let(entry, lambda measured: measured.withField("failure_bits", _failure_bits(measured)))
 
 
@@ -186,12 +188,12 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     patterns = ledger.groupBy("failure_bits").agg(
         F.count("*").alias("documents"), F.sum("n_words").alias("words")
     )
-    rules = (F.struct(F.lit(name).alias("rule"), F.lit(bit).alias("bit")) for name, bit in BITS.items())
+    rules = F.map_from_arrays(F.lit(list(BITS)), F.lit(list(BITS.values())))
     bit = F.col("bit")
     fails = F.col("failure_bits").bitwiseAND(bit) != 0
     decides = fails & (policy.violations().bitwiseAND(F.bitwise_not(bit)) == 0)
     return (
-        patterns.select("*", F.inline(F.array(*rules)))
+        patterns.select("*", F.explode(rules).alias("rule", "bit"))
         .groupBy("rule", "bit", (bit.bitwiseAND(policy.mask) != 0).alias("enforced"))
         .agg(
             F.sum(F.when(fails, F.col("documents")).otherwise(0)).alias("n_failing"),

@@ -95,7 +95,8 @@ class _Search:
             degrees = lattice.degree[nodes]
             edges = ranges(lattice.first_edge[nodes], degrees)
             depths = np.arange(start, start + len(taken)).repeat(degrees)
-            noisy = reached[depths] + lattice.log_chance[edges] + self._random.gumbel(size=len(edges))
+            noise = self._random.gumbel(size=len(edges))
+            noisy = reached[depths] + lattice.log_chance[edges] + noise
             noisy[edges == path[depths]] = -np.inf
             turns = [
                 _Prefix(np.logaddexp(-bound, -noisy[at]), len(self.paths), depths[at], edges[at])
@@ -104,7 +105,7 @@ class _Search:
             self._agenda = sorted(self._agenda + turns)[:room]
 
     def inclusion_scores(self) -> list[float]:
-        """Each path's log probability of beating the best path that was not taken, if one is left."""
+        """Each path's log probability of beating the best one not taken, if any is left."""
         if not self._agenda:
             return [0.0] * len(self.paths)
         leads = (own + self._agenda[0].negated_priority for own in self.log_probabilities)
@@ -183,8 +184,8 @@ def decoded(spark: SparkSession, ids: Column | str, model_file: str) -> Column:
         pieces = lists.flatten().fill_null(-1).to_numpy()
         known = (pieces >= 0) & (pieces < len(vocabulary.value.sizes))
         bounds = offsets(known)[offsets(lists.value_lengths().fill_null(0).to_numpy())]
-        texts = vocabulary.value.decode(pieces[known], bounds)
-        missing = lists.is_null().to_numpy(zero_copy_only=False)
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string(), mask=missing)
+        written = vocabulary.value.decode(pieces[known], bounds)
+        texts = [text.decode(errors="replace") for text in written]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return decode_pieces(ids)

@@ -27,7 +27,10 @@ from dockledger.llm.exchange import BLOCK_BYTES, Answer, Blocks, Question, as_ke
 
 _IS_ANCHOR, _IS_SHARED = 1, 2
 
-_ADDED = "n_words long, n_removed long, repeats array<struct<start: long, length: long, source_id: long>>"
+_ADDED = (
+    "n_words long, n_removed long, "
+    "repeats array<struct<start: long, length: long, source_id: long>>"
+)
 
 
 class _Windows:

@@ -19,7 +19,7 @@ _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 512
 
 # Every kind of white space, beside whatever a tokenizer might join across it.
-_PROBE = " It's a\ttest ,\n\nof  12 34\r\n\x0b\x0c ́e ΟΔΟΣ Σ 's .. ? "
+_PROBE = " It's a\ttest ,\n\nof  12 34\r\n\x0b\x0c \u0301e ΟΔΟΣ Σ 's .. ? "
 
 
 class TextEncoder:

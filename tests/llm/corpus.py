@@ -46,7 +46,7 @@ def odd_rows(long_words: int = 30_000) -> Rows:
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c"),
         (9004, "one"),
-        (9005, "  ÀB Cd İ ΟΔΟΣ ſ\x1cX \x00 é ́ 😀😀 日本語 ▁mark <s> it's\r\n"),
+        (9005, "  ÀB\u00a0Cd İ ΟΔΟΣ\u2003ſ\x1cX \x00 e\u0301 \u0301 😀😀 日本語 ▁mark <s> it's\r\n"),
         (9006, "same " * 40),
         (9007, prose(9007, long_words)),
         (9008, "x" * 5000),
@@ -69,5 +69,5 @@ def frame(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with a column of each clashing name, holding its own name or null."""
-    values = (F.lit(name if place % 2 else None).cast("string") for place, name in enumerate(CLASHING))
-    return rows.select("*", *(value.alias(name) for value, name in zip(values, CLASHING)))
+    values = {name: name if place % 2 else None for place, name in enumerate(CLASHING)}
+    return rows.select("*", *(F.lit(v).cast("string").alias(name) for name, v in values.items()))

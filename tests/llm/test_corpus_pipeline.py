@@ -1,7 +1,6 @@
 """The pipeline's stages on a made-up corpus with planted junk, copies and shared passages."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns
@@ -20,11 +19,12 @@ PLANTED = {
 
 
 def _write(spark, folder, rows, labels):
-    docs = frame(spark, rows).withColumns(
-        {"lang": F.lit("xx"), "source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    docs = frame(spark, rows).selectExpr(
+        "*", "'xx' AS lang", "string(NULL) AS source", "bigint(length(text)) AS n_chars"
     )
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -16,7 +16,7 @@ QUICK = settings(deadline=None, database=None)
 
 
 @QUICK
-@given(st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\x08\x0eaé😀 ", max_size=12)))
+@given(st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\x08\x0eaé😀\u00a0", max_size=12)))
 def test_words_never_run_from_one_text_into_the_next(texts):
     found = Words(pa.array(["left out", *texts], pa.string())[1:])
 
@@ -38,6 +38,15 @@ def test_integers_survive_packing(stretches):
     assert (unpacked.tolist(), unpacked_bounds.tolist()) == (values.tolist(), bounds.tolist())
 
 
+def test_long_lists_are_compressed_beside_short_ones():
+    values, bounds = np.arange(6000) % 3 * 200, np.array([0, 5, 5, 3000, 6000])
+
+    packed = pack_integers(values, bounds)
+
+    assert packed.nbytes < 500
+    assert [part.tolist() for part in unpack_integers(packed)] == [values.tolist(), bounds.tolist()]
+
+
 def test_chunks_are_the_same_however_rows_are_batched():
     table = pa.table({"text": [None, "a" * 500, *("b" * size for size in range(90))]})
 
@@ -62,7 +71,8 @@ def test_each_block_learns_the_totals_of_its_own_keys(spark):
         return pa.table({"word": [word.decode() for word in ordered], "total": answer.totals})
 
     blocks = Blocks(frame(spark, rows), block_bytes=9000)
-    result = blocks.finish(blocks.ask(word_counts, np.add.reduceat), totals, "word string, total long")
+    answers = blocks.ask(word_counts, np.add.reduceat)
+    result = blocks.finish(answers, totals, "word string, total long")
 
     wanted = Counter(word for _, text in rows for word in words(text))
     assert {tuple(row) for row in result.collect()} == set(wanted.items())

@@ -29,8 +29,8 @@ def _all_pairs(rows):
 
 def test_every_template_is_found_at_every_alignment(spark):
     planted = [
-        (100 * number + lead, f"{prose(lead, lead)}\n{template.text.upper()} {prose(1, lead % 2 * 9)}")
-        for number, template in enumerate(TEMPLATES)
+        (100 * number + lead, f"{prose(lead, lead)}\n{notice.upper()} {prose(1, lead % 2 * 9)}")
+        for number, notice in enumerate(WORDINGS.values())
         for lead in range(6)
     ]
 

@@ -25,7 +25,8 @@ def _recall(found, vectors, query_ids, k):
     for query_id in query_ids:
         cosines = dict(zip(ids.tolist(), matrix @ matrix[ids == query_id][0]))
         del cosines[query_id]
-        own = sorted((-r["score"], r["vec_id"], r["rank"]) for r in found if r["query_id"] == query_id)
+        rows = (row for row in found if row["query_id"] == query_id)
+        own = sorted((-row["score"], row["vec_id"], row["rank"]) for row in rows)
         assert [rank for _, _, rank in own] == list(range(1, k + 1))
         assert all(-score == pytest.approx(cosines[vec_id], abs=1e-12) for score, vec_id, _ in own)
         hits += len({vec_id for _, vec_id, _ in own} & set(sorted(cosines, key=cosines.get)[-k:]))

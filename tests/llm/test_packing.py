@@ -33,7 +33,7 @@ def _filled(pieces):
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_tokenizer(name):
     rng = random.Random(0)
-    parts = [*" \t\n\r\x0b\x0c\x1c\x85 ́​aZ9'sΣİ.😀", "<|endoftext|>", "'ll"]
+    parts = [*" \t\n\r\x0b\x0c\x1c\x85\u00a0\u0301\u200baZ9'sΣİ.😀", "<|endoftext|>", "'ll"]
     texts = [text for _, text in odd_rows(2000)]
     texts += ["".join(rng.choices(parts, k=14)) for _ in range(1500)]
     encoder, wanted = TextEncoder(tokenizer_file(name)), _library_ids(texts, name)
@@ -69,10 +69,10 @@ def test_sequences_give_back_every_document(spark):
     }
     for sequence_id, used in _filled(placed).items():
         assert sequences[sequence_id][used:] == [7] * (128 - used)
-    found = Counter(
-        (p["doc_id"], p["start"], p["doc_tokens"], *sequences[p["sequence_id"]][p["offset"] :][: p["length"]])
-        for p in placed
-    )
+    found = Counter()
+    for piece in placed:
+        ids = sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        found[piece["doc_id"], piece["start"], piece["doc_tokens"], *ids] += 1
     assert found == Counter(
         (doc_id, start, len(ids) + 1, *[*ids, 1][start : start + 128])
         for (doc_id, _), ids in zip(rows, _library_ids(text for _, text in rows))

@@ -56,8 +56,9 @@ def test_vote_is_that_of_the_exactly_nearest(model):
 
 def test_only_the_text_decides_a_score(spark, model):
     rows = odd_rows()
+    docs = with_clashing_columns(frame(spark, rows))
 
-    scored = rows_of(classifier.with_quality_score(with_clashing_columns(frame(spark, rows)), model))
+    scored = rows_of(classifier.with_quality_score(docs, model))
 
     assert len(scored) == len(rows) and all(0 <= row["score"] <= 1 for row in scored)
     distinct = {(row["text"] or "", row["score"]) for row in scored}
@@ -65,7 +66,8 @@ def test_only_the_text_decides_a_score(spark, model):
 
 
 def test_odd_labels_and_tied_neighbours(spark):
-    docs = with_clashing_columns(frame(spark, [(n % 40, "alike") for n in range(50)] + odd_rows(50)))
+    rows = [(number % 40, "alike") for number in range(50)] + odd_rows(50)
+    docs = with_clashing_columns(frame(spark, rows))
     usable = [(number, int(number < 10)) for number in range(40)] + [(0, 0), (39, 1)]
     labels = _labels(spark, [*usable, (1, None), (2, 7), (None, 1), (777, 1)])
 

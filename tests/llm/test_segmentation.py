@@ -104,5 +104,5 @@ def test_decoding_odd_ids_and_sampling_no_rows(spark, model_file):
 
     texts = [text for (text,) in table.select(decoded(spark, "ids", model_file)).collect()]
 
-    assert texts == [None, "", "the the", "�"]
+    assert texts == [None, "", "the the", "\ufffd"]
     assert sample_segmentations(frame(spark, []), model_file).collect() == []

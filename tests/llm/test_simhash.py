@@ -36,7 +36,8 @@ def _components(nodes, links):
 
 
 def _near_components(fingerprints, distance):
-    near = (p for p in combinations(fingerprints, 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= distance)
+    pairs = combinations(fingerprints, 2)
+    near = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
     return _components(fingerprints, near)
 
 
@@ -61,7 +62,7 @@ def test_groups_equal_those_of_all_pairs(spark, rows):
     ]
 
     assert_same(simhash.near_duplicate_groups(with_clashing_columns(frame(spark, rows))), wanted)
-    assert len({row["component_id"] for row in wanted}) + 5 < len({r["fingerprint"] for r in wanted})
+    assert len(set(values(wanted, "component_id"))) + 5 < len(set(values(wanted, "fingerprint")))
 
 
 @pytest.mark.parametrize("unique_ids", [True, False])

@@ -23,8 +23,10 @@ def _by_every_window(rows, width):
             first[window] = min(doc_id, first.get(window, doc_id))
     for doc_id, text in rows:
         found, own = words(text), windows(doc_id, text)
-        cut = {at + k for at, window in enumerate(own) if first[window] < doc_id for k in range(width)}
-        spans = [list(span) for is_cut, span in groupby(range(len(found)), cut.__contains__) if is_cut]
+        repeated = [at for at, window in enumerate(own) if first[window] < doc_id]
+        cut = {at + step for at in repeated for step in range(width)}
+        stretches = groupby(range(len(found)), cut.__contains__)
+        spans = [list(span) for is_cut, span in stretches if is_cut]
         yield {
             "doc_id": doc_id,
             "n_words": len(found),
