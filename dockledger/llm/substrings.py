@@ -27,6 +27,10 @@ from dockledger.llm.exchange import BLOCK_BYTES, Answer, Blocks, Question, as_ke
 
 _IS_ANCHOR, _IS_SHARED = 1, 2
 
+# A false hit costs only work, but a false extension would cut text. Among the trillions of a large
+# corpus, one hash would let some through.
+_EXTENSION_HASHES = 2
+
 _ADDED = (
     "n_words long, n_removed long, "
     "repeats array<struct<start: long, length: long, source_id: long>>"
@@ -34,19 +38,23 @@ _ADDED = (
 
 
 class _Windows:
-    """The windows of ``width`` words that begin at some words of a block, grouped by content.
+    """The windows of ``width`` words that begin at some words of a block, grouped by their hash.
 
-    ``starts`` and ``doc_ids`` are in the order of the groups, which begin at ``firsts``.
+    ``starts`` and ``doc_ids`` are in the order of the groups, which begin at ``firsts``. With
+    several independent ``hashes``, each window is there once for every one of them.
     """
 
-    def __init__(self, rows: pa.Table, words: Words, starts: np.ndarray, width: int) -> None:
+    def __init__(
+        self, rows: pa.Table, words: Words, starts: np.ndarray, width: int, hashes: int = 1
+    ) -> None:
         word_hashes = words.vocabulary_hashes[words.codes]
-        rolled = np.zeros(max(len(word_hashes) - width + 1, 0), np.uint64)
-        for step, factor in enumerate(mixed(np.arange(1, width + 1, dtype=np.uint64)) | 1):
-            rolled += word_hashes[step : step + len(rolled)] * factor
-        keys = as_keys(mixed(rolled[starts]))
+        factors = mixed(np.arange(1, width * hashes + 1, dtype=np.uint64)) | 1
+        rolled = np.zeros((hashes, len(starts)), np.uint64)
+        for step, factor in enumerate(factors.reshape(width, hashes, 1)):
+            rolled += word_hashes[step:][starts] * factor
+        keys = as_keys(mixed(rolled.ravel()))
         order = np.argsort(keys)
-        self.starts, keys = starts[order], keys[order]
+        self.starts, keys = np.tile(starts, hashes)[order], keys[order]
         self.doc_ids = rows["doc_id"].fill_null(0).to_numpy()[words.owners[self.starts]]
         self.firsts = group_starts(keys)
         self.keys = keys[self.firsts]
@@ -90,7 +98,7 @@ def _extend_hits(rows: pa.Table, is_hit: Answer, min_words: int) -> Question:
 
     hits_before, starts = offsets(hits), _window_starts(rows, words, min_words)
     starts = starts[hits_before[starts + (min_words - width + 1)] > hits_before[starts]]
-    extensions = _Windows(rows, words, starts, min_words)
+    extensions = _Windows(rows, words, starts, min_words, _EXTENSION_HASHES)
     earliest = np.minimum.reduceat(extensions.doc_ids, extensions.firsts)
     return Question(extensions.keys, earliest, zlib.compress(np.diff(starts, prepend=0), 1))
 
@@ -100,11 +108,13 @@ def _maximal_repeats(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first word, the end and the source of each repeat, in the order of the block's words."""
     steps = np.frombuffer(zlib.decompress(earliest.note) if earliest.note else b"", np.int64)
-    extensions = _Windows(rows, words, np.cumsum(steps), min_words)
-    sources = extensions.each(earliest.totals)
-    standing = np.flatnonzero(sources < extensions.doc_ids)
-    standing = standing[np.argsort(extensions.starts[standing])]
-    starts, sources = extensions.starts[standing], sources[standing]
+    starts = np.cumsum(steps)
+    extensions = _Windows(rows, words, starts, min_words, _EXTENSION_HASHES)
+    by_start = np.argsort(extensions.starts).reshape(-1, _EXTENSION_HASHES)
+    # A collision can only make a source seem earlier, so the latest answer is the true one.
+    sources = extensions.each(earliest.totals)[by_start].max(axis=1)
+    stands = sources < extensions.doc_ids[by_start[:, 0]]
+    starts, sources = starts[stands], sources[stands]
 
     opens = np.ones(len(starts), bool)
     opens[1:] = (np.diff(starts) > min_words) | (np.diff(words.owners[starts]) > 0)
@@ -145,7 +155,7 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut from each ``text`` all runs of ``min_words`` words that a smaller ``doc_id`` has too.
 
-    Words are compared unchanged, by 63-bit hashes of both anchor and extension, and always against
+    Words are compared unchanged, by 126 bits of hash, and always against
     the input. What is left keeps its white space. Added are the input's ``n_words``, ``n_removed``,
     and the ``repeats``: the ``start`` and ``length`` of each in words, and the ``source_id`` of the
     first document that has its beginning. They replace columns of those names; others are kept.
