@@ -21,6 +21,7 @@ from dockledger.llm import (
 )
 from dockledger.llm.columns import text_or_empty, words_of
 from dockledger.llm.tables import read_table, tokenizer_file
+from dockledger.session import materialize
 
 # What a stored record takes besides its text: a length and two checksums.
 RECORD_OVERHEAD_BYTES = 16
@@ -67,7 +68,7 @@ def mixture_shards(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataFr
         F.crc32(text).alias("text_crc32"),
     )
     return (
-        sharding.assign_shards(records, shards)
+        sharding.assign_shards(materialize(records), shards)
         .withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
         .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "source")
     )

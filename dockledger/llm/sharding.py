@@ -20,24 +20,30 @@ def _uniform(*seeded_by: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*seeded_by), 11) / float(1 << 53)
 
 
-def _ranked(rows: DataFrame, within: list[str]) -> DataFrame:
-    """Add each row's ``rank`` from 0 by ``fraction`` in its group, and the group's ``total``.
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    No task sorts a whole group. Fractions are evenly spread, so equal ranges of them are buckets
-    of equal size; rows are numbered in their bucket, after the rows of the buckets before it.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.withColumn("bucket", F.floor(F.col("fraction") * (tasks * _BUCKETS_PER_TASK)))
-    bucket, group = [*within, "bucket"], Window.partitionBy(*within)
-    sizes = rows.groupBy(*bucket).count()
-    offsets = sizes.select(
-        *bucket,
-        (F.sum("count").over(group.orderBy("bucket")) - F.col("count")).alias("before"),
-        F.sum("count").over(group).alias("total"),
-    )
+
+def _bucket(rows: DataFrame) -> Column:
+    """Fractions are evenly spread, so equal ranges of them are buckets of equal size."""
+    return F.floor(F.col("fraction") * (_tasks(rows) * _BUCKETS_PER_TASK)).alias("bucket")
+
+
+def _offsets(rows: DataFrame, *within: str) -> DataFrame:
+    """Per bucket of a group: its ``count`` of rows, those ``before`` it, and the ``total``."""
+    group = Window.partitionBy(*within)
+    before = F.sum("count").over(group.orderBy("bucket")) - F.col("count")
+    sizes = rows.groupBy(*within, _bucket(rows)).count()
+    return materialize(sizes.withColumns({"before": before, "total": F.sum("count").over(group)}))
+
+
+def _ranked(rows: DataFrame, offsets: DataFrame, *within: str) -> DataFrame:
+    """Add each row's ``rank`` from 0 by ``fraction`` in its group. No task sorts a whole group."""
+    bucket = [*within, "bucket"]
     place = F.row_number().over(Window.partitionBy(*bucket).orderBy("fraction", "content"))
     return (
-        rows.withColumn("place", place)
+        rows.select("*", _bucket(rows))
+        .withColumn("place", place)
         .join(offsets, bucket)
         .withColumn("rank", F.col("before") + F.col("place") - 1)
     )
@@ -50,24 +56,30 @@ def assign_shards(docs: DataFrame, shards: int, source: str = "source", seed: in
     ids and the sources decide the order, however the input is partitioned. Null is a source like
     any other. Rows with a null or repeated ``doc_id`` each get a slot, in an order fixed by their
     content. Texts are only carried along, as are all columns but an older ``shard`` or ``slot``.
+
+    The input is read twice, once to count and once to rank, and its rows are shuffled twice.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    row = F.struct("*")
     content = F.xxhash64(F.col("row").cast("string"))
-    rows = docs.drop("shard", "slot").select(
-        row.alias("row"), F.struct(source).alias("stratum"), "doc_id"
-    )
-    shuffled = rows.withColumns(
-        {"content": content, "fraction": _uniform(F.lit(seed), F.coalesce("doc_id", content))}
+    lot = _uniform(F.lit(seed), F.coalesce("doc_id", content))
+    shuffled = (
+        docs.drop("shard", "slot")
+        .select(F.struct("*").alias("row"), F.struct(source).alias("stratum"), "doc_id")
+        .withColumns({"content": content, "fraction": lot})
     )
+    in_source = _offsets(shuffled, "stratum")
+
     # With one phase for all, the rows of many tiny sources would meet in the middle shard.
     phase = _uniform(F.lit(seed), F.col("stratum"))
-    spread = _ranked(materialize(shuffled), ["stratum"]).select(
-        "row", "content", ((F.col("rank") + phase) / F.col("total")).alias("fraction")
+    fraction = ((F.col("rank") + phase) / F.col("total")).alias("fraction")
+    spread = _ranked(shuffled, in_source, "stratum").select("row", "content", fraction)
+    # Which fractions occur follows from the counts alone, so no row is needed to count them.
+    ranks = in_source.repartition(_tasks(docs)).withColumn(
+        "rank", F.expr("explode(sequence(before, before + count - 1))")
     )
     return (
-        _ranked(materialize(spread), [])
+        _ranked(spread, _offsets(ranks.select(fraction)))
         .withColumn("shard", F.expr(f"CAST(rank * {shards} DIV total AS INT)"))
         .withColumn("slot", F.expr(f"rank - (shard * total + {shards - 1}) DIV {shards}"))
         .select("row.*", "shard", "slot")
