@@ -32,6 +32,7 @@ from dockledger.llm.batches import (
     group_starts,
     offsets,
 )
+from dockledger.session import task_count
 
 BLOCK_BYTES = 8 << 20
 
@@ -201,7 +202,7 @@ class Blocks:
         self._blocks = (
             rows.sortWithinPartitions("doc_id", "text")
             .mapInArrow(pack, "block long, rows binary")
-            .repartition(2 * self._shards, "block")
+            .repartition(task_count(rows.sparkSession, 2 * self._shards), "block")
         )
 
     def ask(self, question: Callable[[pa.Table], Question], combine: Combine) -> DataFrame:
@@ -248,5 +249,6 @@ class Blocks:
         def answers(shard: pa.Table) -> pa.Table:
             return _answer_rows(shard, combine)
 
-        one_per_task = questions.repartitionById(self._shards, "shard")
-        return one_per_task.groupBy("shard").applyInArrow(answers, _ANSWERS)
+        tasks = task_count(questions.sparkSession, self._shards)
+        evenly_dealt = questions.repartitionById(tasks, "shard")
+        return evenly_dealt.groupBy("shard").applyInArrow(answers, _ANSWERS)
