@@ -22,7 +22,7 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows whose whole text passes the standard policy, which no null or empty one does."""
+    """Keep the rows whose whole text passes the standard policy, as no null or empty one does."""
     return quality_rules.keep_passing(docs)
 
 
@@ -43,7 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(row.n_chars))
+        n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", n_chars)
     return substrings.remove_repeats(rows, min_words=13).select(row.alias("row")).select("row.*")
 
 
