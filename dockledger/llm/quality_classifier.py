@@ -2,7 +2,7 @@
 
 A text is a bag of hashed terms, weighted by TF-IDF and projected on the leading singular vectors of
 the labelled texts (latent semantic analysis). The labelled vectors are broadcast. Every document is
-compared with all of them, a block at a time, and its nearest ones vote with their cosines.
+compared with all of them, a block at a time, and its nearest ones vote, weighted by similarity.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,10 @@ _ROW_BYTES = 2048
 # Cosines this close are a tie.
 _TIE = 1e-9
 
+# Votes weigh the cosine to this power. All texts are somewhat alike, so by plain cosines the many
+# ordinary examples would outvote the few that are of a text's own rare kind.
+SHARPNESS = 8
+
 _CHARACTER_CLASSES = (
     b"abcdefghijklmnopqrstuvwxyz",
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -120,7 +124,7 @@ class NeighbourModel:
         last = max(len(self.labels) - self.neighbours, 0)
         least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - _TIE, _TIE)
         text, example = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
-        votes = cosines[text, example]
+        votes = cosines[text, example] ** SHARPNESS
         cast = np.bincount(text, votes, len(texts))
         in_favour = np.bincount(text, votes * self.labels[example], len(texts))
         overall = np.full(len(texts), self.labels.mean())

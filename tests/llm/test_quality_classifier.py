@@ -48,7 +48,8 @@ def test_vote_is_that_of_the_exactly_nearest(model):
     for latent in np.sqrt(classifier.term_counts(texts, len(model.projection))) @ model.projection:
         cosines = [example @ latent / np.linalg.norm(latent) for example in model.examples]
         nearest = sorted(zip(cosines, model.labels))[-model.neighbours :]
-        wanted.append(sum(c * label for c, label in nearest) / sum(c for c, _ in nearest))
+        closeness, labels = np.array(nearest).T
+        wanted.append(np.average(labels, weights=closeness**classifier.SHARPNESS))
 
     assert model.vote(texts) == pytest.approx(wanted, abs=1e-8)
     assert any(0.1 < share < 0.9 for share in wanted)
