@@ -20,7 +20,7 @@ from dockledger.llm import (
     substrings,
 )
 from dockledger.llm.columns import text_or_empty, words_of
-from dockledger.llm.tables import read_table, tokenizer_file
+from dockledger.llm.tables import read_documents, read_table, tokenizer_file
 from dockledger.session import materialize
 
 # What a stored record takes besides its text: a length and two checksums.
@@ -40,13 +40,13 @@ def _one_in(folds: int) -> Column:
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document with a trigram model of nine in ten of them, beside a unigram model."""
-    scores = language_model.score_texts(read_table(spark, sf_dir, "documents"), _one_in(10))
+    scores = language_model.score_texts(read_documents(spark, sf_dir), _one_in(10))
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every document its measurements, its failure bits and the standard policy's verdict."""
-    ledger = quality_rules.write_ledger(read_table(spark, sf_dir, "documents"))
+    ledger = quality_rules.write_ledger(read_documents(spark, sf_dir))
     base_failed = quality_rules.BASE_POLICY.violations() != 0
     verdicts = quality_rules.apply_policy(ledger).withColumn("base_failed", base_failed)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -76,7 +76,7 @@ def mixture_shards(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataFr
 
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the license notices that each document carries."""
-    return licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
+    return licenses.scan_licenses(read_documents(spark, sf_dir))
 
 
 def fit_quality_model(docs: DataFrame, sf_dir: str) -> quality_classifier.NeighbourModel:
@@ -87,7 +87,7 @@ def fit_quality_model(docs: DataFrame, sf_dir: str) -> quality_classifier.Neighb
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by the labels of its nearest labelled neighbours."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     return quality_classifier.with_quality_score(docs, fit_quality_model(docs, sf_dir)).select(
         "doc_id",
         _one_in(5).alias("held_out"),
@@ -98,7 +98,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose fingerprints are linked by differences of four bits or fewer."""
-    groups = simhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    groups = simhash.near_duplicate_groups(read_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -107,14 +107,12 @@ def sampled_segmentations(
 ) -> DataFrame:
     """Encode every document in three distinct random ways, and check each by decoding it."""
     model_file = tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir)
-    return segmentation.sample_segmentations(read_table(spark, sf_dir, "documents"), model_file)
+    return segmentation.sample_segmentations(read_documents(spark, sf_dir), model_file)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove passages of 13 words or more that an earlier document has, and digest what is left."""
-    cleaned = substrings.remove_repeats(
-        read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    )
+    cleaned = substrings.remove_repeats(read_documents(spark, sf_dir).select("doc_id", "text"))
     digest = F.sha2(F.concat_ws(" ", words_of(text_or_empty())), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "repeats")
 
@@ -130,7 +128,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
-    return packing_plan(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+    return packing_plan(read_documents(spark, sf_dir), tokenizer_dir)
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,14 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from dockledger.operators.joins import estimated_bytes
 from dockledger.session import configure
 
+# Spark gives a scan no more tasks than it has stretches of this size.
+_SPLIT_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``<folder>/<name>.parquet``, with whatever columns it has."""
     return configure(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's ``documents``, dealt out if they are too few to give every core a task."""
+    docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if estimated_bytes(docs) < cores * _SPLIT_BYTES else docs
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a constant of the plan. ``createDataFrame`` would start Python in its tasks."""
     fields = StructType.fromDDL(schema)
