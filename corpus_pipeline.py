@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.llm import quality_classifier, quality_rules, queries, simhash, substrings
-from dockledger.llm.tables import read_table
+from dockledger.llm.tables import read_documents
 from dockledger.session import materialize
 
 
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read back for the next
     stage, so that losing an executor never repeats an earlier one.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
