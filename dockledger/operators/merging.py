@@ -35,7 +35,8 @@ def upsert_stations(stored: DataFrame, listings: DataFrame, load_name: str) -> D
         F.min("captured_at").alias("first_listed_at"),
     )
     current = F.struct("last_seen_at", "last_run_id", *STATION_ATTRIBUTES, "written_by")
-    outranked = (F.col("written_by") == load_name) & (current > F.col("incoming"))
+    is_newer = F.expr("(last_seen_at, last_run_id) > (incoming.last_seen_at, incoming.last_run_id)")
+    outranked = (F.col("written_by") == load_name) & is_newer
     is_new = F.col("first_seen_at").isNull() | (F.col("inserted_by") == load_name)
     return (
         stored.join(incoming, "station_id", "full")

@@ -34,6 +34,7 @@ QUALITY_ALERTS = Table(
         "observed": "double",
         "expectation": "string",
     },
+    retired=Table("rechecked_runs", {"run_id": "string"}),
 )
 
 
@@ -94,7 +95,10 @@ class ConstraintAlerts(StationStream):
 
 
 class QualityAlerts(StreamingJob):
-    """Checks each run when its audit row arrives, and stores an alert per failed check."""
+    """Checks each run when its audit row arrives, and stores an alert per failed check.
+
+    A replay brings a new audit row, and its alerts replace those of the earlier load.
+    """
 
     name = "quality_alerts"
 
@@ -110,4 +114,5 @@ class QualityAlerts(StreamingJob):
         arrived = look_up_runs(self.facts, batch, spread_by="station_id")
         facts = locate(arrived, self.stations, keep_orphans=True)
         results = quality.audited_results(quality.inspect_facts(facts, self.area), batch)
+        draft.retire(batch, [QUALITY_ALERTS])
         draft.append(QUALITY_ALERTS, results.where(~F.col("passed")))

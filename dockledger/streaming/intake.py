@@ -25,14 +25,15 @@ from dockledger.streaming.base import StreamingJob
 
 DELIVERIES = 3
 
-# For each table, the time at which a row would have arrived, and the columns that identify it.
+# For each table, the time at which a row would have arrived, and the columns that identify it. A
+# staged run has none: its header comes again, unchanged, when its rows have been corrected.
 _ARRIVALS = {
     tables.FEED_CAPTURES: ("captured_at", ["captured_at", "capture_id"]),
     tables.RAW_MANIFESTS: ("captured_at", ["run_id"]),
-    tables.STAGED_RUNS: ("captured_at", ["run_id", "captured_at"]),
+    tables.STAGED_RUNS: ("captured_at", []),
     tables.FACT_STATUS: ("snapshot_at", ["run_id", "station_id"]),
     tables.FACT_WEATHER: ("observed_at", ["run_id"]),
-    tables.LOADED_RUNS: ("loaded_at", ["run_id"]),
+    tables.LOADED_RUNS: ("loaded_at", ["run_id", "loaded_at"]),
 }
 
 
@@ -78,7 +79,7 @@ class Inbox:
         if mark == seen:
             return
         time, key = _ARRIVALS[self.table]
-        if self.folder.last_match("arrived/*"):
+        if key and self.folder.last_match("arrived/*"):
             rows = rows.join(self._arrived().where(key_ranges(rows, key[0])), key, "left_anti")
 
         attempt = f"holding-{uuid.uuid4().hex}"
@@ -104,8 +105,8 @@ def catch_up(
 ) -> None:
     """Run the rows that a job has not seen through it, in time order and one stream per table.
 
-    Call it whenever the source may have grown, and after a stop. Each row is delivered once: one
-    that comes again under the same key, as in a replayed run, is not new.
+    Call it whenever the source may have grown, and after a stop. A row that comes again under
+    the same key, like a fact of a replayed run, is not new.
     """
     inboxes = [Inbox(job, table) for table in followed]
 

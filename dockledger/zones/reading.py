@@ -41,14 +41,14 @@ class WorkspaceData(DataFolder):
         return table.conform(snapshot.read(stored))
 
     def read_since(self, table: Table, seen: Mark | None) -> tuple[DataFrame, Mark]:
-        after = (seen or {}).get("version", -1)
+        version = f"version in {self.folder}"
+        after = (seen or {}).get(version, -1)
         if table is STAGED_RUNS and self._staging.has(staging.OUTCOMES):
-            runs = staging.read_staged(self._staging, after).runs
-            return runs, {"version": self._staging.version}
+            return staging.read_staged(self._staging, after).runs, {version: self._staging.version}
         if table.name not in self._stored:
             return super().read_since(table, seen)
         snapshot, stored = self._stored[table.name]
-        mark = {"version": snapshot.version}
+        mark = {version: snapshot.version}
         if adopted := snapshot.adopted.get(table.name):
             mark |= files_mark(self.spark, adopted, seen)[0]
         same_history = seen and seen.get("files") == mark.get("files")

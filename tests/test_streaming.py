@@ -78,14 +78,25 @@ def test_a_stream_survives_a_stop_and_takes_later_input(
     monkeypatch.setattr(StreamingJob, "handle", stop_after_second_batch)
     with pytest.raises(StreamingQueryException):
         job(spark, data_dir, work_dir)
-    write(tmp_path, _runs(*range(6), 7, 9))
+    write(tmp_path, _runs(*range(6), 7, 8, 9))
 
     result = job(spark, data_dir, work_dir).toArrow()
 
-    assert handled == [0, 1, 1, 2, 3, 4]
+    assert handled == [0, 1, 1, 2, 3, 4, 5]
     assert_same(result, _batch_result(spark, job, data_dir))
 
 
+def test_a_corrected_replay_is_loaded_and_checked_again(spark, tables, work_dir):
+    def load_and_check(capacity, bikes):
+        data = tables(**staged_run("r", at(), [station("a", capacity=capacity)], bikes=bikes))
+        loaded = live.stream_incremental_loads(spark, data.folder, work_dir)
+        alerts = live.stream_quality_alerts(spark, work_dir, work_dir)
+        return values(loaded, "capacity", "facts", "bikes_total"), values(alerts, "check_name")
+
+    assert load_and_check(30, -1) == ([(30, 1, -1)], [("nonnegative_inventory",)])
+    assert load_and_check(20, 4) == ([(20, 1, 4)], [])
+
+
 def test_only_new_files_of_a_source_are_read(spark, tmp_path, work_dir):
     table = tmp_path / "fact_station_status.parquet"
 
