@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from dockledger.functions.clock import instant_text
+from dockledger.functions.clock import hour_number, instant_text
 from dockledger.operators.hot_keys import HotGroups, hot_groups
 
 Spread = Column | str | None
@@ -131,21 +131,24 @@ def key_ranges(recent: DataFrame, column: str) -> Column:
     alike share a range, by the longest beginning that gives few enough ranges. A stray value, like
     a time in 1970, thus gets a range of its own and does not widen that of the others.
     """
-    is_time = isinstance(recent.schema[column].dataType, TimestampType)
-    keys = recent.select((instant_text(column) if is_time else F.col(column)).alias("key"))
-    key, length = F.col("key"), F.col("length")
-    in_order = key.cast("timestamp") if is_time else key
+    known, length = recent.where(F.col(column).isNotNull()), F.col("length")
+    text, bounds = F.col("least"), [F.min("least"), F.max("most")]
+    if isinstance(recent.schema[column].dataType, TimestampType):
+        in_hour = F.min(column).alias("least"), F.max(column).alias("most")
+        finest = known.groupBy(hour_number(column)).agg(*in_hour)
+        text, *bounds = map(instant_text, (text, *bounds))
+    else:
+        finest = known.selectExpr(f"{column} AS least", f"{column} AS most").distinct()
     found = (
-        keys.where(key.isNotNull())
-        .withColumn("length", F.explode(F.lit(_PREFIX_LENGTHS)))
-        .groupBy(length, F.left(key, length))
-        .agg(F.min_by(key, in_order).alias("least"), F.max_by(key, in_order).alias("most"))
+        finest.withColumn("length", F.explode(F.lit(_PREFIX_LENGTHS)))
+        .groupBy(length, F.left(text, length))
+        .agg(*bounds)
         .orderBy(length)
         .take(len(_PREFIX_LENGTHS) * MAX_KEY_RANGES + 1)
     )
     levels = [list(level) for _, level in groupby(found, attrgetter("length"))]
     *_, ranges = [], *takewhile(lambda level: len(level) <= MAX_KEY_RANGES, levels)
-    inside = (F.col(column).between(bounds.least, bounds.most) for bounds in ranges)
+    inside = (F.col(column).between(least, most) for *_, least, most in ranges)
     return reduce(or_, inside, F.lit(False))
 
 
