@@ -64,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         named = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not named and not context.master.startswith("local"):
+        if not named and context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="dockledger-"))
     return context.getCheckpointDir()
