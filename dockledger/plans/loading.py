@@ -13,6 +13,7 @@ from dockledger.functions.health import ThresholdChange, Thresholds
 from dockledger.operators import history, merging, validation
 from dockledger.operators.joins import look_up
 from dockledger.operators.sampling import DEFAULT_STATION_LIMIT
+from dockledger.plans.commands import publish_run
 from dockledger.session import materialize
 from dockledger.sources.data_folder import DataFolder
 from dockledger.sources.document_folder import read_captures
@@ -58,7 +59,8 @@ def snapshot_run_end_to_end(
     Gives a row per run, or for the one ``run_id``, that says how far it came: ``not_landed``,
     ``not_staged``, ``rejected``, ``failed_checks`` or ``exported``. Thresholds that are given are
     stored, and hold for later calls too. After a stop at any point, call it again. Runs that were
-    handled before are replayed, or with ``new_only`` passed over.
+    handled before are replayed, or with ``new_only`` passed over. A named run that passes also
+    replaces the reports in ``exports/latest_run``.
 
     With ``documents_dir``, the runs are the folders of ``<run>/<source>.json`` files under it, and
     with ``sample_dir`` those of a stored sample. SQL finds the warehouse of a ``work_dir`` under
@@ -77,7 +79,10 @@ def snapshot_run_end_to_end(
     else:
         captures = read_captures(spark, documents_dir) if documents_dir else data.captures
     waiting = workspace.unprocessed(captures) if new_only else captures
-    return workspace.process_captures(waiting, run_id, area)
+    outcomes = workspace.process_captures(waiting, run_id, area)
+    if run_id is not None and not outcomes.where("outcome = 'exported'").isEmpty():
+        publish_run(spark, workspace.folder, workspace.folder, run_id, area=area)
+    return outcomes
 
 
 def offline_sample_run(

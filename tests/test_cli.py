@@ -50,6 +50,7 @@ def test_one_flag_keeps_the_other_threshold_and_a_failed_run_exits_1(
     assert "nonnegative_inventory" in capsys.readouterr().err
     assert Workspace(spark, work_dir).warehouse.thresholds() == Thresholds(6, 8)
     assert main([*command, "unknown"]) == 1
+    assert spark.read.json(f"{work_dir}/exports/latest_run/run_summaries").first().run_id == "good"
 
 
 def test_publishing_a_run_that_fails_keeps_the_last_reports(data_dir, work_dir):
