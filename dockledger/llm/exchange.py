@@ -34,8 +34,6 @@ from dockledger.llm.batches import (
 )
 from dockledger.session import task_count
 
-BLOCK_BYTES = 8 << 20
-
 # Hashes that agree in this many leading bits are the same key.
 KEY_BITS = 63
 
@@ -186,7 +184,7 @@ class Blocks:
     they are packed, so a task that runs again after the loss of an executor packs the same blocks.
     """
 
-    def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+    def __init__(self, rows: DataFrame, block_bytes: int) -> None:
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
         total_bytes = rows.agg(F.sum(size)).first()[0] or 1
         cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -20,9 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.llm.batches import Words, chunks, mixed, offsets, ranges
-from dockledger.llm.exchange import BLOCK_BYTES, Answer, Blocks, Question, as_keys
+from dockledger.llm.exchange import Answer, Blocks, Question, as_keys
 from dockledger.llm.tables import releasing_shuffles
 
+# A larger block asks about fewer n-grams per word. This size takes about 200 MB to score.
+BLOCK_BYTES = 8 << 20
+
 # Nodes of a block's n-grams: the empty context, the two markers, then words and longer n-grams.
 _ROOT, _START, _END, _FIRST_WORD = range(4)
 _MARKER_HASHES = mixed(np.arange(_FIRST_WORD, dtype=np.uint64))

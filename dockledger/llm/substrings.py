@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockledger.llm.batches import Words, binary_array, group_starts, mixed, offsets, ranges
-from dockledger.llm.exchange import BLOCK_BYTES, Answer, Blocks, Question, as_keys
+from dockledger.llm.exchange import Answer, Blocks, Question, as_keys
+
+# Windows seldom recur within a block, so a larger one would save little and take more memory.
+BLOCK_BYTES = 4 << 20
 
 _IS_ANCHOR, _IS_SHARED = 1, 2
 
