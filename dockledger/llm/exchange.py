@@ -34,6 +34,9 @@ from dockledger.llm.batches import (
 )
 from dockledger.session import task_count
 
+# The results for this much text make one partition. One per block would make many tiny files.
+_RESULT_PARTITION_BYTES = 24 << 20
+
 # Hashes that agree in this many leading bits are the same key.
 KEY_BITS = 63
 
@@ -190,6 +193,7 @@ class Blocks:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         block_bytes = min(block_bytes, math.ceil(total_bytes / cores))
         self._shards = math.ceil(total_bytes / block_bytes)
+        self._result_partitions = max(cores, math.ceil(total_bytes / _RESULT_PARTITION_BYTES))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, chunk in enumerate(chunks(batches, block_bytes)):
@@ -235,7 +239,7 @@ class Blocks:
         def rows(block: pa.Table, own: pa.Table) -> pa.Table:
             return result(_unpack_rows(block), _answer(own))
 
-        return self._with_answers(answers, rows, schema)
+        return self._with_answers(answers, rows, schema).coalesce(self._result_partitions)
 
     def _with_answers(
         self, answers: DataFrame, function: Callable, schema: StructType | str
