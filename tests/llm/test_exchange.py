@@ -1,5 +1,6 @@
 """Words, chunks, and the exchange of aggregates between blocks."""
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,8 @@ from tests.llm.corpus import frame, prose, words
 from tests.support import physical_plan
 
 QUICK = settings(deadline=None, database=None)
+ROWS = [(number, prose(number, 80) + " hot" * 40) for number in range(200)]
+WORD_COUNTS = set(Counter(word for _, text in ROWS for word in words(text)).items())
 
 
 @QUICK
@@ -56,9 +59,7 @@ def test_chunks_are_the_same_however_rows_are_batched():
     assert all(sum(len(text or "") for text in c["text"].to_pylist()[:-1]) < 300 for c in small)
 
 
-def test_each_block_learns_the_totals_of_its_own_keys(spark):
-    rows = [(number, prose(number, 80) + " hot" * 40) for number in range(200)]
-
+def _corpus_wide_counts(docs):
     def word_counts(block):
         found = Words(block["text"])
         keys = as_keys(found.vocabulary_hashes)
@@ -66,14 +67,36 @@ def test_each_block_learns_the_totals_of_its_own_keys(spark):
 
     def totals(block, answer):
         found = Words(block["text"])
-        ordered = [found.vocabulary[at] for at in np.argsort(as_keys(found.vocabulary_hashes))]
+        ordered = found.distinct.take(np.argsort(as_keys(found.vocabulary_hashes)))
         assert answer.note == b"note"
-        return pa.table({"word": [word.decode() for word in ordered], "total": answer.totals})
+        return pa.table({"word": ordered.cast(pa.string()), "total": answer.totals})
 
-    blocks = Blocks(frame(spark, rows), block_bytes=9000)
+    blocks = Blocks(docs, block_bytes=9000)
     answers = blocks.ask(word_counts, np.add.reduceat)
-    result = blocks.finish(answers, totals, "word string, total long")
+    return blocks.finish(answers, totals, "word string, total long")
+
 
-    wanted = Counter(word for _, text in rows for word in words(text))
-    assert {tuple(row) for row in result.collect()} == set(wanted.items())
+def test_each_block_learns_the_totals_of_its_own_keys(spark):
+    result = _corpus_wide_counts(frame(spark, ROWS))
+
+    assert set(map(tuple, result.collect())) == WORD_COUNTS
     assert "ReusedExchange" in physical_plan(result)
+
+
+def test_blocks_lost_with_an_executor_are_packed_again_to_fit_their_answers(spark):
+    context, reads = spark.sparkContext, spark.sparkContext.accumulator(0)
+
+    def in_any_order(rows):
+        reads.add(1)
+        return sorted(rows, key=lambda _: os.urandom(8))
+
+    docs = context.parallelize(ROWS, 3).mapPartitions(in_any_order).toDF("doc_id long, text string")
+    result = _corpus_wide_counts(docs)
+    block_shuffle = context._jsc.sc().newShuffleId() + 1
+    result.collect()
+    reads_before = reads.value
+
+    context._jsc.sc().env().mapOutputTracker().unregisterAllMapAndMergeOutput(block_shuffle)
+
+    assert set(map(tuple, result.collect())) == WORD_COUNTS
+    assert reads.value == reads_before + 3
