@@ -79,13 +79,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a table has a known size, so later joins can tell if it may be broadcast.
+    It is removed when the application ends, or with the ``temporary_scratch`` that it is made in.
     """
-    name = f"rows-{uuid.uuid4().hex}"
-    if (made := _scratch_tables.get()) is not None:
+    spark, name = rows.sparkSession, f"rows-{uuid.uuid4().hex}"
+    shared = Folder(spark, shared_folder(spark))
+    rows.write.parquet(f"{shared.path}/{name}")
+    if (made := _scratch_tables.get()) is None:
+        shared.remove_at_exit(name)
+    else:
         made.append(name)
-    folder = f"{shared_folder(rows.sparkSession)}/{name}"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(f"{shared.path}/{name}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

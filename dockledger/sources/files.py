@@ -67,3 +67,7 @@ class Folder:
     def remove(self, name: str) -> None:
         """Delete a folder. This is only for one that the caller has made itself, in this run."""
         self._file_system.delete(self._child(name), True)
+
+    def remove_at_exit(self, name: str) -> None:
+        """Like ``remove``, but only when the application ends."""
+        self._file_system.deleteOnExit(self._child(name))
