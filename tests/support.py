@@ -1,7 +1,7 @@
 """Comparing Spark's results with SQL statements and with plain Python rows."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -9,7 +9,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from dockledger.plans.statements import statement
 
@@ -93,19 +94,26 @@ def physical_plan(result: DataFrame) -> str:
 
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """The plans of all that runs inside the block, intermediate results included."""
-    bus = spark._jsc.sc().listenerBus()
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def newest() -> int:
-        bus.waitUntilEmpty()
-        count = store.executionsCount()
-        return store.executionsList(count - 1, 1).head().executionId() if count else -1
-
-    plans, before = [], newest()
-    yield plans
-    for execution in map(store.execution, range(before + 1, newest() + 1)):
-        plans.append(execution.get().physicalPlanDescription())
+    """What ``explain`` says of all that runs inside the block, intermediate results included."""
+    plans, explain = [], spark._jvm.PythonSQLUtils.explainString
+
+    def recording(action: Callable) -> Callable:
+        def explain_and_run(target, *args, **kwargs):
+            rows = target._df if isinstance(target, DataFrameWriter) else target
+            plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+            return action(target, *args, **kwargs)
+
+        return explain_and_run
+
+    actions = {
+        DataFrameWriter: ("save", "parquet"),
+        type(spark.range(0)): ("collect", "toArrow", "count", "isEmpty", "checkpoint"),
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
 
 
 def rows_scanned(result: DataFrame) -> int:
