@@ -8,10 +8,16 @@ about. So no table of the whole corpus is broadcast or held in one place.
 A block asks about a key once, however often it has it, which keeps frequent keys from making a
 shard hot. All keys from one block to one shard travel in one row, and the answer repeats none of
 them: it lists the totals in the same order.
+
+Were every block of a huge corpus to ask every shard, a row would hold a single key and a shard
+would hear of a frequent key from millions of blocks. So no one asks more than ``FAN_OUT`` others.
+Where there are more shards, questions pass through *relays*. A relay combines what a few blocks ask
+about a wide range of keys, asks about those as a block would, and deals the answer back out.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +43,10 @@ from dockledger.session import task_count
 # The results for this much text make one partition. One per block would make many tiny files.
 _RESULT_PARTITION_BYTES = 24 << 20
 
+# Rows still hold dozens of keys at this fan-out, and one tier of relays serves a petabyte.
+FAN_OUT = 16_384
+FAN_OUT_SETTING = "spark.dockledger.exchangeFanOut"
+
 # Hashes that agree in this many leading bits are the same key.
 KEY_BITS = 63
 
@@ -69,9 +79,13 @@ class Answer(NamedTuple):
     note: bytes | None
 
 
-# Given values sorted by key and the position at which each key begins, one total per key.
+# Given values sorted by key and the position at which each key begins, one total per key. Totals
+# of some of the blocks are combined again, so neither order nor grouping may matter.
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# What the blocks are told of each key's total over the whole corpus.
+Conclude = Callable[[np.ndarray], np.ndarray]
+
 
 def as_keys(hashes: np.ndarray) -> np.ndarray:
     """The keys that stand for unsigned 64-bit hashes."""
@@ -129,8 +143,8 @@ def _unpack_rows(block: pa.Table) -> pa.Table:
     return pa.ipc.open_stream(block["rows"][0].as_buffer()).read_all()
 
 
-def _question_rows(block: pa.Table, question: Question, shards: int) -> pa.Table:
-    shard = question.keys // -(-(1 << KEY_BITS) // shards)
+def _question_rows(asker: pa.Scalar, question: Question, shards: int) -> pa.Table:
+    shard = question.keys.view(np.uint64) // -(-(1 << KEY_BITS) // shards)
     firsts = group_starts(shard)
     bounds = np.append(firsts, len(shard))
     heads = question.keys >> 8 * _TAIL_BYTES
@@ -143,7 +157,7 @@ def _question_rows(block: pa.Table, question: Question, shards: int) -> pa.Table
     return pa.table(
         {
             "shard": shard[firsts].astype(np.int32),
-            "block": np.full(len(firsts), block["block"][0].as_py()),
+            "block": np.full(len(firsts), asker.as_py()),
             "heads": pack_integers(steps, bounds),
             "tails": binary_array(tails, bounds * _TAIL_BYTES).cast(pa.binary()),
             "values": pack_integers(question.values[is_large], offsets(is_large)[bounds]),
@@ -165,13 +179,29 @@ def _asked(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, values, bounds
 
 
-def _answer_rows(questions: pa.Table, combine: Combine) -> pa.Table:
-    keys, values, bounds = _asked(questions)
-    order = np.argsort(keys)
-    firsts = group_starts(keys[order])
-    values[order] = np.repeat(combine(values[order], firsts), np.diff(firsts, append=len(keys)))
-    answers = questions.select(["shard", "block", "note"])
-    return answers.add_column(2, "values", pack_integers(values, bounds))
+class _Gathered:
+    """The questions that have reached one shard or relay, grouped by key."""
+
+    def __init__(self, questions: pa.Table) -> None:
+        self._askers = questions.select(["shard", "block", "note"])
+        self._keys, self._values, self._bounds = _asked(questions)
+        self._order = np.argsort(self._keys)
+        self._firsts = group_starts(self._keys[self._order])
+
+    @property
+    def keys(self) -> np.ndarray:
+        """Each key once, ascending."""
+        return self._keys[self._order[self._firsts]]
+
+    def totals(self, combine: Combine) -> np.ndarray:
+        """The combined values of each of the ``keys``."""
+        return combine(self._values[self._order], self._firsts)
+
+    def answer_rows(self, totals: np.ndarray) -> pa.Table:
+        """For every question, the totals of the keys that it has."""
+        told = np.empty_like(self._values)
+        told[self._order] = np.repeat(totals, np.diff(self._firsts, append=len(told)))
+        return self._askers.add_column(2, "values", pack_integers(told, self._bounds))
 
 
 def _answer(answers: pa.Table) -> Answer:
@@ -180,6 +210,45 @@ def _answer(answers: pa.Table) -> Answer:
     return Answer(totals, answers["note"][0].as_py() if answers.num_rows else None)
 
 
+def key_ranges_by_tier(shards: int, fan_out: int) -> list[int]:
+    """Into how many ranges the keys are cut for each tier of relays, and last for the shards."""
+    if fan_out < 2:
+        raise ValueError("the fan-out must be at least 2")
+    hops = next(hops for hops in count(1) if fan_out**hops >= shards)
+    return [round(shards ** (hop / hops)) for hop in range(1, hops + 1)]
+
+
+def _answered(
+    questions: DataFrame, combine: Combine, conclude: Conclude, tiers: list[int]
+) -> DataFrame:
+    """The answers to questions that are cut into as many ranges as the first of ``tiers`` has."""
+    ranges, *further = tiers
+    tasks = task_count(questions.sparkSession, tiers[-1])
+
+    def answer(shard: pa.Table) -> pa.Table:
+        asked = _Gathered(shard)
+        return asked.answer_rows(conclude(asked.totals(combine)))
+
+    if not further:
+        evenly_dealt = questions.repartitionById(tasks, "shard")
+        return evenly_dealt.groupBy("shard").applyInArrow(answer, _ANSWERS)
+
+    def pass_on(relay: pa.Table) -> pa.Table:
+        asked = _Gathered(relay)
+        question = Question(asked.keys, asked.totals(combine))
+        return _question_rows(relay["relay"][0], question, further[0])
+
+    def pass_back(relay: pa.Table, own: pa.Table) -> pa.Table:
+        return _Gathered(relay).answer_rows(_answer(own).totals)
+
+    # There are as many relays as shards, so each holds about as many keys as a block.
+    per_range = math.ceil(tiers[-1] / ranges)
+    number = F.col("shard").cast("long") * per_range + F.pmod(F.xxhash64("block"), per_range)
+    relays = questions.withColumn("relay", number).repartition(tasks, "relay").groupBy("relay")
+    answers = _answered(relays.applyInArrow(pass_on, _QUESTIONS), combine, conclude, further)
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+
+
 class Blocks:
     """Rows with a ``doc_id`` and a ``text``, in compressed blocks of about ``block_bytes`` of text.
 
@@ -192,7 +261,9 @@ class Blocks:
         total_bytes = rows.agg(F.sum(size)).first()[0] or 1
         cores = rows.sparkSession.sparkContext.defaultParallelism
         block_bytes = min(block_bytes, math.ceil(total_bytes / cores))
-        self._shards = math.ceil(total_bytes / block_bytes)
+        shards = math.ceil(total_bytes / block_bytes)
+        fan_out = int(rows.sparkSession.conf.get(FAN_OUT_SETTING, str(FAN_OUT)))
+        self._tiers = key_ranges_by_tier(shards, fan_out)
         self._result_partitions = max(cores, math.ceil(total_bytes / _RESULT_PARTITION_BYTES))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,29 +275,36 @@ class Blocks:
         self._blocks = (
             rows.sortWithinPartitions("doc_id", "text")
             .mapInArrow(pack, "block long, rows binary")
-            .repartition(task_count(rows.sparkSession, 2 * self._shards), "block")
+            .repartition(task_count(rows.sparkSession, 2 * shards), "block")
         )
 
-    def ask(self, question: Callable[[pa.Table], Question], combine: Combine) -> DataFrame:
+    def ask(
+        self,
+        question: Callable[[pa.Table], Question],
+        combine: Combine,
+        conclude: Conclude = np.asarray,
+    ) -> DataFrame:
         """The answers to the question that each block derives from its rows."""
-        shards = self._shards
+        ranges = self._tiers[0]
 
         def questions(block: pa.Table) -> pa.Table:
-            return _question_rows(block, question(_unpack_rows(block)), shards)
+            return _question_rows(block["block"][0], question(_unpack_rows(block)), ranges)
 
         asked = self._blocks.groupBy("block").applyInArrow(questions, _QUESTIONS)
-        return self._answered(asked, combine)
+        return _answered(asked, combine, conclude, self._tiers)
 
     def ask_further(
         self, answers: DataFrame, question: Callable[[pa.Table, Answer], Question], combine: Combine
     ) -> DataFrame:
         """Like ``ask``, for a question that follows from an earlier answer."""
-        shards = self._shards
+        ranges = self._tiers[0]
 
         def questions(block: pa.Table, own: pa.Table) -> pa.Table:
-            return _question_rows(block, question(_unpack_rows(block), _answer(own)), shards)
+            further = question(_unpack_rows(block), _answer(own))
+            return _question_rows(block["block"][0], further, ranges)
 
-        return self._answered(self._with_answers(answers, questions, _QUESTIONS), combine)
+        asked = self._with_answers(answers, questions, _QUESTIONS)
+        return _answered(asked, combine, np.asarray, self._tiers)
 
     def finish(
         self,
@@ -246,11 +324,3 @@ class Blocks:
     ) -> DataFrame:
         together = self._blocks.groupBy("block").cogroup(answers.groupBy("block"))
         return together.applyInArrow(function, schema)
-
-    def _answered(self, questions: DataFrame, combine: Combine) -> DataFrame:
-        def answers(shard: pa.Table) -> pa.Table:
-            return _answer_rows(shard, combine)
-
-        tasks = task_count(questions.sparkSession, self._shards)
-        evenly_dealt = questions.repartitionById(tasks, "shard")
-        return evenly_dealt.groupBy("shard").applyInArrow(answers, _ANSWERS)

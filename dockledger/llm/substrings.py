@@ -87,10 +87,13 @@ def _index_and_probe(rows: pa.Table, min_words: int) -> Question:
     return Question(probes.keys, is_anchor * _IS_ANCHOR | is_shared * _IS_SHARED)
 
 
-def _find_hits(flags: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+def _merge_flags(flags: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     in_several_blocks = np.diff(firsts, append=len(flags)) > 1
-    merged = np.bitwise_or.reduceat(flags, firsts) | in_several_blocks * _IS_SHARED
-    return merged == _IS_ANCHOR | _IS_SHARED
+    return np.bitwise_or.reduceat(flags, firsts) | in_several_blocks * _IS_SHARED
+
+
+def _is_hit(flags: np.ndarray) -> np.ndarray:
+    return flags == _IS_ANCHOR | _IS_SHARED
 
 
 def _extend_hits(rows: pa.Table, is_hit: Answer, min_words: int) -> Question:
@@ -174,7 +177,7 @@ def remove_repeats(
     rows = docs.drop(*added.names).select(F.col("doc_id").cast("long"), "text", without_text)
 
     blocks = Blocks(rows, block_bytes)
-    hits = blocks.ask(partial(_index_and_probe, min_words=min_words), _find_hits)
+    hits = blocks.ask(partial(_index_and_probe, min_words=min_words), _merge_flags, _is_hit)
     extend = partial(_extend_hits, min_words=min_words)
     earliest = blocks.ask_further(hits, extend, np.minimum.reduceat)
     cut = partial(_cut_repeats, min_words=min_words)

@@ -5,11 +5,21 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dockledger.llm.batches import Words, chunks
-from dockledger.llm.exchange import Blocks, Question, as_keys, pack_integers, unpack_integers
+from dockledger.llm.exchange import (
+    FAN_OUT,
+    FAN_OUT_SETTING,
+    Blocks,
+    Question,
+    as_keys,
+    key_ranges_by_tier,
+    pack_integers,
+    unpack_integers,
+)
 from tests.llm.corpus import frame, prose, words
 from tests.support import physical_plan
 
@@ -59,7 +69,7 @@ def test_chunks_are_the_same_however_rows_are_batched():
     assert all(sum(len(text or "") for text in c["text"].to_pylist()[:-1]) < 300 for c in small)
 
 
-def _corpus_wide_counts(docs):
+def _corpus_wide_counts(docs, block_bytes=9000, combine=np.add.reduceat):
     def word_counts(block):
         found = Words(block["text"])
         keys = as_keys(found.vocabulary_hashes)
@@ -71,8 +81,8 @@ def _corpus_wide_counts(docs):
         assert answer.note == b"note"
         return pa.table({"word": ordered.cast(pa.string()), "total": answer.totals})
 
-    blocks = Blocks(docs, block_bytes=9000)
-    answers = blocks.ask(word_counts, np.add.reduceat)
+    blocks = Blocks(docs, block_bytes)
+    answers = blocks.ask(word_counts, combine)
     return blocks.finish(answers, totals, "word string, total long")
 
 
@@ -83,7 +93,38 @@ def test_each_block_learns_the_totals_of_its_own_keys(spark):
     assert "ReusedExchange" in physical_plan(result)
 
 
-def test_blocks_lost_with_an_executor_are_packed_again_to_fit_their_answers(spark):
+def test_one_core_makes_a_single_shard(spark, monkeypatch):
+    docs = frame(spark, ROWS)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+
+    assert set(map(tuple, _corpus_wide_counts(docs, 1 << 20).collect())) == WORD_COUNTS
+
+
+@pytest.mark.parametrize("fan_out", [6, 15])
+def test_relays_keep_a_word_of_every_block_from_meeting_in_one_place(spark, settings, fan_out):
+    settings({FAN_OUT_SETTING: str(fan_out), "spark.sql.shuffle.partitions": "1"})
+
+    def add_a_few(values, firsts):
+        assert np.diff(firsts, append=len(values)).max() <= 3 * fan_out
+        return np.add.reduceat(values, firsts)
+
+    one_block_a_row = min(len(text) for _, text in ROWS)
+    result = _corpus_wide_counts(frame(spark, ROWS), one_block_a_row, add_a_few)
+
+    assert set(map(tuple, result.collect())) == WORD_COUNTS
+    assert physical_plan(result).count("ReusedExchange") > 1
+
+
+def test_tiers_are_added_only_as_the_shards_outgrow_the_fan_out():
+    assert key_ranges_by_tier(1, FAN_OUT) == [1]
+    assert key_ranges_by_tier(FAN_OUT, FAN_OUT) == [FAN_OUT]
+    assert key_ranges_by_tier(25_000_000, FAN_OUT) == [5000, 25_000_000]
+    assert key_ranges_by_tier(1000, 10) == [10, 100, 1000]
+
+
+@pytest.mark.parametrize("fan_out", [4, FAN_OUT])
+def test_blocks_lost_with_an_executor_are_packed_again_alike(spark, settings, fan_out):
+    settings({FAN_OUT_SETTING: str(fan_out)})
     context, reads = spark.sparkContext, spark.sparkContext.accumulator(0)
 
     def in_any_order(rows):

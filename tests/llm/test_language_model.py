@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockledger.llm import queries
+from dockledger.llm.exchange import FAN_OUT, FAN_OUT_SETTING
 from dockledger.llm.language_model import Smoothing, score_texts
 from tests.llm.corpus import frame, lower_words, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same, rows_of, values
@@ -49,8 +50,9 @@ def _by_formula(rows, smoothing):
         }
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_scores_equal_the_formula_across_many_blocks(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, FAN_OUT), (3, FAN_OUT), (5, FAN_OUT), (3, 6)])
+def test_scores_equal_the_formula_across_many_blocks(spark, settings, order, fan_out):
+    settings({FAN_OUT_SETTING: str(fan_out)})
     rows = [(number, prose(number % 70, 20 + 9 * number, 40)) for number in range(90)] + odd_rows()
     docs, smoothing = with_clashing_columns(frame(spark, rows)), Smoothing(order)
 

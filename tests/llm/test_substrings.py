@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 
 from dockledger.llm import queries
+from dockledger.llm.exchange import FAN_OUT, FAN_OUT_SETTING
 from dockledger.llm.substrings import remove_repeats
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns, words
 from tests.support import assert_same, rows_of, table_rows, values
@@ -36,8 +37,9 @@ def _by_every_window(rows, width):
         }
 
 
-@pytest.mark.parametrize("width", [1, 6, 13])
-def test_the_same_words_go_as_by_every_window(spark, width):
+@pytest.mark.parametrize("width, fan_out", [(1, FAN_OUT), (6, FAN_OUT), (13, FAN_OUT), (13, 6)])
+def test_the_same_words_go_as_by_every_window(spark, settings, width, fan_out):
+    settings({FAN_OUT_SETTING: str(fan_out)})
     rng = random.Random(width)
     shared = prose(0, 150).split()
 
