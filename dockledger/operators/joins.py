@@ -47,7 +47,7 @@ def salted(
     )
 
 
-def _balanced(
+def balanced(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
@@ -77,7 +77,7 @@ def look_up(
     key has many rows, as after an aggregation, which saves counting them. If the rows are costly
     to compute, keys are counted in the ``origin`` that they come from instead.
     """
-    rows, table, keys = _balanced(rows, table, [key], spread_by, origin)
+    rows, table, keys = balanced(rows, table, [key], spread_by, origin)
     return rows.join(table, keys, how).drop(SALT)
 
 
@@ -94,7 +94,7 @@ def join_back(
     equality also hashes differently from the grouping, so the summary gets a shuffle of its own,
     without which Spark could not split a skewed partition.
     """
-    rows, summary, keys = _balanced(rows, summary, keys, spread_by)
+    rows, summary, keys = balanced(rows, summary, keys, spread_by)
     renamed = {key: f"summary_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     joined = rows.join(summary.withColumnsRenamed(renamed), same_key, how)

@@ -1,6 +1,6 @@
 """A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds, health_status
@@ -50,11 +50,15 @@ class DataFolder:
     def _scan(self, table: Table) -> DataFrame:
         return PARQUET.reader(self.spark, table.schema).load(self.path(table))
 
+    def _in_shown_run(self, table: Table) -> Column | None:
+        if self.run_id is None or "run_id" not in table.types:
+            return None
+        return F.col("run_id") == F.lit(self.run_id)
+
     def read(self, table: Table) -> DataFrame:
         """The rows of the table."""
-        if self.run_id is None or "run_id" not in table.types:
-            return self._scan(table)
-        return self._scan(table).where(F.col("run_id") == F.lit(self.run_id))
+        rows, is_shown = self._scan(table), self._in_shown_run(table)
+        return rows if is_shown is None else rows.where(is_shown)
 
     def read_since(self, table: Table, seen: Mark | None) -> tuple[DataFrame, Mark]:
         """At least the rows that the table has gained since a mark, and the mark of how it is now.

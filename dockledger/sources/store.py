@@ -23,6 +23,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.operators.joins import SALT, balanced
 from dockledger.session import configure
 from dockledger.sources.files import Folder, data_files
 from dockledger.sources.formats import PARQUET
@@ -182,9 +183,10 @@ class Snapshot:
         lists = {version: at for version, at in lists.items() if version > min(folders)}
         if lists:
             retired = self._scan(table.retired, lists, keys)
-            same_key = [rows[key].eqNullSafe(retired[key]) for key in table.retired.columns]
+            rows, retired, equal = balanced(rows, retired, table.retired.columns, table.spread_by)
+            same_key = [rows[key].eqNullSafe(retired[key]) for key in equal]
             rows = rows.join(retired, [*same_key, rows[VERSION] < retired[VERSION]], "left_anti")
-        return rows.drop(VERSION)
+        return rows.drop(VERSION, SALT)
 
     def _scan(self, table: Table, folders: dict[int, str], keys: Column | None) -> DataFrame:
         spark = self.store.spark

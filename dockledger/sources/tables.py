@@ -52,7 +52,8 @@ class Table:
     """A table's name, its columns in order with their types, and how it is stored.
 
     ``retired`` is set for tables whose rows get replaced by key. It is the table of keys whose
-    earlier rows no longer count; see ``dockledger.sources.store``.
+    earlier rows no longer count; see ``dockledger.sources.store``. Where one key can have many
+    rows, they are ``spread_by`` a column that varies among them in the join with that table.
 
     Files are sorted by the column in which rows are ``looked_up_by``, so that their statistics rule
     out all but a few pages. If that is a time, each year also gets files of its own: a few stray
@@ -64,6 +65,7 @@ class Table:
     file_format: FileFormat = PARQUET
     retired: Table | None = None
     looked_up_by: str | None = None
+    spread_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -141,6 +143,7 @@ FACT_STATUS = Table(
         **dict.fromkeys(COUNTS, "int"),
         **dict.fromkeys(FLAGS, "boolean"),
     },
+    spread_by="station_id",
 )
 FACT_WEATHER = Table(
     "fact_weather",
@@ -171,11 +174,13 @@ STAGED_RUNS = Table(
 STAGED_STATIONS = Table(
     "staged_stations",
     {"run_id": "string", "captured_at": "timestamp", "station_id": "string", **STATION_ATTRIBUTES},
+    spread_by="station_id",
 )
 # Times and flags stay text until a load has validated them.
 STAGED_STATUS = Table(
     "staged_status",
     FACT_STATUS.types | dict.fromkeys(("snapshot_at", "last_reported_at", *FLAGS), "string"),
+    spread_by="station_id",
 )
 STAGED_WEATHER = Table("staged_weather", FACT_WEATHER.types | {"observed_at": "string"})
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.health import FILL_RATIO_RULE, health_rule
-from dockledger.operators.hot_keys import hot_groups
+from dockledger.operators.hot_keys import HotGroups, hot_groups
 from dockledger.operators.joins import estimated_bytes, fits_broadcast
 from dockledger.operators.mart import STORED_COLUMNS, THRESHOLD_COLUMNS
 from dockledger.operators.merging import STATION_LINEAGE
@@ -43,6 +43,17 @@ def _partitions(table: Table, snapshot: Snapshot) -> set[str]:
     return {f"PARTITION ({VERSION} = {version})" for version in snapshot.parts.get(table.name, [])}
 
 
+def _keyed_join(
+    rows: str, alias: str, key: str, hot: HotGroups | None, spread_by: str | None, *columns: str
+) -> str:
+    """The clause that joins some columns of these rows by a key, with a salt for the hot keys."""
+    wanted, condition = [f"{key} AS key", *columns], f"{key} = {alias}.key"
+    if hot:
+        wanted.append(f"explode(sequence(0, {hot.salts} - 1)) AS salt")
+        condition += f" AND pmod(xxhash64({spread_by}), {hot.salts}) = {alias}.salt"
+    return f"JOIN (SELECT {', '.join(wanted)} FROM {rows}) AS {alias} ON {condition}"
+
+
 def _noted_catalogs(store: Store) -> list[Catalog]:
     notes = store.folder.paths(f"{_PREFIX_NOTE}*")
     return [Catalog(store, note.rpartition("=")[2]) for note in notes]
@@ -195,9 +206,13 @@ class Catalog:
         statement = f"SELECT {columns} FROM {self._published_rows(table, current)} AS stored"
         if table.retired is None:
             return statement
-        return f"""{statement}
-            LEFT ANTI JOIN {self._published_rows(table.retired, current)} AS replay
-              ON stored.run_id = replay.run_id AND stored.{VERSION} < replay.{VERSION}"""
+        # Before the view is next written, the list of replays may come to name every audited run.
+        lists = map(current.read, (table.retired, AUDIT))
+        is_even = table.spread_by is None or all(map(fits_broadcast, lists))
+        hot = None if is_even else hot_groups(current.read(table), ["run_id"])
+        replays = self._published_rows(table.retired, current)
+        join = _keyed_join(replays, "replay", "run_id", hot, table.spread_by, VERSION)
+        return f"{statement} LEFT ANTI {join} AND stored.{VERSION} < replay.{VERSION}"
 
     def _join(
         self, current: Snapshot, table: Table, key: str, spread_by: str, *columns: str
@@ -205,12 +220,7 @@ class Catalog:
         """Join a table to the facts. If it is too large to broadcast, hot keys are salted."""
         is_small = fits_broadcast(current.read(table))
         hot = None if is_small else hot_groups(current.read(FACTS), [key])
-        wanted, condition = [f"{key} AS key", *columns], f"{key} = {table.name}.key"
-        if hot:
-            wanted.append(f"explode(sequence(0, {hot.salts} - 1)) AS salt")
-            condition += f" AND pmod(xxhash64({spread_by}), {hot.salts}) = {table.name}.salt"
-        rows = f"SELECT {', '.join(wanted)} FROM {self._view(table)}"
-        return f"JOIN ({rows}) AS {table.name} ON {condition}"
+        return _keyed_join(self._view(table), table.name, key, hot, spread_by, *columns)
 
     def _mart(self, current: Snapshot) -> str:
         thresholds = (f"(SELECT {c} FROM {self._view(HEALTH_CONFIG)})" for c in THRESHOLD_COLUMNS)

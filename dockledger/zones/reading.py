@@ -38,7 +38,7 @@ class WorkspaceData(DataFolder):
         if table.name not in self._stored:
             return super()._scan(table)
         snapshot, stored = self._stored[table.name]
-        return table.conform(snapshot.read(stored))
+        return table.conform(snapshot.read(stored, keys=self._in_shown_run(table)))
 
     def read_since(self, table: Table, seen: Mark | None) -> tuple[DataFrame, Mark]:
         version = f"version in {self.folder}"

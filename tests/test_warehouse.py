@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from dockledger import Thresholds
 from dockledger.functions.health import ThresholdChange
 from dockledger.operators.history import station_totals
+from dockledger.operators.hot_keys import SMALL_GROUP_SETTING
 from dockledger.operators.mart import classify
 from dockledger.plans import commands, drills, loading
 from dockledger.sources.tables import DIM_STATION
+from dockledger.zones.reading import open_data
 from dockledger.zones.totals import RunningTotals
 from dockledger.zones.warehouse import Warehouse
 from dockledger.zones.warehouse_tables import AUDIT, FACTS, REJECTIONS, STATIONS, WEATHER
 from tests.made_up import at, audit, fact, staged_run, station, together, weather
-from tests.support import assert_same, expected, rows_of, table_rows, values
+from tests.support import assert_same, executed_plans, expected, rows_of, table_rows, values
 
 HISTORY = {
     "dim_station": [station("a"), station("b")],
@@ -139,6 +141,32 @@ def test_sql_mart_spreads_a_hot_station_over_tasks(spark, tables, work_dir, sett
     assert len(placed) == 1200 and len({task for name, task in placed if name == "hub"}) >= 4
 
 
+def test_hiding_replays_spreads_a_hot_run_over_tasks(spark, tables, work_dir, settings):
+    old = [fact("hot" if number % 3 == 0 else f"r{number}", f"s{number}") for number in range(1200)]
+    new = [fact("hot", f"s{number}", bikes=1) for number in range(300)] + [fact("r1", "a", bikes=1)]
+    warehouse = Warehouse(spark, f"{work_dir}/warehouse").create(tables(fact_station_status=old))
+    warehouse.store.draft().upsert(FACTS, tables(fact_station_status=new).facts).publish()
+    settings(
+        {
+            SMALL_GROUP_SETTING: "1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    warehouse.serve_sql("replay_test_")
+    wanted = [row for row in old if row["run_id"] not in ("hot", "r1")] + new
+
+    for facts in (warehouse.store.read(FACTS), spark.table("replay_test_core.fact_station_status")):
+        placed = values(facts.withColumn("task", F.spark_partition_id()), "run_id", "task")
+        assert len({task for run_id, task in placed if run_id == "hot"}) >= 4
+        assert_same(facts, wanted)
+
+    with executed_plans(spark) as plans:
+        assert values(open_data(spark, work_dir, "r1").facts, "station_id") == [("a",)]
+    scans = [step for plan in plans for step in plan.split("\n\n") if "ReadSchema" in step]
+    assert scans and all("EqualTo(run_id,r1)" in scan for scan in scans)
+
+
 def test_compaction_merges_files_and_changes_no_contents(spark, tables):
     later = [staged_run(f"new{n}", at(2 + n), [station("c", capacity=n)], bikes=n) for n in (1, 2)]
     data = tables(**together(HISTORY, SHRUNK, *later))
