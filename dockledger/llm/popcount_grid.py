@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockledger.llm.batches import group_starts, offsets, ranges
 from dockledger.llm.components import spanning_links
 from dockledger.operators.joins import look_up
 from dockledger.session import materialize
@@ -93,16 +94,21 @@ def _tiles(fingerprints: DataFrame, max_distance: int, points_per_part: int) ->
 def _links_in_tiles(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     """Compare every row with the next in its tile, then with the one after, and so on.
 
+    The largest tiles are put first, so the rows that are left to compare are always one slice.
     Links are thinned to a spanning forest whenever they outnumber the rows.
     """
+    firsts = group_starts(rows["tile"].to_numpy())
+    sizes = np.diff(firsts, append=rows.num_rows)
+    by_size = np.argsort(-sizes)
+    rows, ends = rows.take(ranges(firsts[by_size], sizes[by_size])), offsets(sizes[by_size])
     tiles, fingerprints = rows["tile"].to_numpy(), rows["fingerprint"].to_numpy()
     bits = fingerprints.view(np.uint64)
     points = unary_points(bits)
-    to_go = np.searchsorted(tiles, tiles, "right") - np.arange(len(tiles)) - 1
-    at, links, held = np.arange(len(tiles)), [np.empty((2, 0), np.int64)], 0
-    for gap in range(1, to_go.max(initial=0) + 1):
-        at = at[to_go[at] >= gap]
-        in_range = at[np.bitwise_count(points[at] ^ points[at + gap]) <= max_distance]
+    links, held = [np.empty((2, 0), np.int64)], 0
+    for gap in range(1, sizes.max(initial=0)):
+        left = points[: ends[np.count_nonzero(sizes > gap)]]
+        in_range = np.flatnonzero(np.bitwise_count(left[:-gap] ^ left[gap:]) <= max_distance)
+        in_range = in_range[tiles[in_range] == tiles[in_range + gap]]
         near = in_range[np.bitwise_count(bits[in_range] ^ bits[in_range + gap]) <= max_distance]
         links.append(fingerprints[np.stack([near, near + gap])])
         held += len(near)
