@@ -14,7 +14,7 @@ from dockledger.functions import json_values
 from dockledger.functions.clock import instant_text, wall_clock_text
 from dockledger.functions.text_values import is_unreadable
 from dockledger.operators.documents import OBJECT, parse_document, station_records
-from dockledger.operators.joins import of_runs, stacked
+from dockledger.operators.joins import look_up, of_runs, stacked
 from dockledger.session import materialize
 from dockledger.sources import tables
 from dockledger.sources.tables import INFORMATION_FEED, STATUS_FEED, WEATHER_FEED, StagedRuns
@@ -95,11 +95,12 @@ def _converted(rows: DataFrame, values: dict[Field, str]) -> DataFrame:
     )
 
 
-def _read_feed(files: DataFrame, feed: Feed) -> DataFrame:
+def _read_feed(files: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """Typed rows of one feed. A document that yields none leaves a row with ``is_row`` false."""
     documents = parse_document(files.where(F.col("source_name") == feed.source_name)).selectExpr(
         "run_id",
         "source_name",
+        *keep,
         "parsed.document",
         f"parsed.kind = '{OBJECT}' AS is_object",
         "false AS has_bad_value",
@@ -118,10 +119,11 @@ def _read_feed(files: DataFrame, feed: Feed) -> DataFrame:
 
 def flatten_stations(files: DataFrame, manifests: DataFrame) -> DataFrame:
     """One row per station information record, with the capture time of its run's manifest."""
+    # The join comes first: Spark underestimates parsed records, and would broadcast them all.
+    sealed = look_up(files, manifests.select("run_id", "captured_at"), "run_id")
     return (
-        _read_feed(files, INFORMATION)
+        _read_feed(sealed, INFORMATION, "captured_at")
         .where("is_row")
-        .join(manifests.select("run_id", "captured_at"), "run_id")
         .select("run_id", "feed_position", "captured_at", "station_id", *tables.STATION_ATTRIBUTES)
     )
 
