@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of the data.
 
-A table is broadcast only if Spark's estimate of its size is within the session's limit for that.
+A table is broadcast only if it is small, by a bound that follows the session's limit for that.
 Beyond it, hot keys are found by counting and then salted. Spark's own splitting of skewed joins
 remains as a second line: it goes by bytes, and a hot key's rows compress too well to stand out.
 """
@@ -16,6 +16,7 @@ from pyspark.sql.types import TimestampType
 
 from dockledger.functions.clock import hour_number, instant_text
 from dockledger.operators.hot_keys import HotGroups, hot_groups
+from dockledger.session import estimated_bytes, materialize, shuffle_partitions
 
 Spread = Column | str | None
 
@@ -24,16 +25,38 @@ SALT = "salt"
 MAX_KEY_RANGES = 32
 _PREFIX_LENGTHS = [0, 1, 2, 4, 6, 8, 10, 13, 16, 20, 64]
 
+# The session's broadcast limit is for compressed files; their rows may take this many times more.
+_UNPACKING = 4
+_HASHED_BYTES_PER_PARTITION = 2 << 20
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's estimate of a table's size, which for a scan comes from the sizes of its files."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    """About how much memory a table's rows take: a word per field, and their texts."""
+    texts = (table[name] for name, kind in table.dtypes if kind == "string" or "<" in kind)
+    lengths = (F.coalesce(F.octet_length(text.cast("string")), F.lit(0)) for text in texts)
+    return table.agg(F.sum(sum(lengths, F.lit(8 * (len(table.columns) + 1))))).first()[0] or 0
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether the table is small enough by ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Near that limit the rows are measured, since some files unpack to thrice their size and others
+    to twenty times.
+    """
+    limit, estimate = _broadcast_limit(table), estimated_bytes(table)
+    if limit / _UNPACKING < estimate <= limit * _UNPACKING:
+        return _unpacked_bytes(table) <= limit * _UNPACKING
+    return estimate <= limit
+
+
+def fits_hash_join(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether each task can hold its part of the table, so that the rows need not be sorted."""
+    most = _HASHED_BYTES_PER_PARTITION * shuffle_partitions(table.sparkSession)
+    return estimated_bytes(table) <= min(most, estimated_bytes(rows))
 
 
 def salted(
@@ -57,10 +80,14 @@ def balanced(
     """Both sides and the keys of a join in which no task gets all rows of a hot key."""
     if fits_broadcast(table):
         return rows, F.broadcast(table), list(keys)
-    hot = None if spread_by is None else hot_groups(origin or rows, keys)
-    if hot is None:
-        return rows, table, list(keys)
-    return *salted(rows, table, hot, spread_by), [*keys, SALT]
+    if fits_hash_join(rows, table):
+        table = table.hint("shuffle_hash")
+    elif estimated_bytes(table) <= _broadcast_limit(table):
+        # Spark goes by the files alone, and would broadcast it after all.
+        table = table.hint("merge")
+    if spread_by is not None and (hot := hot_groups(origin or rows, keys)):
+        return *salted(rows, table, hot, spread_by), [*keys, SALT]
+    return rows, table, list(keys)
 
 
 def look_up(
@@ -81,20 +108,51 @@ def look_up(
     return rows.join(table, keys, how).drop(SALT)
 
 
+def _busiest_keys(rows: DataFrame, key: str, fields: int) -> DataFrame:
+    """The most frequent keys, as many as fill half a broadcast with rows of so many fields."""
+    counts = rows.groupBy(key).count().where(F.col("count") > 1)
+    graded = materialize(counts.select(key, F.floor(4 * F.log2("count")).alias("grade")))
+    sizes = graded.groupBy("grade").agg(F.sum(F.octet_length(key) + 8 * (fields + 1)))
+    room, taken = _broadcast_limit(rows) * _UNPACKING / 2, []
+    for grade, size in sorted(sizes.collect(), reverse=True):
+        if (room := room - (size or 0)) >= 0:
+            taken.append(grade)
+    return graded.where(F.col("grade").isin(taken)).select(key)
+
+
+def look_up_in_place(rows: DataFrame, table: DataFrame, key: str, spread_by: Spread) -> DataFrame:
+    """A left ``look_up`` that leaves the rows of the busiest keys where they are.
+
+    Of a table too large to broadcast, the part for those keys is broadcast all the same, and only
+    the other rows are shuffled. The rows are read several times, so they should be a plain scan.
+    """
+    if _broadcast_limit(table) <= 0 or fits_broadcast(table):
+        return look_up(rows, table, key, "left", spread_by)
+    busy = materialize(look_up(_busiest_keys(rows, key, len(table.columns)), table, key, "left"))
+    others = rows.join(F.broadcast(busy.select(key)), key, "left_anti")
+    in_place = rows.join(F.broadcast(busy), key)
+    return in_place.unionByName(look_up(others, table, key, "left", spread_by))
+
+
 def join_back(
     rows: DataFrame,
     summary: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Spread = None,
+    is_small: bool = False,
 ) -> DataFrame:
     """Like ``look_up``, for a per-key aggregate. Null is a key too, as it is in a grouping.
 
     This stands in for a window over the key, which would put a hot key into one task. Null-safe
     equality also hashes differently from the grouping, so the summary gets a shuffle of its own,
-    without which Spark could not split a skewed partition.
+    without which Spark could not split a skewed partition. A summary that ``is_small`` however
+    many rows there are is broadcast without a look at its size.
     """
-    rows, summary, keys = balanced(rows, summary, keys, spread_by)
+    if is_small:
+        summary = F.broadcast(summary)
+    else:
+        rows, summary, keys = balanced(rows, summary, keys, spread_by)
     renamed = {key: f"summary_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     joined = rows.join(summary.withColumnsRenamed(renamed), same_key, how)

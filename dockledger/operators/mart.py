@@ -14,7 +14,7 @@ from dockledger.functions.health import (
     health_rule,
     health_status,
 )
-from dockledger.operators.joins import look_up
+from dockledger.operators.joins import look_up, look_up_in_place
 from dockledger.sources.tables import HEALTH_CONFIG, MEASURES, STATION_ATTRIBUTES
 
 THRESHOLD_COLUMNS = ("low_bike_threshold", "low_dock_threshold")
@@ -59,26 +59,38 @@ def with_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return look_up(rows, stations.select("station_id", *STATION_ATTRIBUTES), "station_id")
 
 
-def locate(facts: DataFrame, stations: DataFrame, keep_orphans: bool = False) -> DataFrame:
+def locate(
+    facts: DataFrame,
+    stations: DataFrame,
+    keep_orphans: bool = False,
+    origin: DataFrame | None = None,
+) -> DataFrame:
     """Add to each fact its station's current attributes, and ``is_known``, false for orphans."""
     attributes = stations.selectExpr("station_id", *STATION_ATTRIBUTES, "true AS is_known")
     how = "left" if keep_orphans else "inner"
-    located = look_up(facts, attributes, "station_id", how, spread_by="run_id")
+    located = look_up(facts, attributes, "station_id", how, "run_id", origin)
     return located.withColumn("is_known", F.isnotnull("is_known"))
 
 
-def with_weather(rows: DataFrame, weather: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-    """Add the measures of the same run, or nulls. Weather is never matched by time."""
+def with_weather(rows: DataFrame, weather: DataFrame, is_scan: bool = False) -> DataFrame:
+    """Add the measures of the same run, or nulls. Weather is never matched by time.
+
+    ``is_scan`` says that the rows are cheap to read again. Large runs then need no shuffle.
+    """
     spread_by = "station_id" if "station_id" in rows.columns else None
-    return look_up(rows, weather.select("run_id", *MEASURES), "run_id", "left", spread_by, origin)
+    measures = weather.select("run_id", *MEASURES)
+    if is_scan:
+        return look_up_in_place(rows, measures, "run_id", spread_by)
+    return look_up(rows, measures, "run_id", "left", spread_by)
 
 
 def station_health(
     facts: DataFrame, stations: DataFrame, weather: DataFrame, config: DataFrame
 ) -> DataFrame:
     """Every fact of a known station, with its attributes, weather, health and fill ratio."""
-    joined = with_thresholds(with_weather(locate(facts, stations), weather, origin=facts), config)
-    return joined.select(
+    # Stations come last, so that their names and places are not shuffled with every fact.
+    joined = locate(with_weather(facts, weather, is_scan=True), stations, origin=facts)
+    return with_thresholds(joined, config).select(
         *STORED_COLUMNS,
         F.expr(health_rule(*THRESHOLD_COLUMNS)).alias("health_status"),
         fill_ratio().alias("bike_fill_ratio"),

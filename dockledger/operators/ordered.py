@@ -147,7 +147,7 @@ class OrderedGroups:
             for name, value in values.items()
         }
         # There is a row per slice and per hot group: at most five for each shuffle partition.
-        stitched = join_back(self.sliced, F.broadcast(carries), slice_keys)
+        stitched = join_back(self.sliced, carries, slice_keys, is_small=True)
         return stitched.withColumns(columns).drop("carried")
 
     def with_columns(self, **columns: Column) -> OrderedGroups:

@@ -116,6 +116,16 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             Folder(spark, shared_folder(spark)).remove(name)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a scan comes from the sizes of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle deals its rows, before Spark merges the small ones."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def task_count(spark: SparkSession, wanted: float) -> int:
     """As many tasks as some work asks for, up to a few times the session's shuffle partitions."""
     most = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,19 @@
 """What jobs send through the driver, a shuffle or one task stays small as their input grows."""
 
+from pyspark.sql import functions as F
+
+from dockledger.operators import joins
 from dockledger.plans.catalogue import jobs
-from tests.support import assert_same, expected, physical_plan
+from tests.support import assert_same, executed_plans, expected, physical_plan
+
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+
+def shuffles(plans: list[str], *columns: str) -> list[str]:
+    """The shuffles in these plans whose rows have all of these columns."""
+    steps = (step.strip() for plan in plans for step in plan.split("\n\n"))
+    exchanges = (step for step in steps if step.partition("\n")[0].endswith(") Exchange"))
+    return [step for step in exchanges if all(f"{column}#" in step for column in columns)]
 
 
 def test_parsed_station_records_are_never_broadcast(spark, small_dir):
@@ -11,3 +23,37 @@ def test_parsed_station_records_are_never_broadcast(spark, small_dir):
 
     assert plan.rindex("Generate") < plan.index("Join")
     assert_same(flat, expected(small_dir, "flatten_stations"))
+
+
+def test_mart_neither_sorts_facts_nor_shuffles_them_with_names(spark, small_dir, settings):
+    settings({BROADCAST_LIMIT: "-1"})
+
+    with executed_plans(spark) as plans:
+        mart = jobs()["station_health"](spark, small_dir).toArrow()
+
+    assert shuffles(plans, "bikes_available")
+    assert not shuffles(plans, "bikes_available", "station_name")
+    assert not any("SortMergeJoin" in plan for plan in plans)
+    assert_same(mart, expected(small_dir, "station_health"))
+
+
+def test_table_that_unpacks_to_many_times_its_files_is_not_broadcast(spark, work_dir, settings):
+    spark.range(0, 2000, 1, 1).selectExpr("repeat('x', 500) || id AS key").write.parquet(work_dir)
+    table = spark.read.parquet(work_dir)
+    settings({BROADCAST_LIMIT: str(joins.estimated_bytes(table))})
+
+    assert not joins.fits_broadcast(table)
+
+
+def test_rows_of_busy_keys_are_joined_where_they_lie(spark, settings):
+    rows = spark.range(0, 4000, 1, 4).selectExpr(
+        "id", "string(nullif(if(id % 2 = 0, id % 10 - 2, id), 4)) AS key", "id DIV 1000 AS home"
+    )
+    table = spark.range(3000).selectExpr("string(id) AS key", "-id AS value")
+    settings({BROADCAST_LIMIT: "1k"})
+
+    joined = joins.look_up_in_place(rows, table, "key", "id")
+
+    placed = values(joined.withColumn("task", F.spark_partition_id()), "key", "home", "task")
+    assert all(home == task for key, home, task in placed if key in ("-2", "0", "2", "6"))
+    assert_same(joined, rows.join(table, "key", "left"))
