@@ -121,6 +121,7 @@ def compact_warehouse(
 def _as_sql_sees_it(phase: str, catalog: Catalog) -> DataFrame:
     config = catalog.name("core", "health_config")
     thresholds = ", ".join(f"(SELECT {name} FROM {config}) AS {name}" for name in THRESHOLD_COLUMNS)
+    # Two distinct counts in one aggregation would send every fact through it three times.
     statement = f"""
         SELECT :phase AS phase, health_status, facts, runs, stations, facts_with_temperature,
                {thresholds},
@@ -129,9 +130,13 @@ def _as_sql_sees_it(phase: str, catalog: Catalog) -> DataFrame:
         FROM (SELECT explode(array{STATUSES}) AS health_status)
         LEFT JOIN (
             SELECT health_status, count(*) AS facts, count(DISTINCT run_id) AS runs,
-                   count(DISTINCT station_id) AS stations,
                    count(temperature_c) AS facts_with_temperature
             FROM {catalog.name(*MART)} GROUP BY health_status
+        ) USING (health_status)
+        LEFT JOIN (
+            SELECT health_status, count(station_id) AS stations
+            FROM (SELECT DISTINCT health_status, station_id FROM {catalog.name(*MART)})
+            GROUP BY health_status
         ) USING (health_status)"""
     return materialize(catalog.spark.sql(statement, {"phase": phase}).fillna(0))
 

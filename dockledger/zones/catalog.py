@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.health import FILL_RATIO_RULE, health_rule
 from dockledger.operators.hot_keys import HotGroups, hot_groups
-from dockledger.operators.joins import estimated_bytes, fits_broadcast
+from dockledger.operators.joins import fits_broadcast, fits_hash_join
 from dockledger.operators.mart import STORED_COLUMNS, THRESHOLD_COLUMNS
 from dockledger.operators.merging import STATION_LINEAGE
+from dockledger.session import estimated_bytes
 from dockledger.sources.store import ADOPTED_VERSION, VERSION, Snapshot, Store
 from dockledger.sources.tables import HEALTH_CONFIG, MEASURES, STATION_ATTRIBUTES, Table
 from dockledger.zones.warehouse_tables import AUDIT, FACTS, REPLAYED_RUNS, STATIONS, WEATHER
@@ -54,6 +55,10 @@ def _keyed_join(
     return f"JOIN (SELECT {', '.join(wanted)} FROM {rows}) AS {alias} ON {condition}"
 
 
+def _has_few_stations(snapshot: Snapshot) -> bool:
+    return fits_broadcast(snapshot.read(STATIONS).select("station_id", *STATION_ATTRIBUTES))
+
+
 def _noted_catalogs(store: Store) -> list[Catalog]:
     notes = store.folder.paths(f"{_PREFIX_NOTE}*")
     return [Catalog(store, note.rpartition("=")[2]) for note in notes]
@@ -103,7 +108,8 @@ class Catalog:
         """Create whatever is absent, and show the warehouse's newest version. Safe to repeat.
 
         Usually this only adds partitions and moves the pointer. The views are written anew, and hot
-        keys counted, if other history was adopted or the facts have doubled since the last time.
+        keys counted, if other history was adopted, the facts have doubled since the last time, or
+        the stations have outgrown a broadcast.
         """
         if self.is_taken():
             raise ValueError(f"a namespace with prefix {self.prefix!r} belongs to something else")
@@ -113,7 +119,8 @@ class Catalog:
         version, counted_bytes = self._last_published()
         shown, current = self.store.snapshot(version), self.store.snapshot()
         fact_bytes = estimated_bytes(current.read(FACTS))
-        if version and shown.adopted == current.adopted and fact_bytes <= 2 * counted_bytes:
+        is_alike = version and shown.adopted == current.adopted and fact_bytes <= 2 * counted_bytes
+        if is_alike and (_has_few_stations(current) or not _has_few_stations(shown)):
             self._add_partitions(shown, current)
         else:
             self._create_tables(current)
@@ -216,18 +223,28 @@ class Catalog:
 
     def _join(
         self, current: Snapshot, table: Table, key: str, spread_by: str, *columns: str
-    ) -> str:
-        """Join a table to the facts. If it is too large to broadcast, hot keys are salted."""
-        is_small = fits_broadcast(current.read(table))
-        hot = None if is_small else hot_groups(current.read(FACTS), [key])
-        return _keyed_join(self._view(table), table.name, key, hot, spread_by, *columns)
+    ) -> tuple[str, str]:
+        """The hint and the clause that join a table to the facts. A large one gets salts."""
+        facts, rows = current.read(FACTS), current.read(table).select(key, *columns)
+        if fits_broadcast(rows):
+            # Weather gains a row with every run, so Spark decides on it anew for each query.
+            method, hot = "BROADCAST" if table is STATIONS else None, None
+        else:
+            method = "SHUFFLE_HASH" if fits_hash_join(facts, rows) else "MERGE"
+            hot = hot_groups(facts, [key])
+        hint = f"/*+ {method}({table.name}) */" if method else ""
+        return hint, _keyed_join(self._view(table), table.name, key, hot, spread_by, *columns)
 
     def _mart(self, current: Snapshot) -> str:
         thresholds = (f"(SELECT {c} FROM {self._view(HEALTH_CONFIG)})" for c in THRESHOLD_COLUMNS)
+        station_hint, stations = self._join(
+            current, STATIONS, "station_id", "run_id", *STATION_ATTRIBUTES
+        )
+        weather_hint, weather = self._join(current, WEATHER, "run_id", "station_id", *MEASURES)
+        # Health comes first, so that a query on it shuffles one column and not the five behind it.
         return f"""
-            SELECT {", ".join(STORED_COLUMNS)},
-                   {health_rule(*thresholds)} AS health_status,
-                   {FILL_RATIO_RULE} AS bike_fill_ratio
-            FROM {self._view(FACTS)}
-            {self._join(current, STATIONS, "station_id", "run_id", *STATION_ATTRIBUTES)}
-            LEFT {self._join(current, WEATHER, "run_id", "station_id", *MEASURES)}"""
+            SELECT {station_hint} {weather_hint} {", ".join(STORED_COLUMNS)},
+                   health_status, {FILL_RATIO_RULE} AS bike_fill_ratio
+            FROM (SELECT *, {health_rule(*thresholds)} AS health_status FROM {self._view(FACTS)})
+            {stations}
+            LEFT {weather}"""

@@ -3,8 +3,11 @@
 from pyspark.sql import functions as F
 
 from dockledger.operators import joins
+from dockledger.plans import drills
 from dockledger.plans.catalogue import jobs
-from tests.support import assert_same, executed_plans, expected, physical_plan
+from dockledger.zones.warehouse import Warehouse
+from tests import made_up
+from tests.support import assert_same, executed_plans, expected, physical_plan, values
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -57,3 +60,20 @@ def test_rows_of_busy_keys_are_joined_where_they_lie(spark, settings):
     placed = values(joined.withColumn("task", F.spark_partition_id()), "key", "home", "task")
     assert all(home == task for key, home, task in placed if key in ("-2", "0", "2", "6"))
     assert_same(joined, rows.join(table, "key", "left"))
+
+
+def test_sql_counts_the_mart_without_shuffling_whole_facts(spark, tables, work_dir, settings):
+    data = tables(
+        dim_station=[made_up.station(name) for name in "ab"],
+        fact_station_status=[made_up.fact(run, name) for run in "xyz" for name in "abc"],
+        fact_weather=[made_up.weather("x")],
+    )
+    settings({BROADCAST_LIMIT: "-1"})
+    catalog = Warehouse(spark, work_dir).create(data).serve_sql("narrow_test_")
+
+    with executed_plans(spark) as plans:
+        seen = drills._as_sql_sees_it("created", catalog).where("health_status = 'healthy'")
+
+    assert values(seen, "facts", "runs", "stations", "facts_with_temperature") == [(6, 3, 2, 2)]
+    assert not [step for step in shuffles(plans, "bikes_available") if "ing(station_id" in step]
+    assert not any("Expand" in plan for plan in plans)
