@@ -81,7 +81,10 @@ RUN_CONDITIONS = _keyed_table(
 
 
 def _merge(draft: Draft, table: Table, rows: DataFrame, merged: dict[str, Column]) -> None:
-    """Aggregate new rows of a table with the stored rows of their keys, and replace those."""
+    """Aggregate new rows of a table with the stored rows of their keys, and replace those.
+
+    New rows outside the ranges of the stored keys are final, and are not shuffled a second time.
+    """
     key = table.retired.columns
 
     def combined(parts: DataFrame) -> DataFrame:
@@ -91,9 +94,11 @@ def _merge(draft: Draft, table: Table, rows: DataFrame, merged: dict[str, Column
     if draft.base.has(table):
         rows = materialize(rows)
         nearby = draft.base.read(table, keys=key_ranges(rows, table.looked_up_by))
-        stored = materialize(join_back(nearby, rows.select(*key), key, "left_semi"))
+        may_recur = F.coalesce(key_ranges(nearby, table.looked_up_by), F.lit(False))
+        recurring = materialize(rows.where(may_recur))
+        stored = materialize(join_back(nearby, recurring.select(*key), key, "left_semi"))
         draft.append(table.retired, stored)
-        rows = combined(rows.unionByName(stored))
+        rows = rows.where(~may_recur).unionByName(combined(recurring.unionByName(stored)))
     draft.append(table, rows)
 
 

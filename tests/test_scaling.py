@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from dockledger.operators import joins
 from dockledger.plans import drills
 from dockledger.plans.catalogue import jobs
+from dockledger.sources import store
+from dockledger.streaming import health
 from dockledger.zones.warehouse import Warehouse
 from tests import made_up
 from tests.support import assert_same, executed_plans, expected, physical_plan, values
@@ -77,3 +79,19 @@ def test_sql_counts_the_mart_without_shuffling_whole_facts(spark, tables, work_d
     assert values(seen, "facts", "runs", "stations", "facts_with_temperature") == [(6, 3, 2, 2)]
     assert not [step for step in shuffles(plans, "bikes_available") if "ing(station_id" in step]
     assert not any("Expand" in plan for plan in plans)
+
+
+def test_only_reports_that_may_recur_are_merged_again(spark, tables, work_dir, monkeypatch):
+    job, sought = health.DistinctReports(store.Store(spark, work_dir)), []
+
+    def counting_join(stored, keys, *how):
+        sought.append(keys.count())
+        return joins.join_back(stored, keys, *how)
+
+    monkeypatch.setattr(health, "join_back", counting_join)
+    for batch, hours in enumerate([range(3), range(2, 20)]):
+        facts = [made_up.fact(f"{batch}-{hour}", "a", made_up.at(hour)) for hour in hours]
+        job.handle(job.transform(tables(fact_station_status=facts).facts), batch)
+
+    assert sought == [1]
+    assert values(job.read(), "sightings") == [(1,)] * 19 + [(2,)]
