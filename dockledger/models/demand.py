@@ -7,12 +7,12 @@ from dockledger.functions.clock import HOUR_SECONDS, hour_number, hour_of_day, i
 from dockledger.functions.health import in_service
 from dockledger.functions.numbers import is_finite, sum_if
 from dockledger.operators.hourly import hourly_readings, reading_pairs
-from dockledger.operators.joins import fits_broadcast, of_known_stations
+from dockledger.operators.joins import of_known_stations
 from dockledger.operators.mart import with_stations, with_weather
 from dockledger.operators.ordered import with_rank
 from dockledger.operators.timelines import TRUCK_MOVE_BIKES
 from dockledger.operators.weather import rain_band, temperature_band
-from dockledger.session import checkpoint, materialize
+from dockledger.session import materialize
 
 MIN_EXAMPLES = 24
 MAX_SQUARED_CORRELATION = 0.99
@@ -22,23 +22,28 @@ NEGLIGIBLE = 1e-9
 _PRIOR_WEIGHT = 2.0
 _CONDITIONS = ("hour_of_day", "is_weekend", "rain_band", "temperature_band")
 _TRIPS = ("rides", "returns")
+_BLOCKS = ("empty", "full", "offline")
 
 
-def _steps_with_weather(facts: DataFrame, weather: DataFrame, *also: Column) -> DataFrame:
-    """Readings in adjacent hours, with the ``change`` in bikes and the later run's weather."""
+def _steps_with_weather(
+    facts: DataFrame, weather: DataFrame, *also: Column, counts: DataFrame | None = None
+) -> DataFrame:
+    """Readings in adjacent hours, with the ``change`` in bikes and the later run's weather.
+
+    Weather is joined while rows are narrow, and the steps then stay partitioned by station.
+    """
+    measures = ("temperature_c", "precipitation_mm")
     readings = hourly_readings(
-        facts,
-        "run_id",
+        with_weather(facts.withColumn("in_service", in_service()), weather, is_scan=True),
         F.col("bikes_available").cast("bigint").alias("bikes"),
         F.col("docks_available").alias("docks"),
-        in_service().alias("in_service"),
+        "in_service",
         *also,
+        *measures,
+        counts=counts,
     )
-    steps = reading_pairs(readings).withColumns(
-        {"run_id": F.col("later.run_id"), "change": F.col("later.bikes") - F.col("now.bikes")}
-    )
-    # Joining a large weather table takes a pass over the steps to find hot runs.
-    return with_weather(steps if fits_broadcast(weather) else checkpoint(steps), weather)
+    steps = reading_pairs(readings).withColumn("change", F.col("later.bikes") - F.col("now.bikes"))
+    return steps.withColumns({measure: F.col("later")[measure] for measure in measures})
 
 
 def weather_sensitivity(facts: DataFrame, weather: DataFrame) -> DataFrame:
@@ -90,6 +95,12 @@ def weather_sensitivity(facts: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def _hourly_counts(counted: DataFrame) -> DataFrame:
+    served = (f"{trips}_served" for trips in _TRIPS)
+    known = (F.when(F.col(name) >= 0, F.col(name)).alias(name) for name in served)
+    return counted.select("station_id", hour_number("hour_start").alias("hour"), *known)
+
+
 def _with_served_trips(steps: DataFrame, counted: DataFrame | None) -> DataFrame:
     """Add the rides and returns that were counted in a step's hour, or without counts the net ones.
 
@@ -100,12 +111,10 @@ def _with_served_trips(steps: DataFrame, counted: DataFrame | None) -> DataFrame
         net = {"rides": (F.abs(change) - change) / 2, "returns": (F.abs(change) + change) / 2}
         return steps.withColumns({f"{trips}_served": net[trips] for trips in _TRIPS})
 
-    served = [f"{trips}_served" for trips in _TRIPS]
-    known = counted.groupBy("station_id", hour_number("hour_start").alias("hour")).agg(
-        *(F.max(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in served)
-    )
     midway = F.floor((F.col("now.seconds") + F.col("later.seconds")) / (2 * HOUR_SECONDS))
-    return steps.withColumn("hour", midway).join(known, ["station_id", "hour"], "left")
+    reading = F.when(midway == F.col("hour"), F.col("now")).otherwise(F.col("later"))
+    served = {f"{trips}_served": reading[f"{trips}_served"] for trips in _TRIPS}
+    return steps.withColumns(served).withColumn("hour", midway)
 
 
 def _demand_hours(
@@ -122,7 +131,8 @@ def _demand_hours(
     offline = part_of_hour(lambda reading: ~reading.in_service)
     empty = part_of_hour(lambda reading: reading.in_service & (reading.bikes <= 0))
     full = part_of_hour(lambda reading: reading.in_service & (reading.docks <= 0))
-    steps = _steps_with_weather(facts, weather, F.unix_seconds("snapshot_at").alias("seconds"))
+    seconds = F.unix_seconds("snapshot_at").alias("seconds")
+    steps = _steps_with_weather(facts, weather, seconds, counts=counted and _hourly_counts(counted))
     return _with_served_trips(of_known_stations(steps, stations), counted).select(
         "station_id",
         hour_of_day(F.col("hour")).alias("hour_of_day"),
@@ -139,13 +149,8 @@ def _demand_hours(
     )
 
 
-def _with_expected_trips(hours: DataFrame) -> DataFrame:
-    """Add ``expected_rides`` and ``expected_returns``, had the station been able to serve them.
-
-    The network's rate under the hour's conditions is scaled by how the station compares with the
-    network at that hour of day. Each figure leans on the next broader one where it has little
-    to go by, so a station that is always empty at eight still gets an estimate for eight.
-    """
+def _with_network_rates(hours: DataFrame) -> DataFrame:
+    """Add the network's ``rides_rate`` and ``returns_rate`` under each hour's conditions."""
     same_time = Window.partitionBy("hour_of_day")
     rates = []
     for trips in _TRIPS:
@@ -155,17 +160,45 @@ def _with_expected_trips(hours: DataFrame) -> DataFrame:
         rates.append(rate.alias(f"{trips}_rate"))
     # One row per combination of conditions: at most 24 x 2 x 4 x 4.
     network = F.broadcast(hours.groupBy(*_CONDITIONS).agg(*rates))
+    return hours.join(network, list(_CONDITIONS))
+
 
+def _by_hour_of_day(hours: DataFrame, has_counts: bool) -> DataFrame:
+    """Sums per station and hour of day, which are all that the estimate needs of single hours.
+
+    ``usual`` adds up the network's rate where demand was seen, and ``blocked`` where it was not:
+    for the whole hour if trips were ``served`` and counted in it, else for the blocked part.
+    """
+    sums = [F.count("*").alias("observed"), *(F.sum(state).alias(state) for state in _BLOCKS)]
+    for trips, state in zip(_TRIPS, _BLOCKS):
+        was_seen, rate = F.col(trips).isNotNull(), F.col(f"{trips}_rate")
+        part, served = F.col(state) + F.col("offline"), F.col(f"{trips}_served")
+        was_counted = F.lit(has_counts) & (part > 0) & served.isNotNull()
+        sums += [
+            sum_if(was_seen, F.col(trips)).alias(f"{trips}_seen"),
+            sum_if(was_seen, rate).alias(f"{trips}_usual"),
+            F.sum(F.when(was_counted, rate).otherwise(rate * part)).alias(f"{trips}_blocked"),
+            sum_if(was_counted, served).alias(f"{trips}_served"),
+        ]
+    return hours.groupBy("station_id", "hour_of_day").agg(*sums)
+
+
+def _with_expected_trips(sums: DataFrame) -> DataFrame:
+    """Add the ``expected_rides`` and ``expected_returns`` of the time that a station was blocked.
+
+    The network's rate under the hour's conditions is scaled by how the station compares with the
+    network at that hour of day. Each figure leans on the next broader one where it has little
+    to go by, so a station that is always empty at eight still gets an estimate for eight.
+    """
     expected = {}
     for trips in _TRIPS:
-        was_seen, rate = F.col(trips).isNotNull(), F.col(f"{trips}_rate")
         factor = F.lit(1.0)
         for keys in (["station_id"], ["station_id", "hour_of_day"]):
-            seen = sum_if(was_seen, F.col(trips)).over(Window.partitionBy(*keys))
-            usual = sum_if(was_seen, rate).over(Window.partitionBy(*keys))
+            seen = F.sum(f"{trips}_seen").over(Window.partitionBy(*keys))
+            usual = F.sum(f"{trips}_usual").over(Window.partitionBy(*keys))
             factor = (seen + _PRIOR_WEIGHT * factor) / (usual + _PRIOR_WEIGHT)
-        expected[f"expected_{trips}"] = rate * factor
-    return hours.join(network, list(_CONDITIONS)).withColumns(expected)
+        expected[f"expected_{trips}"] = F.col(f"{trips}_blocked") * factor
+    return sums.withColumns(expected)
 
 
 def unmet_demand(
@@ -179,18 +212,15 @@ def unmet_demand(
     which a ride and a return cancel out; the losses are then a lower bound.
     """
 
-    def lost(trips: str, blocked: Column) -> Column:
-        expected = F.col(f"expected_{trips}")
-        shortfall = F.lit(None) if counted is None else expected - F.col(f"{trips}_served")
-        in_hour = F.coalesce(F.when(blocked > 0, shortfall), expected * blocked)
-        return F.greatest(F.sum(in_hour), F.lit(0.0)).alias(f"lost_{trips}")
-
-    hours = _with_expected_trips(checkpoint(_demand_hours(facts, stations, weather, counted)))
-    losses = hours.groupBy("station_id").agg(
-        F.count("*").alias("observed_hours"),
-        *(F.sum(state).alias(f"{state}_hours") for state in ("empty", "full", "offline")),
-        lost("rides", F.col("empty") + F.col("offline")),
-        lost("returns", F.col("full") + F.col("offline")),
+    def lost(trips: str) -> Column:
+        shortfall = F.col(f"expected_{trips}") - F.col(f"{trips}_served")
+        return F.greatest(F.sum(shortfall), F.lit(0.0)).alias(f"lost_{trips}")
+
+    hours = _with_network_rates(materialize(_demand_hours(facts, stations, weather, counted)))
+    sums = _with_expected_trips(_by_hour_of_day(hours, has_counts=counted is not None))
+    losses = sums.groupBy("station_id").agg(
+        *(F.sum(state).alias(f"{state}_hours") for state in ("observed", *_BLOCKS)),
+        *map(lost, _TRIPS),
     )
     lost_trips = F.col("lost_rides") + F.col("lost_returns")
     named = with_stations(losses, stations).select(

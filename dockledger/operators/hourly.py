@@ -15,7 +15,7 @@ from dockledger.functions.health import (
     in_service,
 )
 from dockledger.operators.hot_keys import condense_by
-from dockledger.operators.joins import of_known_stations
+from dockledger.operators.joins import of_known_stations, stacked
 from dockledger.operators.mart import with_stations
 from dockledger.sources.tables import FACT_ORDER
 
@@ -25,18 +25,35 @@ MIN_STEPS = 10
 DROPS_COVERED = 0.9
 
 
-def _last_per_hour(facts: DataFrame, hour: Column, values: tuple[Column | str, ...]) -> DataFrame:
+def _last_per_hour(
+    facts: DataFrame,
+    hour: Column,
+    values: tuple[Column | str, ...],
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    counted = counts.drop("station_id", "hour").columns if counts else []
+
     def keep_last(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("station_id", "hour").agg(F.max("fact").alias("fact"))
+        greatest = (F.max(name).alias(name) for name in ("fact", *counted))
+        return rows.groupBy("station_id", "hour").agg(*greatest)
 
     fact = F.struct(*FACT_ORDER, F.struct(*values).alias("now"))
     rows = facts.select("station_id", hour.alias("hour"), fact.alias("fact"))
-    return condense_by(rows, "station_id", keep_last).select("station_id", "hour", "fact.now")
+    last = condense_by(stacked(rows, counts) if counts else rows, "station_id", keep_last)
+    now = F.col("fact.now")
+    for name in counted:
+        now = now.withField(name, F.col(name))
+    return last.where("fact IS NOT NULL").select("station_id", "hour", now.alias("now"))
 
 
-def hourly_readings(facts: DataFrame, *values: Column | str) -> DataFrame:
-    """Per ``station_id`` and numbered ``hour``, a struct ``now`` of its last fact's values."""
-    return _last_per_hour(facts, hour_number("snapshot_at"), values)
+def hourly_readings(
+    facts: DataFrame, *values: Column | str, counts: DataFrame | None = None
+) -> DataFrame:
+    """Per ``station_id`` and numbered ``hour``, a struct ``now`` of its last fact's values.
+
+    It also gets the greatest of any ``counts`` for that station and hour, in the same shuffle.
+    """
+    return _last_per_hour(facts, hour_number("snapshot_at"), values, counts)
 
 
 def reading_pairs(readings: DataFrame, hours: int = 1) -> DataFrame:

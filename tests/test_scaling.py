@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from dockledger.models import demand
 from dockledger.operators import joins
 from dockledger.plans import drills
 from dockledger.plans.catalogue import jobs
@@ -95,3 +96,24 @@ def test_only_reports_that_may_recur_are_merged_again(spark, tables, work_dir, m
 
     assert sought == [1]
     assert values(job.read(), "sightings") == [(1,)] * 19 + [(2,)]
+
+
+def test_demand_never_shuffles_pairs_of_readings(spark, tables, settings):
+    times = [made_up.at(hours) for hours in (0.25, 1.25, 2.9)]
+    data = tables(
+        dim_station=[made_up.station("a")],
+        fact_station_status=[made_up.fact(f"r{n}", "a", at) for n, at in enumerate(times)],
+        fact_weather=[made_up.weather("r1")],
+    )
+    trips = [(0, 3, -1), (0, 4, -1), (1, 9, 9), (2, 5, 6), (3, 9, 9)]
+    counted = spark.createDataFrame(
+        [("a", made_up.at(hour), rides, returns) for hour, rides, returns in trips],
+        "station_id string, hour_start timestamp, rides_served int, returns_served int",
+    )
+    settings({BROADCAST_LIMIT: "-1"})
+
+    with executed_plans(spark) as plans:
+        hours = demand._demand_hours(data.facts, data.stations, data.weather, counted)
+        assert values(hours, "hour_of_day", "rides", "returns") == [(0, 4, None), (2, 5, 6)]
+
+    assert len(shuffles(plans, "hour")) == 1
