@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockledger.session import shuffle_partitions
+
 # Groups up to this many rows are never hot, however small the rest of the input is.
 SMALL_GROUP_SETTING = "spark.dockledger.smallGroupRows"
 DEFAULT_SMALL_GROUP_ROWS = 20_000
@@ -40,7 +42,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     the key columns are read, and then used for whatever is derived from that table.
     """
     settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     small_group = int(settings.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
 
     # Fewer groups than partitions can exceed a share, so this many rows hold all of them and the

@@ -24,6 +24,14 @@ SQL_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Facts take some twenty times more memory than their files, so Spark's usual tasks are too large.
+TASK_BYTES = 16 << 20
+TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _TASKS_PER_PARTITION = 8
 
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
@@ -126,6 +134,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def size_tasks(scan: DataFrame) -> DataFrame:
+    """Have the session answer a large scan with more tasks, not with larger ones.
+
+    Splits and merged shuffle partitions are held to ``TASK_BYTES``, and a shuffle begins with two
+    partitions per split. Settings that already give smaller tasks are left alone.
+    """
+    spark, splits = scan.sparkSession, math.ceil(estimated_bytes(scan) / TASK_BYTES)
+    if splits <= 1:
+        return scan
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name in TASK_SIZE_SETTINGS:
+        chosen = spark.conf.get(name, None)
+        if chosen is None or as_bytes(chosen) > TASK_BYTES:
+            spark.conf.set(name, TASK_BYTES)
+    if 2 * splits > shuffle_partitions(spark):
+        spark.conf.set(PARTITIONS_SETTING, 2 * splits)
+    return scan
+
+
 def task_count(spark: SparkSession, wanted: float) -> int:
     """As many tasks as some work asks for, up to a few times the session's shuffle partitions."""
     most = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.health import DEFAULT_THRESHOLDS, Thresholds, health_status
-from dockledger.session import configure, on_all_cores
+from dockledger.session import configure, on_all_cores, size_tasks
 from dockledger.sources import tables
 from dockledger.sources.files import Folder, data_files
 from dockledger.sources.formats import PARQUET
@@ -48,7 +48,7 @@ class DataFolder:
         return Folder(self.spark, self.folder).exists(f"{table.name}.parquet")
 
     def _scan(self, table: Table) -> DataFrame:
-        return PARQUET.reader(self.spark, table.schema).load(self.path(table))
+        return size_tasks(PARQUET.reader(self.spark, table.schema).load(self.path(table)))
 
     def _in_shown_run(self, table: Table) -> Column | None:
         if self.run_id is None or "run_id" not in table.types:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.operators.joins import SALT, balanced
-from dockledger.session import configure
+from dockledger.session import configure, size_tasks
 from dockledger.sources.files import Folder, data_files
 from dockledger.sources.formats import PARQUET
 from dockledger.sources.tables import Table
@@ -198,6 +198,7 @@ class Snapshot:
             reader = table.file_format.reader(spark, f"{table.schema}, {VERSION} int")
             scans.append(reader.option("basePath", self.store.table_path(table)).load(written))
         rows = reduce(DataFrame.union, (scan.select(*table.columns, VERSION) for scan in scans))
+        size_tasks(rows)
         return rows if keys is None else rows.where(keys)
 
 
