@@ -24,14 +24,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.operators.joins import SALT, balanced
-from dockledger.session import configure, size_tasks
+from dockledger.session import TASK_BYTES, configure, size_tasks
 from dockledger.sources.files import Folder, data_files
 from dockledger.sources.formats import PARQUET
 from dockledger.sources.tables import Table
 
 VERSION = "version"
 ADOPTED_VERSION = 0
-COMPACTED_FILE_BYTES = 128 << 20
+# One task sorts each file, and should do so in memory.
+COMPACTED_FILE_BYTES = TASK_BYTES
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -100,15 +101,16 @@ class Store:
     def compact(self, *tables: Table) -> None:
         """Rewrite the tables' current rows into few large files, after many small appends.
 
+        Files are merged as they lie and sorted one by one, so no row is shuffled to order it.
         Tables that share a ``retired`` table must be compacted together, since it is emptied.
         """
         draft = self.draft()
         for table in filter(draft.base.has, tables):
             files, size = draft.base.measure(table)
-            wanted = max(1, min(files, math.ceil(size / COMPACTED_FILE_BYTES)))
-            rows = draft.base.read(table)
-            order = filter(None, (table.looked_up_by, *table.columns[:3]))
-            draft.overwrite(table, rows.repartitionByRange(wanted, *order))
+            wanted = math.ceil(size / COMPACTED_FILE_BYTES)
+            appends = len(draft.base.folders(table)) - 1
+            wanted = min(wanted, files - appends)
+            draft.overwrite(table, draft.base.read(table).coalesce(max(wanted, 1)))
             if table.retired:
                 draft.clear(table.retired)
         draft.publish()

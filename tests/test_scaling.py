@@ -7,12 +7,14 @@ from dockledger.operators import joins
 from dockledger.plans import drills
 from dockledger.plans.catalogue import jobs
 from dockledger.sources import store
+from dockledger.sources.tables import Table
 from dockledger.streaming import health
 from dockledger.zones.warehouse import Warehouse
 from tests import made_up
 from tests.support import assert_same, executed_plans, expected, physical_plan, values
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+NUMBERS = Table("numbers", {"id": "bigint"}, looked_up_by="id")
 
 
 def shuffles(plans: list[str], *columns: str) -> list[str]:
@@ -117,3 +119,17 @@ def test_demand_never_shuffles_pairs_of_readings(spark, tables, settings):
         assert values(hours, "hour_of_day", "rides", "returns") == [(0, 4, None), (2, 5, 6)]
 
     assert len(shuffles(plans, "hour")) == 1
+
+
+def test_compaction_merges_files_without_a_shuffle(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(store, "COMPACTED_FILE_BYTES", 100)
+    stored = store.Store(spark, work_dir)
+    for first in range(3):
+        stored.draft().append(NUMBERS, spark.range(first, 300, 3, 2)).publish()
+
+    with executed_plans(spark) as plans:
+        stored.compact(NUMBERS)
+
+    assert not shuffles(plans, "id")
+    assert stored.snapshot().measure(NUMBERS)[0] < 6
+    assert_same(stored.read(NUMBERS), [{"id": number} for number in range(300)])
