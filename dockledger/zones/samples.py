@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.operators import sampling
-from dockledger.session import materialize
+from dockledger.session import materialize, temporary_setting
 from dockledger.sources.document_folder import as_captures
 from dockledger.sources.exports import Export
 from dockledger.sources.formats import JSON_LINES
 from dockledger.sources.tables import RAW_FILES, Table
 
+# Rows are whole documents, and a Python worker holds several copies of each batch of them.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
 DOCUMENTS = replace(RAW_FILES, name="sample_documents", file_format=JSON_LINES)
 PROVENANCE = Table(
     "sample_provenance",
@@ -30,9 +33,9 @@ PROVENANCE = Table(
 
 def refresh(sample: Export, files: DataFrame, manifests: DataFrame, station_limit: int) -> None:
     """Replace the sample's documents and its provenance, together."""
-    samples = materialize(
-        sampling.sample_documents(sampling.sample_runs(files, manifests, station_limit))
-    )
+    documents = sampling.sample_documents(sampling.sample_runs(files, manifests, station_limit))
+    with temporary_setting(sample.spark, *_BATCH_BYTES):
+        samples = materialize(documents)
     sample.publish_together(
         {
             DOCUMENTS: sampling.sample_files(samples),

@@ -1,14 +1,17 @@
 """What jobs send through the driver, a shuffle or one task stays small as their input grows."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from dockledger.models import demand
-from dockledger.operators import joins
+from dockledger.operators import joins, sampling
 from dockledger.plans import drills
 from dockledger.plans.catalogue import jobs
 from dockledger.sources import store
+from dockledger.sources.exports import Export
 from dockledger.sources.tables import Table
 from dockledger.streaming import health
+from dockledger.zones import samples
 from dockledger.zones.warehouse import Warehouse
 from tests import made_up
 from tests.support import assert_same, executed_plans, expected, physical_plan, values
@@ -133,3 +136,23 @@ def test_compaction_merges_files_without_a_shuffle(spark, work_dir, monkeypatch)
     assert not shuffles(plans, "id")
     assert stored.snapshot().measure(NUMBERS)[0] < 6
     assert_same(stored.read(NUMBERS), [{"id": number} for number in range(300)])
+
+
+def test_documents_reach_python_in_batches_of_bounded_size(
+    spark, tables, work_dir, settings, monkeypatch
+):
+    bodies = made_up.documents([made_up.listing("a", name="x" * 500_000)], [])
+    runs = (made_up.landed_run(f"r{number}", made_up.at(), bodies) for number in range(24))
+    data, sample = tables(**made_up.together(*runs)), Export(spark, work_dir)
+    settings({"spark.sql.shuffle.partitions": "1"})
+
+    @F.arrow_udf("string")
+    def batch_bytes(documents: pa.Array, kept: pa.Array) -> pa.Array:
+        return pa.array([str(documents.nbytes)] * len(documents))
+
+    monkeypatch.setattr(sampling, "with_stations_at", batch_bytes)
+    samples.refresh(sample, data.raw_files.coalesce(1), data.manifests, 1)
+
+    written = sample.read(samples.DOCUMENTS).where("source_name = 'station_information'")
+    sizes = [int(size) for (size,) in values(written, "body")]
+    assert len(sizes) == 24 and max(sizes) < 4_000_000
