@@ -5,7 +5,7 @@ Beyond it, hot keys are found by counting and then salted. Spark's own splitting
 remains as a second line: it goes by bytes, and a hot key's rows compress too well to stand out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import groupby, takewhile
 from operator import attrgetter, or_
@@ -171,9 +171,11 @@ def side_by_side(key: str, *parts: DataFrame) -> DataFrame:
     return rows.groupBy(key).agg(*others)
 
 
-def of_runs(rows: DataFrame, runs: DataFrame, spread_by: Spread = None) -> DataFrame:
+def of_runs(
+    rows: DataFrame, runs: DataFrame, spread_by: Spread = None, origin: DataFrame | None = None
+) -> DataFrame:
     """The rows that belong to one of the runs."""
-    return look_up(rows, runs.select("run_id"), "run_id", "left_semi", spread_by)
+    return look_up(rows, runs.select("run_id"), "run_id", "left_semi", spread_by, origin)
 
 
 def of_known_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -182,6 +184,13 @@ def of_known_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return known.select(*rows.columns)
 
 
+def _shared_prefix_lengths(ids: DataFrame, column: str) -> list[int]:
+    """The lengths at which ids may have few beginnings. Grouping by others shuffles every id."""
+    beginnings = (F.left(column, F.lit(length)) for length in _PREFIX_LENGTHS)
+    counts = ids.agg(*(F.approx_count_distinct(text, rsd=0.15) for text in beginnings)).first()
+    return [n for n, count in zip(_PREFIX_LENGTHS, counts) if count <= 4 * MAX_KEY_RANGES]
+
+
 def key_ranges(recent: DataFrame, column: str) -> Column:
     """A few tight ranges around the ids or times of recent rows, to find them in a long history.
 
@@ -195,10 +204,12 @@ def key_ranges(recent: DataFrame, column: str) -> Column:
         in_hour = F.min(column).alias("least"), F.max(column).alias("most")
         finest = known.groupBy(hour_number(column)).agg(*in_hour)
         text, *bounds = map(instant_text, (text, *bounds))
+        lengths = _PREFIX_LENGTHS
     else:
-        finest = known.selectExpr(f"{column} AS least", f"{column} AS most").distinct()
+        finest = known.selectExpr(f"{column} AS least", f"{column} AS most")
+        lengths = _shared_prefix_lengths(known, column)
     found = (
-        finest.withColumn("length", F.explode(F.lit(_PREFIX_LENGTHS)))
+        finest.withColumn("length", F.explode(F.lit(lengths)))
         .groupBy(length, F.left(text, length))
         .agg(*bounds)
         .orderBy(length)
@@ -210,6 +221,15 @@ def key_ranges(recent: DataFrame, column: str) -> Column:
     return reduce(or_, inside, F.lit(False))
 
 
-def look_up_runs(history: DataFrame, runs: DataFrame, spread_by: Spread = None) -> DataFrame:
-    """Like ``of_runs``, for a few runs in a long history."""
-    return of_runs(history.where(key_ranges(runs, "run_id")), runs, spread_by)
+def look_up_runs(
+    history: DataFrame,
+    runs: DataFrame,
+    spread_by: Spread = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Like ``of_runs``, for a few runs in a long history.
+
+    ``prepare`` adds columns ahead of the join, whose shuffle can then serve a grouping by run too.
+    """
+    nearby = history.where(key_ranges(runs, "run_id"))
+    return of_runs(prepare(nearby) if prepare else nearby, runs, spread_by, origin=nearby)

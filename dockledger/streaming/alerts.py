@@ -111,8 +111,10 @@ class QualityAlerts(StreamingJob):
         self.area = area
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        arrived = look_up_runs(self.facts, batch, spread_by="station_id")
-        facts = locate(arrived, self.stations, keep_orphans=True)
-        results = quality.audited_results(quality.inspect_facts(facts, self.area), batch)
+        def inspect(facts: DataFrame) -> DataFrame:
+            return quality.inspect_facts(locate(facts, self.stations, keep_orphans=True), self.area)
+
+        arrived = look_up_runs(self.facts, batch, spread_by="station_id", prepare=inspect)
+        results = quality.audited_results(arrived, batch)
         draft.retire(batch, [QUALITY_ALERTS])
         draft.append(QUALITY_ALERTS, results.where(~F.col("passed")))

@@ -1,5 +1,7 @@
 """What jobs send through the driver, a shuffle or one task stays small as their input grows."""
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -156,3 +158,14 @@ def test_documents_reach_python_in_batches_of_bounded_size(
     written = sample.read(samples.DOCUMENTS).where("source_name = 'station_information'")
     sizes = [int(size) for (size,) in values(written, "body")]
     assert len(sizes) == 24 and max(sizes) < 4_000_000
+
+
+def test_search_for_runs_does_not_group_them_by_whole_ids(spark):
+    runs = spark.range(5000).selectExpr("'20260504' || md5(string(id)) AS run_id")
+
+    with executed_plans(spark) as plans:
+        nearby = joins.key_ranges(runs, "run_id")
+
+    (lengths,) = re.findall(r"explode\(\[([\d,]+)\]\)", "".join(plans))
+    assert max(map(int, lengths.split(","))) == 8
+    assert runs.where(nearby).count() == 5000
