@@ -16,10 +16,11 @@ from dockledger.functions.health import (
     Thresholds,
     in_service,
 )
-from dockledger.operators.joins import look_up, stacked
+from dockledger.operators.hot_keys import hot_groups
+from dockledger.operators.joins import fits_broadcast, look_up, stacked
 from dockledger.operators.ordered import with_rank
 from dockledger.operators.proximity import crowded_cells, crowded_squares, near_cells, pairs_within
-from dockledger.session import checkpoint, materialize
+from dockledger.session import materialize, temporary_setting
 from dockledger.sources.tables import COORDINATES
 
 WALK_M = 300
@@ -29,6 +30,8 @@ _CLOSE_SEARCHES_M = (1, 8, 50)
 # Distance and station rank are packed into one number, since the least of a number is found by
 # hashing whereas the least of a struct needs a sort.
 _RANKS = 2**40
+# Lets a join on run and square take rows that are partitioned by run alone as they lie.
+_JOIN_IN_PLACE = ("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
 def _nearest(
@@ -83,12 +86,14 @@ def nearest_alternatives(
         F.when(bikes > thresholds.low_bikes, bikes).alias("bikes"),
         F.when(docks > thresholds.low_docks, docks).alias("docks"),
     )
+    if not fits_broadcast(ranked):
+        serving = materialize(serving)
     offers = serving.drop("station_id")
     shortages = serving.where(F.isnull("bikes") | F.isnull("docks")).select(
         "run_id", "station_id", *COORDINATES, F.isnull("bikes").alias("lacks_bikes")
     )
 
-    answers, crowding = [], None
+    answers = []
     crowds = materialize(crowded_cells(placed, radius_m, area, CROWD_STATIONS))
     if not crowds.isEmpty():
         # Offers are taken from one cell further out, so the close searches miss none in reach.
@@ -100,10 +105,16 @@ def nearest_alternatives(
             searched = materialize(_nearest(crowding, close_offers, reach_m, area, crowding))
             answers.append(searched.where(F.col("best").isNotNull()))
             crowding = searched.where(F.col("best").isNull()).drop("best", "available")
-        shortages, offers = shortages.unionByName(crowding), offers.unionByName(close_offers)
+        answers.append(_nearest(crowding, close_offers, radius_m, area, crowding))
+        offers = offers.unionByName(close_offers)
 
-    found = stacked(*answers, _nearest(shortages, offers, radius_m, area, crowding))
-    found = checkpoint(found.drop(*COORDINATES).withColumn("best_rank", F.col("best") % _RANKS))
+    if not hot_groups(facts, ["run_id"]):
+        # Each row is then shuffled once, not for each of its squares and again for the best offer.
+        shortages, offers = shortages.repartition("run_id"), offers.repartition("run_id")
+    found = stacked(*answers, _nearest(shortages, offers, radius_m, area, None))
+    with temporary_setting(facts.sparkSession, *_JOIN_IN_PLACE):
+        found = materialize(found.drop(*COORDINATES))
+    found = found.withColumn("best_rank", F.col("best") % _RANKS)
     alternatives = ranked.select(
         F.col("rank").alias("best_rank"), F.col("station_id").alias("alternative_station_id")
     )

@@ -169,3 +169,18 @@ def test_search_for_runs_does_not_group_them_by_whole_ids(spark):
     (lengths,) = re.findall(r"explode\(\[([\d,]+)\]\)", "".join(plans))
     assert max(map(int, lengths.split(","))) == 8
     assert runs.where(nearby).count() == 5000
+
+
+def test_shortages_are_not_shuffled_once_for_each_square(spark, tables, settings):
+    data = tables(
+        dim_station=[made_up.station("a"), made_up.station("b", 100), made_up.station("c", 200)],
+        fact_station_status=[made_up.fact("r", s, bikes=n) for s, n in zip("abc", (0, 9, 9))],
+    )
+    settings({BROADCAST_LIMIT: "-1"})
+
+    with executed_plans(spark) as plans:
+        found = jobs()["nearest_alternative_station"](spark, data.folder)
+
+    assert values(found, "station_id", "alternative_station_id", "distance_m") == [("a", "b", 100)]
+    assert not shuffles(plans, "here")
+    assert len(shuffles(plans, "lacks_bikes")) == 1
