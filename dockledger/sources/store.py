@@ -108,8 +108,10 @@ class Store:
         for table in filter(draft.base.has, tables):
             files, size = draft.base.measure(table)
             wanted = math.ceil(size / COMPACTED_FILE_BYTES)
-            appends = len(draft.base.folders(table)) - 1
-            wanted = min(wanted, files - appends)
+            # The store's own files never become more. Adopted history may be one file of any size.
+            if table.name not in draft.base.adopted:
+                appends = len(draft.base.folders(table)) - 1
+                wanted = min(wanted, files - appends)
             draft.overwrite(table, draft.base.read(table).coalesce(max(wanted, 1)))
             if table.retired:
                 draft.clear(table.retired)

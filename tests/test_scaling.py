@@ -184,3 +184,19 @@ def test_shortages_are_not_shuffled_once_for_each_square(spark, tables, settings
     assert values(found, "station_id", "alternative_station_id", "distance_m") == [("a", "b", 100)]
     assert not shuffles(plans, "here")
     assert len(shuffles(plans, "lacks_bikes")) == 1
+
+
+def test_history_in_one_large_file_is_copied_in_by_many_tasks(
+    spark, work_dir, settings, monkeypatch
+):
+    history = spark.range(0, 20_000, 1, 1)
+    history.write.option("parquet.block.size", 20_000).parquet(f"{work_dir}/history")
+    monkeypatch.setattr(store, "COMPACTED_FILE_BYTES", 20_000)
+    settings({"spark.sql.files.maxPartitionBytes": "20000"})
+    stored = store.Store(spark, f"{work_dir}/store")
+    stored.draft().adopt(NUMBERS, f"{work_dir}/history").publish()
+
+    stored.compact(NUMBERS)
+
+    assert stored.snapshot().measure(NUMBERS)[0] >= 3
+    assert_same(stored.read(NUMBERS), history)
