@@ -13,6 +13,7 @@ JOBS_ON_ALL_FACTS = [
     "inventory_anomalies",
     "export_attention_top",
     "stream_current_health",
+    "stream_constraint_alerts",
 ]
 
 
