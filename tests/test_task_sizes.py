@@ -14,6 +14,7 @@ JOBS_ON_ALL_FACTS = [
     "export_attention_top",
     "stream_current_health",
     "stream_constraint_alerts",
+    "stream_hourly_health",
 ]
 
 
