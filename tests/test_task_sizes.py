@@ -15,6 +15,7 @@ JOBS_ON_ALL_FACTS = [
     "stream_current_health",
     "stream_constraint_alerts",
     "stream_hourly_health",
+    "station_hour_profile",
 ]
 
 
