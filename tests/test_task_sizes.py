@@ -16,6 +16,7 @@ JOBS_ON_ALL_FACTS = [
     "stream_constraint_alerts",
     "stream_hourly_health",
     "station_hour_profile",
+    "stream_status_with_weather",
 ]
 
 
