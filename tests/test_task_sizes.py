@@ -17,6 +17,7 @@ JOBS_ON_ALL_FACTS = [
     "stream_hourly_health",
     "station_hour_profile",
     "stream_status_with_weather",
+    "export_run_summaries",
 ]
 
 
