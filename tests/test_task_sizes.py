@@ -18,6 +18,7 @@ JOBS_ON_ALL_FACTS = [
     "station_hour_profile",
     "stream_status_with_weather",
     "export_run_summaries",
+    "publish_named_run",
 ]
 
 
