@@ -19,6 +19,7 @@ JOBS_ON_ALL_FACTS = [
     "stream_status_with_weather",
     "export_run_summaries",
     "publish_named_run",
+    "quality_gate",
 ]
 
 
