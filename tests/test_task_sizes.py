@@ -20,6 +20,7 @@ JOBS_ON_ALL_FACTS = [
     "export_run_summaries",
     "publish_named_run",
     "quality_gate",
+    "quality_report",
 ]
 
 
