@@ -10,6 +10,8 @@ from dockledger.llm.batches import binary_array, flat_bytes, group_starts, mixed
 
 _SPACE_MARK = "▁"
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+# The arrays for so many runs still fit the processor's cache.
+_RUNS_AT_ONCE = 1 << 14
 
 
 class Vocabulary:
@@ -81,7 +83,7 @@ class Lattice:
         cut = np.ones(len(data) + 1, bool)
         cut[1:-1] = ~joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cut[self._text_bounds] = True
-        self._run_bounds = np.flatnonzero(cut)
+        self._cut, self._run_bounds = cut, np.flatnonzero(cut)
         self.text_runs = np.searchsorted(self._run_bounds, self._text_bounds)
 
         runs = binary_array(data, self._run_bounds).dictionary_encode()
@@ -95,13 +97,14 @@ class Lattice:
         """Match the pieces at every node, longest first. Bytes stand in for missing characters."""
         children, piece_at, _ = self._vocabulary.trie
         matches, has_character = [], np.zeros(self.end, bool)
-        at, node = np.arange(self.end), np.zeros(self.end, children.dtype)
+        at, node = np.arange(self.end), np.zeros(self.end, np.intp)
         while len(at):
-            node = children[node, data[at + len(matches)]]
+            node = children.take(node << 8 | data[len(matches) :][at]).astype(np.intp)
             piece = piece_at[node]
             found = np.flatnonzero(piece >= 0)
-            matches.append((at[found], piece[found]))
-            has_character[at[found[self._vocabulary.is_character[piece[found]]]]] = True
+            starts, pieces = at[found], piece[found]
+            matches.append((starts, pieces))
+            has_character[starts[self._vocabulary.is_character.take(pieces)]] = True
             further = np.flatnonzero((node > 0) & (bytes_left[at] > len(matches)))
             at, node = at[further], node[further]
         lacking = np.flatnonzero(~has_character)
@@ -111,25 +114,25 @@ class Lattice:
         self.first_edge = offsets(self.degree)
         self.piece, unfilled = np.empty(self.first_edge[-1], np.int32), self.first_edge[1:].copy()
         for at, piece in matches:
-            unfilled[at] -= 1
-            self.piece[unfilled[at]] = piece
+            unfilled[at] = edges = unfilled[at] - 1
+            self.piece[edges] = piece
         self.source = np.repeat(np.arange(self.end), self.degree)
-        self._size = self._vocabulary.sizes[self.piece]
-        inside = self._size < bytes_left[self.source]
-        self.target = np.where(inside, self.source + self._size, self.end)
+        after = np.where(bytes_left > 1, np.arange(1, self.end + 1), self.end)
+        self.target = after[self.source + (self._vocabulary.sizes - 1).take(self.piece)]
 
     def _add_chances(self, weights: np.ndarray, bytes_left: np.ndarray) -> None:
         """Sum up the weight of all ways on from each node, going backwards from the runs' ends."""
-        onward, self.log_chance = np.zeros(self.end + 1), np.empty(len(self.piece))
+        onward, own = np.zeros(self.end + 1), weights.take(self.piece)
         compact = bytes_left.astype(np.min_scalar_type(bytes_left.max(initial=0)))
         order = np.argsort(compact, kind="stable")
         for nodes in np.split(order, group_starts(compact[order])[1:]):
             degree = self.degree[nodes]
             edges, firsts = ranges(self.first_edge[nodes], degree), offsets(degree)[:-1]
-            through = weights[self.piece[edges]] + onward[self.target[edges]]
-            beside_first = np.exp(through - np.repeat(through[firsts], degree))
-            onward[nodes] = through[firsts] + np.log(np.add.reduceat(beside_first, firsts))
-            self.log_chance[edges] = through - np.repeat(onward[nodes], degree)
+            through = own[edges] + onward[self.target[edges]]
+            first = through[firsts]
+            beside_first = np.exp(through - np.repeat(first, degree))
+            onward[nodes] = first + np.log(np.add.reduceat(beside_first, firsts))
+        self.log_chance = own + onward[self.target] - onward[self.source]
         self._chance = np.exp(self.log_chance)
         self._chance[self.first_edge[1:] - 1] = np.inf
 
@@ -152,19 +155,28 @@ class Lattice:
         streams = seeds - self._text_bounds[:-1].astype(np.uint64) * _GOLDEN_GAMMA
         streams = np.repeat(streams, np.diff(self.text_runs))
         taken = np.full(self._text_bounds[-1], -1, np.int32)
-        at, node = self._run_bounds[:-1], self._run_nodes
+        for first in range(0, len(streams), _RUNS_AT_ONCE):
+            runs = slice(first, first + _RUNS_AT_ONCE)
+            self._draw_runs(runs, streams[runs], taken)
+        begun = np.flatnonzero(taken >= 0)
+        return taken[begun].astype(np.intp), np.append(np.flatnonzero(self._cut[begun]), len(begun))
+
+    def _draw_runs(self, runs: slice, streams: np.ndarray, taken: np.ndarray) -> None:
+        """Note each edge drawn through some runs in ``taken``, at the byte where it begins."""
+        at, node = self._run_bounds[:-1][runs], self._run_nodes[runs]
         while len(at):
             edge = self.first_edge[node]
             lots = (mixed(streams + at.view(np.uint64) * _GOLDEN_GAMMA) >> 11) * 2.0**-53
             lots -= self._chance[edge]
             undecided = np.flatnonzero(lots >= 0)
+            tried, lots = edge[undecided], lots[undecided]
             while len(undecided):
-                edge[undecided] += 1
-                lots[undecided] -= self._chance[edge[undecided]]
-                undecided = undecided[lots[undecided] >= 0]
+                tried += 1
+                edge[undecided] = tried
+                lots -= self._chance[tried]
+                further = np.flatnonzero(lots >= 0)
+                undecided, tried, lots = undecided[further], tried[further], lots[further]
             taken[at] = edge
-            node = self.target[edge]
-            going = np.flatnonzero(node != self.end)
-            at, node, streams = at[going] + self._size[edge[going]], node[going], streams[going]
-        edges = taken[np.flatnonzero(taken >= 0)]
-        return edges, np.append(0, np.flatnonzero(self.target[edges] == self.end) + 1)
+            target = self.target[edge]
+            going = np.flatnonzero(target != self.end)
+            at, node, streams = (at + target - node)[going], target[going], streams[going]

@@ -11,6 +11,7 @@ The search is a map over the rows, with no shuffle.
 import heapq
 import math
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,8 @@ _ROW_BYTES = 256
 # Gumbel noise from a 53-bit uniform number is never larger than this.
 _MAX_NOISE = 37.0
 _STRETCH_EDGES = 128
+# The stretches of so many searches still fit the processor's cache.
+_SEARCHES_AT_ONCE = 64
 
 _SAMPLES = (
     "doc_id long, sample int, ids array<int>, log_probability double, inclusion_score double, "
@@ -45,64 +48,88 @@ class _Prefix(NamedTuple):
     edge: int
 
 
+class _Turns(NamedTuple):
+    """Each ``edge`` that leaves a ``step`` of some stretches, and its perturbed log probability."""
+
+    edge: np.ndarray
+    step: np.ndarray
+    noisy: np.ndarray
+
+
 class _Search:
     """The perturbed A-star search over the lattice of one text."""
 
     def __init__(self, lattice: Lattice, text: int, seed: int, wanted: int) -> None:
-        self._lattice, self._wanted = lattice, wanted
-        self._first_run, self._end_run = lattice.text_runs[text : text + 2]
-        self._random = np.random.default_rng(seed)
+        self._lattice, self._room = lattice, wanted + 1
+        self._first_run, self._end_run = lattice.text_runs[text : text + 2].tolist()
+        self.random = np.random.default_rng(seed)
         self._agenda: list[_Prefix] = []
         self.paths: list[np.ndarray] = []
         self.log_probabilities: list[float] = []
+        self._priority, self._reached, self._stretch = 0.0, np.zeros(1), slice(0, 0)
 
-    def find_next(self, drawn: np.ndarray, run_bounds: np.ndarray) -> None:
-        """Take the best prefix off the agenda, if there is one, and follow it to the end.
+    def find_next(self, drawn: np.ndarray, run_bounds: np.ndarray) -> bool:
+        """Take the best prefix off the agenda and follow it to the end. False if there is none.
 
         One child of a prefix inherits its priority and so stays the best, and which one is a draw
         by the edges' chances. From the next run on, those draws are the ones given.
         """
-        lattice = self._lattice
+        lattice, end = self._lattice, run_bounds[self._end_run]
         if not self.paths:
-            priority, head, fixed = self._random.gumbel(), drawn[:0], 0
+            self._priority, fixed = self.random.gumbel(), 0
+            path = drawn[run_bounds[self._first_run] : end]
         elif self._agenda:
             best = heapq.heappop(self._agenda)
-            turn = [best.edge, *lattice.finish_run(lattice.target[best.edge], self._random)]
-            head = np.append(self.paths[best.path][: best.depth], turn)
-            priority, fixed = -best.negated_priority, best.depth + 1
+            self._priority, fixed = -best.negated_priority, best.depth + 1
+            head = self.paths[best.path][: best.depth]
+            turn = [best.edge, *lattice.finish_run(lattice.target[best.edge], self.random)]
+            next_run = self._first_run + np.count_nonzero(lattice.target[head] == lattice.end) + 1
+            path = np.concatenate((head, turn, drawn[run_bounds[next_run] : end]))
         else:
-            return
-        next_run = self._first_run + np.count_nonzero(lattice.target[head] == lattice.end)
-        path = np.append(head, drawn[run_bounds[next_run] : run_bounds[self._end_run]])
-        reached = np.append(0.0, lattice.log_chance[path]).cumsum()
-        self._queue_turns(path, reached, fixed, priority)
+            return False
+        self._reached = np.zeros(len(path) + 1)
+        np.add.accumulate(lattice.log_chance[path], out=self._reached[1:])
+        self._stretch = slice(fixed, fixed)
+        self._room -= 1
         self.paths.append(path)
-        self.log_probabilities.append(reached[-1])
+        self.log_probabilities.append(self._reached.item(-1))
+        return True
 
-    def _queue_turns(self, path: np.ndarray, reached: np.ndarray, fixed: int, bound: float) -> None:
-        """Queue the edges that a path passed by, with noise truncated at the path's own priority.
+    def move_on(self) -> bool:
+        """Go to the next stretch of the newest path, unless no turn there could be queued.
 
-        Only as many are kept as can still be taken, and one more. Prefixes get less likely along
-        the path, so it is left where even the largest noise could not lift one among those.
+        Prefixes get less likely along the path, so it is left where even the largest noise could
+        not lift one onto the agenda.
         """
-        lattice, room = self._lattice, self._wanted - len(self.paths)
-        for start in range(fixed, len(path), _STRETCH_EDGES):
-            full = len(self._agenda) == room
-            if full and reached[start] + _MAX_NOISE < -max(self._agenda).negated_priority:
-                break
-            taken = path[start : start + _STRETCH_EDGES]
-            nodes = lattice.source[taken]
-            degrees = lattice.degree[nodes]
-            edges = ranges(lattice.first_edge[nodes], degrees)
-            depths = np.arange(start, start + len(taken)).repeat(degrees)
-            noise = self._random.gumbel(size=len(edges))
-            noisy = reached[depths] + lattice.log_chance[edges] + noise
-            noisy[edges == path[depths]] = -np.inf
-            turns = [
-                _Prefix(np.logaddexp(-bound, -noisy[at]), len(self.paths), depths[at], edges[at])
-                for at in noisy.argsort()[len(taken) :][-room:]
-            ]
-            self._agenda = sorted(self._agenda + turns)[:room]
+        start = self._stretch.stop
+        self._stretch = slice(start, start + _STRETCH_EDGES)
+        return start < len(self.paths[-1]) and self._admits(self._reached.item(start) + _MAX_NOISE)
+
+    def _admits(self, priority: float) -> bool:
+        return len(self._agenda) < self._room or priority >= -max(self._agenda).negated_priority
+
+    def stretch(self) -> tuple[np.ndarray, np.ndarray, float]:
+        """The edges of that stretch, the log probability of reaching each, and their priority."""
+        return self.paths[-1][self._stretch], self._reached[:-1][self._stretch], self._priority
+
+    def queue(self, turns: _Turns, first: int, end: int, highest: float) -> None:
+        """Queue the turns off that stretch, of which none has a priority above ``highest``.
+
+        Their noise is truncated at the path's own priority. Only as many are kept as can still be
+        taken, and one more.
+        """
+        if not self._admits(highest):
+            return
+        kept = min(self._room, end - first)
+        best = first + turns.noisy[first:end].argpartition(-kept)[-kept:]
+        negated = np.logaddexp(-self._priority, -turns.noisy[best]).tolist()
+        path, start = len(self.paths) - 1, self._stretch.start
+        prefixes = [
+            _Prefix(own, path, start + turns.step.item(at), turns.edge.item(at))
+            for own, at in zip(negated, best.tolist())
+            if own < math.inf
+        ]
+        self._agenda = sorted(self._agenda + prefixes)[: self._room]
 
     def inclusion_scores(self) -> list[float]:
         """Each path's log probability of beating the best one not taken, if any is left."""
@@ -115,6 +142,29 @@ class _Search:
         ]
 
 
+def _queue_turns(lattice: Lattice, searches: list[_Search]) -> None:
+    """Queue the edges that the newest paths passed by, a stretch of every path at a time.
+
+    One stretch is so short that array operations on it would cost more to call than to run.
+    """
+    while searches := [search for search in searches if search.move_on()]:
+        stretches, reached, priorities = zip(*(search.stretch() for search in searches))
+        taken, lengths = np.concatenate(stretches), np.array(list(map(len, stretches)))
+        nodes = lattice.source[taken]
+        firsts, degrees = lattice.first_edge[nodes], lattice.degree[nodes]
+        edges, node_bounds = ranges(firsts, degrees), offsets(degrees)
+        bounds = node_bounds[offsets(lengths)].tolist()
+
+        sizes = zip(searches, np.diff(bounds).tolist())
+        noisy = np.concatenate(reached).repeat(degrees) + lattice.log_chance[edges]
+        noisy += np.concatenate([search.random.gumbel(size=size) for search, size in sizes])
+        noisy[node_bounds[:-1] + taken - firsts] = -np.inf
+        turns = _Turns(edges, ranges(np.zeros_like(lengths), lengths).repeat(degrees), noisy)
+        highest = -np.logaddexp(-np.array(priorities), -np.maximum.reduceat(noisy, bounds[:-1]))
+        for search, first, end, own in zip(searches, bounds, bounds[1:], highest.tolist()):
+            search.queue(turns, first, end, own)
+
+
 def _sample_chunk(
     rows: pa.Table, vocabulary: Vocabulary, samples: int, alpha: float
 ) -> pa.RecordBatch:
@@ -124,8 +174,8 @@ def _sample_chunk(
     searches = [_Search(lattice, text, seed, samples) for text, seed in enumerate(seeds.tolist())]
     for sample in range(samples):
         drawn = lattice.draw(mixed(seeds + np.uint64(sample)))
-        for search in searches:
-            search.find_next(*drawn)
+        for group in batched(searches, _SEARCHES_AT_ONCE):
+            _queue_turns(lattice, [search for search in group if search.find_next(*drawn)])
 
     paths = [path for search in searches for path in search.paths]
     found = np.array([len(search.paths) for search in searches])

@@ -2,10 +2,13 @@
 
 import math
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from dockledger.llm import segmentation
 from dockledger.llm.lattice import Vocabulary
 from dockledger.llm.queries import SENTENCEPIECE_MODEL
 from dockledger.llm.segmentation import decoded, sample_segmentations
@@ -96,6 +99,21 @@ def test_a_row_is_sampled_alike_in_any_company(spark, model_file):
     assert len({tuple(ids) for t in (together, reseeded) for ids in t["ids"].to_pylist()}) == 72
 
 
+def test_texts_share_the_array_work_of_their_searches(model_file, monkeypatch):
+    texts = [prose(number, number) for number in range(150)]
+    rows = pa.table({"doc_id": range(len(texts)), "text": texts, "seed": range(len(texts))})
+    vocabulary = Vocabulary(model_file)
+
+    def sampled(chunk):
+        return segmentation._sample_chunk(chunk, vocabulary, 3, ALPHA).to_pylist()
+
+    alone = [row for number in range(len(texts)) for row in sampled(rows.slice(number, 1))]
+    monkeypatch.setattr(segmentation, "ranges", listings := Mock(wraps=segmentation.ranges))
+
+    assert sampled(rows) == alone
+    assert 0 < listings.call_count < len(texts) / 2
+
+
 def test_decoding_odd_ids_and_sampling_no_rows(spark, model_file):
     model = SentencePieceProcessor(model_file=model_file)
     word, lone_byte = model.piece_to_id("▁the"), model.piece_to_id("<0xC3>")
