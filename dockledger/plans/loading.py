@@ -114,7 +114,8 @@ def initialize_warehouse(
     warehouse = Workspace(spark, work_dir).warehouse
     prefix = namespace_prefix or ("" if work_dir else f"trial_{uuid.uuid4().hex[:12]}_")
     for existing in (None, open_data(spark, data_dir)):
-        warehouse.create(existing).copy_in_history()
+        with warehouse.one_change_for_sql():
+            warehouse.create(existing).copy_in_history()
         catalog = warehouse.serve_sql(prefix)
     return catalog.describe()
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 import json
 import logging
 import zlib
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import replace
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from dockledger.sources.store import ADOPTED_VERSION, VERSION, Snapshot, Store
 from dockledger.sources.tables import HEALTH_CONFIG, MEASURES, STATION_ATTRIBUTES, Table
 from dockledger.zones.warehouse_tables import AUDIT, FACTS, REPLAYED_RUNS, STATIONS, WEATHER
 
+HotKeys = Callable[[Table, str], HotGroups | None]
+
 NAMESPACES = ("core", "audit", "marts")
 MART = ("marts", "station_health")
 
@@ -55,6 +59,16 @@ def _keyed_join(
     return f"JOIN (SELECT {', '.join(wanted)} FROM {rows}) AS {alias} ON {condition}"
 
 
+def _hot_keys(snapshot: Snapshot) -> HotKeys:
+    """The hot groups of a table by a key, counted once however many joins ask for them."""
+    return cache(lambda table, key: hot_groups(snapshot.read(table), [key]))
+
+
+def _fact_files(snapshot: Snapshot) -> DataFrame:
+    """The facts for judging their size, without the join that hides replays and may count them."""
+    return snapshot.read(replace(FACTS, retired=None))
+
+
 def _has_few_stations(snapshot: Snapshot) -> bool:
     return fits_broadcast(snapshot.read(STATIONS).select("station_id", *STATION_ATTRIBUTES))
 
@@ -118,7 +132,7 @@ class Catalog:
 
         version, counted_bytes = self._last_published()
         shown, current = self.store.snapshot(version), self.store.snapshot()
-        fact_bytes = estimated_bytes(current.read(FACTS))
+        fact_bytes = estimated_bytes(_fact_files(current))
         is_alike = version and shown.adopted == current.adopted and fact_bytes <= 2 * counted_bytes
         if is_alike and (_has_few_stations(current) or not _has_few_stations(shown)):
             self._add_partitions(shown, current)
@@ -126,9 +140,10 @@ class Catalog:
             self._create_tables(current)
             self._add_partitions(shown, current)
             self._point_at(current, progress=(0, 0))
+            hot_keys = _hot_keys(current)
             for table in _PUBLIC:
-                self._create_view(self._view(table), self._current_rows(table, current))
-            self._create_view(self.name(*MART), self._mart(current))
+                self._create_view(self._view(table), self._current_rows(table, current, hot_keys))
+            self._create_view(self.name(*MART), self._mart(current, hot_keys))
             counted_bytes = fact_bytes
         self._point_at(current, progress=(current.version, counted_bytes))
         self._drop_partitions(shown, current)
@@ -208,7 +223,7 @@ class Catalog:
             WHERE {VERSION} >= (SELECT {table.name} FROM {self._pointer})
               AND {VERSION} <= (SELECT newest FROM {self._pointer}))"""
 
-    def _current_rows(self, table: Table, current: Snapshot) -> str:
+    def _current_rows(self, table: Table, current: Snapshot, hot_keys: HotKeys) -> str:
         columns = ", ".join(column for column in table.columns if column not in STATION_LINEAGE)
         statement = f"SELECT {columns} FROM {self._published_rows(table, current)} AS stored"
         if table.retired is None:
@@ -216,31 +231,39 @@ class Catalog:
         # Before the view is next written, the list of replays may come to name every audited run.
         lists = map(current.read, (table.retired, AUDIT))
         is_even = table.spread_by is None or all(map(fits_broadcast, lists))
-        hot = None if is_even else hot_groups(current.read(table), ["run_id"])
+        hot = None if is_even else hot_keys(table, "run_id")
         replays = self._published_rows(table.retired, current)
         join = _keyed_join(replays, "replay", "run_id", hot, table.spread_by, VERSION)
         return f"{statement} LEFT ANTI {join} AND stored.{VERSION} < replay.{VERSION}"
 
     def _join(
-        self, current: Snapshot, table: Table, key: str, spread_by: str, *columns: str
+        self,
+        current: Snapshot,
+        hot_keys: HotKeys,
+        table: Table,
+        key: str,
+        spread_by: str,
+        *columns: str,
     ) -> tuple[str, str]:
         """The hint and the clause that join a table to the facts. A large one gets salts."""
-        facts, rows = current.read(FACTS), current.read(table).select(key, *columns)
+        facts, rows = _fact_files(current), current.read(table).select(key, *columns)
         if fits_broadcast(rows):
             # Weather gains a row with every run, so Spark decides on it anew for each query.
             method, hot = "BROADCAST" if table is STATIONS else None, None
         else:
             method = "SHUFFLE_HASH" if fits_hash_join(facts, rows) else "MERGE"
-            hot = hot_groups(facts, [key])
+            hot = hot_keys(FACTS, key)
         hint = f"/*+ {method}({table.name}) */" if method else ""
         return hint, _keyed_join(self._view(table), table.name, key, hot, spread_by, *columns)
 
-    def _mart(self, current: Snapshot) -> str:
+    def _mart(self, current: Snapshot, hot_keys: HotKeys) -> str:
         thresholds = (f"(SELECT {c} FROM {self._view(HEALTH_CONFIG)})" for c in THRESHOLD_COLUMNS)
         station_hint, stations = self._join(
-            current, STATIONS, "station_id", "run_id", *STATION_ATTRIBUTES
+            current, hot_keys, STATIONS, "station_id", "run_id", *STATION_ATTRIBUTES
+        )
+        weather_hint, weather = self._join(
+            current, hot_keys, WEATHER, "run_id", "station_id", *MEASURES
         )
-        weather_hint, weather = self._join(current, WEATHER, "run_id", "station_id", *MEASURES)
         # Health comes first, so that a query on it shuffles one column and not the five behind it.
         return f"""
             SELECT {station_hint} {weather_hint} {", ".join(STORED_COLUMNS)},

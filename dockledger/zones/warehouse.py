@@ -6,7 +6,8 @@ of a run replaces that run's facts and audit row instead of adding to them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,21 @@ class Warehouse:
         """Show the tables and the mart to SQL, now and after every later change."""
         return Catalog.of(self.store, prefix).publish()
 
+    @contextmanager
+    def one_change_for_sql(self) -> Iterator[None]:
+        """Show SQL all that this block stores when it ends, even by an error, and not step by step.
+
+        Writing the views may take passes over the facts, which a passing state is not worth.
+        """
+        before = self.store.last_version()
+        show, self.store.on_publish = self.store.on_publish, None
+        try:
+            yield
+        finally:
+            self.store.on_publish = show
+            if show and self.store.last_version() != before:
+                show(self.snapshot())
+
     def snapshot(self) -> Snapshot:
         """All tables as of one moment."""
         return self.store.snapshot()
