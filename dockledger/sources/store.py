Write each batch of a keyed stream once

Symptom: stream_distinct_reports wrote every later batch to scratch, read that copy whole three times, and wrote it again into its table.
Evidence: On 8.9 million facts, each later batch had about 2.35 million reports, of which fewer than 4,000 were already stored. Rewriting took 21 to 23 CPU seconds a batch.
Fix: The batch goes straight into the table's sorted files, where the search for recurring keys skips most pages. Only keys that were already stored are merged and written again, in the same publication. The hourly and weather streams share this merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2438 -> 2678 s, shuffle 5.14 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 15.27 -> 10.96 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 12289 -> 11089 s, shuffle 31.80 -> 31.85 GB, spill 0.00 -> 0.00 GB, read 96.18 -> 67.13 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2947 -> 2437 s, shuffle 5.14 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 15.27 -> 10.96 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -287,6 +287,17 @@ class Draft:
             write.result()
             self._store.own_parts.add((table.name, self.version))
 
+    def read_back(self) -> Snapshot:
+        """Write the rows given so far, and show them to this writer alone.
+
+        The draft goes on under a new number, so it can add to the same tables again and retire
+        some of these very rows. Other readers still see all of it at once, or nothing.
+        """
+        self.write()
+        written = Snapshot(self._store, self.version, dict(self._parts), dict(self._adopted))
+        self.version = Draft(written).version
+        return written
+
     def publish(self) -> Snapshot:
         """Write what is left, then make the whole change visible with a single rename."""
         self.write()

@@ -83,23 +83,23 @@ RUN_CONDITIONS = _keyed_table(
 def _merge(draft: Draft, table: Table, rows: DataFrame, merged: dict[str, Column]) -> None:
     """Aggregate new rows of a table with the stored rows of their keys, and replace those.
 
-    New rows outside the ranges of the stored keys are final, and are not shuffled a second time.
+    Most keys are new, so the batch goes straight into the table. Only its rows within the ranges
+    of the stored keys are looked up, and only those that are found are written a second time.
     """
     key = table.retired.columns
 
-    def combined(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*key).agg(*(value.alias(name) for name, value in merged.items()))
+    def combined(parts: DataFrame, **also: Column) -> DataFrame:
+        values = (value.alias(name) for name, value in (merged | also).items())
+        return parts.groupBy(*key).agg(*values)
 
-    rows = combined(table.conform(rows))
+    draft.append(table, combined(table.conform(rows)))
     if draft.base.has(table):
-        rows = materialize(rows)
-        nearby = draft.base.read(table, keys=key_ranges(rows, table.looked_up_by))
-        may_recur = F.coalesce(key_ranges(nearby, table.looked_up_by), F.lit(False))
-        recurring = materialize(rows.where(may_recur))
+        added = draft.read_back().read(table, after=draft.base.version)
+        nearby = draft.base.read(table, keys=key_ranges(added, table.looked_up_by))
+        recurring = materialize(added.where(key_ranges(nearby, table.looked_up_by)))
         stored = materialize(join_back(nearby, recurring.select(*key), key, "left_semi"))
-        draft.append(table.retired, stored)
-        rows = rows.where(~may_recur).unionByName(combined(recurring.unionByName(stored)))
-    draft.append(table, rows)
+        together = combined(recurring.unionByName(stored), is_in_both=F.count("*") > 1)
+        draft.append(table.retired, stored).append(table, together.where("is_in_both"))
 
 
 class StationStream(StreamingJob):

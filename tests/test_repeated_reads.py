@@ -7,6 +7,9 @@ import pytest
 
 from dockledger.functions.health import ThresholdChange
 from dockledger.plans import loading
+from dockledger.session import materialize
+from dockledger.sources.store import Draft, Store
+from dockledger.streaming import health
 from dockledger.zones.warehouse import Warehouse
 from tests import made_up
 from tests.made_up import at, fact, station
@@ -63,3 +66,46 @@ def test_sql_shows_adopted_history_if_copying_it_fails(spark, tables, work_dir,
         loading.initialize_warehouse(spark, data.folder, work_dir, "uncopied_")
 
     assert values(spark.table("uncopied_marts.station_health"), "run_id") == [("r",)]
+
+
+def test_new_reports_are_not_copied_to_scratch(spark, tables, work_dir, monkeypatch):
+    job, copied = health.DistinctReports(Store(spark, work_dir)), []
+
+    def counting_materialize(rows):
+        copied.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(health, "materialize", counting_materialize)
+    for batch, hours in enumerate([range(3), range(2, 20)]):
+        facts = [fact(f"{batch}-{hour}", "a", at(hour)) for hour in hours]
+        job.handle(job.transform(tables(fact_station_status=facts).facts), batch)
+
+    assert copied == [1, 1]
+    assert values(job.read(), "sightings") == [(1,)] * 19 + [(2,)]
+
+
+def test_odd_reports_merge_once_though_a_batch_stops_half_written(spark, tables, work_dir):
+    job = health.DistinctReports(Store(spark, work_dir))
+    first = [fact("r2", "a"), fact("r2", None), fact("r2", "b", last_reported_at=None)]
+    late = [fact("r1", "a"), fact("r1", "a"), fact("r3", None), fact("r3", "")]
+
+    def handle(facts, batch):
+        job.handle(job.transform(tables(fact_station_status=facts).facts), batch)
+
+    def reports():
+        return values(job.read(), "station_id", "first_run_id", "sightings")
+
+    def stop(draft):
+        raise InterruptedError
+
+    handle(first, 0)
+    handle([], 1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Draft, "publish", stop)
+        handle(late, 2)
+    assert reports() == [(None, "r2", 1), ("a", "r2", 1)]
+
+    handle(late, 2)
+    job.store.remove_superseded()
+
+    assert reports() == [(None, "r2", 2), ("", "r3", 1), ("a", "r1", 3)]
