@@ -147,16 +147,19 @@ def stage_runs(files: DataFrame, manifests: DataFrame) -> tuple[DataFrame, Stage
     one is not a JSON object, and a ``bad_value`` if a value in its rows cannot be converted. Each
     document is parsed once, for both the verdict and the rows.
     """
-    rows = materialize(stacked(*(_read_feed(files, f) for f in (INFORMATION, STATUS, WEATHER))))
-    other_files = files.where(~F.col("source_name").isin(*tables.FEEDS)).select("run_id")
-    documents = "count_if(source_name IS NOT NULL AND coalesce(feed_position, 1) = 1)"
+    parsed = stacked(*(_read_feed(files, f) for f in (INFORMATION, STATUS, WEATHER)))
+    # The verdict needs only the names of the files and the few faulty rows, so those lie apart.
+    is_faulty = F.expr("(NOT is_object OR (is_row AND has_bad_value)) IS TRUE")
+    rows = materialize(parsed.withColumn("is_faulty", is_faulty), split_by="is_faulty")
+    names = files.where("source_name IS NOT NULL").selectExpr("run_id", "source_name AS file_name")
+    documents = f"count_if(file_name IN {tables.FEEDS})"
     outcome = f"""
         CASE WHEN count(captured_at) = 0 OR {documents} < {len(tables.FEEDS)} THEN 'incomplete'
              WHEN NOT bool_and(is_object) THEN 'bad_document'
              WHEN bool_or(is_row AND has_bad_value) THEN 'bad_value'
              ELSE '{STAGED}' END"""
     outcomes = materialize(
-        stacked(rows, other_files, manifests)
+        stacked(rows.where("is_faulty"), names, manifests)
         .groupBy("run_id")
         .agg(
             F.max("captured_at").alias("captured_at"),

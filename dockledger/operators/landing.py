@@ -105,7 +105,8 @@ def landing_outcomes(captures: DataFrame, landed: DataFrame) -> DataFrame:
                 {feed}_file.sha256 AS landed_sha256)""")
         accepted_so_far = f"({accepted_so_far} AND ({feed}_file.sha256 = {feed}.sha256) IS TRUE)"
     files = materialize(_final_files(captures, landed))
-    return look_up(captures, files, "run_id", spread_by="capture_id").selectExpr(
+    # Files, refusals, manifests and reports are all made from the outcomes, so the join is stored.
+    return materialize(look_up(captures, files, "run_id", spread_by="capture_id")).selectExpr(
         "capture_id",
         "run_id",
         "captured_at",

@@ -33,6 +33,8 @@ TASK_SIZE_SETTINGS = (
 PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _TASKS_PER_PARTITION = 8
+# A task sorts its rows by folder once it has this many files open. A flag needs only two.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "3")
 
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
@@ -97,15 +99,20 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute rows once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a table has a known size, so later joins can tell if it may be broadcast.
     It is removed when the application ends, or with the ``temporary_scratch`` that it is made in.
+    If it is ``split_by`` a flag that is never null, a filter on that flag skips all other rows.
     """
     spark, name = rows.sparkSession, f"rows-{uuid.uuid4().hex}"
     shared = Folder(spark, shared_folder(spark))
-    rows.write.parquet(f"{shared.path}/{name}")
+    if split_by is None:
+        rows.write.parquet(f"{shared.path}/{name}")
+    else:
+        with temporary_setting(spark, *_OPEN_FILES):
+            rows.write.parquet(f"{shared.path}/{name}", partitionBy=split_by)
     if (made := _scratch_tables.get()) is None:
         shared.remove_at_exit(name)
     else:

@@ -110,8 +110,11 @@ class RawZone:
     def land_into(draft: Draft, captures: DataFrame) -> DataFrame:
         """``land``, for a caller that publishes the draft itself."""
         described = materialize(landing.describe_captures(captures))
-        near, runs = key_ranges(described, "run_id"), described.select("run_id").distinct()
-        outcomes = landing.landing_outcomes(described, _digests(draft.base, near, runs))
+        near, landed = None, FILES.empty(captures.sparkSession)
+        if draft.base.has(FILES):
+            near = key_ranges(described, "run_id")
+            landed = _digests(draft.base, near, described.select("run_id").distinct())
+        outcomes = landing.landing_outcomes(described, landed)
         refused = landing.refusals(outcomes).join(
             draft.base.read(REFUSALS, keys=near), ["capture_id", "source_name"], "left_anti"
         )

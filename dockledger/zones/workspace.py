@@ -78,9 +78,9 @@ class Workspace:
         outcomes = self.raw.land(captures)
         self.raw.write_manifests(outcomes)
 
-        complete = outcomes.where("is_complete").select("run_id").distinct()
+        complete = outcomes.where("is_complete").select("run_id")
         near = key_ranges(complete, "run_id")
-        manifests = materialize(of_runs(self.raw.manifests.where(near), complete))
+        manifests = materialize(of_runs(self.raw.manifests.where(near), complete.distinct()))
         staged = self.staging.stage(of_runs(self.raw.files.where(near), manifests), manifests)
 
         load = self.warehouse.create().load(staged)

@@ -6,14 +6,16 @@ Every station, run and document here is made up for the tests, the broken ones i
 import pytest
 
 from dockledger.functions.health import ThresholdChange
+from dockledger.operators import feeds
 from dockledger.plans import loading
 from dockledger.session import materialize
 from dockledger.sources.store import Draft, Store
 from dockledger.streaming import health
+from dockledger.zones.raw import RawZone
 from dockledger.zones.warehouse import Warehouse
 from tests import made_up
-from tests.made_up import at, fact, station
-from tests.support import executed_plans, values
+from tests.made_up import at, capture, documents, fact, listing, reading, station
+from tests.support import executed_plans, physical_plan, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -109,3 +111,55 @@ def test_odd_reports_merge_once_though_a_batch_stops_half_written(spark, tables,
     job.store.remove_superseded()
 
     assert reports() == [(None, "r2", 2), ("", "r3", 1), ("a", "r1", 3)]
+
+
+def test_captures_are_joined_once_and_an_empty_zone_is_not_searched(spark, tables, work_dir):
+    first = capture(1, "r", at(1), documents([], []))
+    changed = capture(2, "r", at(2), documents([], [], weather="{}"))
+    unnamed = capture(3, None, at(3), documents([], [], weather=None))
+    data = tables(feed_captures=[first, first, changed, unnamed])
+
+    with executed_plans(spark) as plans:
+        outcomes = RawZone(spark, work_dir).land(data.captures)
+
+    weather = values(outcomes.where("source_name = 'weather'"), "capture_id", "outcome")
+    assert weather == [(1, "new"), (2, "conflict"), (3, "missing")]
+    assert "Join" not in physical_plan(outcomes)
+    assert not any("approx_count_distinct" in plan for plan in plans)
+
+
+def test_staging_verdicts_skip_the_ordinary_records(spark, tables):
+    listings, good = [listing("a"), listing(None)], [reading("a"), reading("a"), None]
+    bodies = {
+        "good": documents(listings, good),
+        "late_fault": documents(listings, [*good, reading("b", "many")]),
+        "no_records": documents([], []),
+        "no_weather": documents(listings, good, weather=None),
+        "unreadable": documents(listings, good, station_status=""),
+    }
+    runs = (made_up.landed_run(run_id, at(), files) for run_id, files in bodies.items())
+    strays = [{"run_id": "other_feed", "source_name": "alerts"}, {"run_id": "no_source"}]
+    data = tables(**made_up.together(*runs, {"raw_files": strays}))
+
+    with executed_plans(spark) as plans:
+        outcomes, staged = feeds.stage_runs(data.raw_files, data.manifests)
+
+    assert dict(values(outcomes, "run_id", "outcome")) == {
+        "good": "staged",
+        "late_fault": "bad_value",
+        "no_records": "staged",
+        "no_weather": "incomplete",
+        "other_feed": "incomplete",
+        "unreadable": "bad_document",
+    }
+    assert values(staged.status, "station_id") == [(None,), ("a",), ("a",)]
+    (verdict_scan,) = scans(plans, "has_bad_value")
+    assert "PartitionFilters" in verdict_scan
+
+
+def test_staging_no_files_gives_no_rows(spark, tables):
+    data = tables()
+
+    outcomes, staged = feeds.stage_runs(data.raw_files, data.manifests)
+
+    assert outcomes.isEmpty() and staged.status.isEmpty()
